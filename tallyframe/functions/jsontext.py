@@ -55,3 +55,39 @@ LISTING_SCHEMA = "array<map<string,string>>"
 TALLY_SCHEMA = ("struct<title:map<string,string>, data:array<map<string,string>>, "
                 "resumen:array<map<string,string>>, colegioEscrutador:map<string,string>>")
 MENU_SCHEMA = "array<map<string,string>>"
+
+
+class _Pairs(list):
+    """An object's (key, value) pairs in document order, repeated keys kept."""
+
+
+def _canonical(value) -> str:
+    if isinstance(value, _Pairs):
+        return "{" + ",".join(_json.dumps(k, ensure_ascii=False) + ":" + _canonical(v) for k, v in value) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(_canonical(v) for v in value) + "]"
+    return _json.dumps(value, ensure_ascii=False)
+
+
+def _canonical_text(text):
+    if text is None:
+        return None
+    try:
+        value = _json.loads(text, parse_constant=_reject_constant, object_pairs_hook=_Pairs)
+    except (ValueError, RecursionError):
+        return None
+    return _canonical(value)
+
+
+@pandas_udf(StringType())
+def _json_canonical_udf(texts: pd.Series) -> pd.Series:
+    return texts.map(_canonical_text, na_action="ignore").astype(object).where(texts.notna(), None)
+
+
+def json_canonical(col: Column | str) -> Column:
+    """Compact text of a JSON value with key order kept: white space and escapes do not count.
+
+    Two documents hold the same value exactly when their canonical texts are equal; null for
+    invalid JSON.
+    """
+    return _json_canonical_udf(F.col(col) if isinstance(col, str) else col)
