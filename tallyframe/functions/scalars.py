@@ -18,13 +18,13 @@ def _col(c: Column | str) -> Column:
 def parse_count(c: Column | str) -> Column:
     """A count written as plain digits, as bigint; anything else (blank, '1.234', '12,5') is null."""
     c = _col(c)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def parse_grouped_count(c: Column | str) -> Column:
     """Digits, optionally grouped in thousands by '.', as bigint ('3.084' is 3084); else null."""
     c = _col(c)
-    grouped = c.rlike("^[0-9]+$") | c.rlike(r"^[0-9]{1,3}(\.[0-9]{3})+$")
+    grouped = c.rlike(r"^[0-9]+\z") | c.rlike(r"^[0-9]{1,3}(\.[0-9]{3})+\z")
     return F.when(grouped, F.regexp_replace(c, r"\.", "").try_cast("bigint"))
 
 
@@ -35,7 +35,7 @@ def parse_code(c: Column | str) -> Column:
 
 def table_type(c: Column | str) -> Column:
     """Polling-table type: the label's final upper-case 'V' or 'M', else '' (also for null)."""
-    return F.coalesce(F.regexp_extract(_col(c), "([VM])$", 1), F.lit(""))
+    return F.coalesce(F.regexp_extract(_col(c), r"([VM])\z", 1), F.lit(""))
 
 
 def region_number(c: Column | str) -> Column:

@@ -7,6 +7,7 @@ written and the lineage above the write is cut (no recomputation of fetches or p
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tallyframe.session import new_run_dir
@@ -41,8 +42,9 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 def write_csv(df: DataFrame, path: str) -> None:
     """UTF-8 CSV with one header line and no index column.
 
-    Fields holding the separator, quotes, line breaks or leading/trailing spaces are quoted,
-    inner quotes doubled; nulls are written as empty unquoted fields and empty strings as "".
+    Fields holding the separator, quotes or line breaks are quoted with inner quotes doubled;
+    leading and trailing spaces are kept as written. Nulls are empty unquoted fields and empty
+    strings are written as "". Every part file starts with the header line.
     """
     (df.write.mode("overwrite")
      .option("header", True).option("encoding", "UTF-8")
@@ -52,11 +54,18 @@ def write_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
+# Marks a quoted empty field ("") while reading, so it comes back as '' while an unquoted empty
+# field comes back as null.
+_EMPTY_MARK = "\u0001empty\u0002"
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Reads CSV written by :func:`write_csv` back with every column as text."""
+    """Reads CSV written by :func:`write_csv` back with every column as text ('' and null kept apart)."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return (spark.read.option("header", True).option("encoding", "UTF-8")
-            .option("quote", '"').option("escape", '"').option("multiLine", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("emptyValue", "")
-            .schema(schema).csv(path))
+    raw = (spark.read.option("header", True).option("encoding", "UTF-8")
+           .option("quote", '"').option("escape", '"').option("multiLine", True)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("emptyValue", _EMPTY_MARK)
+           .schema(schema).csv(path))
+    return raw.select(*[F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c)
+                        for c in columns])

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.cleaning import NON_CANDIDATE_LABELS, candidates_only
+from tallyframe.operators.documents import usable_fetches
+from tallyframe.operators.hierarchy import current_listings, listing_edges, reach
 from tallyframe.operators.sampling import bernoulli_units, smallest_k_per_group, unit_key
 from tallyframe.plans.results import SITES, JOIN_KEYS, presidential_results, turnout
 from tallyframe.plans.tallies import coalition_results
@@ -304,3 +306,52 @@ def anomalies(results: DataFrame, z_threshold: float = 3.0) -> DataFrame:
 def anomalous_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polling tables with unusual vote distributions against their precinct and region."""
     return anomalies(_results(spark, data_dir))
+
+
+def projected_shares(results: DataFrame, first_reports: DataFrame, listed: DataFrame,
+                     as_of_fraction: float = 0.5) -> DataFrame:
+    """Each candidate's final share projected from the tables reported by a point of the count.
+
+    The point is the time by which ``as_of_fraction`` of the site's reported tables had first
+    come in. Reported shares are taken per region and weighted by the region's listed tables, so
+    regions that report late are not under-represented; regions with nothing reported yet are
+    left out of the projection.
+    """
+    times = first_reports.groupBy("site").agg(
+        F.percentile_approx(F.unix_micros("first_at"), as_of_fraction, 10000).alias("as_of_us"))
+    reported = (first_reports.join(times, "site")
+                .where(F.unix_micros("first_at") <= F.col("as_of_us"))
+                .select("site", "mesas_c", F.timestamp_micros("as_of_us").alias("as_of")).dropDuplicates(["site", "mesas_c"]))
+    cand = candidates_only(results).where(F.col("Votos").isNotNull())
+    votes = cand.join(reported, ["site", "mesas_c"], "left_semi").groupBy("site", "regiones_c", F.col(NAME).alias("candidate")).agg(
+        F.sum("Votos").alias("v"))
+    region_total = F.sum("v").over(Window.partitionBy("site", "regiones_c"))
+    shares = votes.withColumn("region_share", _ratio(F.col("v"), region_total))
+    weights = listed.groupBy("site", "regiones_c").agg(F.countDistinct("mesas_c").alias("w"))
+    weighted = shares.join(weights, ["site", "regiones_c"])
+    reporting_regions = weighted.select("site", "regiones_c", "w").dropDuplicates(["site", "regiones_c"])
+    w_total = reporting_regions.groupBy("site").agg(F.sum("w").alias("w_total"))
+    proj = weighted.groupBy("site", "candidate").agg(F.sum(F.col("region_share") * F.col("w")).alias("ws"),
+                                                      F.sum("v").alias("votes"))
+    site_votes = F.sum("votes").over(Window.partitionBy("site"))
+    counts = reported.groupBy("site").agg(F.count(F.lit(1)).alias("reported_tables"), F.first("as_of").alias("as_of"))
+    listed_counts = listed.groupBy("site").agg(F.countDistinct("mesas_c").alias("listed_tables"))
+    return (proj.join(w_total, "site").join(counts, "site").join(listed_counts, "site")
+            .select("site", "candidate", "as_of", "reported_tables", "listed_tables",
+                    _ratio(F.col("votes"), site_votes).alias("share_reported"),
+                    (F.col("ws") / F.col("w_total")).alias("share_projected")))
+
+
+def projected_final_results(spark: SparkSession, data_dir: str, as_of_fraction: float = 0.5) -> DataFrame:
+    """Projected final national shares per round from the tables reported by mid-count."""
+    apply_job_settings(spark)
+    fetches = read_fetches(spark, data_dir)
+    results = presidential_results(fetches, list(SITES))
+    tallies = usable_fetches(fetches.where((F.col("kind") == "computo")
+                                           & F.col("url").contains("/data/elecciones_presidente/computomesas/"))
+                             .select("site", "url", "status", "body", "fetched_at"))
+    first = tallies.select("site", F.regexp_extract("url", r"/computomesas/([0-9]+)\.json$", 1).try_cast("bigint").alias("mesas_c"),
+                           "fetched_at").groupBy("site", "mesas_c").agg(F.min("fetched_at").alias("first_at"))
+    edges = listing_edges(current_listings(fetches, elections=["elecciones_presidente"], sites=list(SITES)))
+    listed = reach(edges, "regiones", "mesas")["mesas"].select("site", "regiones_c", "mesas_c")
+    return projected_shares(results, first, listed, as_of_fraction)

@@ -142,3 +142,101 @@ def join_cardinality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     results = presidential_results(fetches, list(SITES))
     turnout_rows = turnout(fetches, list(SITES))
     return join_cardinality(results, turnout_rows)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). It restates the jobs
+# above straight from the fetch log with DuckDB's own JSON functions, as an independent check.
+
+def _sql_walk(prefix: str, election: str, stop: str) -> list[str]:
+    levels = ["regiones", "circ_senatorial", "distritos", "comunas", "circ_electoral", "locales", "mesas"]
+    levels = levels[:levels.index(stop) + 1]
+    ctes = [f"{prefix}_regiones AS (SELECT DISTINCT site, election, code AS regiones_c, label AS regiones_d "
+            f"FROM edges WHERE election = '{election}' AND level = 'regiones' AND parent = 'all')"]
+    for parent, level in zip(levels, levels[1:]):
+        ctes.append(
+            f"{prefix}_{level} AS (SELECT p.*, e.code AS {level}_c, e.label AS {level}_d FROM {prefix}_{parent} p "
+            f"JOIN (SELECT DISTINCT site, election, parent_code, code, label FROM edges "
+            f"WHERE election = '{election}' AND level = '{level}') e "
+            f"ON e.site = p.site AND e.election = p.election AND e.parent_code = p.{parent}_c)")
+    return ctes
+
+
+_SQL_BASE = [
+    "usable AS (SELECT url, site, election, kind, level, code, unit, fetched_at, fetch_id, body FROM fetches "
+    "WHERE status = 'ok' AND body IS NOT NULL AND json_valid(body))",
+    "cur AS (SELECT * FROM usable QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1)",
+    "hosts AS (SELECT site, min(regexp_extract(url, '^[A-Za-z]+://([^/]+)', 1)) AS host FROM fetches "
+    "WHERE regexp_extract(url, '^[A-Za-z]+://([^/]+)', 1) <> '' GROUP BY site)",
+    "edges AS (SELECT c.site, c.election, c.level, c.code AS parent, TRY_CAST(trim(c.code) AS BIGINT) AS parent_code, "
+    "TRY_CAST(trim(e ->> 'c') AS BIGINT) AS code, e ->> 'd' AS label "
+    "FROM cur c, unnest(CAST(c.body AS JSON[])) AS t(e) WHERE c.kind = 'filtro' AND json_type(c.body) = 'ARRAY')",
+]
+
+
+def _sql_rows(name: str, walk: str, path_tail: str, tally_path: str) -> list[str]:
+    """Rows of the tallies attached to ``walk``: labels and values in key order, data then resumen."""
+    return [
+        f"{name}_docs AS (SELECT w.*, c.body FROM {walk} w JOIN hosts h USING (site) JOIN cur c "
+        f"ON c.url = 'https://' || h.host || '{tally_path}' || CAST(w.{path_tail} AS VARCHAR) || '.json')",
+        f"{name}_rows AS (SELECT d.* EXCLUDE (body), "
+        f"list_transform(json_keys(d.body -> '$.title'), lambda k: json_extract_string(d.body -> '$.title', '$.\"' || k || '\"')) AS labels, "
+        f"list_transform(json_keys(r.rw), lambda k: json_extract_string(r.rw, '$.\"' || k || '\"')) AS vals "
+        f"FROM {name}_docs d, unnest(list_concat(coalesce(CAST(d.body -> '$.data' AS JSON[]), []), "
+        f"coalesce(CAST(d.body -> '$.resumen' AS JSON[]), []))) AS r(rw))",
+    ]
+
+
+def _sql_label(label: str, count: bool = False) -> str:
+    v = f"vals[list_position(labels, '{label}')]"
+    return f"CASE WHEN regexp_full_match({v}, '[0-9]+') THEN TRY_CAST({v} AS BIGINT) END" if count else v
+
+
+_SQL_PATH = ", ".join(f"{lvl}_{s}" for lvl in ("regiones", "circ_senatorial", "distritos", "comunas",
+                                               "circ_electoral", "locales") for s in ("c", "d"))
+
+_SQL_RESULTS = (
+    "results AS (SELECT site, " + _SQL_PATH + ", mesas_c, mesas_d, "
+    + _sql_label("Nombre de los Candidatos") + " AS Nombre_de_los_Candidatos, " + _sql_label("Partido") + " AS Partido, "
+    + _sql_label("Votos", True) + " AS Votos, " + _sql_label("Porcentaje") + " AS Porcentaje, "
+    + _sql_label("Electo") + " AS Electo, coalesce(regexp_extract(mesas_d, '([VM])$', 1), '') AS tipo_mesa, "
+    "CAST(regiones_c % 100 AS BIGINT) AS reg_cod FROM pres_rows "
+    "WHERE coalesce(" + _sql_label("Nombre de los Candidatos") + " NOT IN ('Válidamente Emitidos', 'Total Votación'), true))")
+
+_SQL_TURNOUT = (
+    "turnout AS (SELECT site, " + _SQL_PATH + ", " + _sql_label("Mesa") + " AS Mesa, "
+    + _sql_label("Total Electores", True) + " AS Total_Electores, " + _sql_label("Votantes", True) + " AS Votantes, "
+    + _sql_label("Participación") + " AS Participacion, coalesce(regexp_extract(" + _sql_label("Mesa")
+    + ", '([VM])$', 1), '') AS tipo_mesa, CAST(regiones_c % 100 AS BIGINT) AS reg_cod FROM turn_rows "
+    "WHERE coalesce(" + _sql_label("Mesa") + " <> 'TOTAL', true))")
+
+_SQL_CTES = (_SQL_BASE + _sql_walk("pres", "elecciones_presidente", "mesas")
+             + _sql_walk("part", "participacion", "locales")
+             + _sql_rows("pres", "pres_mesas", "mesas_c", "/data/elecciones_presidente/computomesas/")
+             + _sql_rows("turn", "part_locales", "locales_c", "/data/participacion/computo/locales/")
+             + [_SQL_RESULTS, _SQL_TURNOUT])
+
+RESULTS_CTE_SQL = "WITH " + ",\n".join(_SQL_CTES)
+
+PRESIDENTIAL_RESULTS_BY_TABLE_SQL = RESULTS_CTE_SQL + "\nSELECT * FROM results"
+
+TURNOUT_BY_TABLE_SQL = RESULTS_CTE_SQL + "\nSELECT * FROM turnout"
+
+
+def _with_turnout_sql(site: str) -> str:
+    return (RESULTS_CTE_SQL + "\nSELECT r.* EXCLUDE (site), t.Mesa, t.Total_Electores FROM results r JOIN turnout t "
+            "ON r.site = t.site AND r.circ_electoral_c = t.circ_electoral_c AND r.locales_c = t.locales_c "
+            f"AND r.mesas_d = t.Mesa WHERE r.site = '{site}'")
+
+
+PRESIDENTIAL_RESULTS_WITH_TURNOUT_SQL = _with_turnout_sql("pv")
+RUNOFF_RESULTS_WITH_TURNOUT_SQL = _with_turnout_sql("sv")
+
+JOIN_CARDINALITY_CHECK_SQL = RESULTS_CTE_SQL + """,
+matches AS (SELECT site, circ_electoral_c, locales_c, Mesa AS mesas_d, count(*) AS m FROM turnout
+            WHERE Mesa IS NOT NULL AND circ_electoral_c IS NOT NULL AND locales_c IS NOT NULL GROUP BY ALL),
+joined AS (SELECT r.site, m.m FROM results r LEFT JOIN matches m ON r.site = m.site
+           AND r.circ_electoral_c = m.circ_electoral_c AND r.locales_c = m.locales_c AND r.mesas_d = m.mesas_d)
+SELECT site, count(*) AS input_rows, CAST(coalesce(sum(m), 0) AS BIGINT) AS output_rows,
+       count(*) FILTER (WHERE m IS NULL) AS unmatched_rows, CAST(coalesce(sum(m - 1), 0) AS BIGINT) AS extra_rows,
+       coalesce(sum(m), 0) = count(*) AS kept
+FROM joined GROUP BY site"""
