@@ -13,13 +13,14 @@ from tallyframe.operators.cleaning import NON_CANDIDATE_LABELS, candidates_only
 from tallyframe.operators.documents import usable_fetches
 from tallyframe.operators.hierarchy import current_listings, listing_edges, reach
 from tallyframe.operators.sampling import bernoulli_units, smallest_k_per_group, unit_key
-from tallyframe.plans.results import SITES, JOIN_KEYS, presidential_results, turnout
+from tallyframe.plans.results import RESULTS_CTE_SQL, SITES, JOIN_KEYS, presidential_results, turnout
 from tallyframe.plans.tallies import coalition_results
 from tallyframe.session import apply_job_settings
 from tallyframe.sources.tables import fetches as read_fetches
 
 NAME = "Nombre_de_los_Candidatos"
-ZERO = F.lit(0).cast("bigint")
+def _zero() -> F.Column:
+    return F.lit(0).cast("bigint")
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def _ratio(num, den) -> F.Column:
 def candidate_totals(results: DataFrame) -> DataFrame:
     """Votes, reporting tables and national share of each candidate per site."""
     per = candidates_only(results).groupBy("site", F.col(NAME).alias("candidate")).agg(
-        F.coalesce(F.sum("Votos"), ZERO).alias("votes"), F.count("Votos").alias("tables"))
+        F.coalesce(F.sum("Votos"), _zero()).alias("votes"), F.count("Votos").alias("tables"))
     site_total = F.sum("votes").over(Window.partitionBy("site"))
     return per.withColumn("share", _ratio(F.col("votes"), site_total))
 
@@ -46,7 +47,7 @@ def national_candidate_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shares_by_table_type(results: DataFrame) -> DataFrame:
     per = candidates_only(results).groupBy("site", "tipo_mesa", F.col(NAME).alias("candidate")).agg(
-        F.coalesce(F.sum("Votos"), ZERO).alias("votes"))
+        F.coalesce(F.sum("Votos"), _zero()).alias("votes"))
     total = F.sum("votes").over(Window.partitionBy("site", "tipo_mesa"))
     return per.withColumn("share", _ratio(F.col("votes"), total))
 
@@ -58,7 +59,7 @@ def candidate_share_by_table_type(spark: SparkSession, data_dir: str) -> DataFra
 
 def votes_by_region(results: DataFrame) -> DataFrame:
     return results.groupBy("site", "regiones_c", F.col(NAME).alias("option")).agg(
-        F.min("regiones_d").alias("regiones_d"), F.coalesce(F.sum("Votos"), ZERO).alias("votes"),
+        F.min("regiones_d").alias("regiones_d"), F.coalesce(F.sum("Votos"), _zero()).alias("votes"),
         F.count("Votos").alias("tables")).select("site", "regiones_c", "regiones_d", "option", "votes", "tables")
 
 
@@ -70,13 +71,13 @@ def votes_by_candidate_and_region(spark: SparkSession, data_dir: str) -> DataFra
 def precinct_winners(results: DataFrame) -> DataFrame:
     """The most-voted candidate(s) of each precinct with the margin over the runner-up."""
     per = candidates_only(results).groupBy("site", "circ_electoral_c", F.col(NAME).alias("winner")).agg(
-        F.coalesce(F.sum("Votos"), ZERO).alias("votes"), F.min("circ_electoral_d").alias("label"))
+        F.coalesce(F.sum("Votos"), _zero()).alias("votes"), F.min("circ_electoral_d").alias("label"))
     p = Window.partitionBy("site", "circ_electoral_c")
     ranked = (per.withColumn("top", F.max("votes").over(p))
               .withColumn("n_top", F.sum(F.when(F.col("votes") == F.col("top"), 1).otherwise(0)).over(p))
               .withColumn("second", F.max(F.when(F.col("votes") < F.col("top"), F.col("votes"))).over(p))
               .withColumn("circ_electoral_d", F.min("label").over(p)))
-    margin = (F.when(F.col("n_top") > 1, ZERO)
+    margin = (F.when(F.col("n_top") > 1, _zero())
               .when(F.col("second").isNull(), F.col("votes"))
               .otherwise(F.col("votes") - F.col("second")))
     return ranked.where(F.col("votes") == F.col("top")).select(
@@ -90,8 +91,8 @@ def winner_by_precinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def municipality_turnout(turnout_rows: DataFrame) -> DataFrame:
     per = turnout_rows.groupBy("site", "comunas_c").agg(
-        F.min("comunas_d").alias("comunas_d"), F.coalesce(F.sum("Total_Electores"), ZERO).alias("electors"),
-        F.coalesce(F.sum("Votantes"), ZERO).alias("voters"), F.count(F.lit(1)).alias("tables"))
+        F.min("comunas_d").alias("comunas_d"), F.coalesce(F.sum("Total_Electores"), _zero()).alias("electors"),
+        F.coalesce(F.sum("Votantes"), _zero()).alias("voters"), F.count(F.lit(1)).alias("tables"))
     return per.withColumn("rate", _ratio(F.col("voters"), F.col("electors")))
 
 
@@ -155,7 +156,7 @@ def wide_by_table(results: DataFrame) -> DataFrame:
         F.sum(F.when(cand, F.col("votes"))).alias("cand_sum"))
     parts = F.array("cand_sum", "nulos", "blancos")
     present = F.filter(parts, lambda v: v.isNotNull())
-    cast = F.when(F.size(present) > 0, F.aggregate(present, ZERO, lambda a, v: a + v))
+    cast = F.when(F.size(present) > 0, F.aggregate(present, _zero(), lambda a, v: a + v))
     return per_table.select("site", "mesas_c", "circ_electoral_c", "locales_c", "mesas_d", "votes", "nulos",
                             "blancos", cast.alias("cast"))
 
@@ -210,13 +211,13 @@ def quick_count(results: DataFrame, fraction: float = 0.1, seed: int = 20260419)
     cand = candidates_only(results)
     sampled = bernoulli_units(cand, ["site", "mesas_c"], fraction, seed)
     units = sampled.groupBy("site").agg(F.countDistinct("mesas_c").alias("sampled_tables"))
-    votes = sampled.groupBy("site", F.col(NAME).alias("candidate")).agg(F.coalesce(F.sum("Votos"), ZERO).alias("v"))
+    votes = sampled.groupBy("site", F.col(NAME).alias("candidate")).agg(F.coalesce(F.sum("Votos"), _zero()).alias("v"))
     names = cand.select("site", F.col(NAME).alias("candidate")).dropDuplicates()
-    est = names.join(votes, ["site", "candidate"], "left").withColumn("v", F.coalesce("v", ZERO))
+    est = names.join(votes, ["site", "candidate"], "left").withColumn("v", F.coalesce("v", _zero()))
     total = F.sum("v").over(Window.partitionBy("site"))
     return (est.withColumn("share_est", _ratio(F.col("v"), total))
             .join(units, "site", "left")
-            .select("site", "candidate", "share_est", F.coalesce("sampled_tables", ZERO).alias("sampled_tables")))
+            .select("site", "candidate", "share_est", F.coalesce("sampled_tables", _zero()).alias("sampled_tables")))
 
 
 def quick_count_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +244,7 @@ def sample_audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def coalition_totals(rows: DataFrame) -> DataFrame:
     cand = rows.where(F.col("pacto").isNotNull())
     return cand.groupBy("comunas_c", "pacto", "subpacto").agg(
-        F.min("comunas_d").alias("comunas_d"), F.coalesce(F.sum("votos"), ZERO).alias("votes"),
+        F.min("comunas_d").alias("comunas_d"), F.coalesce(F.sum("votos"), _zero()).alias("votes"),
         F.countDistinct("nombre").alias("candidates"), F.countDistinct("mesas_c").alias("tables"))
 
 
@@ -355,3 +356,48 @@ def projected_final_results(spark: SparkSession, data_dir: str, as_of_fraction:
     edges = listing_edges(current_listings(fetches, elections=["elecciones_presidente"], sites=list(SITES)))
     listed = reach(edges, "regiones", "mesas")["mesas"].select("site", "regiones_c", "mesas_c")
     return projected_shares(results, first, listed, as_of_fraction)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), built on the
+# reference SQL of the cleaned results and turnout.
+
+def _on_results(body: str) -> str:
+    return RESULTS_CTE_SQL + ",\ncand AS (SELECT * FROM results WHERE Nombre_de_los_Candidatos IS NOT NULL AND " \
+        "Nombre_de_los_Candidatos NOT IN ('Válidamente Emitidos', 'Total Votación', 'Votos Nulos', 'Votos Blancos'))\n" + body
+
+
+NATIONAL_CANDIDATE_TOTALS_SQL = _on_results("""
+SELECT site, candidate, votes, tables,
+       CASE WHEN sum(votes) OVER (PARTITION BY site) <> 0 THEN votes / sum(votes) OVER (PARTITION BY site) END AS share
+FROM (SELECT site, Nombre_de_los_Candidatos AS candidate, CAST(coalesce(sum(Votos), 0) AS BIGINT) AS votes,
+             count(Votos) AS tables FROM cand GROUP BY ALL)""")
+
+VOTES_BY_CANDIDATE_AND_REGION_SQL = _on_results("""
+SELECT site, regiones_c, min(regiones_d) AS regiones_d, Nombre_de_los_Candidatos AS option,
+       CAST(coalesce(sum(Votos), 0) AS BIGINT) AS votes, count(Votos) AS tables
+FROM results GROUP BY site, regiones_c, Nombre_de_los_Candidatos""")
+
+TURNOUT_BY_MUNICIPALITY_SQL = _on_results("""
+SELECT site, comunas_c, min(comunas_d) AS comunas_d, CAST(coalesce(sum(Total_Electores), 0) AS BIGINT) AS electors,
+       CAST(coalesce(sum(Votantes), 0) AS BIGINT) AS voters, count(*) AS tables,
+       CASE WHEN coalesce(sum(Total_Electores), 0) <> 0 THEN coalesce(sum(Votantes), 0) / sum(Total_Electores) END AS rate
+FROM turnout GROUP BY site, comunas_c""")
+
+WINNER_BY_PRECINCT_SQL = _on_results("""
+, per AS (SELECT site, circ_electoral_c, Nombre_de_los_Candidatos AS winner, CAST(coalesce(sum(Votos), 0) AS BIGINT) AS votes
+          FROM cand GROUP BY ALL),
+labels AS (SELECT site, circ_electoral_c, min(circ_electoral_d) AS circ_electoral_d FROM cand GROUP BY ALL),
+tops AS (SELECT site, circ_electoral_c, max(votes) AS top FROM per GROUP BY ALL),
+stats AS (SELECT p.site, p.circ_electoral_c, t.top, count(*) FILTER (WHERE p.votes = t.top) AS n_top,
+                 max(p.votes) FILTER (WHERE p.votes < t.top) AS second
+          FROM per p JOIN tops t USING (site, circ_electoral_c) GROUP BY ALL)
+SELECT p.site, p.circ_electoral_c, l.circ_electoral_d, p.winner, p.votes,
+       CAST(CASE WHEN s.n_top > 1 THEN 0 WHEN s.second IS NULL THEN p.votes ELSE p.votes - s.second END AS BIGINT) AS margin
+FROM per p JOIN stats s USING (site, circ_electoral_c) JOIN labels l USING (site, circ_electoral_c)
+WHERE p.votes = s.top""")
+
+ROUND_COMPARISON_SQL = _on_results("""
+, per AS (SELECT site, mesas_c, Nombre_de_los_Candidatos AS candidate, sum(Votos) AS votes FROM cand GROUP BY ALL)
+SELECT p.mesas_c, p.candidate, CAST(p.votes AS BIGINT) AS pv_votes, CAST(s.votes AS BIGINT) AS sv_votes,
+       CAST(s.votes - p.votes AS BIGINT) AS change
+FROM per p JOIN per s ON p.mesas_c = s.mesas_c AND p.candidate = s.candidate AND p.site = 'pv' AND s.site = 'sv'""")

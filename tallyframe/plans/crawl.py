@@ -19,6 +19,7 @@ from tallyframe.operators.hierarchy import (LEVELS, PARENT_SEGMENT, current_list
                                             listing_edges, listing_request_path, next_level, path_columns, reach,
                                             reached_nodes, tally_request_path, to_territory_table, walk)
 from tallyframe.operators.storage import read_if_exists, stored
+from tallyframe.plans.results import SQL_BASE_CTES, sql_walk_ctes
 from tallyframe.session import apply_job_settings, checkpoint_root
 from tallyframe.sources.tables import fetches as read_fetches
 
@@ -212,3 +213,34 @@ def list_active_elections(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_elections(current_documents(read_fetches(spark, data_dir), kind="menu"))
 
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+def _walk_sql(site: str, election: str, stop: str, select: str) -> str:
+    ctes = SQL_BASE_CTES + sql_walk_ctes("w", election, stop)
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT DISTINCT {select} FROM w_{stop} WHERE site = '{site}'"
+
+
+CRAWL_TERRITORY_SQL = _walk_sql(
+    "pv", "elecciones_presidente", "circ_electoral",
+    "regiones_c AS cod_reg, regiones_d AS reg, circ_senatorial_c AS cod_cs, circ_senatorial_d AS cs, "
+    "distritos_c AS cod_dis, distritos_d AS dis, comunas_c AS cod_com, comunas_d AS com, "
+    "circ_electoral_c AS cod_circ, circ_electoral_d AS circ")
+
+TERRITORY_PATHS_SQL = _walk_sql(
+    "pv", "participacion", "locales",
+    ", ".join(f"{lvl}_{s}" for lvl in LEVELS[:6] for s in ("c", "d")))
+
+LIST_ACTIVE_ELECTIONS_SQL = """
+WITH usable AS (SELECT * FROM fetches WHERE kind = 'menu' AND status = 'ok' AND body IS NOT NULL AND json_valid(body)),
+cur AS (SELECT * FROM usable QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+groups AS (SELECT c.site, g.pos - 1 AS group_pos, g.grp FROM cur c,
+           unnest(CAST(c.body AS JSON[])) WITH ORDINALITY AS g(grp, pos) WHERE json_type(c.body) = 'ARRAY'),
+active AS (SELECT * FROM groups WHERE json_type(grp -> '$.activo') = 'BOOLEAN' AND grp ->> '$.activo' = 'true'),
+entries AS (SELECT a.site, a.group_pos, e.pos - 1 AS entry_pos, e.entry FROM active a,
+            unnest(CAST(a.grp -> '$.data' AS JSON[])) WITH ORDINALITY AS e(entry, pos)),
+vals AS (SELECT *, list_transform(json_keys(entry), lambda k: json_extract_string(entry, '$."' || k || '"')) AS v
+         FROM entries)
+SELECT site, CAST(group_pos AS INTEGER) AS group_pos, CAST(entry_pos AS INTEGER) AS entry_pos,
+       v[1] AS field1, v[2] AS field2, v[3] AS field3, v[4] AS field4 FROM vals"""

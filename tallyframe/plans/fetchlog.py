@@ -164,3 +164,54 @@ def tally_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tally URLs whose usable document changed between fetches, such as late corrections."""
     apply_job_settings(spark)
     return corrections(read_fetches(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_SQL_TYPE = ("CASE json_type(body) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string' "
+             "WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END")
+
+DECODE_JSON_SQL = f"""
+SELECT fetch_id, any_value(url) AS url, any_value(status) AS status,
+       bool_or(coalesce(json_valid(body), false)) AS valid,
+       any_value(CASE WHEN json_valid(body) THEN {_SQL_TYPE} END) AS top_type
+FROM fetches GROUP BY fetch_id"""
+
+FETCH_HEALTH_BY_LEVEL_SQL = """
+WITH once AS (
+  SELECT site, election, kind, level, fetch_id, any_value(url) AS url,
+         bool_or(status = 'ok' AND coalesce(json_valid(body), false)) AS usable,
+         bool_or(status = 'ok' AND NOT coalesce(json_valid(body), false)) AS invalid_ok,
+         max(attempts) AS attempts
+  FROM fetches GROUP BY site, election, kind, level, fetch_id),
+per_url AS (
+  SELECT site, election, kind, level, url, count(*) AS n, bool_or(usable) AS ok,
+         count(*) FILTER (WHERE invalid_ok) AS invalid_ok, max(attempts) AS max_attempts
+  FROM once GROUP BY site, election, kind, level, url)
+SELECT site, election, kind, level, CAST(sum(n) AS BIGINT) AS requests, count(*) AS urls,
+       count(*) FILTER (WHERE ok) AS ok_urls, count(*) FILTER (WHERE NOT ok) AS failed_urls,
+       count(*) FILTER (WHERE n > 1) AS retried_urls, CAST(sum(invalid_ok) AS BIGINT) AS invalid_ok,
+       CAST(max(max_attempts) AS INTEGER) AS max_attempts
+FROM per_url GROUP BY site, election, kind, level"""
+
+DUPLICATE_FETCH_REPORT_SQL = """
+SELECT fetch_id, any_value(url) AS url, CAST(count(*) AS INTEGER) AS copies,
+       count(DISTINCT struct_pack(fetch_id, site, election, kind, level, code, unit, url, status, attempts, error,
+                                  body, fetched_at)) = 1 AS identical
+FROM fetches GROUP BY fetch_id HAVING count(*) > 1"""
+
+RETRY_FAILED_FETCHES_SQL = """
+WITH per_url AS (
+  SELECT url, bool_or(status = 'ok' AND coalesce(json_valid(body), false)) AS succeeded, max(attempts) AS attempts_made,
+         arg_max(struct_pack(site, election, kind, level, code, error), struct_pack(fetched_at, fetch_id)) AS l
+  FROM fetches GROUP BY url)
+SELECT url, l.site, l.election, l.kind, l.level, l.code, CAST(attempts_made AS INTEGER) AS attempts_made,
+       l.error AS last_error, attempts_made IS NULL OR attempts_made < 3 AS retry
+FROM per_url WHERE NOT succeeded"""
+
+LATEST_TALLY_DOCUMENTS_SQL = """
+WITH usable AS (SELECT * FROM fetches WHERE kind = 'computo' AND status = 'ok' AND body IS NOT NULL AND json_valid(body)),
+versions AS (SELECT url, CAST(count(DISTINCT body) AS INTEGER) AS versions FROM usable GROUP BY url)
+SELECT u.url, site, election, level, code, unit, fetched_at, fetch_id, body, versions
+FROM usable u JOIN versions v USING (url)
+QUALIFY row_number() OVER (PARTITION BY u.url ORDER BY fetched_at DESC, fetch_id DESC) = 1"""

@@ -147,7 +147,7 @@ def join_cardinality_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, tables registered as views under their names). It restates the jobs
 # above straight from the fetch log with DuckDB's own JSON functions, as an independent check.
 
-def _sql_walk(prefix: str, election: str, stop: str) -> list[str]:
+def sql_walk_ctes(prefix: str, election: str, stop: str) -> list[str]:
     levels = ["regiones", "circ_senatorial", "distritos", "comunas", "circ_electoral", "locales", "mesas"]
     levels = levels[:levels.index(stop) + 1]
     ctes = [f"{prefix}_regiones AS (SELECT DISTINCT site, election, code AS regiones_c, label AS regiones_d "
@@ -161,7 +161,7 @@ def _sql_walk(prefix: str, election: str, stop: str) -> list[str]:
     return ctes
 
 
-_SQL_BASE = [
+SQL_BASE_CTES = [
     "usable AS (SELECT url, site, election, kind, level, code, unit, fetched_at, fetch_id, body FROM fetches "
     "WHERE status = 'ok' AND body IS NOT NULL AND json_valid(body))",
     "cur AS (SELECT * FROM usable QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1)",
@@ -209,8 +209,8 @@ _SQL_TURNOUT = (
     + ", '([VM])$', 1), '') AS tipo_mesa, CAST(regiones_c % 100 AS BIGINT) AS reg_cod FROM turn_rows "
     "WHERE coalesce(" + _sql_label("Mesa") + " <> 'TOTAL', true))")
 
-_SQL_CTES = (_SQL_BASE + _sql_walk("pres", "elecciones_presidente", "mesas")
-             + _sql_walk("part", "participacion", "locales")
+_SQL_CTES = (SQL_BASE_CTES + sql_walk_ctes("pres", "elecciones_presidente", "mesas")
+             + sql_walk_ctes("part", "participacion", "locales")
              + _sql_rows("pres", "pres_mesas", "mesas_c", "/data/elecciones_presidente/computomesas/")
              + _sql_rows("turn", "part_locales", "locales_c", "/data/participacion/computo/locales/")
              + [_SQL_RESULTS, _SQL_TURNOUT])

@@ -149,3 +149,17 @@ def resume_pending_precincts(spark: SparkSession, data_dir: str, site: str = "pv
     return pending_precincts(terr, read_manifest(spark, data_dir), run_election)
 
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+MANIFEST_STATUS_SQL = """
+SELECT election, unit,
+       arg_max(status, struct_pack(started_at, entry_id)) AS status,
+       arg_max(run_id, struct_pack(started_at, entry_id)) AS run_id,
+       arg_max(rows_written, struct_pack(started_at, entry_id)) AS rows_written,
+       arg_max(finished_at, struct_pack(started_at, entry_id)) AS finished_at,
+       CAST(count(*) AS INTEGER) AS entries,
+       CAST(count(DISTINCT run_id) FILTER (WHERE status = 'done') AS INTEGER) AS done_runs,
+       count(DISTINCT run_id) FILTER (WHERE status = 'done') > 0 AS ever_done
+FROM run_manifest GROUP BY election, unit"""
