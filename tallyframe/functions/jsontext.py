@@ -1,93 +1,71 @@
-"""JSON column functions.
+"""JSON column functions, all evaluated in the JVM.
 
 Validity follows RFC 8259 exactly: one JSON value with only white space around it. Spark's
-own parsers stop at the end of the first value and reject repeated object keys, so neither
-gives this answer; a vectorised check with the standard library's strict decoder does, and it
-returns the top-level type as well. Extraction itself stays in the JVM (``from_json``).
+parsers stop at the end of the first value, so the text is wrapped twice, as ``[text\n]`` and
+as ``[text\n,0]``. The first is parsed strictly (no single quotes, NaN, comments, leading
+zeros or raw control characters) and must hold exactly one element; the second only has its
+elements counted (``json_array_length``) and must hold exactly two. A non-blank rest after the
+first value either adds elements to the first wrap or closes the second one early. Repeated
+object keys are allowed, as in the RFC, and nothing is built into maps.
 """
 
 from __future__ import annotations
 
-import json as _json
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
-_TYPE_NAMES = {dict: "object", list: "array", str: "string", bool: "boolean", int: "number",
-               float: "number", type(None): "null"}
+# Parser options that make Spark's JSON reader follow RFC 8259.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowUnquotedControlChars": "false",
+               "allowComments": "false", "allowUnquotedFieldNames": "false", "allowNumericLeadingZeros": "false",
+               "allowBackslashEscapingAnyCharacter": "false", "mode": "PERMISSIVE"}
 
 
-def _reject_constant(name: str):
-    raise ValueError(f"not a JSON number: {name}")
+def _c(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
 
 
-def _top_type(text):
-    if text is None:
-        return None
-    try:
-        value = _json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return None
-    return _TYPE_NAMES[type(value)]
+def _wrapped(c: Column, tail: str) -> Column:
+    return F.concat(F.lit("["), c, F.lit(tail))
 
 
-@pandas_udf(StringType())
-def _json_top_type_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(_top_type, na_action="ignore").astype(object).where(texts.notna(), None)
+def json_valid(col: Column | str) -> Column:
+    """True when the text is exactly one JSON value; false for null, cut-short or error pages."""
+    c = _c(col)
+    one = F.from_json(_wrapped(c, "\n]"), "array<string>", STRICT_JSON)
+    checked = F.when(F.size(one) == 1, F.json_array_length(_wrapped(c, "\n,0]")) == 2)
+    return F.coalesce(checked, F.lit(False))
 
 
 def json_top_type(col: Column | str) -> Column:
-    """'array', 'object', 'string', 'number', 'boolean' or 'null' for a valid JSON text, else null."""
-    return _json_top_type_udf(F.col(col) if isinstance(col, str) else col)
-
+    """'array', 'object', 'string', 'number', 'boolean' or 'null' for a valid JSON text, else null.
 
-def json_valid(col: Column | str) -> Column:
-    """True when the text is exactly one JSON value; false for null, cut-short or error pages."""
-    return json_top_type(col).isNotNull()
+    A valid text's first non-blank character decides its type.
+    """
+    c = _c(col)
+    first = F.regexp_extract(c, r"(?s)^[ \t\n\r]*(.)", 1)
+    kind = (F.when(first == "{", "object").when(first == "[", "array").when(first == '"', "string")
+            .when(first.isin("t", "f"), "boolean").when(first == "n", "null").otherwise("number"))
+    return F.when(json_valid(c), kind)
 
 
 # Schemas of the documents the results sites publish. Maps keep the document's own key order,
 # which matters because tally cells are matched to their labels by position.
 LISTING_SCHEMA = "array<map<string,string>>"
 TALLY_SCHEMA = ("struct<title:map<string,string>, data:array<map<string,string>>, "
-                "resumen:array<map<string,string>>, colegioEscrutador:map<string,string>>")
+                "resumen:array<map<string,string>>>")
+# The counting-board record is read on its own, so an odd board never hides a tally's rows.
+BOARD_SCHEMA = "struct<colegioEscrutador:map<string,string>>"
 MENU_SCHEMA = "array<map<string,string>>"
 
 
-class _Pairs(list):
-    """An object's (key, value) pairs in document order, repeated keys kept."""
-
-
-def _canonical(value) -> str:
-    if isinstance(value, _Pairs):
-        return "{" + ",".join(_json.dumps(k, ensure_ascii=False) + ":" + _canonical(v) for k, v in value) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(_canonical(v) for v in value) + "]"
-    return _json.dumps(value, ensure_ascii=False)
-
-
-def _canonical_text(text):
-    if text is None:
-        return None
-    try:
-        value = _json.loads(text, parse_constant=_reject_constant, object_pairs_hook=_Pairs)
-    except (ValueError, RecursionError):
-        return None
-    return _canonical(value)
-
-
-@pandas_udf(StringType())
-def _json_canonical_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(_canonical_text, na_action="ignore").astype(object).where(texts.notna(), None)
-
-
 def json_canonical(col: Column | str) -> Column:
-    """Compact text of a JSON value with key order kept: white space and escapes do not count.
+    """Compact text of a JSON value, key order kept: white space, key spacing and escapes do not count.
 
-    Two documents hold the same value exactly when their canonical texts are equal; null for
-    invalid JSON.
+    The value is re-serialised by the strict parser (strings decoded and written back the same
+    way every time), and its type is prefixed so a JSON string never equals another type's
+    text. Two documents hold the same value exactly when their canonical texts are equal;
+    null for invalid JSON.
     """
-    return _json_canonical_udf(F.col(col) if isinstance(col, str) else col)
+    c = _c(col)
+    one = F.from_json(_wrapped(c, "\n]"), "array<string>", STRICT_JSON)
+    return F.when(json_valid(c), F.concat(json_top_type(c), F.lit(":"), F.get(one, 0)))

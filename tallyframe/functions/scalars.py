@@ -28,6 +28,11 @@ def parse_grouped_count(c: Column | str) -> Column:
     return F.when(grouped, F.regexp_replace(c, r"\.", "").try_cast("bigint"))
 
 
+def strip_space(c: Column | str) -> Column:
+    """Leading and trailing white space removed (Unicode white space, no-break space included)."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
 def parse_code(c: Column | str) -> Column:
     """A territory code (JSON number or quoted digits) as bigint, null when not an integer."""
     return F.trim(_col(c)).try_cast("bigint")

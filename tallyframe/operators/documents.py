@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.jsontext import json_top_type
+from tallyframe.functions.jsontext import json_top_type, json_valid
 
 DOC_COLUMNS = ["url", "site", "election", "kind", "level", "code", "unit", "fetched_at", "fetch_id", "body"]
 
@@ -23,8 +23,7 @@ def with_json_type(fetches: DataFrame, body: str = "body") -> DataFrame:
 
 def usable_fetches(fetches: DataFrame) -> DataFrame:
     """Rows with status 'ok' and a body that is valid JSON."""
-    ok = fetches.where((F.col("status") == "ok") & F.col("body").isNotNull())
-    return with_json_type(ok).where(F.col("valid")).drop("valid")
+    return fetches.where((F.col("status") == "ok") & F.col("body").isNotNull() & json_valid("body"))
 
 
 def current_documents(fetches: DataFrame, kind: str | None = None, elections: list[str] | None = None,

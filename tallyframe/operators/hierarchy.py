@@ -69,12 +69,20 @@ def listing_edges(listings: DataFrame) -> DataFrame:
         F.map_filter("entry", lambda k, v: ~k.isin("c", "d")).alias("extra"))
 
 
+WALK_COLUMNS = ["site", "election", "level", "parent", "parent_code", "code", "label"]
+
+
+def walk_edges(edges: DataFrame) -> DataFrame:
+    """The distinct (site, election, level, parent, code, label) edges a walk follows."""
+    return edges.select(*WALK_COLUMNS).dropDuplicates()
+
+
 def level_edges(edges: DataFrame, level: str) -> DataFrame:
-    """Distinct (site, election, parent_code, code, label) edges of one level."""
-    e = edges.where(F.col("level") == level).select("site", "election", "parent_code",
-                                                   F.col("code").alias(f"{level}_c"),
-                                                   F.col("label").alias(f"{level}_d"))
-    return e.dropDuplicates()
+    """(site, election, parent_code, code, label) edges of one level; pass :func:`walk_edges`
+    output so they are already distinct."""
+    return edges.where(F.col("level") == level).select("site", "election", "parent_code",
+                                                      F.col("code").alias(f"{level}_c"),
+                                                      F.col("label").alias(f"{level}_d"))
 
 
 def reach(edges: DataFrame, start: str, stop: str, root_code: str = "all") -> dict[str, DataFrame]:
@@ -85,9 +93,10 @@ def reach(edges: DataFrame, start: str, stop: str, root_code: str = "all") -> di
     children). Each level is one equi-join of the previous level's paths with that level's
     distinct edges on ``(site, election, parent code)``.
     """
+    if set(edges.columns) != set(WALK_COLUMNS):
+        edges = walk_edges(edges)
     roots = (edges.where((F.col("level") == start) & (F.col("parent") == root_code))
-             .select("site", "election", F.col("code").alias(f"{start}_c"), F.col("label").alias(f"{start}_d"))
-             .dropDuplicates())
+             .select("site", "election", F.col("code").alias(f"{start}_c"), F.col("label").alias(f"{start}_d")))
     levels = levels_between(start, stop)
     out = {start: roots}
     frontier = roots

@@ -6,12 +6,19 @@ same key on every executor and on any recomputation after a lost task.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SPAN = float(1 << 53)
 
 
+def new_seed() -> int:
+    """A fresh random seed for one sampling run."""
+    return secrets.randbits(31)
+
+
 def unit_key(cols: list[str], seed: int) -> Column:
     """A uniform key in [0, 1) for the unit identified by ``cols`` under ``seed``."""
     h = F.xxhash64(*[F.col(c) for c in cols], F.lit(seed))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.jsontext import TALLY_SCHEMA
+from tallyframe.functions.jsontext import BOARD_SCHEMA, TALLY_SCHEMA
 from tallyframe.functions.scalars import elected_flag, label_column, parse_count
 
 ROW_TYPE = "array<map<string,string>>"
@@ -69,19 +69,16 @@ def long_form(rows: DataFrame, keep: list[str]) -> DataFrame:
 
 def counting_board(docs: DataFrame, keep: list[str]) -> DataFrame:
     """The nine counting-board fields of each document, as text (null when absent)."""
-    board = F.from_json("body", TALLY_SCHEMA)["colegioEscrutador"]
+    board = F.from_json("body", BOARD_SCHEMA)["colegioEscrutador"]
     return docs.select(*keep, *[board[f].alias(f) for f in BOARD_FIELDS])
 
 
 # Schemas of the ballot trees, read by key name: coalition -> sub-coalition or candidate -> candidate.
 _LEAF = "struct<a:string, b:string, c:string, f:string>"
 _MID = f"struct<a:string, b:string, c:string, f:string, sd:array<{_LEAF}>>"
-COALITION_SCHEMA = (f"struct<data:array<struct<a:string, sd:array<{_MID}>>>, resumen:array<struct<c:string>>, "
-                    "colegioEscrutador:map<string,string>>")
-CANDIDATE_SCHEMA = (f"struct<data:array<{_LEAF}>, resumen:array<struct<c:string>>, "
-                    "colegioEscrutador:map<string,string>>")
+COALITION_SCHEMA = f"struct<data:array<struct<a:string, sd:array<{_MID}>>>, resumen:array<struct<c:string>>>"
+CANDIDATE_SCHEMA = f"struct<data:array<{_LEAF}>, resumen:array<struct<c:string>>>"
 
-_BALLOT_ROW = "struct<pacto:string, subpacto:string, partido:string, nombre:string, votos:string, mark:string, extra:boolean>"
 
 
 def _null_blank_rows(resumen: Column, row) -> Column:
@@ -118,7 +115,8 @@ def coalition_rows(docs: DataFrame, keep: list[str]) -> DataFrame:
     data = F.coalesce(t["data"], F.array().cast(f"array<struct<a:string, sd:array<{_MID}>>>"))
     tree = F.flatten(F.transform(data, candidates))
     rows = F.concat(tree, _null_blank_rows(t["resumen"], added))
-    out = docs.select(*keep, t["colegioEscrutador"].alias("board"), F.explode(rows).alias("r"))
+    board = F.from_json("body", BOARD_SCHEMA)["colegioEscrutador"]
+    out = docs.select(*keep, board.alias("board"), F.explode(rows).alias("r"))
     return out.select(*keep, *[F.col("board")[f].alias(f) for f in BOARD_FIELDS],
                       "r.pacto", "r.subpacto", "r.partido", "r.nombre",
                       parse_count("r.votos").alias("votos"),
@@ -140,7 +138,8 @@ def candidate_rows(docs: DataFrame, keep: list[str]) -> DataFrame:
 
     data = F.coalesce(t["data"], F.array().cast(f"array<{_LEAF}>"))
     rows = F.concat(F.transform(data, entry), _null_blank_rows(t["resumen"], added))
-    out = docs.select(*keep, t["colegioEscrutador"].alias("board"), F.explode(rows).alias("r"))
+    board = F.from_json("body", BOARD_SCHEMA)["colegioEscrutador"]
+    out = docs.select(*keep, board.alias("board"), F.explode(rows).alias("r"))
     return out.select(*keep, *[F.col("board")[f].alias(f) for f in BOARD_FIELDS],
                       "r.candidato", "r.b", parse_count("r.votos").alias("votos"),
                       F.when(~F.col("r.extra"), elected_flag("r.mark")).alias("electo"))

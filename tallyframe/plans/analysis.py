@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyframe.functions.scalars import strip_space
 from tallyframe.operators.cleaning import NON_CANDIDATE_LABELS, candidates_only
 from tallyframe.operators.documents import usable_fetches
 from tallyframe.operators.hierarchy import current_listings, listing_edges, reach
-from tallyframe.operators.sampling import bernoulli_units, smallest_k_per_group, unit_key
-from tallyframe.plans.results import RESULTS_CTE_SQL, SITES, JOIN_KEYS, presidential_results, turnout
+from tallyframe.operators.sampling import bernoulli_units, new_seed, smallest_k_per_group, unit_key
+from tallyframe.plans.results import (RESULTS_CTE_SQL, SITES, JOIN_KEYS, presidential_results,
+                                     results_and_turnout, turnout)
 from tallyframe.plans.tallies import coalition_results
 from tallyframe.session import apply_job_settings
 from tallyframe.sources.tables import fetches as read_fetches
@@ -122,7 +124,7 @@ def turnout_vs_votes_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables where votes counted exceed registered electors, both rounds."""
     apply_job_settings(spark)
     fetches = read_fetches(spark, data_dir)
-    return votes_vs_electors(presidential_results(fetches, list(SITES)), turnout(fetches, list(SITES)))
+    return votes_vs_electors(*results_and_turnout(fetches, list(SITES)))
 
 
 def compare_rounds(results: DataFrame) -> DataFrame:
@@ -174,7 +176,7 @@ def unmatched_labels(results: DataFrame, turnout_rows: DataFrame) -> DataFrame:
     missing = tables.join(labels.dropDuplicates(), keys, "left_anti")
 
     def norm(c):
-        return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+        return F.lower(strip_space(c))
 
     near = (labels.select("site", *JOIN_KEYS, norm("mesas_d").alias("norm"), F.col("mesas_d").alias("Mesa"))
             .groupBy("site", *JOIN_KEYS, "norm").agg(F.min("Mesa").alias("near_label")))
@@ -187,7 +189,7 @@ def unmatched_turnout_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polling tables whose results found no turnout row, with the likely intended label."""
     apply_job_settings(spark)
     fetches = read_fetches(spark, data_dir)
-    return unmatched_labels(presidential_results(fetches, list(SITES)), turnout(fetches, list(SITES)))
+    return unmatched_labels(*results_and_turnout(fetches, list(SITES)))
 
 
 def turnout_quantiles(turnout_rows: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -206,11 +208,18 @@ def approx_turnout_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return turnout_quantiles(turnout(read_fetches(spark, data_dir), list(SITES)))
 
 
-def quick_count(results: DataFrame, fraction: float = 0.1, seed: int = 20260419) -> DataFrame:
-    """Candidate shares estimated from a Bernoulli sample of polling tables per round."""
+def quick_count(results: DataFrame, fraction: float = 0.1, seed: int | None = None) -> DataFrame:
+    """Candidate shares estimated from a Bernoulli sample of polling tables per round.
+
+    Every table is kept with probability ``fraction``, decided by a hash of (site, table, seed),
+    so all rows of a table agree and a recomputed task draws the same sample. A new seed is
+    drawn per call unless one is given.
+    """
+    seed = new_seed() if seed is None else seed
     cand = candidates_only(results)
     sampled = bernoulli_units(cand, ["site", "mesas_c"], fraction, seed)
-    units = sampled.groupBy("site").agg(F.countDistinct("mesas_c").alias("sampled_tables"))
+    units = (bernoulli_units(results.select("site", "mesas_c").dropDuplicates(), ["site", "mesas_c"], fraction, seed)
+             .groupBy("site").agg(F.count(F.lit(1)).alias("sampled_tables")))
     votes = sampled.groupBy("site", F.col(NAME).alias("candidate")).agg(F.coalesce(F.sum("Votos"), _zero()).alias("v"))
     names = cand.select("site", F.col(NAME).alias("candidate")).dropDuplicates()
     est = names.join(votes, ["site", "candidate"], "left").withColumn("v", F.coalesce("v", _zero()))
@@ -225,8 +234,12 @@ def quick_count_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return quick_count(_results(spark, data_dir))
 
 
-def audit_sample(results: DataFrame, fraction: float = 0.05, seed: int = 20260419, site: str = "pv") -> DataFrame:
-    """ceil(fraction * n) distinct tables drawn uniformly without replacement in each region."""
+def audit_sample(results: DataFrame, fraction: float = 0.05, seed: int | None = None, site: str = "pv") -> DataFrame:
+    """ceil(fraction * n) distinct tables drawn uniformly without replacement in each region.
+
+    A new seed is drawn per call unless one is given, so repeated audits draw different tables.
+    """
+    seed = new_seed() if seed is None else seed
     tables = (results.where(F.col("site") == site).groupBy("regiones_c", "mesas_c")
               .agg(F.min("mesas_d").alias("mesas_d")))
     sizes = tables.groupBy("regiones_c").agg(F.count(F.lit(1)).alias("n"))

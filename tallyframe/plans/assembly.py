@@ -23,7 +23,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
-from tallyframe.functions.scalars import member_full_name, parse_code, parse_count
+from tallyframe.functions.scalars import member_full_name, parse_code, parse_count, strip_space
 from tallyframe.operators.sampling import unit_key
 from tallyframe.operators.storage import write_csv
 from tallyframe.session import apply_job_settings, new_run_dir
@@ -222,7 +222,7 @@ def attendance_rates(docs: DataFrame) -> DataFrame:
     a = attendance_records(docs).withColumn("member_id", digits_bigint(F.col("inner")["ConvencionalId"])).where(
         F.col("member_id").isNotNull())
     session = F.struct("committee_id", F.col("outer")["Id"].alias("sid"))
-    present = F.trim(F.col("inner")["Estado"]).isin(*PRESENT_STATES)
+    present = strip_space(F.col("inner")["Estado"]).isin(*PRESENT_STATES)
     per = a.groupBy("member_id").agg(F.countDistinct(session).alias("sessions"),
                                      F.countDistinct(F.when(present, session)).alias("present"))
     return per.withColumn("rate", F.col("present") / F.col("sessions"))

@@ -144,9 +144,9 @@ def latest_tally_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrections(fetches: DataFrame) -> DataFrame:
     """Tally URLs whose usable document changed value between fetches."""
     rows = (fetches.where((F.col("kind") == "computo") & (F.col("status") == "ok") & F.col("body").isNotNull())
-            .select("url", "site", "election", "code", "fetched_at", "fetch_id", json_canonical("body").alias("value"))
-            .where(F.col("value").isNotNull())
-            .withColumn("h", F.sha2("value", 256)).drop("value"))
+            .select("url", "site", "election", "code", "fetched_at", "fetch_id",
+                    F.sha2(json_canonical("body"), 256).alias("h"))
+            .where(F.col("h").isNotNull()))
     per_value = rows.groupBy("url", "h").agg(
         F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"),
         F.max(F.struct("fetched_at", "fetch_id", "site", "election", "code")).alias("latest"))

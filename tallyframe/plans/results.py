@@ -14,38 +14,67 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.cleaning import PRESIDENTIAL, TURNOUT, ElectionProfile, clean_rows
 from tallyframe.operators.documents import attach_documents, current_documents, site_origins
-from tallyframe.operators.hierarchy import current_listings, listing_edges, path_columns, tally_request_path, walk
+from tallyframe.operators.hierarchy import (current_listings, listing_edges, path_columns, tally_request_path, walk,
+                                            walk_edges)
 from tallyframe.operators.storage import stored_in_run
 from tallyframe.operators.tallies import named_columns, tally_rows
 from tallyframe.functions.scalars import label_column
-from tallyframe.session import apply_job_settings
+from tallyframe.session import apply_job_settings, materialize
 from tallyframe.sources.tables import fetches as read_fetches
 
 SITES = ("pv", "sv")
 JOIN_KEYS = ("circ_electoral_c", "locales_c")
 
 
+def tally_marker(election: str, level: str) -> str:
+    """The URL path part shared by every tally of an election at a level."""
+    return f"/data/{election}/computomesas/" if level == "mesas" else f"/data/{election}/computo/{level}/"
+
+
 def tally_documents(fetches: DataFrame, election: str, level: str, sites: list[str] | None = None) -> DataFrame:
     """Current tally documents of one election and level, matched by URL path."""
-    marker = f"/data/{election}/computomesas/" if level == "mesas" else f"/data/{election}/computo/{level}/"
-    return current_documents(fetches, kind="computo", sites=sites, url_contains=marker)
+    return current_documents(fetches, kind="computo", sites=sites, url_contains=tally_marker(election, level))
+
+
+def shared_edges(fetches: DataFrame, elections: list[str], sites: list[str] | None = None) -> DataFrame:
+    """Distinct walk edges of several elections, parsed once and checkpointed for the job's walks."""
+    return materialize(walk_edges(listing_edges(current_listings(fetches, elections=elections, sites=sites))))
+
+
+def shared_tallies(fetches: DataFrame, profiles: list[ElectionProfile], sites: list[str] | None = None) -> DataFrame:
+    """Current tally documents of several elections chosen in one aggregation."""
+    markers = [tally_marker(p.name, p.tally_level) for p in profiles]
+    df = fetches.where(F.col("kind") == "computo")
+    cond = F.lit(False)
+    for m in markers:
+        cond = cond | F.col("url").contains(m)
+    return current_documents(df.where(cond), sites=sites)
 
 
 def nodes_with_tallies(fetches: DataFrame, election: str, level: str, sites: list[str] | None = None,
-                       how: str = "inner", doc_columns: tuple[str, ...] = ("body",)) -> DataFrame:
+                       how: str = "inner", doc_columns: tuple[str, ...] = ("body",),
+                       edges: DataFrame | None = None, origins: DataFrame | None = None,
+                       tallies: DataFrame | None = None) -> DataFrame:
     """Every path from regiones to ``level`` with the current tally of its last node."""
-    edges = listing_edges(current_listings(fetches, elections=[election], sites=sites))
-    paths = walk(edges, "regiones", level)
-    docs = tally_documents(fetches, election, level, sites)
-    return attach_documents(paths, docs, site_origins(fetches),
+    if edges is None:
+        edges = shared_edges(fetches, [election], sites)
+    paths = walk(edges.where(F.col("election") == election), "regiones", level)
+    if tallies is None:
+        docs = tally_documents(fetches, election, level, sites)
+    else:
+        docs = tallies.where(F.col("url").contains(tally_marker(election, level)))
+    return attach_documents(paths, docs, site_origins(fetches) if origins is None else origins,
                             tally_request_path(election, level, F.col(f"{level}_c")), how=how,
                             doc_columns=doc_columns)
 
 
-def flattened_rows(fetches: DataFrame, profile: ElectionProfile, sites: list[str] | None = None) -> DataFrame:
+def flattened_rows(fetches: DataFrame, profile: ElectionProfile, sites: list[str] | None = None,
+                   edges: DataFrame | None = None, origins: DataFrame | None = None,
+                   tallies: DataFrame | None = None) -> DataFrame:
     """One row per data and resumen entry of each reached tally, columns named by title label."""
     keep = ["site"] + path_columns("regiones", profile.tally_level)
-    docs = nodes_with_tallies(fetches, profile.name, profile.tally_level, sites)
+    docs = nodes_with_tallies(fetches, profile.name, profile.tally_level, sites, edges=edges, origins=origins,
+                              tallies=tallies)
     return named_columns(tally_rows(docs, keep), list(profile.labels), keep)
 
 
@@ -54,18 +83,29 @@ def result_columns(profile: ElectionProfile) -> list[str]:
         "tipo_mesa", "reg_cod"]
 
 
-def presidential_results(fetches: DataFrame, sites: list[str] | None = None) -> DataFrame:
+def presidential_results(fetches: DataFrame, sites: list[str] | None = None, edges: DataFrame | None = None,
+                         origins: DataFrame | None = None, tallies: DataFrame | None = None) -> DataFrame:
     """Cleaned results: one row per option and polling table; totals dropped, type and region added."""
-    rows = clean_rows(flattened_rows(fetches, PRESIDENTIAL, sites), PRESIDENTIAL)
+    rows = clean_rows(flattened_rows(fetches, PRESIDENTIAL, sites, edges, origins, tallies), PRESIDENTIAL)
     return rows.select("site", *result_columns(PRESIDENTIAL))
 
 
-def turnout(fetches: DataFrame, sites: list[str] | None = None) -> DataFrame:
+def turnout(fetches: DataFrame, sites: list[str] | None = None, edges: DataFrame | None = None,
+            origins: DataFrame | None = None, tallies: DataFrame | None = None) -> DataFrame:
     """Cleaned turnout: one row per polling-table row of each place's document; TOTAL rows dropped."""
-    rows = clean_rows(flattened_rows(fetches, TURNOUT, sites), TURNOUT)
+    rows = clean_rows(flattened_rows(fetches, TURNOUT, sites, edges, origins, tallies), TURNOUT)
     return rows.select("site", *result_columns(TURNOUT))
 
 
+def results_and_turnout(fetches: DataFrame, sites: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Cleaned results and turnout of the same sites, sharing one parse of the listings."""
+    edges = shared_edges(fetches, [PRESIDENTIAL.name, TURNOUT.name], sites)
+    origins = site_origins(fetches)
+    tallies = shared_tallies(fetches, [PRESIDENTIAL, TURNOUT], sites)
+    return (presidential_results(fetches, sites, edges, origins, tallies),
+            turnout(fetches, sites, edges, origins, tallies))
+
+
 def join_results_to_turnout(results: DataFrame, turnout_rows: DataFrame) -> DataFrame:
     """Inner join on precinct, polling place and table label (exact text); repeated turnout keys
     repeat rows and null keys never match. Adds ``Mesa`` and ``Total_Electores``."""
@@ -95,12 +135,38 @@ def join_cardinality(results: DataFrame, turnout_rows: DataFrame) -> DataFrame:
     return report.withColumn("kept", F.col("output_rows") == F.col("input_rows"))
 
 
+def join_and_check(results: DataFrame, turnout_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The inner join of :func:`join_results_to_turnout` and its cardinality report from one join.
+
+    Turnout rows are grouped per key first (a key's group is the repeated rows of one table
+    in one place's document), results are left-joined to those groups once and the joined
+    table is checkpointed; matched rows are then expanded per turnout row, and the report is an
+    aggregate over the same checkpoint, so nothing upstream runs twice.
+    """
+    keys = ["site", *JOIN_KEYS, "mesas_d"]
+    groups = (turnout_rows.select("site", *JOIN_KEYS, F.col("Mesa").alias("mesas_d"), "Mesa", "Total_Electores")
+              .where(F.col("mesas_d").isNotNull() & F.col("circ_electoral_c").isNotNull()
+                     & F.col("locales_c").isNotNull())
+              .groupBy(*keys).agg(F.collect_list(F.struct("Mesa", "Total_Electores")).alias("matches"),
+                                  F.count(F.lit(1)).alias("m")))
+    left = materialize(results.join(groups, keys, "left"))
+    joined = (left.where(F.col("m").isNotNull())
+              .select(*results.columns, F.explode("matches").alias("t"))
+              .select(*results.columns, "t.Mesa", "t.Total_Electores"))
+    m = F.col("m")
+    report = left.groupBy("site").agg(
+        F.count(F.lit(1)).alias("input_rows"),
+        F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias("output_rows"),
+        F.count(F.when(m.isNull(), 1)).alias("unmatched_rows"),
+        F.coalesce(F.sum(m - 1), F.lit(0)).cast("bigint").alias("extra_rows"))
+    return joined, report.withColumn("kept", F.col("output_rows") == F.col("input_rows"))
+
+
 def results_with_turnout(fetches: DataFrame, site: str) -> tuple[DataFrame, DataFrame]:
     """Results joined to turnout for one site, and the join's cardinality report."""
-    results = presidential_results(fetches, [site])
-    turnout_rows = turnout(fetches, [site])
-    joined = join_results_to_turnout(results, turnout_rows).drop("site")
-    return joined, join_cardinality(results, turnout_rows)
+    results, turnout_rows = results_and_turnout(fetches, [site])
+    joined, report = join_and_check(results, turnout_rows)
+    return joined.drop("site"), report
 
 
 # Registered jobs: (spark, data_dir) -> DataFrame.
@@ -138,9 +204,7 @@ def runoff_results_with_turnout(spark: SparkSession, data_dir: str) -> DataFrame
 def join_cardinality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether joining results to turnout kept the row count, per round."""
     apply_job_settings(spark)
-    fetches = read_fetches(spark, data_dir)
-    results = presidential_results(fetches, list(SITES))
-    turnout_rows = turnout(fetches, list(SITES))
+    results, turnout_rows = results_and_turnout(read_fetches(spark, data_dir), list(SITES))
     return join_cardinality(results, turnout_rows)
 
 

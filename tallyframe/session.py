@@ -79,3 +79,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Writes ``df`` to the shared checkpoint folder and returns it with its lineage cut.
+
+    Used for small intermediate tables that a job reads many times (such as the listing
+    edges every level of a walk joins with), so upstream parsing runs once.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

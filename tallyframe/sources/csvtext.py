@@ -24,11 +24,10 @@ def split_csv(text):
     """(header, records) of a CSV text; an empty text gives an empty header and no records."""
     if text is None:
         return None
-    records = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True)
-               if r]
+    records = list(csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True))
     if not records:
         return [], []
-    return records[0], records[1:]
+    return records[0], [r for r in records[1:] if r]
 
 
 @pandas_udf(PARSED)
