@@ -125,15 +125,26 @@ def walk(edges: DataFrame, start: str, stop: str, root_code: str = "all", output
 
 
 def reached_nodes(edges: DataFrame, start: str, stop: str, root_code: str = "all") -> DataFrame:
-    """Distinct (site, election, level, code, label) of every node the walk visits."""
-    frontiers = reach(edges, start, stop, root_code)
-    parts = [f.select("site", "election", F.lit(level).alias("level"), F.col(f"{level}_c").alias("code"),
-                      F.col(f"{level}_d").alias("label"))
-             for level, f in frontiers.items()]
+    """Distinct (site, election, level, code, label) of every node the walk visits.
+
+    Follows nodes rather than paths: a level's nodes are its edges whose parent code is a
+    reached node of the level above (a semi-join), so the work grows with the number of
+    nodes, not with the number of paths to them.
+    """
+    if set(edges.columns) != set(WALK_COLUMNS):
+        edges = walk_edges(edges)
+    nodes = (edges.where((F.col("level") == start) & (F.col("parent") == root_code))
+             .select("site", "election", F.lit(start).alias("level"), "code", "label").dropDuplicates())
+    parts = [nodes]
+    for level in levels_between(start, stop)[1:]:
+        parents = nodes.select("site", "election", F.col("code").alias("parent_code")).dropDuplicates()
+        nodes = (edges.where(F.col("level") == level).join(parents, ["site", "election", "parent_code"], "left_semi")
+                 .select("site", "election", F.lit(level).alias("level"), "code", "label").dropDuplicates())
+        parts.append(nodes)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.dropDuplicates()
+    return out
 
 
 def expand_level(edges: DataFrame, parent_level: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.ml.functions import vector_to_array
 from tallyframe.functions.scalars import member_full_name, parse_code, parse_count, strip_space
 from tallyframe.operators.sampling import unit_key
 from tallyframe.operators.storage import write_csv
-from tallyframe.session import apply_job_settings, new_run_dir
+from tallyframe.session import apply_job_settings, materialize, new_run_dir
 from tallyframe.sources.tables import assembly_docs as read_docs, assembly_lists as read_lists
 from tallyframe.sources.xmldoc import xml_child_records, xml_leaf_records, xml_nested_records
 
@@ -86,9 +86,14 @@ def sessions_from(lists: DataFrame) -> DataFrame:
 
 
 def _written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    """Writes ``df`` as a CSV table with a header (no index column) and returns it."""
-    write_csv(df, new_run_dir(spark, job) + "/csv")
-    return df
+    """Writes ``df`` as a CSV table with a header (no index column) and returns the same rows.
+
+    The rows are checkpointed first, so the file and the returned table come from one
+    computation.
+    """
+    kept = materialize(df)
+    write_csv(kept, new_run_dir(spark, job) + "/csv")
+    return kept
 
 
 def convention_committees_table(spark: SparkSession, data_dir: str) -> DataFrame:
