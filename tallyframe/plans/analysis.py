@@ -414,3 +414,49 @@ ROUND_COMPARISON_SQL = _on_results("""
 SELECT p.mesas_c, p.candidate, CAST(p.votes AS BIGINT) AS pv_votes, CAST(s.votes AS BIGINT) AS sv_votes,
        CAST(s.votes - p.votes AS BIGINT) AS change
 FROM per p JOIN per s ON p.mesas_c = s.mesas_c AND p.candidate = s.candidate AND p.site = 'pv' AND s.site = 'sv'""")
+
+CANDIDATE_SHARE_BY_TABLE_TYPE_SQL = _on_results("""
+SELECT site, tipo_mesa, candidate, votes,
+       CASE WHEN sum(votes) OVER w <> 0 THEN votes / sum(votes) OVER w END AS share
+FROM (SELECT site, tipo_mesa, Nombre_de_los_Candidatos AS candidate, CAST(coalesce(sum(Votos), 0) AS BIGINT) AS votes
+      FROM cand GROUP BY ALL)
+WINDOW w AS (PARTITION BY site, tipo_mesa)""")
+
+RESULTS_WIDE_BY_TABLE_SQL = _on_results("""
+, per AS (SELECT site, mesas_c, Nombre_de_los_Candidatos AS option, sum(Votos) AS votes FROM results GROUP BY ALL),
+meta AS (SELECT site, mesas_c, min(circ_electoral_c) AS circ_electoral_c, min(locales_c) AS locales_c,
+                min(mesas_d) AS mesas_d FROM results GROUP BY ALL),
+agg AS (SELECT site, mesas_c,
+               map_from_entries(list(struct_pack(k := option, v := CAST(votes AS BIGINT)))
+                   FILTER (WHERE option IS NOT NULL AND option NOT IN ('Válidamente Emitidos', 'Total Votación',
+                                                                      'Votos Nulos', 'Votos Blancos'))) AS votes,
+               CAST(sum(votes) FILTER (WHERE option = 'Votos Nulos') AS BIGINT) AS nulos,
+               CAST(sum(votes) FILTER (WHERE option = 'Votos Blancos') AS BIGINT) AS blancos,
+               sum(votes) FILTER (WHERE option IS NOT NULL AND option NOT IN ('Válidamente Emitidos', 'Total Votación',
+                                                                           'Votos Nulos', 'Votos Blancos')) AS cand_sum
+        FROM per GROUP BY ALL)
+SELECT a.site, a.mesas_c, m.circ_electoral_c, m.locales_c, m.mesas_d, coalesce(a.votes, MAP {}) AS votes, a.nulos,
+       a.blancos,
+       CASE WHEN a.cand_sum IS NULL AND a.nulos IS NULL AND a.blancos IS NULL THEN NULL
+            ELSE CAST(coalesce(a.cand_sum, 0) + coalesce(a.nulos, 0) + coalesce(a.blancos, 0) AS BIGINT) END AS cast
+FROM agg a JOIN meta m USING (site, mesas_c)""")
+
+TURNOUT_VS_VOTES_CHECK_SQL = _on_results("""
+, per_table AS (SELECT site, circ_electoral_c, locales_c, mesas_c, mesas_d, sum(Votos) AS votes FROM results GROUP BY ALL),
+vals AS (SELECT DISTINCT site, circ_electoral_c, locales_c, Mesa AS mesas_d, Total_Electores AS electors FROM turnout)
+SELECT p.site, p.circ_electoral_c, p.locales_c, p.mesas_c, min(p.mesas_d) AS mesas_d, v.electors,
+       CAST(sum(p.votes) AS BIGINT) AS votes_cast, sum(p.votes) > v.electors AS exceeds
+FROM per_table p JOIN vals v ON p.site = v.site AND p.circ_electoral_c = v.circ_electoral_c
+     AND p.locales_c = v.locales_c AND p.mesas_d = v.mesas_d
+GROUP BY p.site, p.circ_electoral_c, p.locales_c, p.mesas_c, v.electors""")
+
+UNMATCHED_TURNOUT_LABELS_SQL = _on_results("""
+, tabs AS (SELECT DISTINCT site, circ_electoral_c, locales_c, mesas_c, mesas_d FROM results),
+labels AS (SELECT DISTINCT site, circ_electoral_c, locales_c, Mesa FROM turnout WHERE Mesa IS NOT NULL),
+missing AS (SELECT t.* FROM tabs t WHERE NOT EXISTS (SELECT 1 FROM labels l WHERE l.site = t.site
+            AND l.circ_electoral_c = t.circ_electoral_c AND l.locales_c = t.locales_c AND l.Mesa = t.mesas_d))
+SELECT m.site, m.circ_electoral_c, m.locales_c, m.mesas_c, m.mesas_d,
+       (SELECT min(l.Mesa) FROM labels l WHERE l.site = m.site AND l.circ_electoral_c = m.circ_electoral_c
+          AND l.locales_c = m.locales_c
+          AND lower(regexp_replace(l.Mesa, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(m.mesas_d, '^\\s+|\\s+$', '', 'g'))) AS near_label
+FROM missing m""")

@@ -12,25 +12,30 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.jsontext import MENU_SCHEMA
 from tallyframe.functions.scalars import slugify
 from tallyframe.operators.documents import attach_documents, current_documents, site_origins, site_url
-from tallyframe.operators.hierarchy import (LEVELS, PARENT_SEGMENT, current_listings, expand_level as expand_one_level,
-                                            listing_edges, listing_request_path, next_level, path_columns, reach,
-                                            reached_nodes, tally_request_path, to_territory_table, walk)
+from tallyframe.operators.hierarchy import (LEVELS, current_listings, expand_level as expand_one_level, listing_edges,
+                                            listing_request_path, path_columns, reach, reached_nodes, tally_request_path,
+                                            to_territory_table, walk, walk_edges)
 from tallyframe.operators.storage import read_if_exists, stored
 from tallyframe.plans.results import SQL_BASE_CTES, sql_walk_ctes
-from tallyframe.session import apply_job_settings, checkpoint_root
+from tallyframe.session import apply_job_settings, checkpoint_root, materialize
 from tallyframe.sources.tables import fetches as read_fetches
 
 
 def site_edges(fetches: DataFrame, site: str, election: str) -> DataFrame:
+    """All entries of one site's current listings of an election (positions and extra keys kept)."""
     return listing_edges(current_listings(fetches, elections=[election], sites=[site]))
 
 
+def site_walk_edges(fetches: DataFrame, sites: list[str] | None, election: str) -> DataFrame:
+    """Distinct walk edges of an election, parsed once and checkpointed for the job's walk."""
+    return materialize(walk_edges(listing_edges(current_listings(fetches, elections=[election], sites=sites))))
+
+
 def territory(fetches: DataFrame, site: str, election: str) -> DataFrame:
     """The ten-column territory table: one row per path from a region to an electoral precinct."""
-    return to_territory_table(walk(site_edges(fetches, site, election), "regiones", "circ_electoral"))
+    return to_territory_table(walk(site_walk_edges(fetches, [site], election), "regiones", "circ_electoral"))
 
 
 def cached_territory(spark: SparkSession, fetches: DataFrame, site: str, election: str, store_path: str,
@@ -60,7 +65,7 @@ def territory_paths(spark: SparkSession, data_dir: str, site: str = "pv", electi
                     start: str = "regiones", stop: str = "locales") -> DataFrame:
     """All distinct paths from ``start`` to ``stop`` (inclusive) of one site's election."""
     apply_job_settings(spark)
-    edges = site_edges(read_fetches(spark, data_dir), site, election)
+    edges = site_walk_edges(read_fetches(spark, data_dir), [site], election)
     return walk(edges, "regiones", stop, output_from=start).select(*path_columns(start, stop))
 
 
@@ -76,7 +81,7 @@ def tallies_at_level(spark: SparkSession, data_dir: str, site: str = "pv", elect
     """Every polling-place path with the place's current tally (null when it has none)."""
     apply_job_settings(spark)
     fetches = read_fetches(spark, data_dir)
-    paths = walk(site_edges(fetches, site, election), "regiones", "locales")
+    paths = walk(site_walk_edges(fetches, [site], election), "regiones", "locales")
     docs = current_documents(fetches, sites=[site], url_contains=f"/data/{election}/computo/locales/")
     out = attach_documents(paths, docs, site_origins(fetches), tally_request_path(election, "locales", F.col("locales_c")),
                            how="left", doc_columns=("fetched_at", "body"))
@@ -107,7 +112,7 @@ def request_urls(spark: SparkSession, data_dir: str, site: str = "pv", election:
     """Listing and tally URL of every node reached in one site's walk down to polling tables."""
     apply_job_settings(spark)
     fetches = read_fetches(spark, data_dir)
-    nodes = reached_nodes(site_edges(fetches, site, election), "regiones", "mesas").select("site", "level", "code")
+    nodes = reached_nodes(site_walk_edges(fetches, [site], election), "regiones", "mesas").select("site", "level", "code")
     nodes = nodes.dropDuplicates(["site", "level", "code"]).join(site_origins(fetches).select("site", "host"), "site")
     listing = F.lit(None).cast("string")
     for level in reversed(LEVELS[:-1]):
@@ -129,7 +134,7 @@ def next_crawl_requests(spark: SparkSession, data_dir: str, site: str = "pv",
         stop, listing_levels, tally_levels = "locales", list(LEVELS[:5]), ["locales"]
     else:
         stop, listing_levels, tally_levels = "mesas", list(LEVELS[:6]), ["mesas"]
-    nodes = reached_nodes(site_edges(fetches, site, election), "regiones", stop)
+    nodes = reached_nodes(site_walk_edges(fetches, [site], election), "regiones", stop)
     wanted = node_requests(nodes, election, listing_levels, tally_levels)
     wanted = wanted.join(site_origins(fetches).select("site", "host"), "site").select(
         site_url(F.col("host"), F.col("path")).alias("url"), "kind", "level", F.col("code").cast("string").alias("code"))
@@ -142,8 +147,7 @@ def coverage_by_precinct(spark: SparkSession, data_dir: str, election: str = "el
     and places whose table listing has no current document."""
     apply_job_settings(spark)
     fetches = read_fetches(spark, data_dir)
-    edges = listing_edges(current_listings(fetches, elections=[election]))
-    frontiers = reach(edges, "regiones", "mesas")
+    frontiers = reach(site_walk_edges(fetches, None, election), "regiones", "mesas")
     docs = current_documents(fetches, url_contains=f"/data/{election}/").select("url")
     hosts = site_origins(fetches).select("site", "host")
     precincts = frontiers["circ_electoral"].select("site", "circ_electoral_c").dropDuplicates()
@@ -175,8 +179,7 @@ def listing_changes_between_rounds(spark: SparkSession, data_dir: str,
     """Nodes added, removed or relabelled between the first round (pv) and the run-off (sv)."""
     apply_job_settings(spark)
     fetches = read_fetches(spark, data_dir)
-    nodes = reached_nodes(listing_edges(current_listings(fetches, elections=[election], sites=["pv", "sv"])),
-                          "regiones", "mesas")
+    nodes = reached_nodes(site_walk_edges(fetches, ["pv", "sv"], election), "regiones", "mesas")
     labels = nodes.groupBy("site", "level", "code").agg(F.min("label").alias("label"))
     pv = labels.where(F.col("site") == "pv").select("level", "code", F.col("label").alias("pv_label"), F.lit(True).alias("in_pv"))
     sv = labels.where(F.col("site") == "sv").select("level", "code", F.col("label").alias("sv_label"), F.lit(True).alias("in_sv"))
@@ -244,3 +247,52 @@ vals AS (SELECT *, list_transform(json_keys(entry), lambda k: json_extract_strin
          FROM entries)
 SELECT site, CAST(group_pos AS INTEGER) AS group_pos, CAST(entry_pos AS INTEGER) AS entry_pos,
        v[1] AS field1, v[2] AS field2, v[3] AS field3, v[4] AS field4 FROM vals"""
+
+
+def _url(level_path: str, code: str) -> str:
+    return f"'https://' || h.host || '{level_path}' || CAST({code} AS VARCHAR) || '.json'"
+
+
+_PARENT_SEGMENT_SQL = ("CASE n.level WHEN 'regiones' THEN 'circ_senatorial/byregion' "
+                       "WHEN 'circ_senatorial' THEN 'distritos/bycirc_senatorial' WHEN 'distritos' THEN 'comunas/bydistrito' "
+                       "WHEN 'comunas' THEN 'circ_electoral/bycomuna' WHEN 'circ_electoral' THEN 'locales/bycirc_electoral' "
+                       "WHEN 'locales' THEN 'mesas/bylocales' END")
+
+
+def _reached_sql(site: str, election: str, stop: str) -> str:
+    levels = LEVELS[:LEVELS.index(stop) + 1]
+    ctes = SQL_BASE_CTES + sql_walk_ctes("w", election, stop)
+    nodes = " UNION ".join(f"SELECT DISTINCT site, '{lvl}' AS level, {lvl}_c AS code FROM w_{lvl}" for lvl in levels)
+    return "WITH " + ",\n".join(ctes) + f",\nnodes AS (SELECT * FROM ({nodes}) WHERE site = '{site}')"
+
+
+REQUEST_URLS_SQL = _reached_sql("pv", "elecciones_presidente", "mesas") + f"""
+SELECT n.level, n.code,
+       CASE WHEN n.level <> 'mesas' THEN 'https://' || h.host || '/data/elecciones_presidente/filters/' || {_PARENT_SEGMENT_SQL}
+            || '/' || CAST(n.code AS VARCHAR) || '.json' END AS listing_url,
+       CASE WHEN n.level = 'mesas' THEN 'https://' || h.host || '/data/elecciones_presidente/computomesas/' || CAST(n.code AS VARCHAR) || '.json'
+            ELSE 'https://' || h.host || '/data/elecciones_presidente/computo/' || n.level || '/' || CAST(n.code AS VARCHAR) || '.json' END AS tally_url
+FROM nodes n JOIN hosts h USING (site)"""
+
+NEXT_CRAWL_REQUESTS_SQL = _reached_sql("pv", "elecciones_presidente", "mesas") + f""",
+wanted AS (
+  SELECT CASE WHEN n.level = 'mesas' THEN 'https://' || h.host || '/data/elecciones_presidente/computomesas/' || CAST(n.code AS VARCHAR) || '.json'
+              ELSE 'https://' || h.host || '/data/elecciones_presidente/filters/' || {_PARENT_SEGMENT_SQL} || '/' || CAST(n.code AS VARCHAR) || '.json' END AS url,
+         CASE WHEN n.level = 'mesas' THEN 'computo' ELSE 'filtro' END AS kind, n.level, CAST(n.code AS VARCHAR) AS code
+  FROM nodes n JOIN hosts h USING (site))
+SELECT DISTINCT ON (url) url, kind, level, code FROM wanted WHERE url NOT IN (SELECT url FROM cur)"""
+
+COVERAGE_BY_PRECINCT_SQL = "WITH " + ",\n".join(SQL_BASE_CTES + sql_walk_ctes("w", "elecciones_presidente", "mesas")) + """,
+prec AS (SELECT DISTINCT site, circ_electoral_c FROM w_circ_electoral),
+places AS (SELECT DISTINCT site, circ_electoral_c, locales_c FROM w_locales),
+tabs AS (SELECT DISTINCT site, circ_electoral_c, mesas_c FROM w_mesas),
+pl AS (SELECT p.*, d.url IS NOT NULL AS listed FROM places p JOIN hosts h USING (site) LEFT JOIN cur d
+       ON d.url = 'https://' || h.host || '/data/elecciones_presidente/filters/mesas/bylocales/' || CAST(p.locales_c AS VARCHAR) || '.json'),
+tb AS (SELECT t.*, d.url IS NOT NULL AS tallied FROM tabs t JOIN hosts h USING (site) LEFT JOIN cur d
+       ON d.url = 'https://' || h.host || '/data/elecciones_presidente/computomesas/' || CAST(t.mesas_c AS VARCHAR) || '.json'),
+a AS (SELECT site, circ_electoral_c, count(*) AS places, count(*) FILTER (WHERE NOT listed) AS unlisted FROM pl GROUP BY ALL),
+b AS (SELECT site, circ_electoral_c, count(*) AS listed, count(*) FILTER (WHERE tallied) AS tallied FROM tb GROUP BY ALL)
+SELECT p.site, p.circ_electoral_c, coalesce(a.places, 0) AS places, coalesce(b.listed, 0) AS tables_listed,
+       coalesce(b.tallied, 0) AS tables_with_tally, coalesce(b.listed, 0) - coalesce(b.tallied, 0) AS tables_missing,
+       coalesce(a.unlisted, 0) AS places_unlisted
+FROM prec p LEFT JOIN a USING (site, circ_electoral_c) LEFT JOIN b USING (site, circ_electoral_c)"""

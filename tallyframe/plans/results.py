@@ -211,11 +211,11 @@ def join_cardinality_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, tables registered as views under their names). It restates the jobs
 # above straight from the fetch log with DuckDB's own JSON functions, as an independent check.
 
-def sql_walk_ctes(prefix: str, election: str, stop: str) -> list[str]:
+def sql_walk_ctes(prefix: str, election: str, stop: str, start: str = "regiones") -> list[str]:
     levels = ["regiones", "circ_senatorial", "distritos", "comunas", "circ_electoral", "locales", "mesas"]
-    levels = levels[:levels.index(stop) + 1]
-    ctes = [f"{prefix}_regiones AS (SELECT DISTINCT site, election, code AS regiones_c, label AS regiones_d "
-            f"FROM edges WHERE election = '{election}' AND level = 'regiones' AND parent = 'all')"]
+    levels = levels[levels.index(start):levels.index(stop) + 1]
+    ctes = [f"{prefix}_{start} AS (SELECT DISTINCT site, election, code AS {start}_c, label AS {start}_d "
+            f"FROM edges WHERE election = '{election}' AND level = '{start}' AND parent = 'all')"]
     for parent, level in zip(levels, levels[1:]):
         ctes.append(
             f"{prefix}_{level} AS (SELECT p.*, e.code AS {level}_c, e.label AS {level}_d FROM {prefix}_{parent} p "
