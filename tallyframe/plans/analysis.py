@@ -16,7 +16,7 @@ from tallyframe.operators.hierarchy import current_listings, listing_edges, reac
 from tallyframe.operators.sampling import bernoulli_units, new_seed, smallest_k_per_group, unit_key
 from tallyframe.plans.results import (RESULTS_CTE_SQL, SITES, JOIN_KEYS, presidential_results,
                                      results_and_turnout, turnout)
-from tallyframe.plans.tallies import coalition_results
+from tallyframe.plans.tallies import COALITION_ROWS_SQL, coalition_results
 from tallyframe.session import apply_job_settings
 from tallyframe.sources.tables import fetches as read_fetches
 
@@ -460,3 +460,15 @@ SELECT m.site, m.circ_electoral_c, m.locales_c, m.mesas_c, m.mesas_d,
           AND l.locales_c = m.locales_c
           AND lower(regexp_replace(l.Mesa, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(m.mesas_d, '^\\s+|\\s+$', '', 'g'))) AS near_label
 FROM missing m""")
+
+COALITION_TOTALS_BY_COMMUNE_SQL = COALITION_ROWS_SQL + """
+SELECT comunas_c, pacto, subpacto, min(comunas_d) AS comunas_d, CAST(coalesce(sum(votos), 0) AS BIGINT) AS votes,
+       count(DISTINCT nombre) AS candidates, count(DISTINCT mesas_c) AS tables
+FROM coalition_rows WHERE pacto IS NOT NULL GROUP BY comunas_c, pacto, subpacto"""
+
+ELECTED_CANDIDATES_SQL = COALITION_ROWS_SQL + """
+SELECT pacto, subpacto, partido, nombre, count(DISTINCT mesas_c) AS tables,
+       count(DISTINCT mesas_c) FILTER (WHERE electo) AS marked, CAST(sum(votos) AS BIGINT) AS votes,
+       count(DISTINCT mesas_c) FILTER (WHERE electo) = count(DISTINCT mesas_c) AS consistent
+FROM coalition_rows WHERE pacto IS NOT NULL GROUP BY pacto, subpacto, partido, nombre
+HAVING count(DISTINCT mesas_c) FILTER (WHERE electo) > 0"""

@@ -296,3 +296,29 @@ SELECT p.site, p.circ_electoral_c, coalesce(a.places, 0) AS places, coalesce(b.l
        coalesce(b.tallied, 0) AS tables_with_tally, coalesce(b.listed, 0) - coalesce(b.tallied, 0) AS tables_missing,
        coalesce(a.unlisted, 0) AS places_unlisted
 FROM prec p LEFT JOIN a USING (site, circ_electoral_c) LEFT JOIN b USING (site, circ_electoral_c)"""
+
+EXPAND_LEVEL_SQL = "WITH " + ",\n".join(SQL_BASE_CTES[:2]) + """,
+lst AS (SELECT * FROM cur WHERE kind = 'filtro' AND site = 'pv' AND election = 'elecciones_presidente'
+        AND json_type(body) = 'ARRAY'),
+entries AS (SELECT l.level, TRY_CAST(trim(l.code) AS BIGINT) AS parent_code, e.o - 1 AS pos, e.x AS entry
+            FROM lst l, unnest(CAST(l.body AS JSON[])) WITH ORDINALITY AS e(x, o)),
+parents AS (SELECT DISTINCT TRY_CAST(trim(entry ->> 'c') AS BIGINT) AS code FROM entries WHERE level = 'comunas')
+SELECT parent_code, CAST(pos AS INTEGER) AS pos, TRY_CAST(trim(entry ->> 'c') AS BIGINT) AS code, entry ->> 'd' AS label,
+       map_from_entries(list_transform(list_filter(json_keys(entry), lambda k: k NOT IN ('c', 'd')),
+                        lambda k: struct_pack(k := k, v := json_extract_string(entry, '$."' || k || '"')))) AS extra
+FROM entries WHERE level = 'circ_electoral' AND parent_code IN (SELECT code FROM parents WHERE code IS NOT NULL)"""
+
+TALLIES_AT_LEVEL_SQL = "WITH " + ",\n".join(SQL_BASE_CTES + sql_walk_ctes("w", "participacion", "locales")) + """,
+places AS (SELECT w.*, 'https://' || h.host || '/data/participacion/computo/locales/' || CAST(w.locales_c AS VARCHAR)
+                  || '.json' AS url FROM w_locales w JOIN hosts h USING (site) WHERE w.site = 'pv')
+SELECT p.* EXCLUDE (site, election), c.fetched_at, c.body FROM places p LEFT JOIN cur c USING (url)"""
+
+LISTING_CHANGES_BETWEEN_ROUNDS_SQL = "WITH " + ",\n".join(
+    SQL_BASE_CTES + sql_walk_ctes("w", "elecciones_presidente", "mesas")) + ",\nnodes AS (" + " UNION ".join(
+    f"SELECT site, '{lvl}' AS level, {lvl}_c AS code, {lvl}_d AS label FROM w_{lvl}" for lvl in LEVELS) + """),
+labels AS (SELECT site, level, code, min(label) AS label FROM nodes WHERE site IN ('pv', 'sv') GROUP BY ALL),
+pv AS (SELECT * FROM labels WHERE site = 'pv'), sv AS (SELECT * FROM labels WHERE site = 'sv')
+SELECT coalesce(pv.level, sv.level) AS level, coalesce(pv.code, sv.code) AS code, pv.label AS pv_label, sv.label AS sv_label,
+       CASE WHEN sv.site IS NULL THEN 'only_pv' WHEN pv.site IS NULL THEN 'only_sv' ELSE 'relabelled' END AS change
+FROM pv FULL OUTER JOIN sv ON pv.level = sv.level AND pv.code = sv.code
+WHERE pv.site IS NULL OR sv.site IS NULL OR pv.label IS DISTINCT FROM sv.label"""

@@ -215,3 +215,15 @@ versions AS (SELECT url, CAST(count(DISTINCT body) AS INTEGER) AS versions FROM
 SELECT u.url, site, election, level, code, unit, fetched_at, fetch_id, body, versions
 FROM usable u JOIN versions v USING (url)
 QUALIFY row_number() OVER (PARTITION BY u.url ORDER BY fetched_at DESC, fetch_id DESC) = 1"""
+
+TALLY_CORRECTIONS_SQL = """
+WITH usable AS (SELECT *, json(body) AS value FROM fetches
+                WHERE kind = 'computo' AND status = 'ok' AND body IS NOT NULL AND json_valid(body)),
+per_value AS (SELECT url, value, min(fetched_at) AS first_at,
+                     max(struct_pack(fetched_at, fetch_id, site, election, code)) AS latest FROM usable GROUP BY ALL),
+per_url AS (SELECT url, CAST(count(*) AS INTEGER) AS versions, min(first_at) AS first_fetched_at,
+                   max(latest.fetched_at) AS last_fetched_at, arg_max(first_at, latest) AS last_changed_at,
+                   max(latest) AS latest FROM per_value GROUP BY url)
+SELECT url, latest.site AS site, latest.election AS election, latest.code AS code, versions, first_fetched_at,
+       last_fetched_at, last_changed_at
+FROM per_url WHERE versions >= 2"""

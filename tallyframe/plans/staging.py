@@ -14,6 +14,7 @@ from tallyframe.functions.scalars import parse_grouped_count, region_number, tab
 from tallyframe.operators.cleaning import RESULT_TOTAL_LABELS, drop_label_rows
 from tallyframe.operators.hierarchy import path_columns
 from tallyframe.plans.crawl import territory
+from tallyframe.plans.results import SQL_BASE_CTES, sql_walk_ctes
 from tallyframe.session import apply_job_settings
 from tallyframe.sources.csvtext import csv_split
 from tallyframe.sources.tables import fetches as read_fetches, run_manifest as read_manifest, staged_files as read_staged
@@ -163,3 +164,10 @@ SELECT election, unit,
        CAST(count(DISTINCT run_id) FILTER (WHERE status = 'done') AS INTEGER) AS done_runs,
        count(DISTINCT run_id) FILTER (WHERE status = 'done') > 0 AS ever_done
 FROM run_manifest GROUP BY election, unit"""
+
+RESUME_PENDING_PRECINCTS_SQL = "WITH " + ",\n".join(SQL_BASE_CTES + sql_walk_ctes("w", "elecciones_presidente", "circ_electoral")) + """,
+prec AS (SELECT circ_electoral_c AS cod_circ, min(circ_electoral_d) AS circ FROM w_circ_electoral WHERE site = 'pv'
+         GROUP BY ALL),
+m AS (SELECT * FROM run_manifest WHERE election = 'elecciones_gobernadores')
+SELECT p.cod_circ, p.circ, (SELECT arg_max(status, struct_pack(started_at, entry_id)) FROM m WHERE m.unit = p.cod_circ) AS last_status
+FROM prec p WHERE p.cod_circ NOT IN (SELECT unit FROM m WHERE status = 'done' AND unit IS NOT NULL)"""

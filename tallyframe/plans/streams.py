@@ -47,3 +47,28 @@ def stream_committee_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = committee_vote_rows(table_stream(spark, table_path(data_dir, "assembly_docs")), committees)
     log = _run(spark, stream, "stream_committee_votes", mode="append")
     return log.drop("_batch")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): the final tables the
+# streams must reach once all input has arrived.
+
+STREAM_CURRENT_TALLIES_SQL = """
+SELECT url, site, election, level, code, unit, fetched_at, fetch_id, body
+FROM fetches WHERE kind = 'computo' AND status = 'ok' AND body IS NOT NULL AND json_valid(body)
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1"""
+
+STREAM_FETCH_ERRORS_SQL = """
+WITH once AS (SELECT * FROM fetches QUALIFY row_number() OVER (PARTITION BY fetch_id) = 1)
+SELECT site, election, level, date_trunc('hour', fetched_at) AS window_start, count(*) AS requests,
+       count(*) FILTER (WHERE status = 'error') AS errors,
+       count(*) FILTER (WHERE status = 'ok' AND NOT coalesce(json_valid(body), false)) AS unusable
+FROM once GROUP BY ALL"""
+
+STREAM_REPORTING_PROGRESS_SQL = """
+WITH first AS (SELECT site, election, url, min(fetched_at) AS first_at FROM fetches
+               WHERE kind = 'computo' AND level = 'mesas' AND status = 'ok' AND body IS NOT NULL AND json_valid(body)
+               GROUP BY ALL),
+per AS (SELECT site, election, time_bucket(INTERVAL 10 MINUTE, first_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+               count(*) AS reported FROM first GROUP BY ALL)
+SELECT site, election, window_start, reported,
+       CAST(sum(reported) OVER (PARTITION BY site, election ORDER BY window_start) AS BIGINT) AS cumulative FROM per"""
