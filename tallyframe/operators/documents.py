@@ -63,9 +63,11 @@ def site_origins(fetches: DataFrame) -> DataFrame:
     only the ``site`` and ``url`` columns.
     """
     origin = F.regexp_extract("url", "^([A-Za-z]+://[^/]+)", 1)
-    return (fetches.select("site", origin.alias("origin"))
-            .where(F.col("origin") != "")
-            .groupBy("site").agg(F.min("origin").alias("origin"))
+    # grouping by (site, origin) first is a hash aggregation that leaves a handful of rows per
+    # task; the per-site minimum then runs over those few rows only
+    distinct = (fetches.select("site", origin.alias("origin")).where(F.col("origin") != "")
+                .groupBy("site", "origin").agg(F.count(F.lit(1)).alias("n")))
+    return (distinct.groupBy("site").agg(F.min("origin").alias("origin"))
             .withColumn("host", F.regexp_extract("origin", "://(.*)$", 1)))
 
 

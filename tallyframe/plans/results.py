@@ -136,30 +136,16 @@ def join_cardinality(results: DataFrame, turnout_rows: DataFrame) -> DataFrame:
 
 
 def join_and_check(results: DataFrame, turnout_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The inner join of :func:`join_results_to_turnout` and its cardinality report from one join.
+    """The inner join of :func:`join_results_to_turnout` and its cardinality report.
 
-    Turnout rows are grouped per key first (a key's group is the repeated rows of one table
-    in one place's document), results are left-joined to those groups once and the joined
-    table is checkpointed; matched rows are then expanded per turnout row, and the report is an
-    aggregate over the same checkpoint, so nothing upstream runs twice.
+    Both inputs are checkpointed once, then joined directly (a repeated key is an ordinary
+    join key that adaptive execution can split) and, for the report, left-joined to per-key
+    turnout counts (a partial aggregation), so nothing upstream runs twice and no key's rows
+    are ever gathered into one group.
     """
-    keys = ["site", *JOIN_KEYS, "mesas_d"]
-    groups = (turnout_rows.select("site", *JOIN_KEYS, F.col("Mesa").alias("mesas_d"), "Mesa", "Total_Electores")
-              .where(F.col("mesas_d").isNotNull() & F.col("circ_electoral_c").isNotNull()
-                     & F.col("locales_c").isNotNull())
-              .groupBy(*keys).agg(F.collect_list(F.struct("Mesa", "Total_Electores")).alias("matches"),
-                                  F.count(F.lit(1)).alias("m")))
-    left = materialize(results.join(groups, keys, "left"))
-    joined = (left.where(F.col("m").isNotNull())
-              .select(*results.columns, F.explode("matches").alias("t"))
-              .select(*results.columns, "t.Mesa", "t.Total_Electores"))
-    m = F.col("m")
-    report = left.groupBy("site").agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias("output_rows"),
-        F.count(F.when(m.isNull(), 1)).alias("unmatched_rows"),
-        F.coalesce(F.sum(m - 1), F.lit(0)).cast("bigint").alias("extra_rows"))
-    return joined, report.withColumn("kept", F.col("output_rows") == F.col("input_rows"))
+    results = materialize(results)
+    turnout_rows = materialize(turnout_rows)
+    return join_results_to_turnout(results, turnout_rows), join_cardinality(results, turnout_rows)
 
 
 def results_with_turnout(fetches: DataFrame, site: str) -> tuple[DataFrame, DataFrame]:
