@@ -55,7 +55,6 @@ TALLY_SCHEMA = ("struct<title:map<string,string>, data:array<map<string,string>>
                 "resumen:array<map<string,string>>>")
 # The counting-board record is read on its own, so an odd board never hides a tally's rows.
 BOARD_SCHEMA = "struct<colegioEscrutador:map<string,string>>"
-MENU_SCHEMA = "array<map<string,string>>"
 
 
 def json_canonical(col: Column | str) -> Column:

@@ -10,17 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.jsontext import json_top_type, json_valid
+from tallyframe.functions.jsontext import json_valid
 
 DOC_COLUMNS = ["url", "site", "election", "kind", "level", "code", "unit", "fetched_at", "fetch_id", "body"]
 
 
-def with_json_type(fetches: DataFrame, body: str = "body") -> DataFrame:
-    """Adds ``top_type`` (type of the JSON value, null when the body is not valid JSON) and ``valid``."""
-    return (fetches.withColumn("top_type", json_top_type(body))
-            .withColumn("valid", F.col("top_type").isNotNull()))
-
-
 def usable_fetches(fetches: DataFrame) -> DataFrame:
     """Rows with status 'ok' and a body that is valid JSON."""
     return fetches.where((F.col("status") == "ok") & F.col("body").isNotNull() & json_valid("body"))
@@ -51,11 +45,6 @@ def current_documents(fetches: DataFrame, kind: str | None = None, elections: li
     return usable.groupBy("url").agg(latest.alias("d")).select("url", "d.*")
 
 
-def with_url_path(docs: DataFrame) -> DataFrame:
-    """Adds ``url_path``: the URL without scheme and host, used to match nodes to their documents."""
-    return docs.withColumn("url_path", F.regexp_replace("url", "^[A-Za-z]+://[^/]+", ""))
-
-
 def site_origins(fetches: DataFrame) -> DataFrame:
     """Scheme and host of each site (``origin``) and the host alone, from the site's logged URLs.
 

@@ -112,3 +112,15 @@ def retry_requests(failed: DataFrame) -> DataFrame:
 def exhausted(failed: DataFrame) -> DataFrame:
     """Failed URLs whose attempts have run out: the failure record of the crawl."""
     return failed.where(~F.col("retry"))
+
+
+def retry_round(log: DataFrame, transport, failed_urls, parallelism: int = 20,
+                min_interval: float = 0.0) -> tuple[DataFrame, DataFrame]:
+    """One retry round over a fetch log: new rows for URLs that may be tried again, and the
+    failure record of URLs whose attempts have run out.
+
+    ``failed_urls`` is the function that lists a log's failed URLs with ``attempts_made`` and
+    ``retry`` (see the fetch-log jobs); the new rows are appended to the log by the caller.
+    """
+    failed = failed_urls(log)
+    return fetch_documents(retry_requests(failed), transport, parallelism, min_interval), exhausted(failed)

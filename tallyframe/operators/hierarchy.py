@@ -4,8 +4,8 @@ Each results site publishes, per election, a listing of the children of every no
 senate constituencies, districts, municipalities, electoral precincts, polling places and
 polling tables. A walk is a fixed chain of at most six equi-joins of a frontier with the next
 level's edges, keyed by ``(site, election, parent code)``; no recursion, no driver loop over
-nodes. Edges are de-duplicated per level, so paths come out distinct without a final shuffle
-over all path columns.
+nodes. Edges are de-duplicated once before the walk, so paths come out distinct without a
+final shuffle over all path columns.
 """
 
 from __future__ import annotations

@@ -82,10 +82,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df):
-    """Writes ``df`` to the shared checkpoint folder and returns it with its lineage cut.
+    """Writes ``df`` as a Parquet table under the shared checkpoint folder and reads it back.
 
-    Used for small intermediate tables that a job reads many times (such as the listing
-    edges every level of a walk joins with), so upstream parsing runs once.
+    Used for intermediate tables a job reads more than once (the listing edges every level of
+    a walk joins with, the cleaned results a join and its report both read): the upstream plan
+    runs once, and the lineage is cut at a table on shared storage, so a lost executor costs a
+    re-read rather than a re-parse.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, "intermediate") + "/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tallyframe.operators.fetching import FolderTransport, fetch_documents, retry_requests
+from tallyframe.operators.fetching import FolderTransport, fetch_documents, retry_round
 from tallyframe.operators.storage import read_csv_text, write_csv
 from tallyframe.plans.fetchlog import failed_urls
 from tallyframe.plans.storage import partition_report, read_current, refresh, stage_outputs
@@ -108,15 +108,18 @@ def test_retry_rounds_end_in_documents_or_failures(spark):
         "kind", F.lit("computo"))
     transport = FlakyTransport(root, fails=2, counter_dir=counters)
     rows = fetch_documents(requests, transport, parallelism=2).collect()
-    for _ in range(3):
-        log = spark.createDataFrame(rows, "fetch_id bigint, site string, election string, kind string, level string, "
-                                          "code string, unit bigint, url string, status string, attempts int, "
-                                          "error string, body string, fetched_at timestamp")
-        again = retry_requests(failed_urls(log))
-        if again.count() == 0:
+    schema = ("fetch_id bigint, site string, election string, kind string, level string, code string, unit bigint, "
+              "url string, status string, attempts int, error string, body string, fetched_at timestamp")
+    failures = []
+    for _ in range(4):
+        log = spark.createDataFrame(rows, schema)
+        new_rows, failures = retry_round(log, transport, failed_urls, parallelism=2)
+        new = new_rows.collect()
+        failures = failures.collect()
+        if not new:
             break
-        rows = rows + fetch_documents(again, transport, parallelism=2).collect()
-    final = failed_urls(log).collect()
-    assert [r.url for r in final] == [never]
-    assert final[0].attempts_made == 3 and final[0].retry is False
+        rows = rows + new
+    assert [r.url for r in failures] == [never]
+    assert failures[0].attempts_made == 3 and failures[0].retry is False
+    assert len([r for r in rows if r.url == never]) == 3
     assert any(r.url == good and r.status == "ok" and r.attempts == 3 for r in rows)
