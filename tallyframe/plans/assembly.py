@@ -411,9 +411,13 @@ def fuzzy_matches(records: DataFrame, members: DataFrame, holdout_fraction: floa
         "label", (F.col("member_id") == F.col("record_id")).cast("double")).withColumn(
         "holdout", unit_key(["voter_name"], seed) < F.lit(holdout_fraction))
     train = pairs.where(~F.col("holdout") & F.col("record_id").isNotNull())
-    model = Pipeline(stages=[VectorAssembler(inputCols=MATCH_FEATURES, outputCol="features"),
-                             LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
-    scored = model.transform(pairs).withColumn("score", F.get(vector_to_array("probability"), 1))
+    if train.isEmpty():
+        # nothing labelled to learn from: rank by the character similarity alone
+        scored = pairs.withColumn("score", F.col("trigram_jaccard"))
+    else:
+        model = Pipeline(stages=[VectorAssembler(inputCols=MATCH_FEATURES, outputCol="features"),
+                                 LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
+        scored = model.transform(pairs).withColumn("score", F.get(vector_to_array("probability"), 1))
     best = scored.groupBy("voter_name").agg(
         F.max_by(F.struct("member_id", "member_name", "score", "record_id", "holdout"), F.col("score")).alias("b"))
     matches = best.select("voter_name", F.col("b.record_id").alias("ConvencionalId"), F.col("b.member_id").alias("member_id"),

@@ -26,6 +26,8 @@ from tallyframe.sources.tables import fetches as read_fetches
 
 PATH_COLUMNS = path_columns("regiones", "mesas")
 MANIFEST_COLUMNS = ["election", "unit", "run_id", "status", "rows_written", "documents", "started_at", "finished_at"]
+MANIFEST_SCHEMA = ("election string, unit bigint, run_id string, status string, rows_written bigint, documents bigint, "
+                   "started_at timestamp, finished_at timestamp")
 
 
 def staged_tally_rows(fetches: DataFrame, site: str = "pv", elections: tuple[str, ...] = (PRESIDENTIAL.name, TURNOUT.name),
@@ -65,15 +67,14 @@ def _data_path(root: str) -> str:
     return f"{root}/data"
 
 
-def read_manifest(spark: SparkSession, root: str) -> DataFrame | None:
-    return read_if_exists(spark, _manifest_path(root))
+def read_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest of a stored table (empty when nothing has been recorded yet)."""
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(_manifest_path(root))
 
 
 def current_versions(spark: SparkSession, root: str) -> DataFrame | None:
     """(election, unit, run_id, rows_written, documents) of each partition's current version."""
     manifest = read_manifest(spark, root)
-    if manifest is None:
-        return None
     latest = F.max_by(F.struct("run_id", "rows_written", "documents"), F.struct("finished_at", "run_id"))
     return (manifest.where(F.col("status") == "done").groupBy("election", "unit").agg(latest.alias("c"))
             .select("election", "unit", "c.run_id", "c.rows_written", "c.documents"))
@@ -83,7 +84,7 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     """The stored rows of every partition's current version (older versions are ignored)."""
     current = current_versions(spark, root)
     data = read_if_exists(spark, _data_path(root))
-    if current is None or data is None:
+    if data is None:
         return None
     return data.join(F.broadcast(current.select("election", "unit", "run_id")), ["election", "unit", "run_id"],
                      "left_semi")
@@ -96,11 +97,13 @@ def write_partitions(spark: SparkSession, rows: DataFrame, root: str, empty_unit
     manifest entries are appended only after the data write has finished.
     """
     run_id = uuid.uuid4().hex
+    _ensure_folder(spark, _data_path(root))
+    _ensure_folder(spark, _manifest_path(root))
     started = F.current_timestamp()
     tagged = rows.withColumn("run_id", F.lit(run_id))
     spread = tagged.repartitionByRange("election", "unit", "url").sortWithinPartitions("election", "unit")
     spread.write.mode("append").partitionBy("election", "unit", "run_id").parquet(_data_path(root))
-    written = spark.read.parquet(_data_path(root)).where(F.col("run_id") == run_id)
+    written = spark.read.schema(tagged.schema).parquet(_data_path(root)).where(F.col("run_id") == run_id)
     stats = written.groupBy("election", "unit").agg(F.count(F.lit(1)).alias("rows_written"),
                                                     F.countDistinct("url").alias("documents"))
     if empty_units is not None:
@@ -114,6 +117,12 @@ def write_partitions(spark: SparkSession, rows: DataFrame, root: str, empty_unit
     return run_id
 
 
+def _ensure_folder(spark: SparkSession, path: str) -> None:
+    """Creates ``path`` (on any Hadoop file system) so an empty table can be read with a schema."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(p)
+
+
 def partition_report(spark: SparkSession, root: str) -> DataFrame:
     """One row per partition whose current version holds rows: election, unit, rows, documents."""
     current = current_versions(spark, root)

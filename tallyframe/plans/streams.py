@@ -4,19 +4,24 @@ final table folded from the stream's exactly-once change log."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType
 
 from tallyframe.plans.assembly import committees_from
 from tallyframe.session import apply_job_settings, new_run_dir
 from tallyframe.sources.tables import assembly_lists, table_path
-from tallyframe.streaming.jobs import (committee_vote_rows, current_tallies_table, current_tallies_updates,
+from tallyframe.streaming.jobs import (EPOCH, committee_vote_rows, current_tallies_table, current_tallies_updates,
                                        fetch_error_updates, fetch_errors_table, first_report_updates, read_log,
                                        reporting_progress_table, run_to_end, table_stream)
 
 
-def _run(spark: SparkSession, stream: DataFrame, job: str, mode: str = "update") -> DataFrame | None:
+def _run(spark: SparkSession, stream: DataFrame, job: str, mode: str = "update") -> DataFrame:
+    """Runs ``stream`` to the end of its input and returns its change log (empty when no row came)."""
     run = new_run_dir(spark, job)
     run_to_end(stream, f"{run}/log", f"{run}/checkpoint", output_mode=mode)
-    return read_log(spark, f"{run}/log")
+    log = read_log(spark, f"{run}/log")
+    if log is None:
+        log = spark.createDataFrame([], stream.schema.add(EPOCH, LongType()))
+    return log
 
 
 def stream_current_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +51,7 @@ def stream_committee_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     committees = committees_from(assembly_lists(spark, data_dir))
     stream = committee_vote_rows(table_stream(spark, table_path(data_dir, "assembly_docs")), committees)
     log = _run(spark, stream, "stream_committee_votes", mode="append")
-    return log.drop("_batch")
+    return log.drop(EPOCH)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names): the final tables the
