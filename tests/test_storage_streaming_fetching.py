@@ -123,3 +123,24 @@ def test_retry_rounds_end_in_documents_or_failures(spark):
     assert failures[0].attempts_made == 3 and failures[0].retry is False
     assert len([r for r in rows if r.url == never]) == 3
     assert any(r.url == good and r.status == "ok" and r.attempts == 3 for r in rows)
+
+
+def test_jobs_on_tables_with_nothing_usable(spark, sf0001):
+    # every fetch made an error for the test: nothing is usable, so stored outputs are empty
+    fetches = read_fetches(spark, sf0001).withColumn("status", F.lit("error"))
+    root = _scratch()
+    assert stage_outputs(spark, fetches, root).count() == 0
+    assert refresh(spark, fetches, root, "participacion", [7001]).count() == 0
+    assert merge_latest(None, None, fetches)[0].count() == 0
+
+
+def test_command_line_lists_and_runs_a_job(spark, sf0001, capsys):
+    from tallyframe.__main__ import jobs, main
+
+    names = jobs()
+    assert "presidential_results_with_turnout" in names and "html_table_rows" in names
+    assert main(["--list"]) == 0
+    assert "grouped_html_results" in capsys.readouterr().out
+    out = os.path.join(_scratch(), "out")
+    assert main(["manifest_status", sf0001, out]) == 0
+    assert spark.read.parquet(out).count() > 0
