@@ -86,8 +86,7 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     data = read_if_exists(spark, _data_path(root))
     if data is None:
         return None
-    return data.join(F.broadcast(current.select("election", "unit", "run_id")), ["election", "unit", "run_id"],
-                     "left_semi")
+    return data.join(current.select("election", "unit", "run_id"), ["election", "unit", "run_id"], "left_semi")
 
 
 def write_partitions(spark: SparkSession, rows: DataFrame, root: str, empty_units: DataFrame | None = None) -> str:
