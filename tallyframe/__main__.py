@@ -4,6 +4,7 @@
     python -m tallyframe --list
 
 JOB is a job name from ``tallyframe.plans`` (for example ``presidential_results_with_turnout``).
+OUTPUT must not exist yet; nothing already there is replaced.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.format == "csv":
         write_csv(df, args.output)
     else:
-        df.write.mode("overwrite").parquet(args.output)
+        df.write.parquet(args.output)
     return 0
 
 

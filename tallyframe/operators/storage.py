@@ -2,10 +2,15 @@
 
 A job that stores its result reads it back from storage, so what callers see is what was
 written and the lineage above the write is cut (no recomputation of fetches or parsing).
+Writes never replace an existing path: a table is written to a new folder, and a stored table
+that is refreshed gets a new version folder beside the old ones.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -13,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 from tallyframe.session import new_run_dir
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -31,6 +36,31 @@ def stored_in_run(spark: SparkSession, df: DataFrame, job: str, partition_by: li
     return stored(spark, df, new_run_dir(spark, job) + "/table", partition_by=partition_by)
 
 
+def write_version(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
+    """Writes ``df`` as a new version folder under ``root`` and returns that version read back."""
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return stored(spark, df, f"{root}/version={version}").select(*df.columns)
+
+
+def read_latest_version(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest completed version written by :func:`write_version` under ``root``, or None.
+
+    Versions are found by listing ``root`` (any Hadoop file system); only folders whose write
+    finished (a ``_SUCCESS`` marker) count, so an interrupted write never becomes current.
+    """
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    done = [st.getPath().getName() for st in fs.listStatus(path)
+            if st.isDirectory() and st.getPath().getName().startswith("version=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    if not done:
+        return None
+    return spark.read.parquet(f"{root}/{max(done)}")
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing is stored there yet."""
     try:
@@ -46,7 +76,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     leading and trailing spaces are kept as written. Nulls are empty unquoted fields and empty
     strings are written as "". Every part file starts with the header line.
     """
-    (df.write.mode("overwrite")
+    (df.write.mode("errorifexists")
      .option("header", True).option("encoding", "UTF-8")
      .option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

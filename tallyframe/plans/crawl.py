@@ -17,7 +17,7 @@ from tallyframe.operators.documents import attach_documents, current_documents,
 from tallyframe.operators.hierarchy import (LEVELS, current_listings, expand_level as expand_one_level, listing_edges,
                                             listing_request_path, path_columns, reach, reached_nodes, tally_request_path,
                                             to_territory_table, walk, walk_edges)
-from tallyframe.operators.storage import read_if_exists, stored
+from tallyframe.operators.storage import read_latest_version, write_version
 from tallyframe.plans.results import SQL_BASE_CTES, sql_walk_ctes
 from tallyframe.session import apply_job_settings, checkpoint_root, materialize
 from tallyframe.sources.tables import fetches as read_fetches
@@ -40,12 +40,13 @@ def territory(fetches: DataFrame, site: str, election: str) -> DataFrame:
 
 def cached_territory(spark: SparkSession, fetches: DataFrame, site: str, election: str, store_path: str,
                      refresh: bool = False) -> DataFrame:
-    """The territory table stored at ``store_path``; walked and (re)written when missing or on refresh."""
+    """The territory table stored under ``store_path``: the newest stored version, unless there is
+    none or a refresh is asked; then the listings are walked and a new version is written."""
     if not refresh:
-        existing = read_if_exists(spark, store_path)
+        existing = read_latest_version(spark, store_path)
         if existing is not None:
             return existing
-    return stored(spark, territory(fetches, site, election), store_path)
+    return write_version(spark, territory(fetches, site, election), store_path)
 
 
 def _store_path(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -144,3 +144,18 @@ def test_command_line_lists_and_runs_a_job(spark, sf0001, capsys):
     out = os.path.join(_scratch(), "out")
     assert main(["manifest_status", sf0001, out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_territory_is_reused_unless_refreshed(spark, sf0001):
+    from tallyframe.plans.crawl import cached_territory
+
+    fetches = read_fetches(spark, sf0001)
+    store = os.path.join(_scratch(), "territory")
+    first = sorted(cached_territory(spark, fetches, "pv", "elecciones_presidente", store).collect())
+    # a second call reads the stored version instead of walking (same rows, no new version)
+    again = sorted(cached_territory(spark, fetches.limit(0), "pv", "elecciones_presidente", store).collect())
+    assert first == again and len(os.listdir(store)) == 1
+    refreshed = cached_territory(spark, fetches.limit(0), "pv", "elecciones_presidente", store, refresh=True)
+    assert refreshed.count() == 0
+    assert len([d for d in os.listdir(store) if d.startswith("version=")]) == 2
+    assert cached_territory(spark, fetches, "pv", "elecciones_presidente", store).count() == 0
