@@ -6,12 +6,15 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR (required)
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 
-os.environ.setdefault("TZ", "UTC")
+from tallyframe.session import build_session
 
-from tallyframe.session import build_session  # noqa: E402
+# timestamps collected from Spark are compared as UTC wall-clock values
+os.environ.setdefault("TZ", "UTC")
+time.tzset()
 
 
 @pytest.fixture(scope="session")

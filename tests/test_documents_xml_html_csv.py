@@ -83,6 +83,7 @@ def test_grouped_rows_and_menu_options(spark):
 
 
 def test_csv_split_keeps_quoted_breaks_and_padding():
+    # CSV text made up for the test
     header, rows = split_csv('a,"b, c",d\n1," x ""y""\nz",3\n\n4,5\n')
     assert header == ["a", "b, c", "d"]
     assert rows == [["1", ' x "y"\nz', "3"], ["4", "5"]]
@@ -90,6 +91,7 @@ def test_csv_split_keeps_quoted_breaks_and_padding():
 
 
 def test_staged_files_align_by_name(spark):
+    # staged files made up for the test: reordered and missing columns, a blank header, '1.234'
     head_a = ("regiones_c,regiones_d,circ_electoral_c,mesas_d,Nombre de los Candidatos,Votos,,Electo")
     head_b = ("Votos,mesas_d,Nombre de los Candidatos,circ_electoral_c,regiones_c,Partido")
     files = spark.createDataFrame([

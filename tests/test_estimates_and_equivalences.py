@@ -96,6 +96,7 @@ def test_export_reads_back_the_same_rows_as_text(spark, sf001):
 
 
 def test_slug_of_documented_example(spark):
+    # territory labels made up for the test
     df = spark.createDataFrame([("Región del Ñandal N° 3",), ("  Villa--Alegre  de  Abajo ",), ("Ñuñoa_2",)], "label string")
     assert [r.s for r in df.select(slugify("label").alias("s")).collect()] == [
         "region-del-nandal-n-3", "villa-alegre-de-abajo", "nunoa_2"]

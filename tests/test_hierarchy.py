@@ -12,6 +12,7 @@ def listings(spark, docs):
     return spark.createDataFrame(rows, "site string, election string, level string, code string, body string")
 
 
+# listing documents made up for the test
 DOCS = [
     ("regiones", "all", [{"c": 3001, "d": "R1"}, {"c": "3002", "d": "R2"}, {"c": 3003, "d": "R3"}]),
     ("circ_senatorial", "3001", [{"c": 5001, "d": "S1"}]),

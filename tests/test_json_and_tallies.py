@@ -72,6 +72,7 @@ def test_canonical_form_ignores_spacing_and_escapes_but_not_order(spark):
 
 
 def test_current_document_is_latest_usable_fetch(spark):
+    # fetch rows made up for the test, with error pages and a cut-short body among them
     t0 = dt.datetime(2026, 4, 19, 18, 0, 0)
     rows = [
         dict(fetch_id=1, url="u1", body='{"v":1}', fetched_at=t0),
@@ -94,6 +95,7 @@ def _tally(title, data, resumen):
 
 
 def test_values_follow_title_by_position(spark):
+    # a tally document made up for the test
     # keys out of alphabetical order, a blank label, and a row with a missing key (shifts values)
     title = {"z": "Nombre de los Candidatos", "b": "", "a": "Votos"}
     body = _tally(title, [{"z": "CANDIDATO A", "b": None, "a": "12"}, {"x": "CANDIDATO B", "y": "8"}],
@@ -114,6 +116,7 @@ def test_values_follow_title_by_position(spark):
 
 
 def test_cleaning_keeps_null_labels_and_unaccented_totals(spark):
+    # result rows made up for the test
     rows = spark.createDataFrame(
         [("Válidamente Emitidos", "12V", 3015), ("Total Votación", "3M-4V", 3015), ("Total Votacion", "7", 3001),
          (None, "5v", 3002), ("CANDIDATO", None, 3100)],
@@ -128,6 +131,7 @@ def test_cleaning_keeps_null_labels_and_unaccented_totals(spark):
 
 
 def test_coalition_tree_null_and_empty_sub_lists(spark):
+    # a coalition tally made up for the test
     body = json.dumps({
         "data": [{"a": "PACTO A", "sd": [
             {"a": "SUB 1", "b": "", "c": "9", "f": "", "sd": [{"a": "ANA", "b": "P1", "c": "5", "f": "*"},

@@ -11,6 +11,7 @@ from tallyframe.operators.sampling import bernoulli_units, smallest_k_per_group,
 
 
 def test_smallest_k_matches_brute_force(spark):
+    # units made up for the test
     # one group holds most of the rows (skewed), one is tiny, one has k larger than a bucket
     rows = [(g, i) for g, n in (("big", 5000), ("small", 3), ("mid", 400)) for i in range(n)]
     df = spark.createDataFrame(rows, "g string, i bigint").withColumn("key", unit_key(["g", "i"], 7))
