@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import unicodedata
 import xml.etree.ElementTree as ET
@@ -129,3 +130,81 @@ def test_member_names_match_vote_records_after_normalising(spark, sf001):
                if m.Nombre is not None}
     for r in rows:
         assert r.member_id == members.get(key(r.Nombre))
+
+
+def latest_list(data_dir, name):
+    lists = pd.read_parquet(os.path.join(data_dir, "assembly_lists.parquet"))
+    best = None
+    for r in lists.itertuples(index=False):
+        if r.list_name != name:
+            continue
+        try:
+            recs = list(ET.fromstring(r.body))
+        except ET.ParseError:
+            continue
+        if recs and (best is None or (r.fetched_at, r.list_id) > best[0]):
+            best = ((r.fetched_at, r.list_id), recs)
+    return [own_fields(rec) for rec in best[1]]
+
+
+def test_members_table_brute_force(spark, sf001):
+    expected = []
+    for f in latest_list(sf001, "members"):
+        parts = (f.get("ApellidoPaterno"), f.get("ApellidoMaterno"), f.get("Nombres"))
+        name = None if None in parts else f"{parts[0]} {parts[1]}, {parts[2]}"
+        expected.append((int(f["ConvencionalId"].strip()), f.get("Nombres"), f.get("ApellidoPaterno"),
+                         f.get("ApellidoMaterno"), name))
+    got = [tuple(r) for r in assembly.convention_members_table(spark, sf001).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_member_vote_summary_brute_force(spark, sf001):
+    names = {}
+    for f in latest_list(sf001, "members"):
+        parts = (f.get("ApellidoPaterno"), f.get("ApellidoMaterno"), f.get("Nombres"))
+        names.setdefault(int(f["ConvencionalId"].strip()), None if None in parts else f"{parts[0]} {parts[1]}, {parts[2]}")
+    counts = defaultdict(lambda: [0, 0, 0, 0, 0, set()])
+    for r, root in pages(sf001):
+        if r.feed != "votes":
+            continue
+        for v in (e for e in root.iter() if local(e.tag) == "Votacion"):
+            for voto in (e for e in v.iter() if e is not v and local(e.tag) == "Voto"):
+                f = own_fields(voto)
+                member = digits(f.get("ConvencionalId"))
+                if member is None:
+                    continue
+                c = counts[member]
+                c[{"A favor": 0, "En contra": 1, "Abstención": 2}.get(f.get("Opcion"), 3)] += 1
+                c[4] += 1
+                c[5].add(r.committee_id)
+    expected = {m: (names.get(m), c[0], c[1], c[2], c[3], c[4], len(c[5])) for m, c in counts.items()}
+    got = {r.member_id: (r.Nombre, r.a_favor, r.en_contra, r.abstencion, r.other, r.total, r.committees)
+           for r in assembly.member_vote_summary(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_membership_observed_brute_force(spark, sf001):
+    def day(text):
+        head = (text or "")[:10]
+        try:
+            return dt.date.fromisoformat(head) if len(head) == 10 and head[4] == "-" and head[7] == "-" else None
+        except ValueError:
+            return None
+
+    seen = defaultdict(lambda: [0, 0, []])
+    for r, root in pages(sf001):
+        for outer, inner, slot in (("Votacion", "Voto", 0), ("Sesion", "Asistente", 1)):
+            for o in (e for e in root.iter() if local(e.tag) == outer):
+                d = day(own_fields(o).get("Fecha"))
+                for i in (e for e in o.iter() if e is not o and local(e.tag) == inner):
+                    member = digits(own_fields(i).get("ConvencionalId"))
+                    if member is None:
+                        continue
+                    s = seen[(r.committee_id, member)]
+                    s[slot] += 1
+                    if d is not None:
+                        s[2].append(d)
+    expected = {k: (v[0], v[1], min(v[2]) if v[2] else None, max(v[2]) if v[2] else None) for k, v in seen.items()}
+    got = {(r.committee_id, r.member_id): (r.votes, r.attendances, r.first_seen, r.last_seen)
+           for r in assembly.committee_membership_observed(spark, sf001).collect()}
+    assert got == expected
