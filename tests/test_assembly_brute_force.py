@@ -9,6 +9,7 @@ import xml.etree.ElementTree as ET
 from collections import defaultdict
 
 import pandas as pd
+import pytest
 
 from tallyframe.plans import assembly
 
@@ -41,10 +42,10 @@ def digits(text):
     return int(text) if text is not None and text.isascii() and text.isdigit() else None
 
 
-def test_vote_outcomes_brute_force(spark, sf001):
+def test_vote_outcomes_brute_force(spark, folder):
     expected = {}
     first = {}
-    for r, root in pages(sf001):
+    for r, root in pages(folder):
         if r.feed != "votes":
             continue
         for pos, v in enumerate(e for e in root.iter() if local(e.tag) == "Votacion"):
@@ -62,13 +63,13 @@ def test_vote_outcomes_brute_force(spark, sf001):
             if key not in first or rank < first[key][0]:
                 first[key] = (rank, own_fields(v).get("Resultado"))
     got = {(x.committee_id, x.vote_id): ([x.a_favor, x.en_contra, x.abstencion, x.other, x.voters], x.Resultado)
-           for x in assembly.committee_vote_outcomes(spark, sf001).collect()}
+           for x in assembly.committee_vote_outcomes(spark, folder).collect()}
     assert got == {k: (v, first[k][1]) for k, v in expected.items()}
 
 
-def test_attendance_rates_brute_force(spark, sf001):
+def test_attendance_rates_brute_force(spark, folder):
     sessions, present = defaultdict(set), defaultdict(set)
-    for r, root in pages(sf001):
+    for r, root in pages(folder):
         if r.feed != "attendance":
             continue
         for s in (e for e in root.iter() if local(e.tag) == "Sesion"):
@@ -82,12 +83,12 @@ def test_attendance_rates_brute_force(spark, sf001):
                 if (f.get("Estado") or "").strip() in ("Presente", "Remoto"):
                     present[member].add((r.committee_id, sid))
     got = {x.member_id: (x.sessions, x.present, round(x.rate, 12))
-           for x in assembly.attendance_rate_by_member(spark, sf001).collect()}
+           for x in assembly.attendance_rate_by_member(spark, folder).collect()}
     assert got == {m: (len(s), len(present[m]), round(len(present[m]) / len(s), 12)) for m, s in sessions.items()}
 
 
-def test_committee_votes_brute_force(spark, sf001):
-    lists = pd.read_parquet(os.path.join(sf001, "assembly_lists.parquet"))
+def test_committee_votes_brute_force(spark, folder):
+    lists = pd.read_parquet(os.path.join(folder, "assembly_lists.parquet"))
     best = None
     for r in lists.itertuples(index=False):
         if r.list_name != "committees":
@@ -113,20 +114,20 @@ def test_committee_votes_brute_force(spark, sf001):
         for c in kids:
             visit(c, fields, committee)
 
-    for r, root in pages(sf001):
+    for r, root in pages(folder):
         if r.feed == "votes" and r.committee_id in listed and len(root):
             visit(root, {}, r.committee_id)
-    got = [tuple(x) for x in assembly.committee_votes(spark, sf001).collect()]
+    got = [tuple(x) for x in assembly.committee_votes(spark, folder).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
 
-def test_member_names_match_vote_records_after_normalising(spark, sf001):
+def test_member_names_match_vote_records_after_normalising(spark, folder):
     def key(name):
         s = " ".join(unicodedata.normalize("NFC", name).casefold().split())
         return s.replace(" ,", ",").replace(",", ", ").replace(",  ", ", ").strip()
 
-    rows = assembly.votes_with_member_ids(spark, sf001).collect()
-    members = {key(m.Nombre): m.ConvencionalId for m in assembly.convention_members_table(spark, sf001).collect()
+    rows = assembly.votes_with_member_ids(spark, folder).collect()
+    members = {key(m.Nombre): m.ConvencionalId for m in assembly.convention_members_table(spark, folder).collect()
                if m.Nombre is not None}
     for r in rows:
         assert r.member_id == members.get(key(r.Nombre))
@@ -147,24 +148,24 @@ def latest_list(data_dir, name):
     return [own_fields(rec) for rec in best[1]]
 
 
-def test_members_table_brute_force(spark, sf001):
+def test_members_table_brute_force(spark, folder):
     expected = []
-    for f in latest_list(sf001, "members"):
+    for f in latest_list(folder, "members"):
         parts = (f.get("ApellidoPaterno"), f.get("ApellidoMaterno"), f.get("Nombres"))
         name = None if None in parts else f"{parts[0]} {parts[1]}, {parts[2]}"
         expected.append((int(f["ConvencionalId"].strip()), f.get("Nombres"), f.get("ApellidoPaterno"),
                          f.get("ApellidoMaterno"), name))
-    got = [tuple(r) for r in assembly.convention_members_table(spark, sf001).collect()]
+    got = [tuple(r) for r in assembly.convention_members_table(spark, folder).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
 
-def test_member_vote_summary_brute_force(spark, sf001):
+def test_member_vote_summary_brute_force(spark, folder):
     names = {}
-    for f in latest_list(sf001, "members"):
+    for f in latest_list(folder, "members"):
         parts = (f.get("ApellidoPaterno"), f.get("ApellidoMaterno"), f.get("Nombres"))
         names.setdefault(int(f["ConvencionalId"].strip()), None if None in parts else f"{parts[0]} {parts[1]}, {parts[2]}")
     counts = defaultdict(lambda: [0, 0, 0, 0, 0, set()])
-    for r, root in pages(sf001):
+    for r, root in pages(folder):
         if r.feed != "votes":
             continue
         for v in (e for e in root.iter() if local(e.tag) == "Votacion"):
@@ -179,11 +180,11 @@ def test_member_vote_summary_brute_force(spark, sf001):
                 c[5].add(r.committee_id)
     expected = {m: (names.get(m), c[0], c[1], c[2], c[3], c[4], len(c[5])) for m, c in counts.items()}
     got = {r.member_id: (r.Nombre, r.a_favor, r.en_contra, r.abstencion, r.other, r.total, r.committees)
-           for r in assembly.member_vote_summary(spark, sf001).collect()}
+           for r in assembly.member_vote_summary(spark, folder).collect()}
     assert got == expected
 
 
-def test_membership_observed_brute_force(spark, sf001):
+def test_membership_observed_brute_force(spark, folder):
     def day(text):
         head = (text or "")[:10]
         try:
@@ -192,7 +193,7 @@ def test_membership_observed_brute_force(spark, sf001):
             return None
 
     seen = defaultdict(lambda: [0, 0, []])
-    for r, root in pages(sf001):
+    for r, root in pages(folder):
         for outer, inner, slot in (("Votacion", "Voto", 0), ("Sesion", "Asistente", 1)):
             for o in (e for e in root.iter() if local(e.tag) == outer):
                 d = day(own_fields(o).get("Fecha"))
@@ -206,5 +207,10 @@ def test_membership_observed_brute_force(spark, sf001):
                         s[2].append(d)
     expected = {k: (v[0], v[1], min(v[2]) if v[2] else None, max(v[2]) if v[2] else None) for k, v in seen.items()}
     got = {(r.committee_id, r.member_id): (r.votes, r.attendances, r.first_seen, r.last_seen)
-           for r in assembly.committee_membership_observed(spark, sf001).collect()}
+           for r in assembly.committee_membership_observed(spark, folder).collect()}
     assert got == expected
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)

@@ -9,6 +9,7 @@ import re
 from html.parser import HTMLParser
 
 import pandas as pd
+import pytest
 
 from tallyframe.plans import markup, staging
 
@@ -24,8 +25,8 @@ def count(text):
     return None
 
 
-def test_gather_staged_results_brute_force(spark, sf001):
-    files = pd.read_parquet(os.path.join(sf001, "staged_files.parquet"))
+def test_gather_staged_results_brute_force(spark, folder):
+    files = pd.read_parquet(os.path.join(folder, "staged_files.parquet"))
     expected = []
     for f in files.itertuples(index=False):
         records = list(csv.reader(io.StringIO(f.body, newline="")))
@@ -52,7 +53,7 @@ def test_gather_staged_results_brute_force(spark, sf001):
                     by_name.get("Electo"), (mesa[-1] if mesa and mesa[-1] in "VM" else ""),
                     None if regiones is None else regiones % 100]
             expected.append(tuple(row))
-    got = [tuple(r) for r in staging.gather_staged_results(spark, sf001).collect()]
+    got = [tuple(r) for r in staging.gather_staged_results(spark, folder).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
 
@@ -95,8 +96,8 @@ class Rows(HTMLParser):
             self.cell.append(data)
 
 
-def test_grouped_results_brute_force(spark, sf001):
-    pages = pd.read_parquet(os.path.join(sf001, "result_pages.parquet"))
+def test_grouped_results_brute_force(spark, folder):
+    pages = pd.read_parquet(os.path.join(folder, "result_pages.parquet"))
     expected = []
     for p in pages.itertuples(index=False):
         parser = Rows()
@@ -111,5 +112,10 @@ def test_grouped_results_brute_force(spark, sf001):
                 expected.append((p.page_id, pos, heading, tuple(cells)))
             else:
                 heading = cells[0]
-    got = [(r.page_id, r.row_pos, r.heading, tuple(r.cells)) for r in markup.grouped_html_results(spark, sf001).collect()]
+    got = [(r.page_id, r.row_pos, r.heading, tuple(r.cells)) for r in markup.grouped_html_results(spark, folder).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
