@@ -472,3 +472,33 @@ SELECT pacto, subpacto, partido, nombre, count(DISTINCT mesas_c) AS tables,
        count(DISTINCT mesas_c) FILTER (WHERE electo) = count(DISTINCT mesas_c) AS consistent
 FROM coalition_rows WHERE pacto IS NOT NULL GROUP BY pacto, subpacto, partido, nombre
 HAVING count(DISTINCT mesas_c) FILTER (WHERE electo) > 0"""
+
+
+def place_reconciliation(results: DataFrame, turnout_rows: DataFrame) -> DataFrame:
+    """Per site, precinct and polling place: tables in the results, in turnout and in both, and
+    on the matched tables the votes counted (every option of the cleaned results) against the
+    voters turnout records, with the difference.
+
+    Each side is first aggregated to one row per table (a table repeated in a turnout document
+    counts once, with its largest voter count), so the full outer join meets one row per table
+    on each side; tables are matched by label as in the results-to-turnout join.
+    """
+    keys = ["site", *JOIN_KEYS]
+    votes = results.groupBy(*keys, "mesas_d").agg(F.sum("Votos").alias("votes"), F.lit(True).alias("in_results"))
+    voters = (turnout_rows.where(F.col("Mesa").isNotNull())
+              .groupBy(*keys, F.col("Mesa").alias("mesas_d"))
+              .agg(F.max("Votantes").alias("voters"), F.lit(True).alias("in_turnout")))
+    both = votes.join(voters, [*keys, "mesas_d"], "full_outer")
+    matched = F.col("in_results").isNotNull() & F.col("in_turnout").isNotNull()
+    per_place = both.groupBy(*keys).agg(
+        F.count("in_results").alias("result_tables"), F.count("in_turnout").alias("turnout_tables"),
+        F.count(F.when(matched, 1)).alias("matched_tables"),
+        F.sum(F.when(matched, F.col("votes"))).alias("votes_counted"),
+        F.sum(F.when(matched, F.col("voters"))).alias("voters_recorded"))
+    return per_place.withColumn("difference", F.col("votes_counted") - F.col("voters_recorded"))
+
+
+def votes_vs_voters_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Votes counted against voters recorded per polling place and round, with table coverage."""
+    apply_job_settings(spark)
+    return place_reconciliation(*results_and_turnout(read_fetches(spark, data_dir), list(SITES)))

@@ -100,3 +100,30 @@ def test_slug_of_documented_example(spark):
     df = spark.createDataFrame([("Región del Ñandal N° 3",), ("  Villa--Alegre  de  Abajo ",), ("Ñuñoa_2",)], "label string")
     assert [r.s for r in df.select(slugify("label").alias("s")).collect()] == [
         "region-del-nandal-n-3", "villa-alegre-de-abajo", "nunoa_2"]
+
+
+def test_place_reconciliation_brute_force(spark, sf001):
+    fetches = read_fetches(spark, sf001)
+    res, tur = results.results_and_turnout(fetches, ["pv", "sv"])
+    votes, seen_votes, recorded = defaultdict(int), set(), defaultdict(list)
+    for r in res.collect():
+        key = (r.site, r.circ_electoral_c, r.locales_c, r.mesas_d)
+        seen_votes.add(key)
+        votes[key] += r.Votos or 0
+    for t in tur.collect():
+        if t.Mesa is not None:
+            recorded[(t.site, t.circ_electoral_c, t.locales_c, t.Mesa)].append(t.Votantes)
+    voters = {k: max([v for v in vs if v is not None], default=None) for k, vs in recorded.items()}
+    places = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for key in seen_votes | set(voters):
+        p = places[key[:3]]
+        p[0] += key in seen_votes
+        p[1] += key in voters
+        if key in seen_votes and key in voters:
+            p[2] += 1
+            p[3] += votes[key]
+            p[4] += voters[key] or 0
+    got = {(r.site, r.circ_electoral_c, r.locales_c): (r.result_tables, r.turnout_tables, r.matched_tables,
+                                                       r.votes_counted or 0, r.voters_recorded or 0)
+           for r in analysis.place_reconciliation(res, tur).collect()}
+    assert got == {k: tuple(v) for k, v in places.items()}
