@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from tallyframe.functions.scalars import strip_space
 from tallyframe.operators.cleaning import NON_CANDIDATE_LABELS, candidates_only
 from tallyframe.operators.documents import usable_fetches
-from tallyframe.operators.hierarchy import current_listings, listing_edges, reach
+from tallyframe.operators.hierarchy import reach
 from tallyframe.operators.sampling import bernoulli_units, new_seed, smallest_k_per_group, unit_key
 from tallyframe.plans.results import (RESULTS_CTE_SQL, SITES, JOIN_KEYS, presidential_results,
-                                     results_and_turnout, turnout)
+                                     results_and_turnout, shared_edges, turnout)
 from tallyframe.plans.tallies import COALITION_ROWS_SQL, coalition_results
-from tallyframe.session import apply_job_settings
+from tallyframe.session import apply_job_settings, materialize
 from tallyframe.sources.tables import fetches as read_fetches
 
 NAME = "Nombre_de_los_Candidatos"
@@ -292,8 +292,10 @@ def anomalies(results: DataFrame, z_threshold: float = 3.0) -> DataFrame:
     ``z_threshold`` standard deviations above the mean distance of the region's tables.
     """
     cand = candidates_only(results).where(F.col("Votos").isNotNull())
-    per_table = cand.groupBy("site", "regiones_c", "circ_electoral_c", "mesas_c", F.col(NAME).alias("cand")).agg(
-        F.sum("Votos").alias("v"), F.min("mesas_d").alias("mesas_d"))
+    # per-table votes feed four aggregates and a join, so they are written once
+    per_table = materialize(cand.groupBy("site", "regiones_c", "circ_electoral_c", "mesas_c",
+                                         F.col(NAME).alias("cand")).agg(F.sum("Votos").alias("v"),
+                                                                         F.min("mesas_d").alias("mesas_d")))
     t_tot = per_table.groupBy("site", "mesas_c").agg(F.sum("v").alias("t_total"))
     p = per_table.groupBy("site", "circ_electoral_c", "cand").agg(F.sum("v").alias("pv"))
     p_tot = p.groupBy("site", "circ_electoral_c").agg(F.sum("pv").alias("p_total"))
@@ -360,15 +362,15 @@ def projected_final_results(spark: SparkSession, data_dir: str, as_of_fraction:
     """Projected final national shares per round from the tables reported by mid-count."""
     apply_job_settings(spark)
     fetches = read_fetches(spark, data_dir)
-    results = presidential_results(fetches, list(SITES))
+    edges = shared_edges(fetches, ["elecciones_presidente"], list(SITES))
+    results = presidential_results(fetches, list(SITES), edges=edges)
     tallies = usable_fetches(fetches.where((F.col("kind") == "computo")
                                            & F.col("url").contains("/data/elecciones_presidente/computomesas/"))
                              .select("site", "url", "status", "body", "fetched_at"))
     first = tallies.select("site", F.regexp_extract("url", r"/computomesas/([0-9]+)\.json$", 1).try_cast("bigint").alias("mesas_c"),
                            "fetched_at").groupBy("site", "mesas_c").agg(F.min("fetched_at").alias("first_at"))
-    edges = listing_edges(current_listings(fetches, elections=["elecciones_presidente"], sites=list(SITES)))
     listed = reach(edges, "regiones", "mesas")["mesas"].select("site", "regiones_c", "mesas_c")
-    return projected_shares(results, first, listed, as_of_fraction)
+    return projected_shares(results, materialize(first), materialize(listed), as_of_fraction)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names), built on the

@@ -407,9 +407,10 @@ def fuzzy_matches(records: DataFrame, members: DataFrame, holdout_fraction: floa
     voters = (records.where(F.col("Nombre").isNotNull())
               .groupBy(F.col("Nombre").alias("voter_name"))
               .agg(F.mode("ConvencionalId").alias("record_id")))
-    pairs = name_pairs(voters, members).withColumn(
+    # written once: the model's iterations and the scoring all read these pairs
+    pairs = materialize(name_pairs(voters, members).withColumn(
         "label", (F.col("member_id") == F.col("record_id")).cast("double")).withColumn(
-        "holdout", unit_key(["voter_name"], seed) < F.lit(holdout_fraction))
+        "holdout", unit_key(["voter_name"], seed) < F.lit(holdout_fraction)))
     train = pairs.where(~F.col("holdout") & F.col("record_id").isNotNull())
     if train.isEmpty():
         # nothing labelled to learn from: rank by the character similarity alone

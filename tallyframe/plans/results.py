@@ -41,16 +41,6 @@ def shared_edges(fetches: DataFrame, elections: list[str], sites: list[str] | No
     return materialize(walk_edges(listing_edges(current_listings(fetches, elections=elections, sites=sites))))
 
 
-def shared_tallies(fetches: DataFrame, profiles: list[ElectionProfile], sites: list[str] | None = None) -> DataFrame:
-    """Current tally documents of several elections chosen in one aggregation."""
-    markers = [tally_marker(p.name, p.tally_level) for p in profiles]
-    df = fetches.where(F.col("kind") == "computo")
-    cond = F.lit(False)
-    for m in markers:
-        cond = cond | F.col("url").contains(m)
-    return current_documents(df.where(cond), sites=sites)
-
-
 def nodes_with_tallies(fetches: DataFrame, election: str, level: str, sites: list[str] | None = None,
                        how: str = "inner", doc_columns: tuple[str, ...] = ("body",),
                        edges: DataFrame | None = None, origins: DataFrame | None = None,
@@ -101,9 +91,9 @@ def results_and_turnout(fetches: DataFrame, sites: list[str]) -> tuple[DataFrame
     """Cleaned results and turnout of the same sites, sharing one parse of the listings."""
     edges = shared_edges(fetches, [PRESIDENTIAL.name, TURNOUT.name], sites)
     origins = site_origins(fetches)
-    tallies = shared_tallies(fetches, [PRESIDENTIAL, TURNOUT], sites)
-    return (presidential_results(fetches, sites, edges, origins, tallies),
-            turnout(fetches, sites, edges, origins, tallies))
+    # each side chooses the current documents of its own (disjoint) tally URLs, so no
+    # aggregation over bodies runs twice
+    return presidential_results(fetches, sites, edges, origins), turnout(fetches, sites, edges, origins)
 
 
 def join_results_to_turnout(results: DataFrame, turnout_rows: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tallyframe.operators.documents import site_origins
 from tallyframe.operators.hierarchy import LEVELS, path_columns
 from tallyframe.operators.storage import read_csv_text, read_if_exists, write_csv
 from tallyframe.operators.tallies import tally_rows
-from tallyframe.plans.results import nodes_with_tallies, results_with_turnout, shared_edges, shared_tallies
+from tallyframe.plans.results import nodes_with_tallies, results_with_turnout, shared_edges
 from tallyframe.session import apply_job_settings, new_run_dir
 from tallyframe.sources.tables import fetches as read_fetches
 
@@ -35,13 +35,12 @@ def staged_tally_rows(fetches: DataFrame, site: str = "pv", elections: tuple[str
     """Every reached tally of the chosen elections as rows named by title position (nothing filtered)."""
     profiles = [p for p in (PRESIDENTIAL, TURNOUT) if p.name in elections]
     edges = shared_edges(fetches, [p.name for p in profiles], [site])
-    tallies = shared_tallies(fetches, profiles, [site])
     origins = site_origins(fetches)
     parts = []
     for profile in profiles:
         keep = ["url"] + path_columns("regiones", profile.tally_level)
         docs = nodes_with_tallies(fetches, profile.name, profile.tally_level, [site], doc_columns=("body",),
-                                  edges=edges, origins=origins, tallies=tallies)
+                                  edges=edges, origins=origins)
         if units is not None:
             docs = docs.where(F.col("circ_electoral_c").isin(units))
         rows = tally_rows(docs, keep)
