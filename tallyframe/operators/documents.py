@@ -45,6 +45,20 @@ def current_documents(fetches: DataFrame, kind: str | None = None, elections: li
     return usable.groupBy("url").agg(latest.alias("d")).select("url", "d.*")
 
 
+def documented_urls(fetches: DataFrame, sites: list[str] | None = None, url_contains: str | None = None) -> DataFrame:
+    """URLs that have a current document: those with at least one usable fetch.
+
+    Only existence matters here, so this is a distinct list of URLs (a hash aggregation over one
+    narrow column) instead of choosing each URL's latest document.
+    """
+    df = fetches
+    if sites is not None:
+        df = df.where(F.col("site").isin(sites))
+    if url_contains is not None:
+        df = df.where(F.col("url").contains(url_contains))
+    return usable_fetches(df.select("url", "site", "status", "body")).select("url").distinct()
+
+
 def site_origins(fetches: DataFrame) -> DataFrame:
     """Scheme and host of each site (``origin``) and the host alone, from the site's logged URLs.
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.scalars import slugify
-from tallyframe.operators.documents import attach_documents, current_documents, site_origins, site_url
+from tallyframe.operators.documents import (attach_documents, current_documents, documented_urls, site_origins,
+                                           site_url)
 from tallyframe.operators.hierarchy import (LEVELS, current_listings, expand_level as expand_one_level, listing_edges,
                                             listing_request_path, path_columns, reach, reached_nodes, tally_request_path,
                                             to_territory_table, walk, walk_edges)
@@ -139,8 +140,7 @@ def next_crawl_requests(spark: SparkSession, data_dir: str, site: str = "pv",
     wanted = node_requests(nodes, election, listing_levels, tally_levels)
     wanted = wanted.join(site_origins(fetches).select("site", "host"), "site").select(
         site_url(F.col("host"), F.col("path")).alias("url"), "kind", "level", F.col("code").cast("string").alias("code"))
-    docs = current_documents(fetches, sites=[site]).select("url")
-    return wanted.join(docs, "url", "left_anti").dropDuplicates(["url"])
+    return wanted.join(documented_urls(fetches, sites=[site]), "url", "left_anti").dropDuplicates(["url"])
 
 
 def coverage_by_precinct(spark: SparkSession, data_dir: str, election: str = "elecciones_presidente") -> DataFrame:
@@ -149,7 +149,7 @@ def coverage_by_precinct(spark: SparkSession, data_dir: str, election: str = "el
     apply_job_settings(spark)
     fetches = read_fetches(spark, data_dir)
     frontiers = reach(site_walk_edges(fetches, None, election), "regiones", "mesas")
-    docs = current_documents(fetches, url_contains=f"/data/{election}/").select("url")
+    docs = documented_urls(fetches, url_contains=f"/data/{election}/")
     hosts = site_origins(fetches).select("site", "host")
     precincts = frontiers["circ_electoral"].select("site", "circ_electoral_c").dropDuplicates()
     places = frontiers["locales"].select("site", "circ_electoral_c", "locales_c").dropDuplicates()
