@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import bisect
 import math
+import os
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.functions.scalars import slugify
@@ -17,13 +19,13 @@ from tallyframe.sources.tables import fetches as read_fetches
 from tests.compare import norm
 
 
-def test_turnout_quantiles_within_rank_error(spark, sf001):
-    rows = turnout(read_fetches(spark, sf001), ["pv", "sv"]).collect()
+def test_turnout_quantiles_within_rank_error(spark, folder):
+    rows = turnout(read_fetches(spark, folder), ["pv", "sv"]).collect()
     rates = defaultdict(list)
     for r in rows:
         if r.Total_Electores is not None and r.Total_Electores > 0 and r.Votantes is not None:
             rates[(r.site, r.regiones_c)].append(r.Votantes / r.Total_Electores)
-    out = analysis.approx_turnout_quantiles(spark, sf001).collect()
+    out = analysis.approx_turnout_quantiles(spark, folder).collect()
     assert {(r.site, r.regiones_c) for r in out} == set(rates)
     for r in out:
         values = sorted(rates[(r.site, r.regiones_c)])
@@ -49,8 +51,8 @@ def test_quick_count_within_error_bounds(spark, sf001):
             assert abs(r.share_est - exact[(r.site, r.candidate)]) <= 0.02 + 3 / math.sqrt(r.sampled_tables)
 
 
-def test_audit_sample_takes_exactly_k_per_region(spark, sf001):
-    res = presidential_results(read_fetches(spark, sf001), ["pv"])
+def test_audit_sample_takes_exactly_k_per_region(spark, folder):
+    res = presidential_results(read_fetches(spark, folder), ["pv"])
     population = defaultdict(set)
     for r in res.select("regiones_c", "mesas_c").distinct().collect():
         population[r.regiones_c].add(r.mesas_c)
@@ -102,8 +104,8 @@ def test_slug_of_documented_example(spark):
         "region-del-nandal-n-3", "villa-alegre-de-abajo", "nunoa_2"]
 
 
-def test_place_reconciliation_brute_force(spark, sf001):
-    fetches = read_fetches(spark, sf001)
+def test_place_reconciliation_brute_force(spark, folder):
+    fetches = read_fetches(spark, folder)
     res, tur = results.results_and_turnout(fetches, ["pv", "sv"])
     votes, seen_votes, recorded = defaultdict(int), set(), defaultdict(list)
     for r in res.collect():
@@ -127,3 +129,8 @@ def test_place_reconciliation_brute_force(spark, sf001):
                                                        r.votes_counted or 0, r.voters_recorded or 0)
            for r in analysis.place_reconciliation(res, tur).collect()}
     assert got == {k: tuple(v) for k, v in places.items()}
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
