@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import decontaminate, packing, tokenfile
+from tallyframe.llm import decontaminate, langid, maintext, neighbours, packing, pseudonyms, simhash, tokenfile, warczip
 from tallyframe.sources.tables import read_table
 
 
@@ -39,3 +40,56 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     pieces = packing.pack(docs, vocabulary("byte_bpe_50k.json"), end_id=0)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and its group of near duplicates."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = simhash.near_duplicates(docs)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages written to web archives and read back: size, digest and kind of each record."""
+    folder = warczip.write(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return warczip.read(spark, folder).select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest",
+        F.when(F.col("refers_to").isNull(), "response").otherwise("revisit").alias("record_type"), "refers_to")
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key in ``spark.tallyframe.pseudonymKey``, or one for this run alone where that is not set."""
+    return spark.conf.get("spark.tallyframe.pseudonymKey", None) or secrets.token_hex(16)
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with personal data replaced by pseudonyms, and how many values were replaced."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise(docs, pseudonym_key(spark))
+
+
+def language_model(spark: SparkSession, data_dir: str) -> langid.Model:
+    """A language model learned from the labelled documents of the training folds."""
+    labelled = read_table(spark, data_dir, "documents").where(F.crc32(F.col("doc_id").cast("string")) % 3 != 1)
+    return langid.learn(labelled, vocabulary("byte_bpe_multi_50k.tiktoken"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document; a third of them is held out from training."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = docs.withColumn("found", langid.identify(F.col("text"), language_model(spark, data_dir)))
+    return found.select("doc_id", (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out"),
+                        F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, data_dir, "pages")
+    found = pages.select("page_id", "url", maintext.main_text(F.col("html"), maintext.train()).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
