@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import decontaminate, langid, maintext, neighbours, packing, pseudonyms, simhash, tokenfile, warczip
+from tallyframe.llm import decontaminate, langid, maintext, neighbours, packing, pitmanyor, pseudonyms, simhash, tokenfile, warczip
 from tallyframe.sources.tables import read_table
 
 
@@ -93,3 +93,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     found = pages.select("page_id", "url", maintext.main_text(F.col("html"), maintext.train()).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document under a model that a tenth of them is held out from."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pitmanyor.score(docs, F.crc32(F.col("doc_id").cast("string")) % 10 == 0)
