@@ -29,7 +29,7 @@ from tallyframe.session import materialize
 # Frequent words that are contexts, and how many of each block's words are candidates for them.
 CONTEXTS, CANDIDATES = 1000, 5000
 # Text in a block, and text whose words one task owns, in bytes.
-TEXT_BYTES, SHARE_BYTES = 8 << 20, 16 << 20
+TEXT_BYTES, SHARE_BYTES = 5 << 20, 16 << 20
 SWEEPS, BURN_IN = 12, 4
 DISCOUNT, STRENGTH = 0.75, 5.0
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 1.0
