@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm import spans, tokens
 
 # Text packed at once, in bytes; its token ids take up to four times as much memory.
-PACK_BYTES = 8 << 20
+PACK_BYTES = 4 << 20
 # Short lengths that combinations of three may start with: the most frequent ones.
 THIRD_PIECES = 12
 STEPS = 150

@@ -14,7 +14,7 @@ import numpy as np
 from tallyframe.llm import spans
 
 # Distinct pieces a worker keeps between batches; the memory is about thirty bytes a piece.
-CACHED_PIECES = 3_000_000
+CACHED_PIECES = 2_000_000
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = True
