@@ -14,8 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A text value may be as long as a Spark string; the parser's own limit is 20 million characters.
+LONG_TEXTS = {"maxStringLen": str(2**31 - 1)}
+
 # Parser options that make Spark's JSON reader follow RFC 8259.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowUnquotedControlChars": "false",
+STRICT_JSON = LONG_TEXTS | {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowUnquotedControlChars": "false",
                "allowComments": "false", "allowUnquotedFieldNames": "false", "allowNumericLeadingZeros": "false",
                "allowBackslashEscapingAnyCharacter": "false", "mode": "PERMISSIVE"}
 
@@ -24,6 +27,11 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def parsed_json(col: Column | str, schema: str) -> Column:
+    """The value of a JSON text in the given schema, with texts of any length."""
+    return F.from_json(_c(col), schema, LONG_TEXTS)
+
+
 def _wrapped(c: Column, tail: str) -> Column:
     return F.concat(F.lit("["), c, F.lit(tail))
 

@@ -40,32 +40,12 @@ TURNOUT = ElectionProfile(
     labels=(("Mesa", "text"), ("Total Electores", "count"), ("Votantes", "count"), ("Participación", "text")),
     row_label="Mesa", total_labels=(TURNOUT_TOTAL_LABEL,), type_source="Mesa")
 
-PROFILES = {p.name: p for p in (PRESIDENTIAL, TURNOUT)}
-
-
-def profile_for(election: str) -> ElectionProfile:
-    """The profile of an election type; an unknown type fails before any job starts."""
-    try:
-        return PROFILES[election]
-    except KeyError:
-        raise ValueError(f"no cleaning profile for election type {election!r}; known: {sorted(PROFILES)}") from None
-
 
 def drop_label_rows(df: DataFrame, column: str, labels: tuple[str, ...]) -> DataFrame:
     """Drops rows whose ``column`` is exactly one of ``labels``; null labels are kept."""
     return df.where(~F.coalesce(F.col(column).isin(*labels), F.lit(False)))
 
 
-def drop_unnamed_columns(df: DataFrame) -> DataFrame:
-    """Drops columns with a blank name or a reader's placeholder name ('Unnamed: n', '_cN')."""
-    keep = [c for c in df.columns if c.strip() and not c.startswith("Unnamed") and not _is_placeholder(c)]
-    return df.select(*[F.col(f"`{c}`") for c in keep])
-
-
-def _is_placeholder(name: str) -> bool:
-    return name.startswith("_c") and name[2:].isdigit()
-
-
 def clean_rows(df: DataFrame, profile: ElectionProfile) -> DataFrame:
     """Totals dropped, then ``tipo_mesa`` and ``reg_cod`` added."""
     out = drop_label_rows(df, label_column(profile.row_label), profile.total_labels)

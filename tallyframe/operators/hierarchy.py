@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.jsontext import LISTING_SCHEMA
+from tallyframe.functions.jsontext import LISTING_SCHEMA, parsed_json
 from tallyframe.functions.scalars import parse_code
 from tallyframe.operators.documents import current_documents
 from tallyframe.session import materialize
@@ -61,7 +61,7 @@ def listing_edges(listings: DataFrame) -> DataFrame:
     """
     entries = listings.select(
         "site", "election", "level", F.col("code").alias("parent"),
-        F.posexplode(F.from_json("body", LISTING_SCHEMA)).alias("pos", "entry"))
+        F.posexplode(parsed_json("body", LISTING_SCHEMA)).alias("pos", "entry"))
     return entries.select(
         "site", "election", "level", "parent", parse_code("parent").alias("parent_code"),
         F.col("pos").cast("int").alias("pos"),

@@ -12,7 +12,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tallyframe.session import new_run_dir
@@ -62,40 +61,35 @@ def read_latest_version(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing is stored there yet."""
+    """The Parquet table at ``path``, or None when nothing is stored there yet; other failures are raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
+# Stands for null in CSV files; empty texts are "".
+CSV_NULL = r"\N"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """UTF-8 CSV with one header line and no index column.
 
-    Fields holding the separator, quotes or line breaks are quoted with inner quotes doubled;
-    leading and trailing spaces are kept as written. Nulls are empty unquoted fields and empty
-    strings are written as "". Every part file starts with the header line.
+    Every field is quoted, with inner quotes doubled, so separators, line breaks and leading or
+    trailing spaces are kept. Every part file starts with the header line.
     """
     (df.write.mode("errorifexists")
-     .option("header", True).option("encoding", "UTF-8")
-     .option("quote", '"').option("escape", '"')
+     .option("header", True).option("encoding", "UTF-8").option("quoteAll", True)
+     .option("quote", '"').option("escape", '"').option("nullValue", CSV_NULL).option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("nullValue", None).option("emptyValue", '""')
      .csv(path))
 
 
-# Marks a quoted empty field ("") while reading, so it comes back as '' while an unquoted empty
-# field comes back as null.
-_EMPTY_MARK = "\u0001empty\u0002"
-
-
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Reads CSV written by :func:`write_csv` back with every column as text ('' and null kept apart)."""
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    raw = (spark.read.option("header", True).option("encoding", "UTF-8")
-           .option("quote", '"').option("escape", '"').option("multiLine", True)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("emptyValue", _EMPTY_MARK)
-           .schema(schema).csv(path))
-    return raw.select(*[F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c)
-                        for c in columns])
+    return (spark.read.option("header", True).option("encoding", "UTF-8").option("multiLine", True)
+            .option("quote", '"').option("escape", '"').option("nullValue", CSV_NULL).option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .schema(", ".join(f"`{c}` string" for c in columns)).csv(path))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.jsontext import BOARD_SCHEMA, TALLY_SCHEMA
+from tallyframe.functions.jsontext import BOARD_SCHEMA, TALLY_SCHEMA, parsed_json
 from tallyframe.functions.scalars import elected_flag, label_column, parse_count
 
 ROW_TYPE = "array<map<string,string>>"
@@ -29,7 +29,7 @@ def tally_rows(docs: DataFrame, keep: list[str]) -> DataFrame:
     Adds ``row_pos`` (0-based over data then resumen), ``section``, ``labels`` (title values in
     key order) and ``values`` (the row's values in its own key order) to the ``keep`` columns.
     """
-    t = F.from_json("body", TALLY_SCHEMA)
+    t = parsed_json("body", TALLY_SCHEMA)
     parsed = docs.select(*keep, t.alias("t"))
     rows = F.concat(_rows_of("data", F.col("t.data")), _rows_of("resumen", F.col("t.resumen")))
     exploded = parsed.select(*keep, F.map_values("t.title").alias("labels"),
@@ -69,7 +69,7 @@ def long_form(rows: DataFrame, keep: list[str]) -> DataFrame:
 
 def counting_board(docs: DataFrame, keep: list[str]) -> DataFrame:
     """The nine counting-board fields of each document, as text (null when absent)."""
-    board = F.from_json("body", BOARD_SCHEMA)["colegioEscrutador"]
+    board = parsed_json("body", BOARD_SCHEMA)["colegioEscrutador"]
     return docs.select(*keep, *[board[f].alias(f) for f in BOARD_FIELDS])
 
 
@@ -94,7 +94,7 @@ def coalition_rows(docs: DataFrame, keep: list[str]) -> DataFrame:
     true when the mark is not '' (a null mark counts as elected); the added rows have null
     coalition fields and electo.
     """
-    t = F.from_json("body", COALITION_SCHEMA)
+    t = parsed_json("body", COALITION_SCHEMA)
 
     def candidates(v):
         def per_entry(s):
@@ -115,7 +115,7 @@ def coalition_rows(docs: DataFrame, keep: list[str]) -> DataFrame:
     data = F.coalesce(t["data"], F.array().cast(f"array<struct<a:string, sd:array<{_MID}>>>"))
     tree = F.flatten(F.transform(data, candidates))
     rows = F.concat(tree, _null_blank_rows(t["resumen"], added))
-    board = F.from_json("body", BOARD_SCHEMA)["colegioEscrutador"]
+    board = parsed_json("body", BOARD_SCHEMA)["colegioEscrutador"]
     out = docs.select(*keep, board.alias("board"), F.explode(rows).alias("r"))
     return out.select(*keep, *[F.col("board")[f].alias(f) for f in BOARD_FIELDS],
                       "r.pacto", "r.subpacto", "r.partido", "r.nombre",
@@ -126,7 +126,7 @@ def coalition_rows(docs: DataFrame, keep: list[str]) -> DataFrame:
 def candidate_rows(docs: DataFrame, keep: list[str]) -> DataFrame:
     """Older presidential form: one row per data entry (a, b, c, f by key name) plus the null and
     blank vote rows, with the counting-board fields."""
-    t = F.from_json("body", CANDIDATE_SCHEMA)
+    t = parsed_json("body", CANDIDATE_SCHEMA)
 
     def entry(s):
         return F.struct(s["a"].alias("candidato"), s["b"].alias("b"), s["c"].alias("votos"),
@@ -138,7 +138,7 @@ def candidate_rows(docs: DataFrame, keep: list[str]) -> DataFrame:
 
     data = F.coalesce(t["data"], F.array().cast(f"array<{_LEAF}>"))
     rows = F.concat(F.transform(data, entry), _null_blank_rows(t["resumen"], added))
-    board = F.from_json("body", BOARD_SCHEMA)["colegioEscrutador"]
+    board = parsed_json("body", BOARD_SCHEMA)["colegioEscrutador"]
     out = docs.select(*keep, board.alias("board"), F.explode(rows).alias("r"))
     return out.select(*keep, *[F.col("board")[f].alias(f) for f in BOARD_FIELDS],
                       "r.candidato", "r.b", parse_count("r.votos").alias("votos"),

@@ -6,7 +6,7 @@ partial-aggregated map-side, and windows only run over those small aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.scalars import strip_space
@@ -284,6 +284,11 @@ def elected_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return elected(coalition_results(read_fetches(spark, data_dir)))
 
 
+def _distance(own: str, other: str) -> Column:
+    """Half the summed differences of two sets of shares; candidates without a row here have the share zero."""
+    return (F.sum(F.abs(F.col(own) - F.col(other))) + 1 - F.sum(other)) / 2
+
+
 def anomalies(results: DataFrame, z_threshold: float = 3.0) -> DataFrame:
     """Tables whose vote distribution departs from their precinct's and region's.
 
@@ -296,20 +301,19 @@ def anomalies(results: DataFrame, z_threshold: float = 3.0) -> DataFrame:
     per_table = materialize(cand.groupBy("site", "regiones_c", "circ_electoral_c", "mesas_c",
                                          F.col(NAME).alias("cand")).agg(F.sum("Votos").alias("v"),
                                                                          F.min("mesas_d").alias("mesas_d")))
-    t_tot = per_table.groupBy("site", "mesas_c").agg(F.sum("v").alias("t_total"))
+    t_tot = per_table.groupBy("site", "regiones_c", "circ_electoral_c", "mesas_c").agg(F.sum("v").alias("t_total"))
     p = per_table.groupBy("site", "circ_electoral_c", "cand").agg(F.sum("v").alias("pv"))
     p_tot = p.groupBy("site", "circ_electoral_c").agg(F.sum("pv").alias("p_total"))
     r = per_table.groupBy("site", "regiones_c", "cand").agg(F.sum("v").alias("rv"))
     r_tot = r.groupBy("site", "regiones_c").agg(F.sum("rv").alias("r_total"))
-    x = (per_table.join(t_tot, ["site", "mesas_c"]).join(p, ["site", "circ_electoral_c", "cand"])
+    x = (per_table.join(t_tot, ["site", "regiones_c", "circ_electoral_c", "mesas_c"]).join(p, ["site", "circ_electoral_c", "cand"])
          .join(p_tot, ["site", "circ_electoral_c"]).join(r, ["site", "regiones_c", "cand"])
          .join(r_tot, ["site", "regiones_c"]))
     x = x.withColumn("ts", _ratio(F.col("v"), F.col("t_total"))).withColumn(
         "ps", _ratio(F.col("pv"), F.col("p_total"))).withColumn("rs", _ratio(F.col("rv"), F.col("r_total")))
     dist = x.groupBy("site", "regiones_c", "circ_electoral_c", "mesas_c").agg(
         F.min("mesas_d").alias("mesas_d"), F.first("t_total").alias("votes"),
-        (F.sum(F.abs(F.col("ts") - F.col("ps"))) / 2).alias("precinct_distance"),
-        (F.sum(F.abs(F.col("ts") - F.col("rs"))) / 2).alias("region_distance"))
+        _distance("ts", "ps").alias("precinct_distance"), _distance("ts", "rs").alias("region_distance"))
     stats = dist.groupBy("site", "regiones_c").agg(F.avg("precinct_distance").alias("mu"),
                                                    F.stddev_samp("precinct_distance").alias("sd"))
     out = dist.join(stats, ["site", "regiones_c"]).withColumn(
@@ -324,6 +328,12 @@ def anomalous_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies(_results(spark, data_dir))
 
 
+def report_times(first_reports: DataFrame, as_of_fraction: float) -> DataFrame:
+    """Per site, the time by which this part of its reported tables had first come in."""
+    return first_reports.groupBy("site").agg(
+        F.percentile_approx(F.unix_micros("first_at"), as_of_fraction, 10000).alias("as_of_us"))
+
+
 def projected_shares(results: DataFrame, first_reports: DataFrame, listed: DataFrame,
                      as_of_fraction: float = 0.5) -> DataFrame:
     """Each candidate's final share projected from the tables reported by a point of the count.
@@ -333,8 +343,7 @@ def projected_shares(results: DataFrame, first_reports: DataFrame, listed: DataF
     regions that report late are not under-represented; regions with nothing reported yet are
     left out of the projection.
     """
-    times = first_reports.groupBy("site").agg(
-        F.percentile_approx(F.unix_micros("first_at"), as_of_fraction, 10000).alias("as_of_us"))
+    times = report_times(first_reports, as_of_fraction)
     reported = (first_reports.join(times, "site")
                 .where(F.unix_micros("first_at") <= F.col("as_of_us"))
                 .select("site", "mesas_c", F.timestamp_micros("as_of_us").alias("as_of")).dropDuplicates(["site", "mesas_c"]))
@@ -342,7 +351,7 @@ def projected_shares(results: DataFrame, first_reports: DataFrame, listed: DataF
     votes = cand.join(reported, ["site", "mesas_c"], "left_semi").groupBy("site", "regiones_c", F.col(NAME).alias("candidate")).agg(
         F.sum("Votos").alias("v"))
     region_total = F.sum("v").over(Window.partitionBy("site", "regiones_c"))
-    shares = votes.withColumn("region_share", _ratio(F.col("v"), region_total))
+    shares = votes.withColumn("region_share", _ratio(F.col("v"), region_total)).where(F.col("region_share").isNotNull())
     weights = listed.groupBy("site", "regiones_c").agg(F.countDistinct("mesas_c").alias("w"))
     weighted = shares.join(weights, ["site", "regiones_c"])
     reporting_regions = weighted.select("site", "regiones_c", "w").dropDuplicates(["site", "regiones_c"])
@@ -363,14 +372,18 @@ def projected_final_results(spark: SparkSession, data_dir: str, as_of_fraction:
     apply_job_settings(spark)
     fetches = read_fetches(spark, data_dir)
     edges = shared_edges(fetches, ["elecciones_presidente"], list(SITES))
-    results = presidential_results(fetches, list(SITES), edges=edges)
     tallies = usable_fetches(fetches.where((F.col("kind") == "computo")
                                            & F.col("url").contains("/data/elecciones_presidente/computomesas/"))
                              .select("site", "url", "status", "body", "fetched_at"))
     first = tallies.select("site", F.regexp_extract("url", r"/computomesas/([0-9]+)\.json$", 1).try_cast("bigint").alias("mesas_c"),
                            "fetched_at").groupBy("site", "mesas_c").agg(F.min("fetched_at").alias("first_at"))
     listed = reach(edges, "regiones", "mesas")["mesas"].select("site", "regiones_c", "mesas_c")
-    return projected_shares(results, materialize(first), materialize(listed), as_of_fraction)
+    first = materialize(first)
+    # later corrections weren't known at that time
+    known = fetches.join(report_times(first, as_of_fraction), "site").where(
+        F.unix_micros("fetched_at") <= F.col("as_of_us")).select(*fetches.columns)
+    results = presidential_results(known, list(SITES), edges=edges)
+    return projected_shares(results, first, materialize(listed), as_of_fraction)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names), built on the
@@ -486,7 +499,10 @@ def place_reconciliation(results: DataFrame, turnout_rows: DataFrame) -> DataFra
     on each side; tables are matched by label as in the results-to-turnout join.
     """
     keys = ["site", *JOIN_KEYS]
-    votes = results.groupBy(*keys, "mesas_d").agg(F.sum("Votos").alias("votes"), F.lit(True).alias("in_results"))
+    above = ["regiones_c", "circ_senatorial_c", "distritos_c", "comunas_c"]
+    per_path = results.groupBy(*keys, *above, "mesas_d").agg(F.sum("Votos").alias("votes"))
+    # a place listed under two parents has its rows once for each path; one path counts
+    votes = per_path.groupBy(*keys, "mesas_d").agg(F.max("votes").alias("votes"), F.lit(True).alias("in_results"))
     voters = (turnout_rows.where(F.col("Mesa").isNotNull())
               .groupBy(*keys, F.col("Mesa").alias("mesas_d"))
               .agg(F.max("Votantes").alias("voters"), F.lit(True).alias("in_turnout")))

@@ -4,7 +4,7 @@ Lists are small documents fetched at several times; the *current* list of a kind
 fetch (by fetched_at, then list_id) that is well-formed and holds at least one record. Vote and
 attendance pages grow with the data; they are parsed once per page on the executors and every
 count, join and window after that is a Spark operator. The committee and member lists come
-from one document each, so joining them to the pages is a broadcast of a bounded table.
+from one document each, small enough for Spark to broadcast them by itself.
 """
 
 from __future__ import annotations
@@ -139,7 +139,7 @@ ATTENDANCE_COLUMNS = ("Id", "Fecha", "Tipo", "ConvencionalId", "Nombre", "Estado
 
 def committee_records(docs: DataFrame, committees: DataFrame, feed: str, columns: tuple[str, ...]) -> DataFrame:
     """Flattened pages of one feed for listed committees, one row per leaf record."""
-    listed = F.broadcast(committees.select(F.col("ComisionID").alias("committee_id")).dropDuplicates())
+    listed = committees.select(F.col("ComisionID").alias("committee_id")).dropDuplicates()
     pages = usable_pages(docs, feed).join(listed, "committee_id", "left_semi")
     rows = flattened_pages(pages)
     f = F.col("fields")
@@ -150,6 +150,36 @@ def committee_records(docs: DataFrame, committees: DataFrame, feed: str, columns
     return rows.select("committee_id", *cols)
 
 
+SERVICE_URL = "https://assembly.example/ws/Service.asmx"
+PAGE_METHODS = {"votes": "getVotesByCommittee", "attendance": "getAttendanceByCommittee"}
+
+
+def missing_pages(docs: DataFrame, committees: DataFrame, service_url: str = SERVICE_URL) -> DataFrame:
+    """The pages to request for listed committees: committee_id, feed, url and reason.
+
+    ``new`` is the first page of a committee and feed that no page was logged for; ``failed`` is a
+    logged page whose url never gave a well-formed document. An empty document is an answer too.
+    """
+    listed = committees.select(F.col("ComisionID").alias("committee_id")).where("committee_id is not null").distinct()
+    answered = (F.col("status") == "ok") & F.coalesce(xml_child_records("body").isNotNull(), F.lit(False))
+    pages = docs.select("committee_id", "feed", "url", answered.alias("answered"))
+    failed_urls = pages.groupBy("url").agg(F.max("answered").alias("answered")).where("not answered").select("url")
+    logged = docs.select("committee_id", "feed", "url").distinct().join(listed, "committee_id", "left_semi")
+    failed = logged.join(failed_urls, "url", "left_semi").select("committee_id", "feed", "url", F.lit("failed").alias("reason"))
+    methods = F.create_map(*[F.lit(x) for pair in PAGE_METHODS.items() for x in pair])
+    wanted = listed.withColumn("feed", F.explode(F.array(*[F.lit(f) for f in PAGE_METHODS])))
+    first = F.concat(F.lit(f"{service_url}/"), methods[F.col("feed")], F.lit("?prmComisionID="), F.col("committee_id").cast("string"))
+    new = wanted.join(logged, ["committee_id", "feed"], "left_anti").select(
+        "committee_id", "feed", first.alias("url"), F.lit("new").alias("reason"))
+    return new.unionByName(failed)
+
+
+def committee_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vote and attendance pages still to be requested for the listed committees."""
+    apply_job_settings(spark)
+    return missing_pages(read_docs(spark, data_dir), committees_from(read_lists(spark, data_dir)))
+
+
 def committee_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed committee's vote pages as one row per member vote, written as CSV."""
     apply_job_settings(spark)
@@ -205,7 +235,7 @@ def member_votes(docs: DataFrame, members: DataFrame) -> DataFrame:
         F.count(F.when(~known, 1)).alias("other"), F.count(F.lit(1)).alias("total"),
         F.countDistinct("committee_id").alias("committees"))
     names = members.select(F.col("ConvencionalId").alias("member_id"), "Nombre").dropDuplicates(["member_id"])
-    return per.join(F.broadcast(names), "member_id", "left").select(
+    return per.join(names, "member_id", "left").select(
         "member_id", "Nombre", *VOTE_OPTIONS.keys(), "other", "total", "committees")
 
 
@@ -321,7 +351,7 @@ def votes_matched_to_members(votes: DataFrame, members: DataFrame) -> DataFrame:
     v = votes.where(F.col("Nombre").isNotNull()).withColumn("_key", name_key("Nombre"))
     m = (members.where(F.col("Nombre").isNotNull())
          .select(F.col("ConvencionalId").alias("member_id"), name_key("Nombre").alias("_key")))
-    joined = v.join(F.broadcast(m), "_key", "left")
+    joined = v.join(m, "_key", "left")
     agrees = F.when(F.col("member_id").isNotNull() & F.col("ConvencionalId").isNotNull(),
                     F.col("member_id") == F.col("ConvencionalId"))
     return joined.select("committee_id", "Id", "ConvencionalId", "Nombre", "member_id", agrees.alias("id_agrees"))
@@ -336,8 +366,8 @@ def votes_with_member_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _plain(c: Column) -> Column:
-    """Accent-free, lower-case, letters and spaces only; used to compare name spellings."""
-    return F.trim(F.regexp_replace(F.lower(_strip_accents(c)), r"[^a-z ]+", " "))
+    """Accent-free, lower-case, letters of any script and spaces only; used to compare name spellings."""
+    return F.trim(F.regexp_replace(F.lower(_strip_accents(c)), r"[^\p{L} ]+", " "))
 
 
 @pandas_udf(StringType())
@@ -352,7 +382,7 @@ def _strip_accents(c: Column) -> Column:
 
 
 def _tokens(c: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(c, " +"), lambda t: F.length(t) > 1))
+    return F.array_distinct(F.filter(F.split(c, " +"), lambda t: t != ""))
 
 
 def _trigrams(c: Column) -> Column:
@@ -374,8 +404,7 @@ MATCH_FEATURES = ["token_jaccard", "trigram_jaccard", "edit_similarity", "same_t
 def name_pairs(voters: DataFrame, members: DataFrame) -> DataFrame:
     """Candidate (voter name, member) pairs sharing at least one name token, with features.
 
-    Members come from one list document, so they are broadcast; each voter name meets only the
-    members that share one of its tokens (blocking), never the whole list.
+    Each voter name meets only the members that share one of its tokens, never the whole list.
     """
     v = voters.select("voter_name", "record_id", _plain(F.col("voter_name")).alias("v_plain")).withColumn(
         "v_tokens", _tokens(F.col("v_plain")))
@@ -384,8 +413,8 @@ def name_pairs(voters: DataFrame, members: DataFrame) -> DataFrame:
         _plain(F.col("Nombre")).alias("m_plain")).withColumn("m_tokens", _tokens(F.col("m_plain")))
     m_tok = m.select("member_id", F.explode("m_tokens").alias("token"))
     v_tok = v.select("voter_name", F.explode("v_tokens").alias("token"))
-    cand = v_tok.join(F.broadcast(m_tok), "token").select("voter_name", "member_id").dropDuplicates()
-    pairs = cand.join(v.dropDuplicates(["voter_name"]), "voter_name").join(F.broadcast(m), "member_id")
+    cand = v_tok.join(m_tok, "token").select("voter_name", "member_id").dropDuplicates()
+    pairs = cand.join(v.dropDuplicates(["voter_name"]), "voter_name").join(m, "member_id")
     longest = F.greatest(F.length("v_plain"), F.length("m_plain"))
     return pairs.select(
         "voter_name", "record_id", "member_id", "member_name",
@@ -402,7 +431,8 @@ def fuzzy_matches(records: DataFrame, members: DataFrame, holdout_fraction: floa
 
     Records whose ConvencionalId is known label their candidate pairs (same id = match). A
     logistic regression on the pair features is fitted on the names outside a held-out share
-    and scored everywhere; returns (matches, held-out top-1 accuracy DataFrame).
+    and scored everywhere; returns (matches, held-out top-1 accuracy DataFrame). A name that shares
+    no word with a member, and every name when no record is labelled, has a null match.
     """
     voters = (records.where(F.col("Nombre").isNotNull())
               .groupBy(F.col("Nombre").alias("voter_name"))
@@ -413,17 +443,17 @@ def fuzzy_matches(records: DataFrame, members: DataFrame, holdout_fraction: floa
         "holdout", unit_key(["voter_name"], seed) < F.lit(holdout_fraction)))
     train = pairs.where(~F.col("holdout") & F.col("record_id").isNotNull())
     if train.isEmpty():
-        # nothing labelled to learn from: rank by the character similarity alone
-        scored = pairs.withColumn("score", F.col("trigram_jaccard"))
+        scored = pairs.withColumn("score", F.lit(None).cast("double")).where(F.lit(False))
     else:
         model = Pipeline(stages=[VectorAssembler(inputCols=MATCH_FEATURES, outputCol="features"),
                                  LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
         scored = model.transform(pairs).withColumn("score", F.get(vector_to_array("probability"), 1))
     best = scored.groupBy("voter_name").agg(
-        F.max_by(F.struct("member_id", "member_name", "score", "record_id", "holdout"), F.col("score")).alias("b"))
-    matches = best.select("voter_name", F.col("b.record_id").alias("ConvencionalId"), F.col("b.member_id").alias("member_id"),
-                          "b.member_name", F.col("b.score").alias("score"), (F.col("b.score") >= 0.5).alias("matched"),
-                          F.col("b.holdout").alias("held_out"))
+        F.max_by(F.struct("member_id", "member_name", "score"), F.struct("score", -F.col("member_id"))).alias("b"))
+    matches = voters.join(best, "voter_name", "left").select(
+        "voter_name", F.col("record_id").alias("ConvencionalId"), "b.member_id", "b.member_name", "b.score",
+        F.coalesce(F.col("b.score") >= 0.5, F.lit(False)).alias("matched"),
+        (unit_key(["voter_name"], seed) < F.lit(holdout_fraction)).alias("held_out"))
     held = matches.where(F.col("held_out") & F.col("ConvencionalId").isNotNull())
     accuracy = held.agg(F.count(F.lit(1)).alias("names"),
                         F.avg((F.col("member_id") == F.col("ConvencionalId")).cast("double")).alias("top1_accuracy"))

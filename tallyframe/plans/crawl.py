@@ -12,6 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.functions.jsontext import parsed_json
 from tallyframe.functions.scalars import slugify
 from tallyframe.operators.documents import (attach_documents, current_documents, documented_urls, site_origins,
                                            site_url)
@@ -200,9 +201,9 @@ def label_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_elections(menus: DataFrame) -> DataFrame:
     """Entries of menu groups whose ``activo`` is the JSON literal true, with their first four fields."""
-    groups = menus.select("site", F.posexplode(F.from_json("body", "array<string>")).alias("group_pos", "group"))
+    groups = menus.select("site", F.posexplode(parsed_json("body", "array<string>")).alias("group_pos", "group"))
     parsed = groups.select("site", "group_pos",
-                           F.from_json("group", "struct<activo:boolean, data:array<map<string,string>>>").alias("g"))
+                           parsed_json("group", "struct<activo:boolean, data:array<map<string,string>>>").alias("g"))
     active = parsed.where(F.col("g.activo") == F.lit(True))
     entries = active.select("site", "group_pos", F.posexplode("g.data").alias("entry_pos", "entry"))
     vals = F.map_values("entry")

@@ -69,7 +69,7 @@ def fetch_health_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_fetches(fetches: DataFrame) -> DataFrame:
     """Fetch ids logged more than once, with whether all copies are identical in every column."""
     cols = [c for c in fetches.columns]
-    fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
+    fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}), 256)
     rows = fetches.select("fetch_id", "url", fingerprint.alias("h"))
     per_id = rows.groupBy("fetch_id").agg(F.count(F.lit(1)).cast("int").alias("copies"), F.first("url").alias("url"),
                                           F.min("h").alias("h_min"), F.max("h").alias("h_max"))

@@ -10,6 +10,7 @@ holding a large share of the rows is written by several tasks instead of one.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,7 +98,7 @@ def write_partitions(spark: SparkSession, rows: DataFrame, root: str, empty_unit
     run_id = uuid.uuid4().hex
     _ensure_folder(spark, _data_path(root))
     _ensure_folder(spark, _manifest_path(root))
-    started = F.current_timestamp()
+    started = F.timestamp_micros(F.lit(time.time_ns() // 1000))  # fixed before the data are written
     tagged = rows.withColumn("run_id", F.lit(run_id))
     spread = tagged.repartitionByRange("election", "unit", "url").sortWithinPartitions("election", "unit")
     spread.write.mode("append").partitionBy("election", "unit", "run_id").parquet(_data_path(root))

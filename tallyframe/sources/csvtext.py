@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+# Fields may be as long as the text that holds them; the module's own limit is 131,072 characters.
+csv.field_size_limit(2**31 - 1)
+
 PARSED = StructType([StructField("header", ArrayType(StringType())),
                      StructField("rows", ArrayType(ArrayType(StringType())))])
 

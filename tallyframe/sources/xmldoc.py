@@ -80,29 +80,17 @@ def leaf_records(text):
         return None
     if not _children(root):
         return []
-    out = []
-
-    def visit(elem, inherited):
-        fields = dict(inherited)
-        fields.update(scalar_fields(elem))
-        complex_children = [c for c in _children(elem) if not _is_scalar(c)]
-        if not complex_children:
+    out, waiting = [], [(root, {})]
+    while waiting:
+        elem, inherited = waiting.pop()
+        fields = inherited | scalar_fields(elem)
+        inner = [c for c in _children(elem) if not _is_scalar(c)]
+        if not inner:
             out.append((len(out), local_name(elem.tag), fields))
-            return
-        for child in complex_children:
-            visit(child, fields)
-
-    stack_safe_visit(visit, root)
+        waiting.extend((child, fields) for child in reversed(inner))
     return out
 
 
-def stack_safe_visit(visit, root) -> None:
-    try:
-        visit(root, {})
-    except RecursionError:
-        raise ValueError("XML document nested too deeply") from None
-
-
 def nested_records(text, outer: str, inner: str):
     """For each ``outer`` element (any depth), its own scalar fields and each ``inner`` element
     inside it with that element's own scalar fields; an outer element without any inner one
@@ -148,14 +136,6 @@ def _leaf_records_udf(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: _as_rows(leaf_records(t), ("pos", "tag", "fields")))
 
 
-@pandas_udf(StringType())
-def _root_tag_udf(texts: pd.Series) -> pd.Series:
-    def one(t):
-        root = parse(t)
-        return None if root is None else local_name(root.tag)
-    return texts.map(one)
-
-
 def xml_child_records(col: Column | str) -> Column:
     """array<struct<pos, tag, fields>> of the root's element children; null when not well-formed."""
     return _child_records_udf(F.col(col) if isinstance(col, str) else col)
@@ -166,11 +146,6 @@ def xml_leaf_records(col: Column | str) -> Column:
     return _leaf_records_udf(F.col(col) if isinstance(col, str) else col)
 
 
-def xml_root_tag(col: Column | str) -> Column:
-    """Local name of the root element; null when the text is not well-formed XML."""
-    return _root_tag_udf(F.col(col) if isinstance(col, str) else col)
-
-
 def xml_nested_records(col: Column | str, outer: str, inner: str) -> Column:
     """array<struct<outer_pos, outer, inner_pos, inner>> for ``inner`` elements inside ``outer`` ones."""
 

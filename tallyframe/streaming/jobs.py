@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyframe.functions.jsontext import json_top_type
 from tallyframe.functions.scalars import parse_count
 from tallyframe.operators.documents import DOC_COLUMNS
+from tallyframe.operators.storage import read_if_exists
 from tallyframe.sources.xmldoc import xml_leaf_records
 
 EPOCH = "_batch"
@@ -59,10 +60,7 @@ def run_to_end(stream: DataFrame, log_path: str, checkpoint: str, output_mode: s
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(log_path)
-    except Exception:
-        return None
+    return read_if_exists(spark, log_path)
 
 
 # Current tally documents ------------------------------------------------------------------------
@@ -130,7 +128,7 @@ VOTE_COLUMNS = ("Id", "Fecha", "Materia", "Resultado", "ConvencionalId", "Nombre
 
 def committee_vote_rows(pages: DataFrame, committees: DataFrame) -> DataFrame:
     """Vote pages of listed committees flattened to one row per leaf record (stream or batch)."""
-    listed = F.broadcast(committees.select(F.col("ComisionID").alias("committee_id")).dropDuplicates())
+    listed = committees.select(F.col("ComisionID").alias("committee_id")).dropDuplicates()
     usable = pages.where((F.col("feed") == "votes") & (F.col("status") == "ok") & F.col("body").isNotNull())
     usable = usable.join(listed, "committee_id", "left_semi")
     parsed = usable.select("doc_id", "committee_id", xml_leaf_records("body").alias("records"))
