@@ -8,13 +8,14 @@ that is refreshed gets a new version folder beside the old ones.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from tallyframe.session import new_run_dir
+from tallyframe.session import checkpoint_root, new_run_dir
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
@@ -35,6 +36,19 @@ def stored_in_run(spark: SparkSession, df: DataFrame, job: str, partition_by: li
     return stored(spark, df, new_run_dir(spark, job) + "/table", partition_by=partition_by)
 
 
+def kept_path(spark: SparkSession, source: str, name: str) -> str:
+    """The lasting folder of the table ``name`` derived from ``source``, under the shared checkpoint folder.
+
+    Every run on the same source gets the same folder, so a job continues where the last run
+    stopped. A source that is a single file counts as a new one once the file is replaced.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    identity = source if status.isDirectory() else f"{source}|{status.getLen()}|{status.getModificationTime()}"
+    key = hashlib.sha1(identity.encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark).removeprefix('file:')}/tallyframe-tables/{name}/{key}"
+
+
 def write_version(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
     """Writes ``df`` as a new version folder under ``root`` and returns that version read back."""
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

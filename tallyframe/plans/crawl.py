@@ -7,8 +7,6 @@ it has children). All joins are keyed by (site, election, code) or by URL.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +17,10 @@ from tallyframe.operators.documents import (attach_documents, current_documents,
 from tallyframe.operators.hierarchy import (LEVELS, current_listings, expand_level as expand_one_level, listing_edges,
                                             listing_request_path, path_columns, reach, reached_nodes, tally_request_path,
                                             to_territory_table, walk, walk_edges)
-from tallyframe.operators.storage import read_latest_version, write_version
+from tallyframe.operators.storage import kept_path, read_latest_version, write_version
 from tallyframe.plans.results import SQL_BASE_CTES, sql_walk_ctes
-from tallyframe.session import apply_job_settings, checkpoint_root, materialize
-from tallyframe.sources.tables import fetches as read_fetches
+from tallyframe.session import apply_job_settings, materialize
+from tallyframe.sources.tables import fetches as read_fetches, table_path
 
 
 def site_edges(fetches: DataFrame, site: str, election: str) -> DataFrame:
@@ -51,16 +49,11 @@ def cached_territory(spark: SparkSession, fetches: DataFrame, site: str, electio
     return write_version(spark, territory(fetches, site, election), store_path)
 
 
-def _store_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    source = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark).removeprefix('file:')}/tallyframe-tables/{name}/{source}"
-
-
 def crawl_territory(spark: SparkSession, data_dir: str, site: str = "pv", election: str = "elecciones_presidente",
                     refresh: bool = False) -> DataFrame:
     """Territory table of one site's election, stored under the shared folder and reused unless refreshed."""
     apply_job_settings(spark)
-    path = _store_path(spark, data_dir, f"territory/{site}/{election}")
+    path = kept_path(spark, table_path(data_dir, "fetches"), f"territory/{site}/{election}")
     return cached_territory(spark, read_fetches(spark, data_dir), site, election, path, refresh)
 
 

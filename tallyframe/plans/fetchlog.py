@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.jsontext import json_canonical, json_top_type
-from tallyframe.operators.documents import DOC_COLUMNS, usable_fetches
-from tallyframe.operators.storage import stored
-from tallyframe.session import apply_job_settings, new_run_dir
-from tallyframe.sources.tables import FETCH_COLUMNS, fetches as read_fetches
+from tallyframe.session import apply_job_settings
+from tallyframe.sources.tables import FETCH_COLUMNS, fetches as read_fetches, table_path
+from tallyframe.streaming.jobs import kept_tally_documents
 
 MAX_ATTEMPTS = 3
 
@@ -102,43 +101,14 @@ def retry_failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return failed_urls(read_fetches(spark, data_dir))
 
 
-def document_versions(fetches: DataFrame) -> DataFrame:
-    """Distinct (url, body hash) pairs of usable fetches; the size of a URL's set is its version count."""
-    usable = usable_fetches(fetches.select(*[c for c in DOC_COLUMNS], "status"))
-    return usable.select("url", F.sha2("body", 256).alias("body_hash")).dropDuplicates()
-
-
-def merge_latest(documents: DataFrame | None, versions: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merges a batch of fetch rows into the stored current documents and version hashes.
+def latest_tally_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current document per tally URL, from the kept table that new fetches are merged into.
 
-    A URL's stored document is replaced only by a later fetch (by fetched_at, then fetch_id),
-    so the outcome is the same for any order or batching of the input.
+    Only files of the fetch log that no earlier run has merged are read.
     """
-    batch_docs = usable_fetches(batch.select(*DOC_COLUMNS, "status")).select(*DOC_COLUMNS)
-    batch_versions = document_versions(batch)
-    candidates = batch_docs if documents is None else documents.select(*DOC_COLUMNS).unionByName(batch_docs)
-    latest = F.max_by(F.struct(*[c for c in DOC_COLUMNS if c != "url"]), F.struct("fetched_at", "fetch_id"))
-    merged = candidates.groupBy("url").agg(latest.alias("d")).select("url", "d.*")
-    all_versions = batch_versions if versions is None else versions.unionByName(batch_versions).dropDuplicates()
-    return merged, all_versions
-
-
-def with_version_counts(documents: DataFrame, versions: DataFrame) -> DataFrame:
-    counts = versions.groupBy("url").agg(F.count(F.lit(1)).cast("int").alias("versions"))
-    return documents.join(counts, "url", "left").select(
-        "url", "site", "election", "level", "code", "unit", "fetched_at", "fetch_id", "body",
-        F.coalesce("versions", F.lit(1)).alias("versions"))
-
-
-def latest_tally_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current document per tally URL, merged into a stored table keyed by URL."""
     apply_job_settings(spark)
-    tallies = read_fetches(spark, data_dir).where(F.col("kind") == "computo")
-    run = new_run_dir(spark, "latest_tally_documents")
-    documents, versions = merge_latest(None, None, tallies)
-    documents = stored(spark, documents, f"{run}/documents")
-    versions = stored(spark, versions, f"{run}/versions")
-    return with_version_counts(documents, versions)
+    return kept_tally_documents(spark, table_path(data_dir, "fetches")).select(
+        "url", "site", "election", "level", "code", "unit", "fetched_at", "fetch_id", "body", "versions")
 
 
 def corrections(fetches: DataFrame) -> DataFrame:

@@ -1,57 +1,52 @@
-"""Registered streaming jobs: each runs its stream over everything available, then returns the
-final table folded from the stream's exactly-once change log."""
+"""Streaming jobs: each runs its stream over what has arrived since its last run, then returns the
+final table folded from the stream's exactly-once change log.
+
+A job's checkpoint and log lie in a lasting folder for its source, so a job stopped at any point
+continues from there.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType
 
+from tallyframe.operators.storage import kept_path
 from tallyframe.plans.assembly import committees_from
-from tallyframe.session import apply_job_settings, new_run_dir
+from tallyframe.session import apply_job_settings
 from tallyframe.sources.tables import assembly_lists, table_path
-from tallyframe.streaming.jobs import (EPOCH, committee_vote_rows, current_tallies_table, current_tallies_updates,
-                                       fetch_error_updates, fetch_errors_table, first_report_updates, read_log,
-                                       reporting_progress_table, run_to_end, table_stream)
-
-
-def _run(spark: SparkSession, stream: DataFrame, job: str, mode: str = "update") -> DataFrame:
-    """Runs ``stream`` to the end of its input and returns its change log (empty when no row came)."""
-    run = new_run_dir(spark, job)
-    run_to_end(stream, f"{run}/log", f"{run}/checkpoint", output_mode=mode)
-    log = read_log(spark, f"{run}/log")
-    if log is None:
-        log = spark.createDataFrame([], stream.schema.add(EPOCH, LongType()))
-    return log
+from tallyframe.streaming.jobs import (EPOCH, committee_vote_rows, continue_job, fetch_error_updates,
+                                       fetch_errors_table, first_report_updates, kept_tally_documents,
+                                       reporting_progress_table, table_stream)
 
 
 def stream_current_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current document of every tally URL maintained from the stream of fetched responses."""
     apply_job_settings(spark)
-    stream = current_tallies_updates(table_stream(spark, table_path(data_dir, "fetches")))
-    return current_tallies_table(_run(spark, stream, "stream_current_tallies"))
+    return kept_tally_documents(spark, table_path(data_dir, "fetches")).select(
+        "url", "site", "election", "level", "code", "unit", "fetched_at", "fetch_id", "body")
 
 
 def stream_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed and unusable fetches per round, election, level and hour, from the stream."""
     apply_job_settings(spark)
-    stream = fetch_error_updates(table_stream(spark, table_path(data_dir, "fetches")))
-    return fetch_errors_table(_run(spark, stream, "stream_fetch_errors"))
+    source = table_path(data_dir, "fetches")
+    updates = fetch_error_updates(table_stream(spark, source))
+    return fetch_errors_table(continue_job(spark, updates, kept_path(spark, source, "fetch_errors")))
 
 
 def stream_reporting_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polling-table tallies first reported per ten minutes, with the running total."""
     apply_job_settings(spark)
-    stream = first_report_updates(table_stream(spark, table_path(data_dir, "fetches")))
-    return reporting_progress_table(_run(spark, stream, "stream_reporting_progress"))
+    source = table_path(data_dir, "fetches")
+    updates = first_report_updates(table_stream(spark, source))
+    return reporting_progress_table(continue_job(spark, updates, kept_path(spark, source, "first_reports")))
 
 
 def stream_committee_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Committee vote pages flattened as they arrive, appended exactly once per page."""
     apply_job_settings(spark)
-    committees = committees_from(assembly_lists(spark, data_dir))
-    stream = committee_vote_rows(table_stream(spark, table_path(data_dir, "assembly_docs")), committees)
-    log = _run(spark, stream, "stream_committee_votes", mode="append")
-    return log.drop(EPOCH)
+    source = table_path(data_dir, "assembly_docs")
+    rows = committee_vote_rows(table_stream(spark, source), committees_from(assembly_lists(spark, data_dir)))
+    return continue_job(spark, rows, kept_path(spark, source, "committee_votes"), "append").drop(EPOCH)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names): the final tables the

@@ -1,8 +1,9 @@
 """Structured Streaming versions of the document and vote jobs.
 
-State lives in Spark's checkpointed state store: the current document per URL, the first
-report per polling table, the seen fetch ids and the per-window counts are streaming
-aggregations. Each micro-batch's updated rows are written by ``foreachBatch`` into a change log
+The first report per polling table, the seen fetch ids and the per-window counts are streaming
+aggregations in Spark's checkpointed state store. Current documents need no state: each
+micro-batch adds the document versions it holds to a kept table, so no body enters the state
+store. Each micro-batch's rows are written by ``foreachBatch`` into a change log
 partitioned by batch id with dynamic overwrite, so a batch replayed after a restart rewrites its
 own partition instead of adding rows: output is exactly once. The final tables are folds of
 that log, and none depends on batch boundaries. No watermark is set, because late rows must
@@ -19,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.functions.jsontext import json_top_type
 from tallyframe.functions.scalars import parse_count
-from tallyframe.operators.documents import DOC_COLUMNS
-from tallyframe.operators.storage import read_if_exists
+from tallyframe.operators.documents import current_of_versions, document_versions
+from tallyframe.operators.storage import kept_path, read_if_exists
 from tallyframe.sources.xmldoc import xml_leaf_records
 
 EPOCH = "_batch"
@@ -41,42 +42,56 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def epoch_log_writer(log_path: str):
-    """A ``foreachBatch`` function appending each batch to ``log_path`` under its own batch id."""
+def epoch_log_writer(log_path: str, prepare=None):
+    """A ``foreachBatch`` function appending each batch to ``log_path`` under its own batch id.
+
+    ``prepare`` turns a batch into the rows to store.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(EPOCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+        rows = batch if prepare is None else prepare(batch)
+        (rows.withColumn(EPOCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(EPOCH).parquet(log_path))
 
     return write
 
 
-def run_to_end(stream: DataFrame, log_path: str, checkpoint: str, output_mode: str = "update") -> StreamingQuery:
+def run_to_end(stream: DataFrame, log_path: str, checkpoint: str, output_mode: str = "update",
+               prepare=None) -> StreamingQuery:
     """Processes everything available, then stops (restartable from ``checkpoint``)."""
-    q = (stream.writeStream.outputMode(output_mode).foreachBatch(epoch_log_writer(log_path))
+    q = (stream.writeStream.outputMode(output_mode).foreachBatch(epoch_log_writer(log_path, prepare))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     return q
 
 
-def read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
-    return read_if_exists(spark, log_path)
+def continue_job(spark: SparkSession, stream: DataFrame, root: str, output_mode: str = "update",
+                 prepare=None) -> DataFrame:
+    """Runs ``stream`` over what has arrived since the job's last run and returns its whole change log.
 
+    ``root`` is the job's lasting folder, holding its checkpoint and its log.
+    """
+    run_to_end(stream, f"{root}/log", f"{root}/checkpoint", output_mode, prepare)
+    log = read_if_exists(spark, f"{root}/log")
+    if log is None:
+        empty = spark.createDataFrame([], stream.schema)
+        log = (empty if prepare is None else prepare(empty)).withColumn(EPOCH, F.lit(0).cast("bigint"))
+    return log
 
-# Current tally documents ------------------------------------------------------------------------
 
-def current_tallies_updates(fetches: DataFrame) -> DataFrame:
-    """Streaming aggregation: the latest usable tally document per URL (updated rows per batch)."""
-    usable = (fetches.where((F.col("kind") == "computo") & (F.col("status") == "ok") & F.col("body").isNotNull())
-              .withColumn("top_type", json_top_type("body")).where(F.col("top_type").isNotNull()))
-    latest = F.max_by(F.struct(*[c for c in DOC_COLUMNS if c != "url"]), F.struct("fetched_at", "fetch_id"))
-    return usable.groupBy("url").agg(latest.alias("d")).select("url", "d.*")
+# Current tally documents ------------------------------------------------------------------------
 
+def kept_tally_documents(spark: SparkSession, source: str, root: str | None = None,
+                         max_files_per_trigger: int = 1) -> DataFrame:
+    """The current document of every tally URL, with its number of distinct texts.
 
-def current_tallies_table(log: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct(*[c for c in DOC_COLUMNS if c != "url"]), F.struct("fetched_at", "fetch_id"))
-    return log.groupBy("url").agg(latest.alias("d")).select(
-        "url", "d.site", "d.election", "d.level", "d.code", "d.unit", "d.fetched_at", "d.fetch_id", "d.body")
+    Files of the fetch log ``source`` that arrived since the last run are merged into the table
+    kept under ``root`` (by default the source's own lasting folder); the files merged before
+    are not read again. An older fetch that arrives late never replaces a newer document.
+    """
+    stream = table_stream(spark, source, max_files_per_trigger).where(F.col("kind") == "computo")
+    root = root or kept_path(spark, source, "tally_documents")
+    return current_of_versions(continue_job(spark, stream, root, "append", document_versions))
 
 
 # Fetch errors per hour ----------------------------------------------------------------------------

@@ -5,16 +5,18 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyframe.operators.documents import current_of_versions, document_versions
 from tallyframe.operators.fetching import FolderTransport, fetch_documents, retry_round
-from tallyframe.operators.storage import read_csv_text, write_csv
-from tallyframe.plans.fetchlog import failed_urls
+from tallyframe.operators.storage import kept_path, read_csv_text, write_csv
+from tallyframe.plans.fetchlog import failed_urls, latest_tally_documents
 from tallyframe.plans.storage import partition_report, read_current, refresh, stage_outputs
+from tallyframe.plans.streams import stream_current_tallies
 from tallyframe.sources.tables import fetches as read_fetches
-from tallyframe.plans.fetchlog import merge_latest
-from tallyframe.streaming.jobs import (current_tallies_table, current_tallies_updates, epoch_log_writer, read_log,
-                                       run_to_end, table_stream)
+from tallyframe.streaming.jobs import EPOCH, continue_job, fetch_error_updates, fetch_errors_table, table_stream
 
 
 def _scratch():
@@ -51,34 +53,48 @@ def test_csv_round_trip_keeps_text_nulls_and_empties(spark):
     assert [tuple(r) for r in back] == [("1", " lead", "a,b", 'q"x', "l1\nl2", "", None, "ñandú ")]
 
 
-def test_stream_restart_and_batching_give_the_batch_result(spark, sf0001):
-    fetches = read_fetches(spark, sf0001).where(F.col("kind") == "computo")
-    src = os.path.join(_scratch(), "src")
-    # the input arrives as four files, written in turn
-    for i, part in enumerate(fetches.randomSplit([1.0, 1.0, 1.0, 1.0], seed=3)):
-        part.coalesce(1).write.mode("append").parquet(src)
-    run = _scratch()
-    log, ckpt = os.path.join(run, "log"), os.path.join(run, "ckpt")
-    stream = current_tallies_updates(table_stream(spark, src, max_files_per_trigger=1))
-    # first run stops early: process what is there, then restart from the checkpoint
-    q = (stream.writeStream.outputMode("update").foreachBatch(epoch_log_writer(log))
-         .option("checkpointLocation", ckpt).trigger(once=True).start())
-    q.awaitTermination()
-    run_to_end(stream, log, ckpt)
-    streamed = {r.url: (r.fetch_id, r.body) for r in current_tallies_table(read_log(spark, log)).collect()}
-    batch, _ = merge_latest(None, None, fetches)
-    expected = {r.url: (r.fetch_id, r.body) for r in batch.collect()}
-    assert streamed == expected
-
-
-def test_merging_batches_equals_one_pass(spark, sf0001):
-    fetches = read_fetches(spark, sf0001).where(F.col("kind") == "computo")
-    a, b = fetches.randomSplit([1.0, 1.0], seed=5)
-    docs, versions = merge_latest(None, None, b)
-    docs, versions = merge_latest(docs, versions, a)
-    once, once_versions = merge_latest(None, None, fetches)
-    assert sorted(docs.collect()) == sorted(once.collect())
-    assert sorted(versions.collect()) == sorted(once_versions.collect())
+def _by_url(documents):
+    return {r.url: (r.fetch_id, r.body, r.versions) for r in documents.collect()}
+
+
+def test_kept_table_after_two_halves_equals_one_pass(spark, sf0001):
+    fetches = read_fetches(spark, sf0001)
+    later, earlier = fetches.randomSplit([1.0, 1.0], seed=5)
+    data_dir = _scratch()
+    source = os.path.join(data_dir, "fetches.parquet")
+    # the later half arrives first, so that older fetches come late
+    later.repartition(2).write.parquet(source)
+    first = _by_url(latest_tally_documents(spark, data_dir))
+    assert first == _by_url(current_of_versions(document_versions(later.where(F.col("kind") == "computo"))))
+    earlier.repartition(2).write.mode("append").parquet(source)
+    whole = _by_url(current_of_versions(document_versions(fetches.where(F.col("kind") == "computo"))))
+    assert _by_url(latest_tally_documents(spark, data_dir)) == whole != first
+    # four files were merged, each of them once, by whichever job came first
+    assert {r.url: (r.fetch_id, r.body) for r in stream_current_tallies(spark, data_dir).collect()} == {
+        url: kept[:2] for url, kept in whole.items()}
+    log = spark.read.parquet(kept_path(spark, source, "tally_documents") + "/log")
+    assert log.select(EPOCH).distinct().count() == 4
+
+
+def test_stream_stopped_by_a_failure_continues_where_it_stopped(spark, sf0001):
+    fetches = read_fetches(spark, sf0001)
+    source, root = os.path.join(_scratch(), "src"), _scratch()
+    fetches.repartition(3).write.parquet(source)
+    seen = []
+
+    def fails_at_second_batch(batch):
+        seen.append(1)
+        if len(seen) == 2:
+            raise RuntimeError("stopped for the test")
+        return batch
+
+    updates = fetch_error_updates(table_stream(spark, source))
+    with pytest.raises(StreamingQueryException):
+        continue_job(spark, updates, root, prepare=fails_at_second_batch)
+    resumed = fetch_errors_table(continue_job(spark, updates, root, prepare=fails_at_second_batch))
+    assert len(seen) == 4  # batches: one done, one failed and repeated, one new
+    whole = fetch_errors_table(fetch_error_updates(fetches).withColumn(EPOCH, F.lit(0)))
+    assert sorted(resumed.collect(), key=str) == sorted(whole.collect(), key=str)
 
 
 class FlakyTransport:
@@ -131,7 +147,7 @@ def test_jobs_on_tables_with_nothing_usable(spark, sf0001):
     root = _scratch()
     assert stage_outputs(spark, fetches, root).count() == 0
     assert refresh(spark, fetches, root, "participacion", [7001]).count() == 0
-    assert merge_latest(None, None, fetches)[0].count() == 0
+    assert current_of_versions(document_versions(fetches)).count() == 0
 
 
 def test_command_line_lists_and_runs_a_job(spark, sf0001, capsys):
