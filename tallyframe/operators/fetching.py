@@ -9,7 +9,8 @@ and a failed URL is offered again by :func:`retry_requests` until its attempts r
 
 from __future__ import annotations
 
-import os
+import functools
+import posixpath
 import time
 import urllib.error
 import urllib.parse
@@ -17,6 +18,7 @@ import urllib.request
 from datetime import datetime, timezone
 
 import pandas as pd
+import pyarrow.fs
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,20 +47,37 @@ class HttpTransport:
             return "error", None, type(e).__name__
 
 
+@functools.lru_cache
+def _file_system(root: str):
+    """The file system holding ``root`` and the folder's path on it."""
+    return pyarrow.fs.FileSystem.from_uri(root)
+
+
 class FolderTransport:
-    """Answers from saved responses: ``{root}/{host}{path}``; a missing file is HTTP 404."""
+    """Answers from saved responses: ``{root}/{host}{path}``; a missing file is HTTP 404.
+
+    ``root`` is a folder that every executor reaches: an absolute path or a file system URI.
+    """
 
     def __init__(self, root: str):
         self.root = root
 
     def path_for(self, url: str) -> str:
         parts = urllib.parse.urlsplit(url)
-        return os.path.join(self.root, parts.netloc, parts.path.lstrip("/"))
+        return posixpath.join(_file_system(self.root)[1], parts.netloc, parts.path.lstrip("/"))
+
+    def save(self, url: str, body: str) -> None:
+        """Stores ``body`` as the answer to ``url``."""
+        path = self.path_for(url)
+        files = _file_system(self.root)[0]
+        files.create_dir(posixpath.dirname(path), recursive=True)
+        with files.open_output_stream(path) as f:
+            f.write(body.encode("utf-8"))
 
     def __call__(self, url: str):
         try:
-            with open(self.path_for(url), encoding="utf-8") as f:
-                return "ok", f.read(), None
+            with _file_system(self.root)[0].open_input_stream(self.path_for(url), compression=None) as f:
+                return "ok", f.read().decode("utf-8"), None
         except FileNotFoundError:
             return "error", None, "HTTP 404"
         except OSError as e:
@@ -70,11 +89,17 @@ def fetch_id(url: str, attempt: int) -> int:
     return xxhash.xxh64_intdigest(f"{url}\u0000{attempt}") & ((1 << 63) - 1)
 
 
+# A task hands its responses on once they hold this many characters, so its memory stays bounded.
+HELD_CHARACTERS = 8_000_000
+
+
 def _fetch_batches(transport, min_interval: float):
+    columns = [c.split()[0] for c in DOCUMENT_SCHEMA.split(", ")]
+
     def run(batches):
         last = 0.0
         for pdf in batches:
-            out = []
+            out, held = [], 0
             for rec in pdf.itertuples(index=False):
                 wait = min_interval - (time.monotonic() - last)
                 if wait > 0:
@@ -87,7 +112,12 @@ def _fetch_batches(transport, min_interval: float):
                             "unit": None if pd.isna(rec.unit) else int(rec.unit), "url": rec.url,
                             "status": status, "attempts": attempt, "error": error, "body": body,
                             "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None)})
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in DOCUMENT_SCHEMA.split(", ")])
+                held += len(body or "")
+                if held >= HELD_CHARACTERS:
+                    yield pd.DataFrame(out, columns=columns)
+                    out, held = [], 0
+            if out:
+                yield pd.DataFrame(out, columns=columns)
     return run
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tallyframe.functions.jsontext import LISTING_SCHEMA, parsed_json
 from tallyframe.functions.scalars import parse_code
 from tallyframe.operators.documents import current_documents
-from tallyframe.session import materialize
 
 LEVELS = ("regiones", "circ_senatorial", "distritos", "comunas", "circ_electoral", "locales", "mesas")
 
@@ -130,20 +129,18 @@ def reached_nodes(edges: DataFrame, start: str, stop: str, root_code: str = "all
 
     Follows nodes rather than paths: a level's nodes are its edges whose parent code is a
     reached node of the level above (a semi-join), so the work grows with the number of
-    nodes, not with the number of paths to them.
+    nodes, not with the number of paths to them. Pass stored edges: every level reads them, and
+    the shuffles of the levels above are reused.
     """
     if set(edges.columns) != set(WALK_COLUMNS):
         edges = walk_edges(edges)
     nodes = (edges.where((F.col("level") == start) & (F.col("parent") == root_code))
              .select("site", "election", F.lit(start).alias("level"), "code", "label").dropDuplicates())
-    nodes = materialize(nodes)
     parts = [nodes]
     for level in levels_between(start, stop)[1:]:
         parents = nodes.select("site", "election", F.col("code").alias("parent_code")).dropDuplicates()
         nodes = (edges.where(F.col("level") == level).join(parents, ["site", "election", "parent_code"], "left_semi")
                  .select("site", "election", F.lit(level).alias("level"), "code", "label").dropDuplicates())
-        # each level is checkpointed, so the next level and the final union read it once
-        nodes = materialize(nodes)
         parts.append(nodes)
     out = parts[0]
     for p in parts[1:]:

@@ -14,10 +14,12 @@ from tallyframe.functions.jsontext import parsed_json
 from tallyframe.functions.scalars import slugify
 from tallyframe.operators.documents import (attach_documents, current_documents, documented_urls, site_origins,
                                            site_url)
+from tallyframe.operators.fetching import DOCUMENT_SCHEMA, fetch_documents
 from tallyframe.operators.hierarchy import (LEVELS, current_listings, expand_level as expand_one_level, listing_edges,
                                             listing_request_path, path_columns, reach, reached_nodes, tally_request_path,
                                             to_territory_table, walk, walk_edges)
-from tallyframe.operators.storage import kept_path, read_latest_version, write_version
+from tallyframe.operators.storage import kept_path, read_if_exists, read_latest_version, write_version
+from tallyframe.plans.fetchlog import MAX_ATTEMPTS, failed_urls
 from tallyframe.plans.results import SQL_BASE_CTES, sql_walk_ctes
 from tallyframe.session import apply_job_settings, materialize
 from tallyframe.sources.tables import fetches as read_fetches, table_path
@@ -104,6 +106,14 @@ def node_requests(nodes: DataFrame, election: str, listing_levels: list[str], ta
     return out
 
 
+def listed_level(kind: str, level: str) -> F.Column:
+    """The level a request's document describes: a listing holds the nodes one level below its parent."""
+    below = F.lit(None).cast("string")
+    for parent, child in zip(LEVELS, LEVELS[1:]):
+        below = F.when(F.col(level) == parent, child).otherwise(below)
+    return F.when(F.col(kind) == "filtro", below).otherwise(F.col(level))
+
+
 def request_urls(spark: SparkSession, data_dir: str, site: str = "pv", election: str = "elecciones_presidente") -> DataFrame:
     """Listing and tally URL of every node reached in one site's walk down to polling tables."""
     apply_job_settings(spark)
@@ -121,20 +131,62 @@ def request_urls(spark: SparkSession, data_dir: str, site: str = "pv", election:
     return nodes.select("level", "code", listing.alias("listing_url"), tally.alias("tally_url"))
 
 
+def tally_level(election: str) -> str:
+    """The lowest level of an election's listings, which holds its tallies."""
+    return "locales" if election == "participacion" else "mesas"
+
+
+def missing_requests(fetches: DataFrame, nodes: DataFrame, site: str, election: str, hosts: DataFrame) -> DataFrame:
+    """Child listings and tallies of ``nodes`` that have no current document in ``fetches``.
+
+    ``hosts`` holds the site's host name (columns site and host).
+    """
+    stop = tally_level(election)
+    wanted = node_requests(nodes, election, list(LEVELS[:LEVELS.index(stop)]), [stop])
+    wanted = wanted.join(hosts, "site").select(
+        site_url(F.col("host"), F.col("path")).alias("url"), "kind", "level", F.col("code").cast("string").alias("code"))
+    return wanted.join(documented_urls(fetches, sites=[site]), "url", "left_anti").dropDuplicates(["url"])
+
+
 def next_crawl_requests(spark: SparkSession, data_dir: str, site: str = "pv",
                         election: str = "elecciones_presidente") -> DataFrame:
     """Requests the next crawl round must make: reached nodes whose listing or tally has no current document."""
     apply_job_settings(spark)
     fetches = read_fetches(spark, data_dir)
-    if election == "participacion":
-        stop, listing_levels, tally_levels = "locales", list(LEVELS[:5]), ["locales"]
-    else:
-        stop, listing_levels, tally_levels = "mesas", list(LEVELS[:6]), ["mesas"]
-    nodes = reached_nodes(site_walk_edges(fetches, [site], election), "regiones", stop)
-    wanted = node_requests(nodes, election, listing_levels, tally_levels)
-    wanted = wanted.join(site_origins(fetches).select("site", "host"), "site").select(
-        site_url(F.col("host"), F.col("path")).alias("url"), "kind", "level", F.col("code").cast("string").alias("code"))
-    return wanted.join(documented_urls(fetches, sites=[site]), "url", "left_anti").dropDuplicates(["url"])
+    nodes = reached_nodes(site_walk_edges(fetches, [site], election), "regiones", tally_level(election))
+    return missing_requests(fetches, nodes, site, election, site_origins(fetches).select("site", "host"))
+
+
+def crawl_election(spark: SparkSession, transport, log_path: str, site: str, host: str, election: str,
+                   max_attempts: int = MAX_ATTEMPTS, parallelism: int = 20, min_interval: float = 0.0) -> DataFrame:
+    """Crawls one election of a results site into the fetch log at ``log_path`` and returns the log.
+
+    Starts at the root listing and requests, round by round, what the log still lacks: listings
+    and tallies of the nodes reached so far, and failed requests until their attempts run out.
+    Each round's responses are appended in one commit, so a crawl that was stopped continues
+    with the first round whose responses are missing and asks for no stored document again.
+    Every listing in the log was reached from the root, so its entries are the nodes reached.
+    """
+    apply_job_settings(spark)
+    hosts = spark.createDataFrame([(site, host)], "site string, host string")
+    root_listing = spark.createDataFrame(
+        [(f"https://{host}/data/{election}/filters/{LEVELS[0]}/all.json", "filtro", LEVELS[0], "all")],
+        "url string, kind string, level string, code string")
+    empty = spark.createDataFrame([], DOCUMENT_SCHEMA)
+    while True:
+        log = read_if_exists(spark, log_path)
+        log = empty if log is None else log
+        listings = listing_edges(current_listings(log, elections=[election], sites=[site]))
+        nodes = listings.select("site", "level", "code").where(F.col("code").isNotNull()).distinct()
+        lacking = root_listing.join(documented_urls(log, sites=[site]), "url", "left_anti").unionByName(
+            missing_requests(log, nodes, site, election, hosts).withColumn("level", listed_level("kind", "level")))
+        tried = failed_urls(log, max_attempts).select("url", "attempts_made", "retry")
+        requests = materialize(lacking.join(tried, "url", "left").where(F.coalesce("retry", F.lit(True))).select(
+            "url", F.lit(site).alias("site"), F.lit(election).alias("election"), "kind", "level", "code",
+            (F.coalesce("attempts_made", F.lit(0)) + 1).cast("int").alias("attempts")))
+        if requests.isEmpty():
+            return log
+        fetch_documents(requests, transport, parallelism, min_interval).write.mode("append").parquet(log_path)
 
 
 def coverage_by_precinct(spark: SparkSession, data_dir: str, election: str = "elecciones_presidente") -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.jsontext import json_canonical, json_top_type
-from tallyframe.session import apply_job_settings
+from tallyframe.operators.fetching import exhausted, fetch_documents, retry_requests
+from tallyframe.operators.storage import stored, write_parquet
+from tallyframe.session import apply_job_settings, new_run_dir
 from tallyframe.sources.tables import FETCH_COLUMNS, fetches as read_fetches, table_path
 from tallyframe.streaming.jobs import kept_tally_documents
 
@@ -95,10 +97,21 @@ def failed_urls(fetches: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFra
         (F.col("attempts_made").isNull() | (F.col("attempts_made") < max_attempts)).alias("retry"))
 
 
-def retry_failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """URLs still lacking a usable document, and whether they may be fetched again."""
+def retry_failed_fetches(spark: SparkSession, data_dir: str, transport=None, out: str | None = None) -> DataFrame:
+    """URLs still lacking a usable document, and whether they may be fetched again.
+
+    With a ``transport``, URLs that may be tried again are fetched and their responses stored; without
+    one, their requests are stored for the next fetch. URLs whose attempts have run out are stored
+    as failures. All of it lies in the folder ``out`` (by default a new one for the run).
+    """
     apply_job_settings(spark)
-    return failed_urls(read_fetches(spark, data_dir))
+    out = out or new_run_dir(spark, "retry_failed_fetches")
+    failed = stored(spark, failed_urls(read_fetches(spark, data_dir)), f"{out}/failed_urls")
+    write_parquet(exhausted(failed), f"{out}/failures")
+    requests = stored(spark, retry_requests(failed), f"{out}/requests")
+    if transport is not None:
+        write_parquet(fetch_documents(requests, transport), f"{out}/responses")
+    return failed
 
 
 def latest_tally_documents(spark: SparkSession, data_dir: str) -> DataFrame:

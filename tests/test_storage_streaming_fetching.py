@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.documents import current_of_versions, document_versions
 from tallyframe.operators.fetching import FolderTransport, fetch_documents, retry_round
+from tallyframe.operators.hierarchy import LEVELS, PARENT_SEGMENT
 from tallyframe.operators.storage import kept_path, read_csv_text, write_csv
-from tallyframe.plans.fetchlog import failed_urls, latest_tally_documents
+from tallyframe.plans.crawl import crawl_election
+from tallyframe.plans.fetchlog import failed_urls, latest_tally_documents, retry_failed_fetches
 from tallyframe.plans.storage import partition_report, read_current, refresh, stage_outputs
 from tallyframe.plans.streams import stream_current_tallies
 from tallyframe.sources.tables import fetches as read_fetches
@@ -141,6 +144,60 @@ def test_retry_rounds_end_in_documents_or_failures(spark):
     assert any(r.url == good and r.status == "ok" and r.attempts == 3 for r in rows)
 
 
+class StoppingTransport:
+    """Answers from a folder and notes every request; stops the crawl at any tally while ``stop_file`` is missing."""
+
+    def __init__(self, root, notes, stop_file):
+        self.inner, self.notes, self.stop_file = FolderTransport(root), notes, stop_file
+
+    def __call__(self, url):
+        if "/computomesas/" in url and not os.path.exists(self.stop_file):
+            raise RuntimeError("stopped for the test")
+        open(os.path.join(self.notes, f"{uuid.uuid4().hex}"), "w").write(url)
+        return self.inner(url)
+
+
+def test_stopped_crawl_continues_and_fetches_no_document_twice(spark):
+    # a made-up site: one node a level, two tables, one of them without a tally
+    host, election, site_dir = "site.test", "e", _scratch()
+    site = FolderTransport(site_dir)
+    base = f"https://{host}/data/{election}"
+    site.save(f"{base}/filters/regiones/all.json", '[{"c": 1, "d": "R"}]')
+    for parent, child in zip(LEVELS, LEVELS[1:]):
+        body = '[{"c": 1, "d": "M1"}, {"c": 2, "d": "M2"}]' if child == "mesas" else '[{"c": 1, "d": "X"}]'
+        site.save(f"{base}/filters/{child}/{PARENT_SEGMENT[parent]}/1.json", body)
+    site.save(f"{base}/computomesas/1.json", '{"title": {}}')
+    notes, stop_file, log_path = _scratch(), os.path.join(_scratch(), "go"), os.path.join(_scratch(), "log")
+    transport = StoppingTransport(site_dir, notes, stop_file)
+    with pytest.raises(Exception, match="stopped for the test"):
+        crawl_election(spark, transport, log_path, "s", host, election, parallelism=1)
+    assert spark.read.parquet(log_path).count() == 7  # the root listing and one listing a level below it
+    open(stop_file, "w").close()
+    log = crawl_election(spark, transport, log_path, "s", host, election, parallelism=1).collect()
+    assert sorted((r.kind, r.level, r.code, r.attempts, r.status) for r in log) == sorted(
+        [("filtro", "regiones", "all", 1, "ok")] + [("filtro", level, "1", 1, "ok") for level in LEVELS[1:]]
+        + [("computo", "mesas", "1", 1, "ok")] + [("computo", "mesas", "2", n, "error") for n in (1, 2, 3)])
+    asked = [open(os.path.join(notes, f)).read() for f in os.listdir(notes)]
+    assert len(asked) == len(log) == 11
+
+
+def test_failed_fetches_are_fetched_again_or_recorded(spark):
+    data_dir, out, site_dir = _scratch(), _scratch(), _scratch()
+    site = FolderTransport(site_dir)
+    site.save("https://site.test/a.json", "[]")
+    rows = [(1, "https://site.test/a.json", 1), (2, "https://site.test/b.json", 3)]
+    log = spark.createDataFrame(rows, "fetch_id bigint, url string, attempts int").select(
+        "*", F.lit("error").alias("status"), F.lit("HTTP 503").alias("error"), F.current_timestamp().alias("fetched_at"),
+        *[F.lit(None).cast(t).alias(c) for c, t in (("site", "string"), ("election", "string"), ("kind", "string"),
+                                                    ("level", "string"), ("code", "string"), ("unit", "bigint"),
+                                                    ("body", "string"))])
+    log.write.parquet(os.path.join(data_dir, "fetches.parquet"))
+    assert retry_failed_fetches(spark, data_dir, site, out).count() == 2
+    responses = spark.read.parquet(out + "/responses").collect()
+    assert [(r.url, r.status, r.attempts, r.body) for r in responses] == [(rows[0][1], "ok", 2, "[]")]
+    assert [r.url for r in spark.read.parquet(out + "/failures").collect()] == [rows[1][1]]
+
+
 def test_jobs_on_tables_with_nothing_usable(spark, sf0001):
     # every fetch made an error for the test: nothing is usable, so stored outputs are empty
     fetches = read_fetches(spark, sf0001).withColumn("status", F.lit("error"))
