@@ -16,7 +16,7 @@ from tallyframe.operators.documents import (attach_documents, current_documents,
                                            site_url)
 from tallyframe.operators.fetching import DOCUMENT_SCHEMA, fetch_documents
 from tallyframe.operators.hierarchy import (LEVELS, current_listings, expand_level as expand_one_level, listing_edges,
-                                            listing_request_path, path_columns, reach, reached_nodes, tally_request_path,
+                                            listing_request_path, path_columns, reach, reached_nodes, tally_level, tally_request_path,
                                             to_territory_table, walk, walk_edges)
 from tallyframe.operators.storage import kept_path, read_if_exists, read_latest_version, write_version
 from tallyframe.plans.fetchlog import MAX_ATTEMPTS, failed_urls
@@ -131,11 +131,6 @@ def request_urls(spark: SparkSession, data_dir: str, site: str = "pv", election:
     return nodes.select("level", "code", listing.alias("listing_url"), tally.alias("tally_url"))
 
 
-def tally_level(election: str) -> str:
-    """The lowest level of an election's listings, which holds its tallies."""
-    return "locales" if election == "participacion" else "mesas"
-
-
 def missing_requests(fetches: DataFrame, nodes: DataFrame, site: str, election: str, hosts: DataFrame) -> DataFrame:
     """Child listings and tallies of ``nodes`` that have no current document in ``fetches``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.cleaning import PRESIDENTIAL, TURNOUT, ElectionProfile, clean_rows
-from tallyframe.operators.documents import attach_documents, current_documents, site_origins
+from tallyframe.operators.documents import attach_documents, current_documents, site_origins, site_url
 from tallyframe.operators.hierarchy import (current_listings, listing_edges, path_columns, tally_request_path, walk,
                                             walk_edges)
 from tallyframe.operators.storage import stored_in_run
@@ -44,18 +44,30 @@ def shared_edges(fetches: DataFrame, elections: list[str], sites: list[str] | No
 def nodes_with_tallies(fetches: DataFrame, election: str, level: str, sites: list[str] | None = None,
                        how: str = "inner", doc_columns: tuple[str, ...] = ("body",),
                        edges: DataFrame | None = None, origins: DataFrame | None = None,
-                       tallies: DataFrame | None = None) -> DataFrame:
-    """Every path from regiones to ``level`` with the current tally of its last node."""
+                       tallies: DataFrame | None = None, units: DataFrame | None = None,
+                       listing_election: str | None = None) -> DataFrame:
+    """Every path from regiones to ``level`` with the current tally of its last node.
+
+    ``units`` (column unit) keeps the paths of some precincts, and then only fetches of their
+    tallies are compared. ``listing_election`` names the election whose listings are walked,
+    when it is another one.
+    """
+    listing_election = listing_election or election
     if edges is None:
-        edges = shared_edges(fetches, [election], sites)
-    paths = walk(edges.where(F.col("election") == election), "regiones", level)
+        edges = shared_edges(fetches, [listing_election], sites)
+    if origins is None:
+        origins = site_origins(fetches)
+    paths = walk(edges.where(F.col("election") == listing_election), "regiones", level)
+    tally_path = tally_request_path(election, level, F.col(f"{level}_c"))
+    if units is not None:
+        paths = paths.join(units.select(F.col("unit").alias("circ_electoral_c")), "circ_electoral_c", "left_semi")
+        urls = paths.join(origins.select("site", "host"), "site").select(site_url(F.col("host"), tally_path).alias("url"))
+        fetches = fetches.join(urls, "url", "left_semi")
     if tallies is None:
         docs = tally_documents(fetches, election, level, sites)
     else:
         docs = tallies.where(F.col("url").contains(tally_marker(election, level)))
-    return attach_documents(paths, docs, site_origins(fetches) if origins is None else origins,
-                            tally_request_path(election, level, F.col(f"{level}_c")), how=how,
-                            doc_columns=doc_columns)
+    return attach_documents(paths, docs, origins, tally_path, how=how, doc_columns=doc_columns)
 
 
 def flattened_rows(fetches: DataFrame, profile: ElectionProfile, sites: list[str] | None = None,

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from tallyframe.functions.scalars import parse_grouped_count, region_number, table_type
 from tallyframe.operators.cleaning import RESULT_TOTAL_LABELS, drop_label_rows
 from tallyframe.operators.hierarchy import path_columns
+from tallyframe.operators.storage import kept_path
 from tallyframe.plans.crawl import territory
 from tallyframe.plans.results import SQL_BASE_CTES, sql_walk_ctes
-from tallyframe.session import apply_job_settings
+from tallyframe.plans.storage import stage_pending
+from tallyframe.session import apply_job_settings, materialize
 from tallyframe.sources.csvtext import csv_split
-from tallyframe.sources.tables import fetches as read_fetches, run_manifest as read_manifest, staged_files as read_staged
+from tallyframe.sources.tables import (fetches as read_fetches, run_manifest as read_manifest, staged_files as read_staged,
+                                       table_path)
 
 RESULT_LABELS = ("Nombre de los Candidatos", "Partido", "Votos", "Porcentaje", "Electo")
 COUNT_COLUMNS = {"Votos"}
@@ -144,10 +147,19 @@ def pending_precincts(territory_rows: DataFrame, manifest: DataFrame, election:
 def resume_pending_precincts(spark: SparkSession, data_dir: str, site: str = "pv",
                              listing_election: str = "elecciones_presidente",
                              run_election: str = "elecciones_gobernadores") -> DataFrame:
-    """After a stopped run, the precincts that still need processing."""
+    """After a stopped run, the precincts that still needed processing.
+
+    Their tallies are staged in the run's lasting folder, each recorded in its manifest once its
+    data are written; finished precincts are left untouched.
+    """
     apply_job_settings(spark)
-    terr = territory(read_fetches(spark, data_dir), site, listing_election)
-    return pending_precincts(terr, read_manifest(spark, data_dir), run_election)
+    fetches = read_fetches(spark, data_dir)
+    terr = territory(fetches, site, listing_election)
+    pending = materialize(pending_precincts(terr, read_manifest(spark, data_dir), run_election))
+    root = kept_path(spark, table_path(data_dir, "fetches"), f"staged/{site}/{run_election}")
+    units = pending.select(F.col("cod_circ").alias("unit"))
+    stage_pending(spark, fetches, units, root, run_election, site, listing_election)
+    return pending
 
 
 

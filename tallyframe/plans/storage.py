@@ -4,7 +4,7 @@ Staged tallies are written partitioned by election, precinct and run, and a mani
 each finished partition *after* its data. The current version of a partition is the one the
 manifest names, so a rewrite never deletes files it did not make, a crash between data and
 manifest leaves the previous version current, and a refresh to an empty result simply records
-an empty current version. Writes are range-partitioned on (election, unit, url), so a precinct
+an empty current version. Writes are rebalanced on (election, unit) at run time, so a precinct
 holding a large share of the rows is written by several tasks instead of one.
 """
 
@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.cleaning import PRESIDENTIAL, TURNOUT
 from tallyframe.operators.documents import site_origins
-from tallyframe.operators.hierarchy import LEVELS, path_columns
+from tallyframe.operators.hierarchy import LEVELS, path_columns, tally_level
 from tallyframe.operators.storage import read_csv_text, read_if_exists, write_csv
 from tallyframe.operators.tallies import tally_rows
 from tallyframe.plans.results import nodes_with_tallies, results_with_turnout, shared_edges
-from tallyframe.session import apply_job_settings, new_run_dir
+from tallyframe.session import apply_job_settings, materialize, new_run_dir
 from tallyframe.sources.tables import fetches as read_fetches
 
 PATH_COLUMNS = path_columns("regiones", "mesas")
@@ -32,21 +32,23 @@ MANIFEST_SCHEMA = ("election string, unit bigint, run_id string, status string,
 
 
 def staged_tally_rows(fetches: DataFrame, site: str = "pv", elections: tuple[str, ...] = (PRESIDENTIAL.name, TURNOUT.name),
-                      units: list[int] | None = None) -> DataFrame:
-    """Every reached tally of the chosen elections as rows named by title position (nothing filtered)."""
-    profiles = [p for p in (PRESIDENTIAL, TURNOUT) if p.name in elections]
-    edges = shared_edges(fetches, [p.name for p in profiles], [site])
+                      units: DataFrame | None = None, listing_election: str | None = None) -> DataFrame:
+    """Every reached tally of the chosen elections as rows named by title position (nothing filtered).
+
+    ``units`` (column unit) chooses precincts; ``listing_election`` names the election whose
+    listings lead to the tallies, when it is not the tallies' own.
+    """
+    edges = shared_edges(fetches, [listing_election] if listing_election else list(elections), [site])
     origins = site_origins(fetches)
     parts = []
-    for profile in profiles:
-        keep = ["url"] + path_columns("regiones", profile.tally_level)
-        docs = nodes_with_tallies(fetches, profile.name, profile.tally_level, [site], doc_columns=("body",),
-                                  edges=edges, origins=origins)
-        if units is not None:
-            docs = docs.where(F.col("circ_electoral_c").isin(units))
+    for election in elections:
+        level = tally_level(election)
+        keep = ["url"] + path_columns("regiones", level)
+        docs = nodes_with_tallies(fetches, election, level, [site], doc_columns=("body",), edges=edges,
+                                  origins=origins, units=units, listing_election=listing_election)
         rows = tally_rows(docs, keep)
         kept = F.filter(F.arrays_zip("labels", "values"), lambda p: F.coalesce(p["labels"], F.lit("")) != "")
-        out = rows.select(F.lit(profile.name).alias("election"), F.col("circ_electoral_c").alias("unit"), *keep,
+        out = rows.select(F.lit(election).alias("election"), F.col("circ_electoral_c").alias("unit"), *keep,
                           "section", "row_pos", F.transform(kept, lambda p: p["labels"]).alias("labels"),
                           F.transform(kept, lambda p: p["values"]).alias("values"))
         for c in PATH_COLUMNS:
@@ -100,7 +102,7 @@ def write_partitions(spark: SparkSession, rows: DataFrame, root: str, empty_unit
     _ensure_folder(spark, _manifest_path(root))
     started = F.timestamp_micros(F.lit(time.time_ns() // 1000))  # fixed before the data are written
     tagged = rows.withColumn("run_id", F.lit(run_id))
-    spread = tagged.repartitionByRange("election", "unit", "url").sortWithinPartitions("election", "unit")
+    spread = tagged.hint("rebalance", F.col("election"), F.col("unit"))
     spread.write.mode("append").partitionBy("election", "unit", "run_id").parquet(_data_path(root))
     written = spark.read.schema(tagged.schema).parquet(_data_path(root)).where(F.col("run_id") == run_id)
     stats = written.groupBy("election", "unit").agg(F.count(F.lit(1)).alias("rows_written"),
@@ -142,6 +144,20 @@ def stage_precinct_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_outputs(spark, read_fetches(spark, data_dir), root)
 
 
+def stage_pending(spark: SparkSession, fetches: DataFrame, pending: DataFrame, root: str, election: str,
+                  site: str = "pv", listing_election: str | None = None) -> DataFrame:
+    """Stages ``election``'s tallies of the precincts in ``pending`` (column unit) and reports the partitions.
+
+    Precincts already recorded under ``root`` are left as they are, so a stopped run continues.
+    A precinct without any fetched tally gets no entry and stays pending.
+    """
+    _ensure_folder(spark, _manifest_path(root))
+    done = current_versions(spark, root).where(F.col("election") == election)
+    units = materialize(pending.join(done.select("unit"), "unit", "left_anti"))
+    write_partitions(spark, staged_tally_rows(fetches, site, (election,), units, listing_election), root)
+    return partition_report(spark, root)
+
+
 def refresh(spark: SparkSession, fetches: DataFrame, root: str, election: str, units: list[int],
             site: str = "pv") -> DataFrame:
     """Rebuilds the chosen precincts' partitions from current documents; others stay as they are.
@@ -149,8 +165,8 @@ def refresh(spark: SparkSession, fetches: DataFrame, root: str, election: str, u
     A chosen precinct with no reached tally gets an empty current version, so none of its old
     rows remain visible. Running it twice gives the same current table.
     """
-    rows = staged_tally_rows(fetches, site, elections=(election,), units=units)
     chosen = spark.createDataFrame([(election, int(u)) for u in units], "election string, unit bigint")
+    rows = staged_tally_rows(fetches, site, elections=(election,), units=chosen)
     write_partitions(spark, rows, root, empty_units=chosen)
     report = partition_report(spark, root)
     flag = F.col("unit").isin([int(u) for u in units]) & (F.col("election") == election)

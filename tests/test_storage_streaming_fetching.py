@@ -16,7 +16,7 @@ from tallyframe.operators.hierarchy import LEVELS, PARENT_SEGMENT
 from tallyframe.operators.storage import kept_path, read_csv_text, write_csv
 from tallyframe.plans.crawl import crawl_election
 from tallyframe.plans.fetchlog import failed_urls, latest_tally_documents, retry_failed_fetches
-from tallyframe.plans.storage import partition_report, read_current, refresh, stage_outputs
+from tallyframe.plans.storage import current_versions, partition_report, read_current, refresh, stage_outputs, stage_pending
 from tallyframe.plans.streams import stream_current_tallies
 from tallyframe.sources.tables import fetches as read_fetches
 from tallyframe.streaming.jobs import EPOCH, continue_job, fetch_error_updates, fetch_errors_table, table_stream
@@ -46,6 +46,27 @@ def test_refresh_rewrites_only_chosen_partitions_and_is_idempotent(spark, sf0001
     assert {(r.election, r.unit) for r in partition_report(spark, root).collect()} == set(before)
 
 
+def test_only_pending_precincts_are_staged_and_recorded(spark, sf0001):
+    fetches = read_fetches(spark, sf0001)
+    whole = {r.unit: r.rows for r in stage_outputs(spark, fetches, _scratch()).collect()
+             if r.election == "elecciones_presidente"}
+    first, *others = sorted(whole)
+    root = _scratch()
+
+    def stage(units):
+        pending = spark.createDataFrame([(u,) for u in units], "unit bigint")
+        return {r.unit: r.rows for r in stage_pending(spark, fetches, pending, root, "elecciones_presidente").collect()}
+
+    def runs():
+        return {r.unit: r.run_id for r in current_versions(spark, root).collect()}
+
+    assert stage([first]) == {first: whole[first]}
+    before = runs()
+    # the finished precinct is named again, and one that has no tallies
+    assert stage([first, *others, 999999]) == whole
+    assert runs()[first] == before[first] and set(runs()) == set(whole)
+
+
 def test_csv_round_trip_keeps_text_nulls_and_empties(spark):
     # made-up values for the test: padding, separators, quotes, line breaks, accents
     df = spark.createDataFrame([(1, " lead", "a,b", 'q"x', "l1\nl2", "", None, "ñandú ")],
