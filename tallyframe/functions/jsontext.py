@@ -65,14 +65,37 @@ TALLY_SCHEMA = ("struct<title:map<string,string>, data:array<map<string,string>>
 BOARD_SCHEMA = "struct<colegioEscrutador:map<string,string>>"
 
 
+# A private-use character put before a number's text while it is carried as a JSON string.
+NUMBER_MARK = "\ue000"
+
+# From the end of the last number: texts and other characters, then the next number.
+_NEXT_NUMBER = r'(?s)\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def numbers_as_text(col: Column | str) -> Column:
+    """A JSON text whose numbers are turned into marked strings.
+
+    Spark's reader turns numbers into doubles, which rewrites 1.10 and rounds long numbers; as
+    strings they keep their digits. :func:`unmarked_numbers` turns read values back.
+    """
+    return F.regexp_replace(_c(col), _NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"')
+
+
+def unmarked_numbers(col: Column | str) -> Column:
+    """A value read from :func:`numbers_as_text`, with its numbers as they were written."""
+    return F.regexp_replace(_c(col), f'"?{NUMBER_MARK}(-?[0-9][0-9.eE+-]*+)"?', "$1")
+
+
 def json_canonical(col: Column | str) -> Column:
     """Compact text of a JSON value, key order kept: white space, key spacing and escapes do not count.
 
     The value is re-serialised by the strict parser (strings decoded and written back the same
-    way every time), and its type is prefixed so a JSON string never equals another type's
+    way every time, numbers digit by digit without closing zeros of a fraction), and its type is prefixed so a JSON string never equals another type's
     text. Two documents hold the same value exactly when their canonical texts are equal;
     null for invalid JSON.
     """
     c = _c(col)
-    one = F.from_json(_wrapped(c, "\n]"), "array<string>", STRICT_JSON)
-    return F.when(json_valid(c), F.concat(json_top_type(c), F.lit(":"), F.get(one, 0)))
+    one = F.from_json(_wrapped(numbers_as_text(c), "\n]"), "array<string>", STRICT_JSON)
+    closing_zeros = rf"({NUMBER_MARK}-?[0-9]++)(?:\.0++|(\.[0-9]*[1-9])0++)(?![0-9])"
+    value = F.regexp_replace(F.get(one, 0), closing_zeros, "$1$2")
+    return F.when(json_valid(c), F.concat(json_top_type(c), F.lit(":"), value))

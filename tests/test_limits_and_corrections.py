@@ -3,7 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyframe.functions.jsontext import json_canonical
+from tallyframe.plans.tallies import flattened_long
 from tallyframe.functions.jsontext import json_valid
 from tallyframe.operators.storage import read_if_exists
 from tallyframe.plans import analysis, assembly, fetchlog, storage
@@ -93,3 +96,24 @@ def test_missing_committee_pages(spark):
         "committee_id bigint, feed string, url string, status string, body string")
     found = {(r.committee_id, r.feed, r.url.rsplit("/", 1)[-1], r.reason) for r in assembly.missing_pages(docs, committees).collect()}
     assert found == {(1, "votes", "v2", "failed"), (2, "votes", "v4", "failed"), (2, "attendance", "getAttendanceByCommittee?prmComisionID=2", "new")}
+
+
+def test_numbers_keep_their_digits(spark):
+    # made-up values for the test: closing zeros, many digits, numbers inside texts and nested values
+    body = ('{"title": {"a": "A", "b": "B", "c": "C", "d": "D", "e": ""}, "data": [{"a": 1.10, "b": 12345678901234567890.123,'
+            ' "c": "no 5, \\"7\\" \\\\", "d": [1.50, {"k": -2e5}, "3", true], "e": 4}]}')
+    fetches = spark.createDataFrame([(1, "u", body)], "fetch_id bigint, url string, body string").select(
+        "*", F.lit("ok").alias("status"), F.lit("computo").alias("kind"), F.current_timestamp().alias("fetched_at"),
+        *[F.lit(None).cast("string").alias(c) for c in ("site", "election", "level", "code", "unit")])
+    values = {r.label: r.value for r in flattened_long(fetches).collect()}
+    assert values == {"A": "1.10", "B": "12345678901234567890.123", "C": 'no 5, "7" \\',
+                      "D": '[1.50,{"k":-2e5},"3",true]'}
+
+
+def test_json_values_differ_when_any_digit_differs(spark):
+    long_text = '["' + 'x\\"1' * 1_000_000 + '", 1]'
+    texts = ["[0.12345678901234567891]", "[0.12345678901234567892]", "[1.50]", "[ 1.5 ]", "[1.0]", "[1]", "[105]", '["1"]',
+             long_text]
+    frame = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    c = [r.c for r in frame.select("i", json_canonical("t").alias("c")).orderBy("i").collect()]
+    assert c[0] != c[1] and c[2] == c[3] and c[4] == c[5] and len(set(c)) == 7 and c[8] is not None
