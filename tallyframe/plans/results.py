@@ -9,7 +9,7 @@ it lost or multiplied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.cleaning import PRESIDENTIAL, TURNOUT, ElectionProfile, clean_rows
@@ -108,16 +108,8 @@ def results_and_turnout(fetches: DataFrame, sites: list[str]) -> tuple[DataFrame
     return presidential_results(fetches, sites, edges, origins), turnout(fetches, sites, edges, origins)
 
 
-def join_results_to_turnout(results: DataFrame, turnout_rows: DataFrame) -> DataFrame:
-    """Inner join on precinct, polling place and table label (exact text); repeated turnout keys
-    repeat rows and null keys never match. Adds ``Mesa`` and ``Total_Electores``."""
-    right = turnout_rows.select("site", *JOIN_KEYS, F.col("Mesa").alias("mesas_d"), "Mesa", "Total_Electores")
-    return results.join(right, ["site", *JOIN_KEYS, "mesas_d"], "inner").select(
-        *results.columns, "Mesa", "Total_Electores")
-
-
 def join_cardinality(results: DataFrame, turnout_rows: DataFrame) -> DataFrame:
-    """Per site: input, output, unmatched and extra rows of :func:`join_results_to_turnout`.
+    """Per site: input, output, unmatched and extra rows of the join in :func:`join_and_check`.
 
     Turnout rows are counted per key first (one small aggregation), then joined once, so the
     check costs one pass over the results and never materialises the multiplied rows.
@@ -138,16 +130,27 @@ def join_cardinality(results: DataFrame, turnout_rows: DataFrame) -> DataFrame:
 
 
 def join_and_check(results: DataFrame, turnout_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The inner join of :func:`join_results_to_turnout` and its cardinality report.
+    """Results joined to turnout on precinct, polling place and table label (exact text), and the
+    join's cardinality report.
 
-    Both inputs are checkpointed once, then joined directly (a repeated key is an ordinary
-    join key that adaptive execution can split) and, for the report, left-joined to per-key
-    turnout counts (a partial aggregation), so nothing upstream runs twice and no key's rows
-    are ever gathered into one group.
+    Repeated turnout keys repeat rows and null keys never match; ``Mesa`` and ``Total_Electores`` are
+    added. One left join is written once, with the turnout rows of a key numbered. Rows without a number
+    are the unmatched results, and a result's first match stands for its input row, so the report
+    only reads narrow columns of the stored join.
     """
-    results = materialize(results)
-    turnout_rows = materialize(turnout_rows)
-    return join_results_to_turnout(results, turnout_rows), join_cardinality(results, turnout_rows)
+    keys = ["site", *JOIN_KEYS, "mesas_d"]
+    copies = Window.partitionBy(*keys).orderBy("Total_Electores")
+    right = (turnout_rows.select("site", *JOIN_KEYS, F.col("Mesa").alias("mesas_d"), "Mesa", "Total_Electores")
+             .dropna(subset=keys).withColumn("copy", F.row_number().over(copies)))
+    stored = materialize(results.join(right, keys, "left").select(*results.columns, "Mesa", "Total_Electores", "copy"))
+    copy = F.col("copy")
+    counts = stored.groupBy("site").agg(
+        F.count(F.when(copy.isNull() | (copy == 1), 1)).alias("input_rows"), F.count(copy).alias("output_rows"),
+        F.count(F.when(copy.isNull(), 1)).alias("unmatched_rows"))
+    report = counts.withColumn(
+        "extra_rows", F.col("output_rows") - F.col("input_rows") + F.col("unmatched_rows")).withColumn(
+        "kept", F.col("output_rows") == F.col("input_rows"))
+    return stored.where(copy.isNotNull()).drop("copy"), report
 
 
 def results_with_turnout(fetches: DataFrame, site: str) -> tuple[DataFrame, DataFrame]:
@@ -174,9 +177,8 @@ def turnout_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_turnout_job(spark: SparkSession, data_dir: str, site: str, job: str) -> DataFrame:
     apply_job_settings(spark)
     joined, cardinality = results_with_turnout(read_fetches(spark, data_dir), site)
-    out = stored_in_run(spark, joined, job)
     stored_in_run(spark, cardinality, job + "_cardinality")
-    return out
+    return joined
 
 
 def presidential_results_with_turnout(spark: SparkSession, data_dir: str) -> DataFrame:
