@@ -2,8 +2,8 @@
 
 Requests are spread over ``parallelism`` partitions, so at most that many requests are in
 flight at once, and each task waits at least ``min_interval`` seconds between its requests.
-The transport is any picklable callable ``url -> (status, body, error)``: a plain HTTP client
-for live sites, or a folder of saved responses. Every response, failed or not, becomes a row,
+The transport is any picklable callable ``(url, attempt) -> (status, body, error)``: a plain HTTP
+client for live sites, or a folder of saved responses. Every response, failed or not, becomes a row,
 and a failed URL is offered again by :func:`retry_requests` until its attempts run out.
 """
 
@@ -30,19 +30,20 @@ DOCUMENT_SCHEMA = ("fetch_id bigint, site string, election string, kind string,
 
 
 class HttpTransport:
-    """GET over HTTP(S) with a timeout; non-2xx answers and network failures are error rows."""
+    """GET over HTTP(S); non-2xx answers and network failures are error rows. Each further attempt at a
+    url waits longer for its answer."""
 
     def __init__(self, timeout: float = 10.0, user_agent: str = "tallyframe"):
         self.timeout = timeout
         self.user_agent = user_agent
 
-    def __call__(self, url: str):
+    def __call__(self, url: str, attempt: int = 1):
         req = urllib.request.Request(url, headers={"User-Agent": self.user_agent})
         try:
-            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
+            with urllib.request.urlopen(req, timeout=self.timeout * attempt) as resp:
                 return "ok", resp.read().decode("utf-8", errors="replace"), None
         except urllib.error.HTTPError as e:
-            return "error", None, f"HTTP {e.code}"
+            return "error", e.read().decode("utf-8", errors="replace") or None, f"HTTP {e.code}"
         except (urllib.error.URLError, TimeoutError, OSError) as e:
             return "error", None, type(e).__name__
 
@@ -74,7 +75,7 @@ class FolderTransport:
         with files.open_output_stream(path) as f:
             f.write(body.encode("utf-8"))
 
-    def __call__(self, url: str):
+    def __call__(self, url: str, attempt: int = 1):
         try:
             with _file_system(self.root)[0].open_input_stream(self.path_for(url), compression=None) as f:
                 return "ok", f.read().decode("utf-8"), None
@@ -106,7 +107,7 @@ def _fetch_batches(transport, min_interval: float):
                     time.sleep(wait)
                 last = time.monotonic()
                 attempt = int(rec.attempts) if pd.notna(rec.attempts) else 1
-                status, body, error = transport(rec.url)
+                status, body, error = transport(rec.url, attempt)
                 out.append({"fetch_id": fetch_id(rec.url, attempt), "site": rec.site, "election": rec.election,
                             "kind": rec.kind, "level": rec.level, "code": rec.code,
                             "unit": None if pd.isna(rec.unit) else int(rec.unit), "url": rec.url,

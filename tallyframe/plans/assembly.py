@@ -196,23 +196,34 @@ def committee_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, out, "committee_attendance")
 
 
-def ballots(docs: DataFrame, feed: str | None = "votes") -> DataFrame:
-    """Each Voto inside a Votacion of the usable pages of ``feed`` (any feed when None), with the
-    Votacion's own fields; a Votacion without any Voto gives one row with null ``inner``."""
-    parsed = usable_pages(docs, feed).select("doc_id", "committee_id",
-                                                 xml_nested_records("body", "Votacion", "Voto").alias("r"))
-    return parsed.where(F.col("r").isNotNull()).select("doc_id", "committee_id", F.inline("r"))
+def nested_rows(docs: DataFrame, feed: str | None, outer: str, inner: str, keep: tuple[str, ...]) -> DataFrame:
+    """Each ``inner`` element (its fields in ``inner``) inside an ``outer`` one of the usable pages of
+    ``feed`` (any feed when None).
+
+    Only the fields named in ``keep`` are repeated from the outer element, so its long texts are not
+    copied per row. An outer element without any inner one gives one row with null ``inner``.
+    """
+    parsed = usable_pages(docs, feed).select("doc_id", "committee_id", xml_nested_records("body", outer, inner).alias("r"))
+    records = parsed.select("doc_id", "committee_id", F.inline("r"))
+    narrow = records.select("doc_id", "committee_id", "outer_pos", *[F.col("outer")[c].alias(c) for c in keep], "inner")
+    return narrow.select(*[c for c in narrow.columns if c != "inner"], F.explode_outer("inner").alias("inner"))
+
+
+def ballots(docs: DataFrame, feed: str | None = "votes", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each Voto inside a Votacion, with the Votacion's fields named in ``keep``."""
+    return nested_rows(docs, feed, "Votacion", "Voto", keep)
 
 
 def vote_outcomes(docs: DataFrame) -> DataFrame:
     """Per committee and vote: the recorded result beside the counts of each option cast."""
-    b = ballots(docs).withColumn("vote_id", digits_bigint(F.col("outer")["Id"])).where(F.col("vote_id").isNotNull())
+    b = ballots(docs, keep=("Id", "Resultado")).withColumn("vote_id", digits_bigint(F.col("Id"))).where(
+        F.col("vote_id").isNotNull())
     opcion = F.col("inner")["Opcion"]
-    is_voto = F.col("inner_pos").isNotNull()
+    is_voto = F.col("inner").isNotNull()
     counts = [F.count(F.when(is_voto & (opcion == F.lit(text)), 1)).alias(name) for name, text in VOTE_OPTIONS.items()]
     known = opcion.isin(*VOTE_OPTIONS.values())
     return b.groupBy("committee_id", "vote_id").agg(
-        F.min_by(F.col("outer")["Resultado"], F.struct("doc_id", "outer_pos")).alias("Resultado"),
+        F.min_by("Resultado", F.struct("doc_id", "outer_pos")).alias("Resultado"),
         *counts,
         F.count(F.when(is_voto & ~F.coalesce(known, F.lit(False)), 1)).alias("other"),
         F.count(F.when(is_voto, 1)).alias("voters"))
@@ -226,8 +237,8 @@ def committee_vote_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_votes(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Each member's committee votes counted by option, with the member's listed name."""
-    b = ballots(docs).where(F.col("inner_pos").isNotNull()).withColumn(
-        "member_id", digits_bigint(F.col("inner")["ConvencionalId"])).where(F.col("member_id").isNotNull())
+    b = ballots(docs).withColumn("member_id", digits_bigint(F.col("inner")["ConvencionalId"])).where(
+        F.col("member_id").isNotNull())
     opcion = F.col("inner")["Opcion"]
     known = F.coalesce(opcion.isin(*VOTE_OPTIONS.values()), F.lit(False))
     per = b.groupBy("member_id").agg(
@@ -245,18 +256,43 @@ def member_vote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_votes(read_docs(spark, data_dir), members_from(read_lists(spark, data_dir)))
 
 
-def attendance_records(docs: DataFrame, feed: str | None = "attendance") -> DataFrame:
-    parsed = usable_pages(docs, feed).select("doc_id", "committee_id",
-                                             xml_nested_records("body", "Sesion", "Asistente").alias("r"))
-    return parsed.where(F.col("r").isNotNull()).select("doc_id", "committee_id", F.inline("r")).where(
-        F.col("inner_pos").isNotNull())
+def member_agreement(docs: DataFrame) -> DataFrame:
+    """For each pair of members with a common vote, how often they cast the same option.
+
+    A member's option in a vote is its distinct stripped text; a member with none, or with two different
+    ones, took no part in it. The pairs of a vote are bounded by the size of the assembly and counted
+    before they are shuffled.
+    """
+    cast = ballots(docs, keep=("Id",)).select(
+        "committee_id", digits_bigint(F.col("Id")).alias("vote_id"),
+        digits_bigint(F.col("inner")["ConvencionalId"]).alias("member"), strip_space(F.col("inner")["Opcion"]).alias("option"))
+    choices = materialize(
+        cast.dropna().groupBy("committee_id", "vote_id", "member")
+        .agg(F.min("option").alias("option"), F.max("option").alias("other")).where("option = other").drop("other"))
+    a = choices.withColumnsRenamed({"member": "member_a", "option": "option_a"})
+    b = choices.withColumnsRenamed({"member": "member_b", "option": "option_b"})
+    pairs = a.join(b, ["committee_id", "vote_id"]).where("member_a < member_b")
+    return pairs.groupBy("member_a", "member_b").agg(
+        F.count(F.lit(1)).alias("common_votes"), F.count_if(F.col("option_a") == F.col("option_b")).alias("same_votes")
+    ).withColumn("agreement", F.col("same_votes") / F.col("common_votes"))
+
+
+def member_vote_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each pair of members cast the same option in the committee votes both took part in."""
+    apply_job_settings(spark)
+    return member_agreement(read_docs(spark, data_dir))
+
+
+def attendance_records(docs: DataFrame, feed: str | None = "attendance", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each Asistente inside a Sesion, with the Sesion's fields named in ``keep``."""
+    return nested_rows(docs, feed, "Sesion", "Asistente", keep).where(F.col("inner").isNotNull())
 
 
 def attendance_rates(docs: DataFrame) -> DataFrame:
     """Sessions recorded, sessions present (or remote) and the rate, per member."""
-    a = attendance_records(docs).withColumn("member_id", digits_bigint(F.col("inner")["ConvencionalId"])).where(
-        F.col("member_id").isNotNull())
-    session = F.struct("committee_id", F.col("outer")["Id"].alias("sid"))
+    a = attendance_records(docs, keep=("Id",)).withColumn(
+        "member_id", digits_bigint(F.col("inner")["ConvencionalId"])).where(F.col("member_id").isNotNull())
+    session = F.struct("committee_id", "Id")
     present = strip_space(F.col("inner")["Estado"]).isin(*PRESENT_STATES)
     per = a.groupBy("member_id").agg(F.countDistinct(session).alias("sessions"),
                                      F.countDistinct(F.when(present, session)).alias("present"))
@@ -276,12 +312,12 @@ def _day(fecha: Column) -> Column:
 
 def membership(docs: DataFrame) -> DataFrame:
     """Members seen in each committee's votes and attendance, with first and last dates."""
-    votes = (ballots(docs, feed=None).where(F.col("inner_pos").isNotNull())
+    votes = (ballots(docs, feed=None, keep=("Fecha",))
              .select("committee_id", digits_bigint(F.col("inner")["ConvencionalId"]).alias("member_id"),
-                     _day(F.col("outer")["Fecha"]).alias("day"), F.lit(1).alias("v"), F.lit(0).alias("a")))
-    att = (attendance_records(docs, feed=None)
+                     _day(F.col("Fecha")).alias("day"), F.lit(1).alias("v"), F.lit(0).alias("a")))
+    att = (attendance_records(docs, feed=None, keep=("Fecha",))
            .select("committee_id", digits_bigint(F.col("inner")["ConvencionalId"]).alias("member_id"),
-                   _day(F.col("outer")["Fecha"]).alias("day"), F.lit(0).alias("v"), F.lit(1).alias("a")))
+                   _day(F.col("Fecha")).alias("day"), F.lit(0).alias("v"), F.lit(1).alias("a")))
     both = votes.unionByName(att).where(F.col("member_id").isNotNull())
     return both.groupBy("committee_id", "member_id").agg(
         F.sum("v").cast("bigint").alias("votes"), F.sum("a").cast("bigint").alias("attendances"),

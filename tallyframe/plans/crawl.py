@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.jsontext import parsed_json
+from tallyframe.functions.jsontext import json_valid, parsed_json
 from tallyframe.functions.scalars import slugify
 from tallyframe.operators.documents import (attach_documents, current_documents, documented_urls, site_origins,
                                            site_url)
-from tallyframe.operators.fetching import DOCUMENT_SCHEMA, fetch_documents
+from tallyframe.operators.fetching import fetch_documents, retry_requests
 from tallyframe.operators.hierarchy import (LEVELS, current_listings, expand_level as expand_one_level, listing_edges,
                                             listing_request_path, path_columns, reach, reached_nodes, tally_level, tally_request_path,
                                             to_territory_table, walk, walk_edges)
@@ -86,26 +86,6 @@ def tallies_at_level(spark: SparkSession, data_dir: str, site: str = "pv", elect
     return out.select(*path_columns("regiones", "locales"), "url", "fetched_at", "body")
 
 
-def node_requests(nodes: DataFrame, election: str, listing_levels: list[str], tally_levels: list[str]) -> DataFrame:
-    """The request each reached node needs: its child listing, or its tally.
-
-    Columns: site, level, code, kind ('filtro' or 'computo') and path (URL path).
-    """
-    parts = []
-    for level in listing_levels:
-        n = nodes.where(F.col("level") == level)
-        parts.append(n.select("site", "level", "code", F.lit("filtro").alias("kind"),
-                              listing_request_path(election, level, F.col("code")).alias("path")))
-    for level in tally_levels:
-        n = nodes.where(F.col("level") == level)
-        parts.append(n.select("site", "level", "code", F.lit("computo").alias("kind"),
-                              tally_request_path(election, level, F.col("code")).alias("path")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def listed_level(kind: str, level: str) -> F.Column:
     """The level a request's document describes: a listing holds the nodes one level below its parent."""
     below = F.lit(None).cast("string")
@@ -131,16 +111,19 @@ def request_urls(spark: SparkSession, data_dir: str, site: str = "pv", election:
     return nodes.select("level", "code", listing.alias("listing_url"), tally.alias("tally_url"))
 
 
-def missing_requests(fetches: DataFrame, nodes: DataFrame, site: str, election: str, hosts: DataFrame) -> DataFrame:
-    """Child listings and tallies of ``nodes`` that have no current document in ``fetches``.
+def requests_below(nodes: DataFrame, election: str, hosts: DataFrame) -> DataFrame:
+    """The urls of the child listings and tallies of ``nodes``, each once.
 
     ``hosts`` holds the site's host name (columns site and host).
     """
-    stop = tally_level(election)
-    wanted = node_requests(nodes, election, list(LEVELS[:LEVELS.index(stop)]), [stop])
-    wanted = wanted.join(hosts, "site").select(
-        site_url(F.col("host"), F.col("path")).alias("url"), "kind", "level", F.col("code").cast("string").alias("code"))
-    return wanted.join(documented_urls(fetches, sites=[site]), "url", "left_anti").dropDuplicates(["url"])
+    stop, level, code = tally_level(election), F.col("level"), F.col("code")
+    path = F.when(level == stop, tally_request_path(election, stop, code))
+    for parent in LEVELS[:LEVELS.index(stop)]:
+        path = path.when(level == parent, listing_request_path(election, parent, code))
+    kind = F.when(level == stop, "computo").otherwise("filtro")
+    return nodes.join(hosts, "site").select(
+        site_url(F.col("host"), path).alias("url"), kind.alias("kind"), "level", code.cast("string").alias("code")
+    ).where(F.col("url").isNotNull()).dropDuplicates(["url"])
 
 
 def next_crawl_requests(spark: SparkSession, data_dir: str, site: str = "pv",
@@ -149,39 +132,66 @@ def next_crawl_requests(spark: SparkSession, data_dir: str, site: str = "pv",
     apply_job_settings(spark)
     fetches = read_fetches(spark, data_dir)
     nodes = reached_nodes(site_walk_edges(fetches, [site], election), "regiones", tally_level(election))
-    return missing_requests(fetches, nodes, site, election, site_origins(fetches).select("site", "host"))
+    wanted = requests_below(nodes, election, site_origins(fetches).select("site", "host"))
+    return wanted.join(documented_urls(fetches, sites=[site]), "url", "left_anti")
 
 
 def crawl_election(spark: SparkSession, transport, log_path: str, site: str, host: str, election: str,
                    max_attempts: int = MAX_ATTEMPTS, parallelism: int = 20, min_interval: float = 0.0) -> DataFrame:
     """Crawls one election of a results site into the fetch log at ``log_path`` and returns the log.
 
-    Starts at the root listing and requests, round by round, what the log still lacks: listings
-    and tallies of the nodes reached so far, and failed requests until their attempts run out.
-    Each round's responses are appended in one commit, so a crawl that was stopped continues
-    with the first round whose responses are missing and asks for no stored document again.
-    Every listing in the log was reached from the root, so its entries are the nodes reached.
+    Starts at the root listing. Each round requests the child listings and tallies of the nodes that the
+    round before it found, and again what failed there, until its attempts run out. A round's responses
+    are stored in one commit before the next one begins. A crawl that was stopped first takes all stored
+    responses as its last round, so it continues where it stopped and asks for no stored document again.
     """
     apply_job_settings(spark)
     hosts = spark.createDataFrame([(site, host)], "site string, host string")
     root_listing = spark.createDataFrame(
-        [(f"https://{host}/data/{election}/filters/{LEVELS[0]}/all.json", "filtro", LEVELS[0], "all")],
-        "url string, kind string, level string, code string")
-    empty = spark.createDataFrame([], DOCUMENT_SCHEMA)
+        [(f"https://{host}/data/{election}/filters/{LEVELS[0]}/all.json", "filtro", LEVELS[0], "all", 1)],
+        "url string, kind string, level string, code string, attempts int")
+    log = read_if_exists(spark, log_path)
+    step = 0 if log is None else log.agg(F.max("step")).first()[0] + 1
+    latest = log
     while True:
-        log = read_if_exists(spark, log_path)
-        log = empty if log is None else log
-        listings = listing_edges(current_listings(log, elections=[election], sites=[site]))
-        nodes = listings.select("site", "level", "code").where(F.col("code").isNotNull()).distinct()
-        lacking = root_listing.join(documented_urls(log, sites=[site]), "url", "left_anti").unionByName(
-            missing_requests(log, nodes, site, election, hosts).withColumn("level", listed_level("kind", "level")))
-        tried = failed_urls(log, max_attempts).select("url", "attempts_made", "retry")
-        requests = materialize(lacking.join(tried, "url", "left").where(F.coalesce("retry", F.lit(True))).select(
-            "url", F.lit(site).alias("site"), F.lit(election).alias("election"), "kind", "level", "code",
-            (F.coalesce("attempts_made", F.lit(0)) + 1).cast("int").alias("attempts")))
-        if requests.isEmpty():
-            return log
-        fetch_documents(requests, transport, parallelism, min_interval).write.mode("append").parquet(log_path)
+        if latest is None:
+            requests = root_listing
+        else:
+            listings = listing_edges(current_listings(latest, elections=[election], sites=[site]))
+            nodes = listings.select("site", "level", "code").where(F.col("code").isNotNull()).distinct()
+            new = requests_below(nodes, election, hosts).join(log.select("url"), "url", "left_anti").select(
+                "url", "kind", listed_level("kind", "level").alias("level"), "code", F.lit(1).alias("attempts"))
+            again = retry_requests(failed_urls(latest, max_attempts)).select(*new.columns)
+            requests = materialize(new.unionByName(again))
+            if requests.isEmpty():
+                return log.drop("step")
+        requests = requests.withColumns({"site": F.lit(site), "election": F.lit(election)})
+        fetch_documents(requests, transport, parallelism, min_interval).write.mode("append").parquet(f"{log_path}/step={step}")
+        log = spark.read.parquet(log_path)
+        latest = log.where(F.col("step") == step)
+        step += 1
+
+
+def final_responses(log: DataFrame) -> DataFrame:
+    """The last response to every url of a crawl's log, the number of requests made and whether it is usable."""
+    last = log.groupBy("url").agg(F.max_by(F.struct("kind", "level", "status", "error", "body"), "attempts").alias("r"),
+                                  F.max("attempts").alias("attempts")).select("url", "attempts", "r.*")
+    http_status = F.when(F.col("status") == "ok", 200).otherwise(F.regexp_extract("error", "^HTTP ([0-9]+)", 1).try_cast("int"))
+    usable = (F.col("status") == "ok") & F.coalesce(json_valid("body"), F.lit(False))
+    return last.select("url", "kind", "level", "attempts", http_status.alias("http_status"), usable.alias("usable"), "body")
+
+
+def crawl_and_report(spark: SparkSession, transport, folder: str, site: str, host: str, election: str,
+                     **limits) -> DataFrame:
+    """Crawls an election and returns the final response of every url requested.
+
+    ``folder`` keeps the log and, once the crawl has ended, its failures: the urls that never gave a
+    usable document. ``limits`` are those of :func:`crawl_election`.
+    """
+    log = crawl_election(spark, transport, f"{folder}/log", site, host, election, **limits)
+    responses = final_responses(log)
+    write_version(spark, responses.where(~F.col("usable")), f"{folder}/failures")
+    return responses
 
 
 def coverage_by_precinct(spark: SparkSession, data_dir: str, election: str = "elecciones_presidente") -> DataFrame:

@@ -72,11 +72,11 @@ def nodes_with_tallies(fetches: DataFrame, election: str, level: str, sites: lis
 
 def flattened_rows(fetches: DataFrame, profile: ElectionProfile, sites: list[str] | None = None,
                    edges: DataFrame | None = None, origins: DataFrame | None = None,
-                   tallies: DataFrame | None = None) -> DataFrame:
+                   tallies: DataFrame | None = None, units: DataFrame | None = None) -> DataFrame:
     """One row per data and resumen entry of each reached tally, columns named by title label."""
     keep = ["site"] + path_columns("regiones", profile.tally_level)
     docs = nodes_with_tallies(fetches, profile.name, profile.tally_level, sites, edges=edges, origins=origins,
-                              tallies=tallies)
+                              tallies=tallies, units=units)
     return named_columns(tally_rows(docs, keep), list(profile.labels), keep)
 
 
@@ -86,9 +86,13 @@ def result_columns(profile: ElectionProfile) -> list[str]:
 
 
 def presidential_results(fetches: DataFrame, sites: list[str] | None = None, edges: DataFrame | None = None,
-                         origins: DataFrame | None = None, tallies: DataFrame | None = None) -> DataFrame:
-    """Cleaned results: one row per option and polling table; totals dropped, type and region added."""
-    rows = clean_rows(flattened_rows(fetches, PRESIDENTIAL, sites, edges, origins, tallies), PRESIDENTIAL)
+                         origins: DataFrame | None = None, tallies: DataFrame | None = None,
+                         units: DataFrame | None = None) -> DataFrame:
+    """Cleaned results: one row per option and polling table; totals dropped, type and region added.
+
+    ``units`` (column unit) keeps some precincts only.
+    """
+    rows = clean_rows(flattened_rows(fetches, PRESIDENTIAL, sites, edges, origins, tallies, units), PRESIDENTIAL)
     return rows.select("site", *result_columns(PRESIDENTIAL))
 
 

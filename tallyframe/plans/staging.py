@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.scalars import parse_grouped_count, region_number, table_type
-from tallyframe.operators.cleaning import RESULT_TOTAL_LABELS, drop_label_rows
-from tallyframe.operators.hierarchy import path_columns
-from tallyframe.operators.storage import kept_path
+from tallyframe.operators.cleaning import PRESIDENTIAL, RESULT_TOTAL_LABELS, drop_label_rows
+from tallyframe.operators.hierarchy import path_columns, walk
+from tallyframe.operators.storage import kept_path, stored, write_parquet
 from tallyframe.plans.crawl import territory
-from tallyframe.plans.results import SQL_BASE_CTES, sql_walk_ctes
+from tallyframe.plans.results import (RESULTS_CTE_SQL, SQL_BASE_CTES, presidential_results, result_columns, shared_edges,
+                                      sql_walk_ctes)
 from tallyframe.plans.storage import stage_pending
-from tallyframe.session import apply_job_settings, materialize
+from tallyframe.session import apply_job_settings, materialize, new_run_dir
 from tallyframe.sources.csvtext import csv_split
-from tallyframe.sources.tables import (fetches as read_fetches, run_manifest as read_manifest, staged_files as read_staged,
-                                       table_path)
+from tallyframe.sources.tables import (fetches as read_fetches, read_table, run_manifest as read_manifest,
+                                       staged_files as read_staged, table_path)
 
 RESULT_LABELS = ("Nombre de los Candidatos", "Partido", "Votos", "Porcentaje", "Electo")
 COUNT_COLUMNS = {"Votos"}
@@ -35,8 +36,9 @@ def staged_columns() -> list[tuple[str, str]]:
 def staged_records(files: DataFrame) -> DataFrame:
     """One row per data record: path, written_at, header, record position and fields."""
     parsed = files.select("path", "written_at", csv_split("body").alias("p"))
-    return parsed.select("path", "written_at", F.col("p.header").alias("header"),
-                         F.posexplode("p.rows").alias("record_pos", "fields"))
+    # taken apart first: a column of the exploded struct would carry the whole file into every row
+    apart = parsed.select("path", "written_at", "p.header", "p.rows")
+    return apart.select("path", "written_at", "header", F.posexplode("rows").alias("record_pos", "fields"))
 
 
 def by_header_name(records: DataFrame) -> DataFrame:
@@ -57,18 +59,27 @@ def by_header_name(records: DataFrame) -> DataFrame:
     return records.select("path", "written_at", "record_pos", *cols)
 
 
-def gathered(files: DataFrame) -> DataFrame:
-    """All staged files as one cleaned results table."""
+def typed_records(files: DataFrame) -> DataFrame:
+    """Every staged record with its codes and counts as numbers; totals are still among them."""
     rows = by_header_name(staged_records(files))
-    rows = drop_label_rows(rows, "Nombre_de_los_Candidatos", RESULT_TOTAL_LABELS)
     typed = []
     for _, name in staged_columns():
         c = F.col(name)
         if name.endswith("_c") or name in COUNT_COLUMNS:
             c = parse_grouped_count(c)
         typed.append(c.alias(name))
-    out = rows.select(F.col("path").alias("source_path"), *typed)
-    return out.withColumn("tipo_mesa", table_type("mesas_d")).withColumn("reg_cod", region_number("regiones_c"))
+    return rows.select(F.col("path").alias("source_path"), *typed)
+
+
+def cleaned_records(records: DataFrame) -> DataFrame:
+    """Totals dropped, then the table type and region number added."""
+    rows = drop_label_rows(records, "Nombre_de_los_Candidatos", RESULT_TOTAL_LABELS)
+    return rows.withColumn("tipo_mesa", table_type("mesas_d")).withColumn("reg_cod", region_number("regiones_c"))
+
+
+def gathered(files: DataFrame) -> DataFrame:
+    """All staged files as one cleaned results table."""
+    return cleaned_records(typed_records(files))
 
 
 def gather_staged_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +173,76 @@ def resume_pending_precincts(spark: SparkSession, data_dir: str, site: str = "pv
     return pending
 
 
+def finish_run(spark: SparkSession, files: DataFrame, fetches: DataFrame, out: str, site: str = "pv") -> DataFrame:
+    """Results of a stopped presidential run: its staged rows, and those of the precincts it had not reached.
+
+    A precinct with any staged record is finished, and its rows are kept as they are. Only the tallies of the
+    other precincts are flattened; they are written to ``out/staged``, a folder for each precinct. ``origin``
+    tells the two apart, and the whole is written to ``out/results``.
+    """
+    records = materialize(typed_records(files))
+    edges = shared_edges(fetches, [PRESIDENTIAL.name], [site])
+    precincts = walk(edges, "regiones", "circ_electoral").select(F.col("circ_electoral_c").alias("unit")).distinct()
+    finished = records.select(F.col("circ_electoral_c").alias("unit")).distinct()
+    pending = materialize(precincts.join(finished, "unit", "left_anti"))
+    new = presidential_results(fetches, [site], edges, units=pending).select(*result_columns(PRESIDENTIAL))
+    by_precinct = new.withColumn("unit", F.col("circ_electoral_c")).hint("rebalance", F.col("unit"))
+    write_parquet(by_precinct, f"{out}/staged", partition_by=["unit"])
+    new = spark.read.schema(new.schema).parquet(f"{out}/staged")
+    old = cleaned_records(records).drop("source_path")
+    return stored(spark, old.select(F.lit("staged").alias("origin"), "*").unionByName(
+        new.select(F.lit("fetched").alias("origin"), *old.columns)), f"{out}/results")
+
+
+def resume_staged_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stopped first-round run brought to its end: staged precincts kept, the others processed."""
+    apply_job_settings(spark)
+    return finish_run(spark, read_table(spark, data_dir, "staged_results"), read_fetches(spark, data_dir),
+                      new_run_dir(spark, "resume_staged_run"))
+
+
+COMPARED_COLUMNS = ("mesas_d", "Partido", "Votos", "Porcentaje", "Electo")
+OPTION_KEYS = ("circ_electoral_c", "locales_c", "mesas_c", "option")
+
+
+def compare_sides(staged: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Staged and fetched results side by side, a row for each option of a polling table on either side.
+
+    Equal rows are counted per side first. Each count is then filed once under the whole row and once
+    under each compared column with its value, so that one aggregation finds unequal counts and
+    another unequal sets of values, and neither gathers the rows of an option. Empty text equals null.
+    """
+    def side(rows: DataFrame, n_staged: int) -> DataFrame:
+        values = [F.nullif(F.col(c), F.lit("")).alias(c) if c != "Votos" else F.col(c) for c in COMPARED_COLUMNS]
+        return rows.select(*OPTION_KEYS[:3], F.col("Nombre_de_los_Candidatos").alias("option"), *values,
+                           F.lit(n_staged).alias("staged"), F.lit(1 - n_staged).alias("fetched"))
+
+    s, f = F.col("staged"), F.col("fetched")
+    counted = side(staged, 1).unionByName(side(fetched, 0)).groupBy(*OPTION_KEYS, *COMPARED_COLUMNS).agg(
+        F.sum("staged").alias("staged"), F.sum("fetched").alias("fetched"))
+    filed = F.array(F.struct(F.lit(None).cast("string").alias("column"), F.lit(None).cast("string").alias("value")),
+                    *[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in COMPARED_COLUMNS])
+    per_value = counted.select("*", F.inline(filed)).groupBy(*OPTION_KEYS, "column", "value").agg(
+        F.sum("staged").alias("staged"), F.sum("fetched").alias("fetched"),
+        F.sum(F.when(s > 0, s * F.col("Votos"))).alias("staged_votes"),
+        F.sum(F.when(f > 0, f * F.col("Votos"))).alias("fetched_votes"), F.every(s == f).alias("same"))
+    row = F.col("column").isNull()
+    one_sided = (s > 0) != (f > 0)
+    sums = [F.max(F.when(row, F.col(c))).alias(c) for c in ("staged", "fetched", "staged_votes", "fetched_votes", "same")]
+    differs = [F.when(F.bool_or((F.col("column") == c) & one_sided), c) for c in COMPARED_COLUMNS]
+    per_option = per_value.groupBy(*OPTION_KEYS).agg(*sums, F.array_compact(F.array(*differs)).alias("differing"))
+    status = (F.when(f == 0, "only_staged").when(s == 0, "only_fetched").when(F.col("same"), "same").otherwise("different"))
+    return per_option.select(
+        *OPTION_KEYS, s.alias("staged_rows"), f.alias("fetched_rows"), "staged_votes", "fetched_votes", status.alias("status"),
+        F.when(status == "different", F.col("differing")).otherwise(F.array().cast("array<string>")).alias("differing"))
+
+
+def staged_vs_fetched_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a first-round run staged against the current tallies of the same precincts."""
+    apply_job_settings(spark)
+    staged = materialize(gathered(read_table(spark, data_dir, "staged_results")))
+    units = staged.select(F.col("circ_electoral_c").alias("unit")).distinct()
+    return compare_sides(staged, presidential_results(read_fetches(spark, data_dir), ["pv"], units=units))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

@@ -92,32 +92,21 @@ def leaf_records(text):
 
 
 def nested_records(text, outer: str, inner: str):
-    """For each ``outer`` element (any depth), its own scalar fields and each ``inner`` element
-    inside it with that element's own scalar fields; an outer element without any inner one
-    gives one record with null inner fields."""
+    """One record per ``outer`` element (any depth): its own scalar fields, once, and the scalar
+    fields of each ``inner`` element inside it."""
     root = parse(text)
     if root is None:
         return None
-    out = []
-    outer_pos = 0
-    for elem in root.iter():
-        if local_name(elem.tag) != outer:
-            continue
-        own = scalar_fields(elem)
-        inners = [e for e in elem.iter() if e is not elem and local_name(e.tag) == inner]
-        if not inners:
-            out.append((outer_pos, own, None, None))
-        for i, e in enumerate(inners):
-            out.append((outer_pos, own, i, scalar_fields(e)))
-        outer_pos += 1
-    return out
+    found = [e for e in root.iter() if local_name(e.tag) == outer]
+    return [(pos, scalar_fields(elem), [scalar_fields(e) for e in elem.iter() if e is not elem and local_name(e.tag) == inner])
+            for pos, elem in enumerate(found)]
 
 
 _FIELDS = MapType(StringType(), StringType())
 CHILD_RECORD = ArrayType(StructType([StructField("pos", IntegerType()), StructField("tag", StringType()),
                                      StructField("fields", _FIELDS)]))
 NESTED_RECORD = ArrayType(StructType([StructField("outer_pos", IntegerType()), StructField("outer", _FIELDS),
-                                      StructField("inner_pos", IntegerType()), StructField("inner", _FIELDS)]))
+                                      StructField("inner", ArrayType(_FIELDS))]))
 
 
 def _as_rows(records, keys):
@@ -147,11 +136,10 @@ def xml_leaf_records(col: Column | str) -> Column:
 
 
 def xml_nested_records(col: Column | str, outer: str, inner: str) -> Column:
-    """array<struct<outer_pos, outer, inner_pos, inner>> for ``inner`` elements inside ``outer`` ones."""
+    """array<struct<outer_pos, outer, inner>>: each ``outer`` element with an array of the ``inner`` ones inside it."""
 
     @pandas_udf(NESTED_RECORD)
     def _nested(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: _as_rows(nested_records(t, outer, inner),
-                                            ("outer_pos", "outer", "inner_pos", "inner")))
+        return texts.map(lambda t: _as_rows(nested_records(t, outer, inner), ("outer_pos", "outer", "inner")))
 
     return _nested(F.col(col) if isinstance(col, str) else col)

@@ -46,8 +46,8 @@ def test_empty_root_scalar_root_and_broken_documents():
 
 def test_nested_records_use_the_outer_elements_own_fields():
     recs = nested_records(VOTES, "Votacion", "Voto")
-    assert [(o["Id"], i, (f or {}).get("Id")) for o_pos, o, i, f in [(r[0], r[1], r[2], r[3]) for r in recs]] == [
-        ("1", 0, None), ("1", 1, "99"), ("2", None, None)]
+    assert [(pos, own["Id"], [f.get("Id") for f in inner]) for pos, own, inner in recs] == [
+        (0, "1", [None, "99"]), (1, "2", [])]
 
 
 # Grouped result page made up for the test.

@@ -127,7 +127,7 @@ class FlakyTransport:
     def __init__(self, root, fails, counter_dir):
         self.inner, self.fails, self.counter_dir = FolderTransport(root), fails, counter_dir
 
-    def __call__(self, url):
+    def __call__(self, url, attempt):
         mark = os.path.join(self.counter_dir, url.replace("/", "_").replace(":", "_"))
         n = int(open(mark).read()) if os.path.exists(mark) else 0
         with open(mark, "w") as f:
@@ -171,7 +171,7 @@ class StoppingTransport:
     def __init__(self, root, notes, stop_file):
         self.inner, self.notes, self.stop_file = FolderTransport(root), notes, stop_file
 
-    def __call__(self, url):
+    def __call__(self, url, attempt):
         if "/computomesas/" in url and not os.path.exists(self.stop_file):
             raise RuntimeError("stopped for the test")
         open(os.path.join(self.notes, f"{uuid.uuid4().hex}"), "w").write(url)
