@@ -3,7 +3,8 @@
 A tally holds ``title`` (column labels), ``data`` (one object per option) and ``resumen``
 (summary rows). Cells are matched to labels by *position* in each object's own key order, as
 the publisher intends, so a row missing a key shifts its later values. All of it is JVM-side:
-``from_json`` into maps (which keep key order), ``posexplode`` and array indexing.
+``from_json`` into maps (which keep key order), ``posexplode`` and array indexing. What the rows of a
+document share is computed before they are exploded, so that no row carries the whole document.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ def tally_rows(docs: DataFrame, keep: list[str]) -> DataFrame:
     t = parsed_json("body", TALLY_SCHEMA)
     parsed = docs.select(*keep, t.alias("t"))
     rows = F.concat(_rows_of("data", F.col("t.data")), _rows_of("resumen", F.col("t.resumen")))
-    exploded = parsed.select(*keep, F.map_values("t.title").alias("labels"),
-                             F.posexplode(rows).alias("row_pos", "row"))
+    exploded = parsed.select(*keep, F.map_values("t.title").alias("labels"), rows.alias("rows")).select(
+        *keep, "labels", F.posexplode("rows").alias("row_pos", "row"))
     return exploded.select(*keep, F.col("row_pos").cast("int").alias("row_pos"),
                            F.col("row.section").alias("section"), "labels",
                            F.map_values("row.cells").alias("values"))
@@ -116,7 +117,7 @@ def coalition_rows(docs: DataFrame, keep: list[str]) -> DataFrame:
     tree = F.flatten(F.transform(data, candidates))
     rows = F.concat(tree, _null_blank_rows(t["resumen"], added))
     board = parsed_json("body", BOARD_SCHEMA)["colegioEscrutador"]
-    out = docs.select(*keep, board.alias("board"), F.explode(rows).alias("r"))
+    out = docs.select(*keep, board.alias("board"), rows.alias("rows")).select(*keep, "board", F.explode("rows").alias("r"))
     return out.select(*keep, *[F.col("board")[f].alias(f) for f in BOARD_FIELDS],
                       "r.pacto", "r.subpacto", "r.partido", "r.nombre",
                       parse_count("r.votos").alias("votos"),
@@ -139,7 +140,7 @@ def candidate_rows(docs: DataFrame, keep: list[str]) -> DataFrame:
     data = F.coalesce(t["data"], F.array().cast(f"array<{_LEAF}>"))
     rows = F.concat(F.transform(data, entry), _null_blank_rows(t["resumen"], added))
     board = parsed_json("body", BOARD_SCHEMA)["colegioEscrutador"]
-    out = docs.select(*keep, board.alias("board"), F.explode(rows).alias("r"))
+    out = docs.select(*keep, board.alias("board"), rows.alias("rows")).select(*keep, "board", F.explode("rows").alias("r"))
     return out.select(*keep, *[F.col("board")[f].alias(f) for f in BOARD_FIELDS],
                       "r.candidato", "r.b", parse_count("r.votos").alias("votos"),
                       F.when(~F.col("r.extra"), elected_flag("r.mark")).alias("electo"))
