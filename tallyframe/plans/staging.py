@@ -14,9 +14,9 @@ from tallyframe.functions.scalars import parse_grouped_count, region_number, tab
 from tallyframe.operators.cleaning import PRESIDENTIAL, RESULT_TOTAL_LABELS, drop_label_rows
 from tallyframe.operators.hierarchy import path_columns, walk
 from tallyframe.operators.storage import kept_path, stored, write_parquet
+from tallyframe.operators.tallies import value_for_label
 from tallyframe.plans.crawl import territory
-from tallyframe.plans.results import (RESULTS_CTE_SQL, SQL_BASE_CTES, presidential_results, result_columns, shared_edges,
-                                      sql_walk_ctes)
+from tallyframe.plans.results import SQL_BASE_CTES, presidential_results, result_columns, shared_edges, sql_walk_ctes
 from tallyframe.plans.storage import stage_pending
 from tallyframe.session import apply_job_settings, materialize, new_run_dir
 from tallyframe.sources.csvtext import csv_split
@@ -42,20 +42,12 @@ def staged_records(files: DataFrame) -> DataFrame:
 
 
 def by_header_name(records: DataFrame) -> DataFrame:
-    """Each record's fields keyed by its own file's header; blank headers dropped.
+    """Each record's fields under the names of its own file's header.
 
     Columns are found by name, never by position, so files with reordered or missing columns
     line up; a column missing from a file is null there.
     """
-    pairs = F.arrays_zip(F.col("header").alias("h"), F.col("fields").alias("v"))
-    named = F.filter(pairs, lambda p: F.trim(p["h"]) != "")
-    def named_as(header):
-        return lambda p: p["h"] == F.lit(header)
-
-    cols = []
-    for header, name in staged_columns():
-        hit = F.filter(named, named_as(header))
-        cols.append(F.get(hit, 0)["v"].alias(name))
+    cols = [value_for_label(header, "header", "fields").alias(name) for header, name in staged_columns()]
     return records.select("path", "written_at", "record_pos", *cols)
 
 
