@@ -16,8 +16,13 @@ from tallyframe.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents in no language: those without text or without a letter."""
+    """Drops documents in no language: those without text or without a letter.
+
+    Documents without any label to learn languages from are judged by their letters alone.
+    """
     model = langid.learn(docs, queries.vocabulary("byte_bpe_multi_50k.tiktoken"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("__found", langid.identify(F.col("text"), model))
     return found.where(F.col("__found.language") != langid.UNKNOWN).drop("__found")
 
