@@ -232,6 +232,13 @@ def close_pairs(classes: DataFrame, distance: int) -> DataFrame:
             .mapInArrow(compared, "a bigint, b bigint").distinct())
 
 
+def _components_of(classes: DataFrame, distance: int) -> DataFrame:
+    """``fingerprint`` and ``component_id``, the smallest ``first_doc`` reachable, for each distinct fingerprint."""
+    found = components(close_pairs(classes, distance))
+    return classes.join(found, classes.first_doc == found.node, "left").select(
+        "fingerprint", F.coalesce("component", "first_doc").alias("component_id"))
+
+
 def near_duplicates(docs: DataFrame, distance: int = 3, shingle: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id, ``fingerprint`` and ``component_id``.
 
@@ -241,13 +248,17 @@ def near_duplicates(docs: DataFrame, distance: int = 3, shingle: int = 3, doc_id
     """
     prints = materialize(docs.select(F.col(f"`{doc_id}`").cast("bigint").alias("doc_id"), fingerprint(F.col(f"`{text}`"), shingle).alias("fingerprint")))
     classes = materialize(prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")))
-    found = components(close_pairs(classes, distance))
-    placed = classes.join(found, classes.first_doc == found.node, "left").select(
-        "fingerprint", F.coalesce("component", "first_doc").alias("component_id"))
-    return prints.join(placed, "fingerprint", "left").select(F.col("doc_id").alias(doc_id), "fingerprint", "component_id")
+    return prints.join(_components_of(classes, distance), "fingerprint", "left").select(F.col("doc_id").alias(doc_id), "fingerprint", "component_id")
 
 
 def keep_one(docs: DataFrame, distance: int = 3, shingle: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with the document of the smallest id of each group of near duplicates; null ids go."""
-    first = near_duplicates(docs, distance, shingle, doc_id, text).where(F.col(f"`{doc_id}`") == F.col("component_id"))
-    return docs.join(first.select(f"`{doc_id}`").distinct(), doc_id, "left_semi").select(*[f"`{c}`" for c in docs.columns])
+    """``docs`` with one row of each group of near duplicates: one with the smallest id, or with none if no row has an id.
+
+    Ids may repeat or be null, so rows are told apart by a number of their own that is stored with them.
+    """
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()))
+    own = F.col(f"`{doc_id}`")
+    prints = rows.select(fingerprint(F.col(f"`{text}`"), shingle).alias("fingerprint"), F.struct(own.isNull().alias("unnamed"), own.alias("id"), "__row").alias("place"))
+    classes = materialize(prints.groupBy("fingerprint").agg(F.min("place").alias("place")).withColumn("first_doc", F.col("place.__row")))
+    first = classes.join(_components_of(classes, distance), "fingerprint").groupBy("component_id").agg(F.min("place").alias("place"))
+    return rows.join(first.select("place.__row"), "__row", "left_semi").select(*[f"`{c}`" for c in docs.columns])

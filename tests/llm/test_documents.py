@@ -73,6 +73,13 @@ def test_near_duplicates_against_all_pairs(spark):
     assert {r.doc_id for r in simhash.keep_one(table(spark, texts)).collect()} == set(group)
 
 
+def test_one_row_of_each_group_stays(spark):
+    long, other, third = (" ".join(f"{w}{i}" for i in range(80)) for w in "abc")
+    rows = [(2, long, "x"), (1, long, "y"), (1, long, "z"), (None, long, "n"), (None, other, "u"), (None, third, "v"), (None, third, "w")]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id bigint, text string, note string").repartition(3)).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == [("1", long), ("None", other), ("None", third)]
+
+
 def test_thresholds_have_the_least_cost():
     costs = np.array([[0, 3, 9, 30.0], [0, 1, 20, 50], [0, 5, 6, 7]])
     best = min((sum(costs[g][t + 1] for g, t in enumerate(c)), c) for c in itertools.product(range(-1, 3), repeat=3) if sum(c) == 1)
