@@ -22,11 +22,19 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-
 IP = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?![0-9]|\.[0-9])"
 SSN = r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"
 DATE = r"(?<![0-9/.-])(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{2}[/.][0-9]{2}[/.](?:19|20)[0-9]{2})(?![0-9/-]|\.[0-9])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+# Where the valid card numbers of a text are put into its pattern.
+CARDS = "<cards>"
+# Card numbers in the usual groupings, looked for from every group of digits on; the longest first.
+GROUPED = [r"(?<![0-9])(?=([0-9]{4}(?:[ -][0-9]{4}){3}[ -][0-9]{3})(?![0-9]))",
+           r"(?<![0-9])(?=([0-9]{13,19}|[0-9]{4}(?:[ -]?[0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9]))"]
+# A card number in any other grouping. No group of it may start a value that is complete by itself.
+_NEXT = rf"(?!{IP}|{SSN}|{DATE}|(?<![0-9.-])[0-9]{{3}}-[0-9]{{3}}-[0-9]{{4}}(?![0-9]){CARDS})[0-9]"
+CARD = rf"(?<![0-9]){_NEXT}(?:[0-9]|[ -]{_NEXT}){{12,18}}(?![0-9])"
 PHONE = (r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}(?![0-9])"
          r"|(?<![0-9])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
          r"|(?<![0-9.-])[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}(?![0-9])")
-ANY = "|".join([EMAIL, IP, SSN, DATE, CARD, PHONE])
+_TEMPLATE = "|".join([EMAIL + CARDS, IP, SSN, DATE, CARD, PHONE])
+ANY = _TEMPLATE.replace(CARDS, "")
 
 _LONG = "bigint"
 
@@ -139,6 +147,15 @@ def pseudonym(value: Column, key: Column) -> Column:
             .when(whole(PHONE.replace(r"\1", r"[.-]")), _phone(key, value)).otherwise(value))
 
 
+def _pattern(text: Column) -> Column:
+    """``ANY`` for one text: its valid card numbers are found as they are, whatever numbers stand beside them."""
+    grouped = F.flatten(F.array(*[F.regexp_extract_all(text, F.lit(p), F.lit(1)) for p in GROUPED]))
+    valid = F.array_distinct(F.filter(grouped, lambda card: F.call_function("luhn_check", F.regexp_replace(card, "[^0-9]", ""))))
+    own = lambda cards: F.when(F.size(cards) == 0, F.lit(ANY)).otherwise(
+        F.replace(F.lit(_TEMPLATE), F.lit(CARDS), F.concat(F.lit("|(?<![0-9])(?:"), F.array_join(cards, "|"), F.lit(")(?![0-9])"))))
+    return _with(valid, own)
+
+
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text`` replaced and a column ``n_pseudonyms`` of replaced values.
 
@@ -149,10 +166,10 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     from tallyframe.llm.storage import replacing
 
     own, secret = F.col(f"`{text}`"), F.lit(key)
-    found = F.when(own.rlike(ANY), F.regexp_extract_all(own, F.lit(ANY), F.lit(0)))
-    marked = replacing(docs, ["n_pseudonyms"]).withColumn("__found", found)
+    marked = replacing(docs, ["n_pseudonyms"]).withColumn("__pattern", F.when(own.rlike(ANY), _pattern(own)))
+    marked = marked.withColumn("__found", F.regexp_extract_all(own, F.col("__pattern"), F.lit(0)))
     marked = marked.withColumn("__new", F.transform("__found", lambda value: pseudonym(value, secret)))
-    changed = F.array_join(F.zip_with(F.split(own, ANY, -1), "__new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    changed = F.array_join(F.zip_with(F.split(own, F.col("__pattern"), -1), "__new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     count = F.size(F.filter(F.zip_with("__found", "__new", lambda a, b: a != b), lambda x: x))
     return marked.select(*[F.when(F.col("__found").isNull(), own).otherwise(changed).alias(c) if c == text else F.col(f"`{c}`")
                            for c in marked.columns if not c.startswith("__")],

@@ -109,6 +109,20 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert [rows[i].text for i in range(2, 6)] == texts[2:] and all(rows[i].n_pseudonyms == 0 for i in range(2, 6))
 
 
+def test_values_beside_other_numbers_are_found(spark):
+    values = {  # made-up text around made-up values
+        "4111111111111111 12/27": ["4111111111111111"], "4111 1111 1111 1111 123": ["4111 1111 1111 1111"],
+        "7 4111-1111-1111-1111 12": ["4111-1111-1111-1111"], "3782 822463 10005 1234": ["3782 822463 10005"],
+        "room 1200 619-555-0053": ["619-555-0053"], "619-555-0053 619-555-0054": ["619-555-0053", "619-555-0054"],
+        "619-555-0053 1234": ["619-555-0053"], "2021 123-45-6789": ["123-45-6789"], "1200 12345678 10.20.30.40": ["10.20.30.40"],
+        "12 34567890 2021-03-04": ["2021-03-04"], "41111 11111 111111": ["41111 11111 111111"]}
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymise(table(spark, list(values)), "key").collect()}
+    for i, (text, private) in enumerate(values.items()):
+        around = re.split("|".join(map(re.escape, private)), text)
+        assert rows[i].n_pseudonyms == len(private) and not any(v in rows[i].text for v in private), text
+        assert re.fullmatch(r"[\d .-]+".join(map(re.escape, around)), rows[i].text), text
+
+
 def test_the_network_is_a_permutation(spark):
     pairs = spark.range(7 * 13).select((F.col("id") / 13).cast("bigint").alias("a"), (F.col("id") % 13).alias("b"))
     out = pairs.select(pseudonyms.permuted("t", F.lit("k"), F.col("a"), F.lit(7), F.col("b"), F.lit(13)).alias("p")).select("p.*").distinct()
