@@ -89,9 +89,9 @@ def data_start(source, member: Member) -> int:
 
 
 class Record(NamedTuple):
-    """A web page as a WARC record; ``payload`` is None for a revisit."""
+    """A web page as a WARC record; ``payload`` is None for a revisit, ``record_id`` for a page without an id."""
 
-    record_id: int
+    record_id: int | None
     url: str | None
     payload_bytes: int
     payload_digest: str
@@ -105,7 +105,8 @@ def to_warc(record: Record, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {record.payload_bytes}\r\n\r\n".encode()
     digest = base64.b32encode(bytes.fromhex(record.payload_digest)).decode()
     block = http + (record.payload or b"")
-    head = [f"WARC-Type: {'response' if record.refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{record.record_id}>",
+    own_id = f"urn:uuid:{uuid.uuid4()}" if record.record_id is None else f"urn:page:{record.record_id}"
+    head = [f"WARC-Type: {'response' if record.refers_to is None else 'revisit'}", f"WARC-Record-ID: <{own_id}>",
             f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{digest}"]
     head += [f"WARC-Target-URI: {url}"] if record.url is not None else []
     head += [f"WARC-Refers-To: <urn:page:{record.refers_to}>", f"WARC-Profile: {PROFILE}"] if record.refers_to is not None else []
@@ -121,7 +122,7 @@ def from_warc(data: bytes) -> Record:
     http, _, payload = block.partition(b"\r\n\r\n")
     length = int(next(x for x in http.decode().split("\r\n") if x.startswith("Content-Length: ")).split(": ")[1])
     digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    number = lambda name: int(fields[name].strip("<>").rsplit(":", 1)[1]) if name in fields else None
+    number = lambda name: int(fields[name][len("<urn:page:"):-1]) if fields.get(name, "").startswith("<urn:page:") else None
     revisit = fields["WARC-Type"] == "revisit"
     if not revisit:
         import hashlib
@@ -167,20 +168,22 @@ def read_package(source, wanted: set[int] | None = None) -> Iterator[Record]:
 def with_revisits(pages: DataFrame, payload: str = "payload", record_id: str = "record_id", least: int = 1000) -> DataFrame:
     """Adds ``payload_digest`` and ``refers_to``: the largest id with an equal payload of ``least`` bytes or more.
 
-    ``refers_to`` is null for that largest id, for shorter payloads and for those that occur once.
+    ``refers_to`` is null for that largest id, for shorter payloads, for those that occur once and
+    for those whose rows all lack an id.
     """
     hashed = pages.withColumn("payload_digest", F.sha1(F.col(payload)))
     repeated = (hashed.where(F.octet_length(payload) >= least).groupBy("payload_digest")
                 .agg(F.max(record_id).alias("__last"), F.count("*").alias("__n")).where("__n > 1").drop("__n"))
     joined = hashed.join(repeated, "payload_digest", "left")
-    return joined.withColumn("refers_to", F.when(F.col("__last") != F.col(record_id), F.col("__last"))).drop("__last")
+    return joined.withColumn("refers_to", F.when(~F.col("__last").eqNullSafe(F.col(record_id)), F.col("__last"))).drop("__last")
 
 
 def write(pages: DataFrame, page_id: str = "page_id", url: str = "url", payload: Column | str = "html", date: str = "2020-01-01T00:00:00Z") -> str:
     """Writes every page as a WARC record and returns the folder of the packages.
 
     Payloads are the text in UTF-8; a null text is an empty payload. A payload that repeats is
-    stored once. Page ids must not be null; a repeated id gives a record for each row. The list of
+    stored once, unless no page that has it has an id to refer to. A page without an id gets a random
+    record id and is read back without one; a repeated id gives a record for each row. The list of
     finished packages is written last, so those of failed attempts are never read.
     """
     folder = storage.work_folder(pages.sparkSession, "web-archives")

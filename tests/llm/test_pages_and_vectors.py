@@ -44,6 +44,15 @@ def test_repeated_pages_are_revisits(spark):
     assert warczip.read(spark, empty).count() == 0
 
 
+def test_pages_without_an_id_are_read_back(spark):
+    shared, unnamed = "a" * 2000, "b" * 2000
+    pages = [(None, "p", shared), (4, "q", shared), (None, "r", unnamed), (None, "s", unnamed), (None, None, None)]
+    folder = warczip.write(spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(2))
+    rows = [(r.record_id, r.url, r.refers_to, r.payload and r.payload.decode()) for r in warczip.read(spark, folder).collect()]
+    assert sorted(rows, key=str) == sorted([(None, "p", 4, None), (4, "q", None, shared), (None, "r", None, unnamed),
+                                            (None, "s", None, unnamed), (None, None, None, b"")], key=str)
+
+
 # --- main text; the pages are made up ---
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
