@@ -3,8 +3,8 @@
 Every token depends on its context: the nearest word before it that is among the corpus' most
 frequent ones, or the start of the text. Each context is a restaurant whose customers are the
 tokens seen after it; a table sends one customer to the parent restaurant that all contexts share,
-whose own base is uniform over the vocabulary. Seatings are sampled by Gibbs, and the predictive
-probabilities are averaged over the samples.
+whose own base is uniform over the vocabulary. Seatings are sampled by Gibbs: every sweep draws all
+dishes' numbers of tables anew, and the predictive probabilities are averaged over the samples.
 
 The corpus is handled in blocks of texts. A block sends each distinct pair of context and word
 once to the task that owns the word, where all customers of the word meet, and gets the word's part
@@ -15,6 +15,7 @@ occurrences are ever gathered, however frequent it is.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,7 @@ CONTEXTS, CANDIDATES = 1000, 5000
 # Text in a block, and text whose words one task owns, in bytes.
 TEXT_BYTES, SHARE_BYTES = 5 << 20, 16 << 20
 SWEEPS, BURN_IN = 12, 4
+SAMPLES = SWEEPS - BURN_IN
 DISCOUNT, STRENGTH = 0.75, 5.0
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 1.0
 END = np.uint64(0x5EED_0F_E0_DD)
@@ -79,40 +81,111 @@ def block(raw: np.ndarray, offsets: np.ndarray, frequent: np.ndarray, owners: in
     return Block(sizes, rank[pairs], words[order], np.bincount(word, minlength=len(words)), context, owner[order])
 
 
-def seat(customers: np.ndarray, weight: Callable[[np.ndarray], np.ndarray], discount: float, draw: np.random.Generator) -> np.ndarray:
-    """The mean number of tables of each dish over Gibbs samples of the seating.
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """The logarithm of the gamma function of positive numbers, by Stirling's series from eight on."""
+    small = np.flatnonzero(x < 8)
+    high = x.astype(float)
+    high[small] += 8
+    out = (high - 0.5) * np.log(high) - high + 0.5 * np.log(2 * np.pi) + (1 - (1 / 30 - 1 / (105 * high**2)) / high**2) / (12 * high)
+    out[small] -= np.log(x[small, None] + np.arange(8)).sum(axis=1)
+    return out
+
+
+class Seatings:
+    """The summed weight of all ways to seat n customers at t tables, a generalised Stirling number.
+
+    Up to ``EXACT`` customers it comes from the recurrence. Beyond, n! / (t! discount**t) times the
+    chance that t draws of a Sibuya distribution add up to n is the same number, and a saddle point
+    gives that chance. What it is off by for few tables depends on t / n**discount alone when n is
+    large, and the last exact row shows it.
+    """
 
-    In each sweep one customer of every dish gets up and sits down anew: at a table with weight
-    size minus discount, or at a new one with the weight that ``weight`` gives for the current
-    numbers of tables.
+    EXACT = 256
+
+    def __init__(self, discount: float):
+        self.discount = discount
+        self.exact = np.full((self.EXACT + 1, self.EXACT + 1), -np.inf)
+        self.exact[0, 0] = 0
+        t = np.arange(1, self.EXACT + 1)
+        for n in range(self.EXACT):
+            with np.errstate(divide="ignore"):
+                self.exact[n + 1, 1:] = np.logaddexp(self.exact[n, :-1], self.exact[n, 1:] + np.log(np.maximum(n - discount * t, 0)))
+        odds = np.linspace(-21, 110, 20_000)  # of the saddle point x against 1 - x, as a logarithm
+        log_x, log_q = -np.logaddexp(0, -odds), -np.logaddexp(0, odds)
+        x, chance = np.exp(log_x), -np.expm1(discount * log_q)
+        few = (1 - discount) * x / 2
+        over = np.where(x < 1e-4, few, discount * np.exp(log_x + (discount - 1) * log_q) / chance - 1)
+        spread = np.where(x < 1e-4, few, (1 + over) * ((1 - discount) * np.exp(odds) - over))
+        self.over, self.points = np.log(over), np.stack([log_x, np.log(chance), np.log(spread)])
+        t = t[:self.EXACT // 2]
+        n = np.full(len(t), self.EXACT)
+        self.share, self.off = self._share(n, t), self.exact[self.EXACT, t] - self._saddle(n, t)
+
+    def _share(self, n: np.ndarray, t: np.ndarray) -> np.ndarray:
+        return np.log(t) - self.discount * np.log(n)
+
+    def _saddle(self, n: np.ndarray, t: np.ndarray) -> np.ndarray:
+        log_x, log_chance, log_spread = (np.interp(np.log(np.maximum(n - t, 1e-3) / t), self.over, p) for p in self.points)
+        chance = t * log_chance - n * log_x - 0.5 * np.log(2 * np.pi * (t * np.exp(log_spread) + 1 / 6))
+        return _log_gamma(n + 1) - _log_gamma(t + 1) - t * np.log(self.discount) + np.where(n == t, t * np.log(self.discount), chance)
+
+    def log(self, n: np.ndarray, t: np.ndarray) -> np.ndarray:
+        out = self.exact[np.minimum(n, self.EXACT), np.minimum(t, self.EXACT)]
+        many = np.flatnonzero(n > self.EXACT)
+        share = self._share(n[many], t[many])
+        fewer = np.minimum(0, share - self.share[0]) * (1 - 0.5 / (1 - self.discount))  # a power law below the exact row
+        out[many] = self._saddle(n[many], t[many]) + np.interp(share, self.share, self.off) + fewer
+        return out
+
+
+@lru_cache(maxsize=4)
+def seatings(discount: float) -> Seatings:
+    return Seatings(discount)
+
+
+def draw_tables(customers: np.ndarray, prior: Callable[[np.ndarray, np.ndarray], np.ndarray], discount: float, draw: np.random.Generator) -> np.ndarray:
+    """Draws each dish's number of tables from its distribution given everything else.
+
+    ``prior(dish, t)`` is the logarithm of what t new tables of a dish weigh. The distribution has
+    one peak; numbers of tables too far from it to be ever drawn are left out.
     """
-    tables, mean, samples = np.ones(len(customers)), np.zeros(len(customers)), 0
+    tables, ways = np.ones(len(customers), dtype=np.int64), seatings(discount)
+    weight = lambda dish, t: ways.log(customers[dish], t) + prior(dish, t)
     many = np.flatnonzero(customers > 1)
-    count = customers[many]
-    start = np.clip(1 + draw.poisson(np.minimum(weight(tables)[many] * np.log(count + 1), count)), 1, count)
-    dish = np.repeat(np.arange(len(many)), start)
-    seats = np.repeat(count // start, start)
-    seats[np.cumsum(start) - 1] += count % start
-    for sweep in range(SWEEPS):
-        filled = np.cumsum(seats)
-        last = np.searchsorted(dish, np.arange(len(many)), side="right") - 1
-        seats[np.searchsorted(filled, filled[last] - draw.integers(1, count + 1), side="right")] -= 1
-        tables[many] = np.bincount(dish, seats > 0, len(many))
-        new = weight(tables)[many]
-        pull = np.where(seats > 0, seats - discount, 0)
-        filled = np.cumsum(pull)
-        own = np.bincount(dish, pull, len(many))
-        point = draw.random(len(many)) * (own + new)
-        joins = point < own
-        chosen = np.searchsorted(filled, (filled[last] - own + point)[joins], side="right")
-        np.add.at(seats, np.clip(chosen, (np.searchsorted(dish, np.arange(len(many))))[joins], last[joins]), 1)
-        dish, seats = np.concatenate([dish[seats > 0], np.flatnonzero(~joins)]), np.concatenate([seats[seats > 0], np.ones((~joins).sum(), seats.dtype)])
-        order = np.argsort(dish, kind="stable")
-        dish, seats = dish[order], seats[order]
-        tables[many] = np.bincount(dish, minlength=len(many))
-        if sweep >= BURN_IN:
-            mean, samples = mean + tables, samples + 1
-    return mean / samples
+    if not len(many):
+        return tables
+    low, high = np.ones(len(many), dtype=np.int64), customers[many].astype(np.int64)
+    open_ = np.flatnonzero(high > 16)
+    peak = (low[open_], high[open_])
+    while (peak[0] < peak[1]).any():
+        middle = (peak[0] + peak[1]) // 2
+        up = (weight(many[open_], np.minimum(middle + 1, high[open_])) > weight(many[open_], middle)) & (peak[0] < peak[1])
+        peak = np.where(up, middle + 1, peak[0]), np.where(up, peak[1], middle)
+    top = weight(many[open_], peak[0])
+    for side, end in ((-1, low), (1, high)):  # the last number on each side that weighs e**-30 of the peak or more
+        near, far = peak[0].copy(), end[open_].copy()
+        while (near != far).any():
+            middle = near + side * ((np.abs(far - near) + 1) // 2)
+            inside = weight(many[open_], middle) > top - 30
+            near, far = np.where(inside, middle, near), np.where(inside, far, middle - side)
+        end[open_] = near
+    widths = high - low + 1
+    for part in np.split(np.arange(len(many)), np.flatnonzero(np.diff(np.cumsum(widths) // 2_000_000)) + 1):
+        width = widths[part]
+        first = np.cumsum(width) - width
+        t = np.arange(int(width.sum())) - np.repeat(first - low[part], width)
+        logs = weight(np.repeat(many[part], width), t)
+        filled = np.cumsum(np.exp(logs - np.repeat(np.maximum.reduceat(logs, first), width)))
+        before = np.where(first > 0, filled[first - 1], 0)
+        at = np.searchsorted(filled, before + draw.random(len(part)) * (filled[first + width - 1] - before), side="right")
+        tables[many[part]] = t[np.clip(at, first, first + width - 1)]
+    return tables
+
+
+def seat(customers: np.ndarray, weight: Callable[[np.ndarray], np.ndarray], discount: float, draw: np.random.Generator) -> np.ndarray:
+    """Draws each dish's number of tables where a new table's ``weight`` doesn't depend on the dish's own ones."""
+    new = np.log(weight(np.ones(len(customers))))
+    return draw_tables(customers, lambda dish, t: t * new[dish], discount, draw)
 
 
 def _pack(*arrays: np.ndarray) -> bytes:
@@ -136,9 +209,10 @@ def _unpack(data: bytes, *kinds: str) -> Iterator[np.ndarray]:
 def answers(requests: list[bytes], contexts: int, owners: int, seed: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Seats the customers of one owner's words and answers each block's request.
 
-    An answer has each word's count and its customers in the root less the discount of its tables,
-    and each pair's customers less the discount. Besides, the customers and tables of each context,
-    and the owner's tokens, words, root customers and root tables.
+    An answer has each word's count, its customers in the root less the discount of its tables in
+    each sample, and each pair's customers less the mean discount. Besides, the customers of each
+    context and its tables in each sample, and the owner's tokens, words, and root customers and root
+    tables in each sample.
     """
     parts = [list(_unpack(r, "w<u8", "w<u2", "p<u2", "p<u4")) for r in requests]
     words, of_word = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
@@ -149,44 +223,62 @@ def answers(requests: list[bytes], contexts: int, owners: int, seed: int) -> tup
     seen = np.flatnonzero(counts)
     word, context = np.divmod(pairs[seen], contexts)
     draw = np.random.default_rng(seed)
-    tables, root, known = np.zeros(len(pairs)), np.zeros(len(words)), np.bincount(word, counts[seen], len(words))
-    customers = np.zeros(len(words))
+    known = np.bincount(word, counts[seen], len(words))
+    tables, rest = np.zeros(len(pairs)), np.zeros((SAMPLES, len(words)), np.float32)
+    by_context, root_sums = np.zeros((1 + SAMPLES, contexts)), np.zeros((2, SAMPLES))
+    by_context[0] = np.bincount(context, counts[seen], contexts)
     if len(seen):
-        def weight(now: np.ndarray) -> np.ndarray:  # words are dealt evenly, so the whole has ``owners`` times these tables
-            served = np.bincount(word, now, len(words))
-            return (STRENGTH + DISCOUNT * owners * np.bincount(context, now, contexts))[context] * served[word] / (owners * now.sum())
-
-        tables[seen] = seat(counts[seen].astype(np.int64), weight, DISCOUNT, draw)
-        customers = np.bincount(word, tables[seen], len(words))
-        dishes = np.flatnonzero(known)
-        root[dishes] = seat(np.maximum(1, np.rint(customers[dishes])).astype(np.int64),
-                            lambda now: np.full(len(now), (ROOT_STRENGTH + ROOT_DISCOUNT * owners * now.sum()) / (owners * len(now) + 1)), ROOT_DISCOUNT, draw)
-    less, rest = (counts - DISCOUNT * tables).astype(np.float32), np.maximum(0, customers - ROOT_DISCOUNT * root).astype(np.float32)
+        customers, dishes = counts[seen].astype(np.int64), np.flatnonzero(known)
+        now, root = np.ones(len(seen), dtype=np.int64), np.zeros(len(words))
+        root[dishes] = 1
+        for sweep in range(SWEEPS):
+            # words are dealt evenly, so all owners together have ``owners`` times these tables
+            others = STRENGTH / DISCOUNT + owners * np.bincount(context, now, contexts)[context] - now
+            new = (ROOT_STRENGTH + ROOT_DISCOUNT * owners * root.sum()) / (owners * len(dishes) + 1)
+            served = np.bincount(word, now, len(words))[word] - now
+            own = served - ROOT_DISCOUNT * np.minimum(root[word], served)
+            scale = np.log(DISCOUNT / (ROOT_STRENGTH + owners * now.sum()))
+
+            def prior(dish: np.ndarray, t: np.ndarray) -> np.ndarray:
+                first = np.where(own[dish] > 0, own[dish], 1 - ROOT_DISCOUNT) + new  # weight in the root once the word is served there
+                later = t - (own[dish] <= 0)
+                return t * scale + _log_gamma(others[dish] + t) - _log_gamma(others[dish]) + _log_gamma(first + later) - _log_gamma(first)
+
+            now = draw_tables(customers, prior, DISCOUNT, draw)
+            sent = np.bincount(word, now, len(words))
+            root[dishes] = seat(sent[dishes].astype(np.int64), lambda t: np.full(len(t), new), ROOT_DISCOUNT, draw)
+            if sweep >= BURN_IN:
+                k = sweep - BURN_IN
+                tables[seen] += now / SAMPLES
+                rest[k], by_context[1 + k], root_sums[:, k] = sent - ROOT_DISCOUNT * root, np.bincount(context, now, contexts), (sent.sum(), root.sum())
+    less = (counts - DISCOUNT * tables).astype(np.float32)
     ends = np.cumsum([0, *(len(p[2]) for p in parts)])
-    out = [_pack(np.array([len(p[0]), len(p[2])], np.int64), known[of_word[a:b]].astype(np.uint64), rest[of_word[a:b]], less[of_pair[c:d]])
+    out = [_pack(np.array([len(p[0]), len(p[2])], np.int64), known[of_word[a:b]].astype(np.uint64), rest[:, of_word[a:b]], less[of_pair[c:d]])
            for p, a, b, c, d in zip(parts, starts, starts[1:], ends, ends[1:])]
-    by_context = np.stack([np.bincount(context, v[seen], contexts) for v in (counts, tables)]) if len(seen) else np.zeros((2, contexts))
-    return out, by_context, np.array([known.sum(), (known > 0).sum(), customers.sum(), root.sum()])
+    return out, by_context, np.array([known.sum(), (known > 0).sum(), *root_sums.ravel()])
 
 
 class Totals(NamedTuple):
-    """What all owners together say of the contexts and of the root."""
+    """What all owners together say of the contexts and of the root; tables and the root's customers by sample."""
 
     customers: np.ndarray
     tables: np.ndarray
     tokens: float
     words: float
-    root_customers: float
-    root_tables: float
+    root_customers: np.ndarray
+    root_tables: np.ndarray
 
 
 def scores(own: Block, replies: list[bytes], totals: Totals) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each text of a block: known tokens, base score and score (base-10 logarithms)."""
-    parts = [list(_unpack(r, "w<u8", "w<f4", "p<f4")) for r in replies]
-    known, rest, less = (np.concatenate([p[i] for p in parts]).astype(float) for i in range(3))
-    root = (rest + (ROOT_STRENGTH + ROOT_DISCOUNT * totals.root_tables) / (totals.words + 1)) / (ROOT_STRENGTH + totals.root_customers)
+    parts = [list(_unpack(r, "w<u8", *["w<f4"] * SAMPLES, "p<f4")) for r in replies]
+    known, *rest, less = (np.concatenate(p).astype(float) for p in zip(*parts))
     c = own.contexts
-    chance = (less + (STRENGTH + DISCOUNT * totals.tables[c]) * np.repeat(root, own.per_word)) / (STRENGTH + totals.customers[c])
+    chance = less
+    for own_rest, tables, customers, root_tables in zip(rest, totals.tables, totals.root_customers, totals.root_tables):
+        root = (own_rest + (ROOT_STRENGTH + ROOT_DISCOUNT * root_tables) / (totals.words + 1)) / (ROOT_STRENGTH + customers)
+        chance = chance + (STRENGTH + DISCOUNT * tables[c]) * np.repeat(root, own.per_word) / SAMPLES
+    chance = chance / (STRENGTH + totals.customers[c])
     base = np.log10((known + 0.1) / (totals.tokens + 0.1 * (totals.words + 1)))
     rows = np.repeat(np.arange(len(own.sizes)), own.sizes)
     total = lambda values: np.bincount(rows, values[own.pairs], len(own.sizes))
@@ -250,17 +342,21 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
     replies = materialize(rows.mapInArrow(asked, "owner bigint, block bigint, request binary").groupBy("owner").applyInArrow(
         answered, "owner bigint, block bigint, reply binary"))
 
+    size_of_totals = (1 + SAMPLES) * contexts + 2 + 2 * SAMPLES
+
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * contexts + 4)
+        total = np.zeros(size_of_totals)
         for batch in batches:
             for reply in batch.column(0).to_pylist():
                 total += np.frombuffer(reply)
         yield pa.RecordBatch.from_pydict({"cell": np.arange(len(total)), "n": total})
 
-    cells = np.zeros(2 * contexts + 4)
+    cells = np.zeros(size_of_totals)
     for cell, n in replies.where("block is null").select("reply").mapInArrow(summed, "cell bigint, n double").groupBy("cell").agg(F.sum("n")).collect():
         cells[cell] = n
-    totals = Totals(cells[:contexts], cells[contexts:2 * contexts], *cells[2 * contexts:].tolist())
+    by_context, (tokens, words), by_sample = np.split(cells, [(1 + SAMPLES) * contexts, (1 + SAMPLES) * contexts + 2])
+    customers, *tables = by_context.reshape(-1, contexts)
+    totals = Totals(customers, np.array(tables), float(tokens), float(words), *by_sample.reshape(2, SAMPLES))
     kind = dict(rows.dtypes)["id"]
     arrow_id = pa.int64() if kind in ("bigint", "int", "smallint") else pa.string()
 

@@ -194,6 +194,22 @@ def test_seatings_have_at_least_one_table_a_dish():
     assert ((tables >= 1) & (tables <= customers)).all() and tables[0] == 1
 
 
+def test_numbers_of_tables_follow_their_distribution():
+    ways, n = pitmanyor.seatings(0.75), 600
+    row = np.array([0.0])  # logarithms for 1, 2, ... tables
+    for k in range(1, n):
+        row = np.logaddexp(np.append(row + np.log(k - 0.75 * np.arange(1, k + 1)), -np.inf), np.append(-np.inf, row))
+    assert np.abs(ways.log(np.full(n, n), np.arange(1, n + 1)) - row).max() < 0.05
+    draw = np.random.default_rng(5)
+    for new in (0.01, 3.0, 400.0):
+        chance = np.exp(row + np.arange(1, n + 1) * np.log(new) - (row + np.arange(1, n + 1) * np.log(new)).max())
+        mean = (chance * np.arange(1, n + 1)).sum() / chance.sum()
+        tables = pitmanyor.seat(np.full(4000, n), lambda now: np.full(len(now), new), 0.75, draw)
+        assert abs(tables.mean() - mean) < 0.02 * mean + 0.01
+    frequent = pitmanyor.seat(np.full(500, 100_000), lambda now: np.full(len(now), 20.0), 0.75, draw)
+    assert abs(frequent.mean() - (1 + 20 / 0.75)) < 1  # with this many customers, one table and a Poisson number of others
+
+
 def test_empty_tables(spark):
     empty, items = table(spark, []), spark.createDataFrame([], "item_id bigint, text string")
     assert decontaminate.find_overlaps(empty, items).count() == 0 == simhash.near_duplicates(empty).count()
