@@ -33,6 +33,8 @@ CONTEXTS, CANDIDATES = 1000, 5000
 TEXT_BYTES, SHARE_BYTES = 5 << 20, 16 << 20
 SWEEPS, BURN_IN = 12, 4
 SAMPLES = SWEEPS - BURN_IN
+# Dishes whose tables are drawn at once, and numbers of tables weighed at once.
+DRAWN = 100_000
 DISCOUNT, STRENGTH = 0.75, 5.0
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 1.0
 END = np.uint64(0x5EED_0F_E0_DD)
@@ -87,7 +89,10 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     high = x.astype(float)
     high[small] += 8
     out = (high - 0.5) * np.log(high) - high + 0.5 * np.log(2 * np.pi) + (1 - (1 / 30 - 1 / (105 * high**2)) / high**2) / (12 * high)
-    out[small] -= np.log(x[small, None] + np.arange(8)).sum(axis=1)
+    below = x[small].astype(float)
+    for step in range(1, 8):
+        below *= x[small] + step
+    out[small] -= np.log(below)
     return out
 
 
@@ -152,9 +157,16 @@ def draw_tables(customers: np.ndarray, prior: Callable[[np.ndarray, np.ndarray],
     tables, ways = np.ones(len(customers), dtype=np.int64), seatings(discount)
     weight = lambda dish, t: ways.log(customers[dish], t) + prior(dish, t)
     many = np.flatnonzero(customers > 1)
-    if not len(many):
-        return tables
-    low, high = np.ones(len(many), dtype=np.int64), customers[many].astype(np.int64)
+    for start in range(0, len(many), DRAWN):
+        part = many[start:start + DRAWN]
+        tables[part] = _drawn(part, customers[part], weight, draw)
+    return tables
+
+
+def _drawn(many: np.ndarray, customers: np.ndarray, weight: Callable[[np.ndarray, np.ndarray], np.ndarray], draw: np.random.Generator) -> np.ndarray:
+    """The numbers of tables of the dishes ``many``, drawn by their logarithmic ``weight``."""
+    tables = np.ones(len(many), dtype=np.int64)
+    low, high = np.ones(len(many), dtype=np.int64), customers.astype(np.int64)
     open_ = np.flatnonzero(high > 16)
     peak = (low[open_], high[open_])
     while (peak[0] < peak[1]).any():
@@ -170,7 +182,7 @@ def draw_tables(customers: np.ndarray, prior: Callable[[np.ndarray, np.ndarray],
             near, far = np.where(inside, middle, near), np.where(inside, far, middle - side)
         end[open_] = near
     widths = high - low + 1
-    for part in np.split(np.arange(len(many)), np.flatnonzero(np.diff(np.cumsum(widths) // 2_000_000)) + 1):
+    for part in np.split(np.arange(len(many)), np.flatnonzero(np.diff(np.cumsum(widths) // DRAWN)) + 1):
         width = widths[part]
         first = np.cumsum(width) - width
         t = np.arange(int(width.sum())) - np.repeat(first - low[part], width)
@@ -178,7 +190,7 @@ def draw_tables(customers: np.ndarray, prior: Callable[[np.ndarray, np.ndarray],
         filled = np.cumsum(np.exp(logs - np.repeat(np.maximum.reduceat(logs, first), width)))
         before = np.where(first > 0, filled[first - 1], 0)
         at = np.searchsorted(filled, before + draw.random(len(part)) * (filled[first + width - 1] - before), side="right")
-        tables[many[part]] = t[np.clip(at, first, first + width - 1)]
+        tables[part] = t[np.clip(at, first, first + width - 1)]
     return tables
 
 
@@ -272,7 +284,7 @@ class Totals(NamedTuple):
 def scores(own: Block, replies: list[bytes], totals: Totals) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each text of a block: known tokens, base score and score (base-10 logarithms)."""
     parts = [list(_unpack(r, "w<u8", *["w<f4"] * SAMPLES, "p<f4")) for r in replies]
-    known, *rest, less = (np.concatenate(p).astype(float) for p in zip(*parts))
+    known, *rest, less = (np.concatenate(p) for p in zip(*parts))
     c = own.contexts
     chance = less
     for own_rest, tables, customers, root_tables in zip(rest, totals.tables, totals.root_customers, totals.root_tables):
