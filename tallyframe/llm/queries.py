@@ -8,7 +8,9 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import decontaminate, langid, maintext, neighbours, packing, pitmanyor, pseudonyms, simhash, tokenfile, warczip
+from tallyframe.llm import (decontaminate, langid, maintext, neighbours, packing, pitmanyor, prefixtrie, pseudonyms, simhash,
+                            tokencount, tokenfile, warczip, whitening)
+from tallyframe.session import materialize
 from tallyframe.sources.tables import read_table
 
 
@@ -99,3 +101,36 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log probability of every document under a model that a tenth of them is held out from."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return pitmanyor.score(docs, F.crc32(F.col("doc_id").cast("string")) % 10 == 0)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it has more than ``limit`` tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                          tokencount.token_count(F.col("text"), vocabulary("byte_bpe_50k.json")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's place along the four main directions of all distinct ones."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+
+
+def branched_conversations(turns: DataFrame) -> DataFrame:
+    """Conversations in families of a hundred, each going on from up to five opening turns of its family's first.
+
+    A conversation numbered c takes the first h turns of the family's first conversation in place of its own
+    first h, with h from 0 to 5 by the checksum of c.
+    """
+    number = F.col("conv_id")
+    first = turns.where(F.pmod(number, F.lit(100)) == 0).select(number.alias("family"), F.slice("turns", 1, 5).alias("opening"))
+    own = turns.withColumn("family", number - F.pmod(number, F.lit(100))).withColumn("h", (F.crc32(number.cast("string")) % 6).cast("int"))
+    opening = F.slice(F.coalesce("opening", F.array()), F.lit(1), F.col("h"))
+    rest = F.slice("turns", F.col("h") + 1, F.size("turns"))
+    return own.join(first, "family", "left").select("conv_id", F.concat(opening, rest).alias("turns"))
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefix tree of branched conversations: who shares which opening, and the text that sharing saves."""
+    turns = materialize(prefixtrie.conversation_turns(read_table(spark, data_dir, "conversations")))
+    return prefixtrie.prefix_nodes(branched_conversations(turns))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyframe.llm import packing, spans, storage, tokenfile, tokens
+from tallyframe.llm import packing, spans, storage, tokencount, tokenfile, tokens
 
 # made-up texts with runs of white space, wide spaces, accents, contractions and a special token's name
 TEXTS = ["", None, "  a  b", "a\n b\t\tc  ", "é   b", "don't stop.Now... I'm é! é. É.", "<|x|> a", "é , ́x ÀÉ ß Σας ΣΑΣ.", "日本 語。 a",
@@ -81,3 +81,23 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert packing.pack(empty, path("byte_bpe_50k.json"), end_id=0).count() == 0
     assert tokenfile.read(spark, tokenfile.write(empty, path("word_bpe_49k.json"), end_id=1, lower_case=True)).count() == 0
+
+
+def test_token_counts_match_the_library(spark):
+    rng = np.random.default_rng(4)
+    parts = [*"aaabcdeE  \n\t.,!'s12é\u3000\x1c\x85日́", " the", "<|endoftext|>", "'ll", " "]
+    drawn = ["".join(rng.choice(parts, size=n)) for n in rng.integers(1, 60, 2000)]
+    letters = "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), size=30_000))
+    texts = [*TEXTS, "a" * 1001, "<|endoftext|>", "a <|endoftext|> b<|endoftext|>", letters, *drawn]
+    frame = documents(spark, texts)
+    found = dict(frame.select("doc_id", tokencount.token_count(frame.text, path("byte_bpe_50k.json"))).collect())
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(path("byte_bpe_50k.json"))
+    assert found == {i: len(library.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
+
+
+def test_equal_pairs_are_merged_from_the_left():
+    counter = tokencount.TokenCounter(path("byte_bpe_50k.json"))
+    a = counter.symbols[ord("a")]
+    assert counter.merged_sizes(np.full(7, a), np.array([1, 2, 4])).tolist() == [len(plain_ids("byte_bpe_50k.json", "a" * n)) for n in (1, 2, 4)]
