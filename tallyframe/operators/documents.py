@@ -1,4 +1,4 @@
-"""Fetched documents: validity, the current document of every URL, and version counts.
+"""Fetched documents: validity and the current document of every URL.
 
 The *current document* of a URL is the body of its latest successful fetch whose body is valid
 JSON, ordered by ``fetched_at`` and then ``fetch_id``. Error pages, cut-short bodies and failed
@@ -45,34 +45,6 @@ def current_documents(fetches: DataFrame, kind: str | None = None, elections: li
     return usable.groupBy("url").agg(latest.alias("d")).select("url", "d.*")
 
 
-def _latest(columns: list[str]) -> F.Column:
-    return F.max_by(F.struct(*columns), F.struct("fetched_at", "fetch_id"))
-
-
-def latest_per_version(documents: DataFrame) -> DataFrame:
-    """The latest fetch of every distinct (url, body_hash) among usable documents."""
-    rest = [c for c in DOC_COLUMNS if c != "url"]
-    return documents.groupBy("url", "body_hash").agg(_latest(rest).alias("d")).select("url", "body_hash", "d.*")
-
-
-def document_versions(fetches: DataFrame) -> DataFrame:
-    """One row per distinct body text of every URL, with the latest fetch that returned it."""
-    usable = usable_fetches(fetches.select(*DOC_COLUMNS, "status"))
-    return latest_per_version(usable.withColumn("body_hash", F.sha2("body", 256)))
-
-
-def current_of_versions(versions: DataFrame) -> DataFrame:
-    """The current document of every URL and its number of distinct texts.
-
-    ``versions`` may hold the output of :func:`document_versions` for any split of the fetches,
-    in any order and with repeats: the outcome equals one pass over all of them.
-    """
-    rest = [c for c in DOC_COLUMNS if c != "url"]
-    per_url = latest_per_version(versions).groupBy("url").agg(
-        _latest(rest).alias("d"), F.count(F.lit(1)).cast("int").alias("versions"))
-    return per_url.select("url", "d.*", "versions")
-
-
 def documented_urls(fetches: DataFrame, sites: list[str] | None = None, url_contains: str | None = None) -> DataFrame:
     """URLs that have a current document: those with at least one usable fetch.
 

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from tallyframe.operators.files import data_files, read_record, write_record
 from tallyframe.session import checkpoint_root, new_run_dir
 
 
@@ -40,13 +41,18 @@ def kept_path(spark: SparkSession, source: str, name: str) -> str:
     """The lasting folder of the table ``name`` derived from ``source``, under the shared checkpoint folder.
 
     Every run on the same source gets the same folder, so a job continues where the last run
-    stopped. A source that is a single file counts as a new one once the file is replaced.
+    stopped. New files may join the source. Once a file that was there before is gone or changed, the
+    source counts as a new one, and the folder is a fresh one.
     """
-    path = spark._jvm.org.apache.hadoop.fs.Path(source)
-    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
-    identity = source if status.isDirectory() else f"{source}|{status.getLen()}|{status.getModificationTime()}"
-    key = hashlib.sha1(identity.encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark).removeprefix('file:')}/tallyframe-tables/{name}/{key}"
+    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    root = f"{checkpoint_root(spark).removeprefix('file:')}/tallyframe-tables/{name}/{key}"
+    there = data_files(spark, source)
+    known = read_record(spark, f"{root}/sources") or {"start": 0, "files": {}}
+    if known["files"] != there:
+        replaced = any(there.get(f) != state for f, state in known["files"].items())
+        known = {"start": known["start"] + replaced, "files": there}
+        write_record(spark, f"{root}/sources", known)
+    return f"{root}/start={known['start']}"
 
 
 def write_version(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.cleaning import PRESIDENTIAL, TURNOUT
 from tallyframe.operators.documents import site_origins
-from tallyframe.operators.hierarchy import LEVELS, path_columns, tally_level
+from tallyframe.operators.hierarchy import LEVELS, path_columns, tally_level, walk
 from tallyframe.operators.storage import read_csv_text, read_if_exists, write_csv
 from tallyframe.operators.tallies import tally_rows
 from tallyframe.plans.results import nodes_with_tallies, results_with_turnout, shared_edges
@@ -32,13 +32,16 @@ MANIFEST_SCHEMA = ("election string, unit bigint, run_id string, status string,
 
 
 def staged_tally_rows(fetches: DataFrame, site: str = "pv", elections: tuple[str, ...] = (PRESIDENTIAL.name, TURNOUT.name),
-                      units: DataFrame | None = None, listing_election: str | None = None) -> DataFrame:
+                      units: DataFrame | None = None, listing_election: str | None = None,
+                      edges: DataFrame | None = None) -> DataFrame:
     """Every reached tally of the chosen elections as rows named by title position (nothing filtered).
 
     ``units`` (column unit) chooses precincts; ``listing_election`` names the election whose
-    listings lead to the tallies, when it is not the tallies' own.
+    listings lead to the tallies, when it is not the tallies' own. ``edges`` are the listings' stored
+    edges, for callers that need them more than once.
     """
-    edges = shared_edges(fetches, [listing_election] if listing_election else list(elections), [site])
+    if edges is None:
+        edges = shared_edges(fetches, [listing_election] if listing_election else list(elections), [site])
     origins = site_origins(fetches)
     parts = []
     for election in elections:
@@ -144,17 +147,30 @@ def stage_precinct_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_outputs(spark, read_fetches(spark, data_dir), root)
 
 
+# Tallies staged in one step, apart from a precinct that has more of its own.
+GROUP_TALLIES = 200_000
+
+
 def stage_pending(spark: SparkSession, fetches: DataFrame, pending: DataFrame, root: str, election: str,
-                  site: str = "pv", listing_election: str | None = None) -> DataFrame:
+                  site: str = "pv", listing_election: str | None = None, group_tallies: int = GROUP_TALLIES) -> DataFrame:
     """Stages ``election``'s tallies of the precincts in ``pending`` (column unit) and reports the partitions.
 
-    Precincts already recorded under ``root`` are left as they are, so a stopped run continues.
-    A precinct without any fetched tally gets no entry and stays pending.
+    Precincts are staged in groups of about ``group_tallies``, each recorded before the next one starts.
+    Those already recorded under ``root`` are left as they are, so a run stopped at any point loses one
+    group at most. A precinct without any fetched tally gets no entry and stays pending.
     """
     _ensure_folder(spark, _manifest_path(root))
+    _ensure_folder(spark, _data_path(root))
     done = current_versions(spark, root).where(F.col("election") == election)
-    units = materialize(pending.join(done.select("unit"), "unit", "left_anti"))
-    write_partitions(spark, staged_tally_rows(fetches, site, (election,), units, listing_election), root)
+    units = materialize(pending.select("unit").distinct().join(done.select("unit"), "unit", "left_anti"))
+    listings = listing_election or election
+    edges = shared_edges(fetches, [listings], [site])
+    places = walk(edges, "regiones", tally_level(election)).join(units.withColumnRenamed("unit", "circ_electoral_c"), "circ_electoral_c", "left_semi")
+    groups = -(-places.count() // group_tallies)
+    for group in range(groups):
+        chosen = units.where(F.pmod(F.xxhash64("unit"), F.lit(groups)) == group)
+        if groups == 1 or not chosen.isEmpty():
+            write_partitions(spark, staged_tally_rows(fetches, site, (election,), chosen, listing_election, edges), root)
     return partition_report(spark, root)
 
 

@@ -2,8 +2,7 @@
 
 The first report per polling table, the seen fetch ids and the per-window counts are streaming
 aggregations in Spark's checkpointed state store. Current documents need no state: each
-micro-batch adds the document versions it holds to a kept table, so no body enters the state
-store. Each micro-batch's rows are written by ``foreachBatch`` into a change log
+micro-batch is merged into a document store, which a repeated batch leaves as it is. Each other job's rows are written by ``foreachBatch`` into a change log
 partitioned by batch id with dynamic overwrite, so a batch replayed after a restart rewrites its
 own partition instead of adding rows: output is exactly once. The final tables are folds of
 that log, and none depends on batch boundaries. No watermark is set, because late rows must
@@ -20,15 +19,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.functions.jsontext import json_top_type
 from tallyframe.functions.scalars import parse_count
-from tallyframe.operators.documents import current_of_versions, document_versions
+from tallyframe.operators.docstore import DocumentStore
 from tallyframe.operators.storage import kept_path, read_if_exists
 from tallyframe.sources.xmldoc import xml_leaf_records
 
 EPOCH = "_batch"
 
 
-def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet table read as a stream of its files in arrival order.
+# The most that a micro-batch reads, unless a single file is larger.
+BATCH_BYTES = 8 << 30
+
+
+def table_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A Parquet table read as a stream of its files in arrival order, about ``batch_bytes`` at a time.
 
     ``path`` may be a folder of Parquet files or a single file (then its folder is watched
     for files of that name).
@@ -36,7 +39,7 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1)
     schema = spark.read.parquet(path).schema
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if fs.getFileStatus(hadoop_path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
@@ -81,17 +84,19 @@ def continue_job(spark: SparkSession, stream: DataFrame, root: str, output_mode:
 
 # Current tally documents ------------------------------------------------------------------------
 
-def kept_tally_documents(spark: SparkSession, source: str, root: str | None = None,
-                         max_files_per_trigger: int = 1) -> DataFrame:
+def kept_tally_documents(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The current document of every tally URL, with its number of distinct texts.
 
-    Files of the fetch log ``source`` that arrived since the last run are merged into the table
-    kept under ``root`` (by default the source's own lasting folder); the files merged before
-    are not read again. An older fetch that arrives late never replaces a newer document.
+    Files of the fetch log ``source`` that arrived since the last run are merged into the source's
+    lasting store; the files merged before are not read again. An older fetch that arrives late never
+    replaces a newer document.
     """
-    stream = table_stream(spark, source, max_files_per_trigger).where(F.col("kind") == "computo")
-    root = root or kept_path(spark, source, "tally_documents")
-    return current_of_versions(continue_job(spark, stream, root, "append", document_versions))
+    root = kept_path(spark, source, "tally_documents")
+    store = DocumentStore(spark, root)
+    tallies = table_stream(spark, source, batch_bytes).where(F.col("kind") == "computo")
+    merging = tallies.writeStream.foreachBatch(lambda batch, _: store.merge(batch) and None)
+    merging.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return store.with_bodies(store.current())
 
 
 # Fetch errors per hour ----------------------------------------------------------------------------

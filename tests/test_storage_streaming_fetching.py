@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 import uuid
@@ -10,14 +11,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tallyframe.operators.documents import current_of_versions, document_versions
+from tallyframe.operators.docstore import DocumentStore
+from tallyframe.operators.files import names
 from tallyframe.operators.fetching import FolderTransport, fetch_documents, retry_round
 from tallyframe.operators.hierarchy import LEVELS, PARENT_SEGMENT
 from tallyframe.operators.storage import kept_path, read_csv_text, write_csv
-from tallyframe.plans.crawl import crawl_election
+from tallyframe.plans import storage as storage_plans
+from tallyframe.plans.crawl import crawl_election, crawl_territory, territory
 from tallyframe.plans.fetchlog import failed_urls, latest_tally_documents, retry_failed_fetches
 from tallyframe.plans.storage import current_versions, partition_report, read_current, refresh, stage_outputs, stage_pending
-from tallyframe.plans.streams import stream_current_tallies
+from tallyframe.plans.streams import stream_current_tallies, stream_fetch_errors
 from tallyframe.sources.tables import fetches as read_fetches
 from tallyframe.streaming.jobs import EPOCH, continue_job, fetch_error_updates, fetch_errors_table, table_stream
 
@@ -67,6 +70,32 @@ def test_only_pending_precincts_are_staged_and_recorded(spark, sf0001):
     assert runs()[first] == before[first] and set(runs()) == set(whole)
 
 
+def test_staging_stopped_after_three_groups_continues_with_the_fourth(spark, sf0001, monkeypatch):
+    fetches = read_fetches(spark, sf0001)
+    whole_root, root, written = _scratch(), _scratch(), []
+    write = storage_plans.write_partitions
+
+    def stops_after_three(*args, **kwargs):
+        if len(written) == 3:
+            raise RuntimeError("stopped for the test")
+        written.append(write(*args, **kwargs))
+        return written[-1]
+
+    election = "elecciones_presidente"
+    units = [(r.unit,) for r in stage_outputs(spark, fetches, whole_root).where(F.col("election") == election).collect()]
+    pending = spark.createDataFrame(units, "unit bigint")
+    monkeypatch.setattr(storage_plans, "write_partitions", stops_after_three)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        stage_pending(spark, fetches, pending, root, election, group_tallies=3)
+    kept = {r.unit: r.run_id for r in current_versions(spark, root).collect()}
+    assert 0 < len(kept) < len(units) and set(kept.values()) <= set(written)
+    monkeypatch.setattr(storage_plans, "write_partitions", write)
+    found = stage_pending(spark, fetches, pending, root, election, group_tallies=3)
+    assert sorted(found.collect()) == sorted(partition_report(spark, whole_root).where(F.col("election") == election).collect())
+    after = {r.unit: r.run_id for r in current_versions(spark, root).collect()}
+    assert {u: after[u] for u in kept} == kept and len(set(after.values())) > 4
+
+
 def test_csv_round_trip_keeps_text_nulls_and_empties(spark):
     # made-up values for the test: padding, separators, quotes, line breaks, accents
     df = spark.createDataFrame([(1, " lead", "a,b", 'q"x', "l1\nl2", "", None, "ñandú ")],
@@ -81,6 +110,19 @@ def _by_url(documents):
     return {r.url: (r.fetch_id, r.body, r.versions) for r in documents.collect()}
 
 
+def _expected_by_url(fetches):
+    """Current tally documents by brute force."""
+    usable = {}
+    for r in fetches.where("kind = 'computo' and status = 'ok' and body is not null").collect():
+        try:
+            json.loads(r.body)
+        except ValueError:
+            continue
+        usable.setdefault(r.url, []).append(r)
+    latest = {url: max(rows, key=lambda r: (r.fetched_at, r.fetch_id)) for url, rows in usable.items()}
+    return {url: (r.fetch_id, r.body, len({x.body for x in usable[url]})) for url, r in latest.items()}
+
+
 def test_kept_table_after_two_halves_equals_one_pass(spark, sf0001):
     fetches = read_fetches(spark, sf0001)
     later, earlier = fetches.randomSplit([1.0, 1.0], seed=5)
@@ -89,15 +131,53 @@ def test_kept_table_after_two_halves_equals_one_pass(spark, sf0001):
     # the later half arrives first, so that older fetches come late
     later.repartition(2).write.parquet(source)
     first = _by_url(latest_tally_documents(spark, data_dir))
-    assert first == _by_url(current_of_versions(document_versions(later.where(F.col("kind") == "computo"))))
+    assert first == _expected_by_url(later)
     earlier.repartition(2).write.mode("append").parquet(source)
-    whole = _by_url(current_of_versions(document_versions(fetches.where(F.col("kind") == "computo"))))
+    whole = _expected_by_url(fetches)
     assert _by_url(latest_tally_documents(spark, data_dir)) == whole != first
-    # four files were merged, each of them once, by whichever job came first
+    states = names(spark, kept_path(spark, source, "tally_documents") + "/states")
     assert {r.url: (r.fetch_id, r.body) for r in stream_current_tallies(spark, data_dir).collect()} == {
         url: kept[:2] for url, kept in whole.items()}
-    log = spark.read.parquet(kept_path(spark, source, "tally_documents") + "/log")
-    assert log.select(EPOCH).distinct().count() == 4
+    # nothing new had arrived for the last job, so it merged nothing
+    assert names(spark, kept_path(spark, source, "tally_documents") + "/states") == states
+
+
+def test_replaced_source_starts_anew(spark, sf0001):
+    data_dir = _scratch()
+    source = os.path.join(data_dir, "fetches.parquet")
+    halves = read_fetches(spark, sf0001).randomSplit([1.0, 1.0], seed=6)
+    for half in halves:  # the second one overwrites the first
+        half = spark.createDataFrame(half.collect(), half.schema)
+        half.repartition(2).write.mode("overwrite").parquet(source)
+        assert _by_url(latest_tally_documents(spark, data_dir)) == _expected_by_url(half)
+        listed = half.where("site = 'pv'")
+        assert sorted(crawl_territory(spark, data_dir).collect()) == sorted(territory(listed, "pv", "elecciones_presidente").collect())
+        errors = {(r.site, r.election, r.level, r.window_start): r.requests for r in stream_fetch_errors(spark, data_dir).collect()}
+        assert sum(errors.values()) == half.select("fetch_id").distinct().count()
+
+
+def test_merging_rewrites_only_the_buckets_of_its_urls(spark, sf0001):
+    fetches = read_fetches(spark, sf0001).where("kind = 'computo'")
+    store = DocumentStore(spark, _scratch())
+    before = store.merge(fetches)
+    url = next(iter(_expected_by_url(fetches)))
+    # an older and a newer made-up answer of one url, the newer one with a text that another url has too
+    row = fetches.where(F.col("url") == url)
+    shared = fetches.where((F.col("url") != url) & (F.col("status") == "ok")).orderBy("fetch_id").first().body
+    newer = row.limit(1).withColumns({"status": F.lit("ok"), "body": F.lit(shared), "fetch_id": F.lit(1).cast("bigint"),
+                                      "fetched_at": F.col("fetched_at") + F.expr("interval 90 days")})
+    older = newer.withColumns({"body": F.lit("[7]"), "fetched_at": F.col("fetched_at") - F.expr("interval 900 days")})
+    changes = spark.createDataFrame(newer.unionByName(older).collect(), fetches.schema)
+    after = store.merge(changes)
+    assert [b for b in after["urls"] if after["urls"][b] != before["urls"].get(b)] == [
+        str(spark.createDataFrame([(url,)], "url string").select(store.table.bucket()).first()[0])]
+    whole = _expected_by_url(fetches.unionByName(changes))
+    assert _by_url(store.with_bodies(store.current())) == whole and whole[url][:2] == (1, shared)
+    # each text is stored once, and merging the same rows again changes nothing
+    store.merge(changes)
+    assert _by_url(store.with_bodies(store.current())) == whole
+    bodies = [r.body for r in store.bodies(store.state()["bodies"]).collect()]
+    assert len(bodies) == len(set(bodies)) and "[7]" in bodies
 
 
 def test_stream_stopped_by_a_failure_continues_where_it_stopped(spark, sf0001):
@@ -112,7 +192,7 @@ def test_stream_stopped_by_a_failure_continues_where_it_stopped(spark, sf0001):
             raise RuntimeError("stopped for the test")
         return batch
 
-    updates = fetch_error_updates(table_stream(spark, source))
+    updates = fetch_error_updates(table_stream(spark, source, batch_bytes=1))  # a file at a time
     with pytest.raises(StreamingQueryException):
         continue_job(spark, updates, root, prepare=fails_at_second_batch)
     resumed = fetch_errors_table(continue_job(spark, updates, root, prepare=fails_at_second_batch))
@@ -225,7 +305,9 @@ def test_jobs_on_tables_with_nothing_usable(spark, sf0001):
     root = _scratch()
     assert stage_outputs(spark, fetches, root).count() == 0
     assert refresh(spark, fetches, root, "participacion", [7001]).count() == 0
-    assert current_of_versions(document_versions(fetches)).count() == 0
+    store = DocumentStore(spark, root)
+    store.merge(fetches)
+    assert store.with_bodies(store.current()).count() == 0
 
 
 def test_command_line_lists_and_runs_a_job(spark, sf0001, capsys):
