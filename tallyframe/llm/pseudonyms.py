@@ -18,7 +18,7 @@ ROUNDS = 8
 # The days that dates are permuted within: 200 times 365 from this one on.
 FIRST_DAY, DAYS = "1900-01-01", (200, 365)
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?![0-9]|\.[0-9])"
 SSN = r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"
 DATE = r"(?<![0-9/.-])(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{2}[/.][0-9]{2}[/.](?:19|20)[0-9]{2})(?![0-9/-]|\.[0-9])"
@@ -87,9 +87,11 @@ def refilled(shape: Column, characters: Column, pattern: str) -> Column:
 def _email(key: Column, value: Column) -> Column:
     local = F.lower(F.substring_index(value, "@", 1))
     plain = F.regexp_replace(local, "[^a-z0-9]", "")
-    new = F.when(F.length(plain) <= 24, refilled(local, permuted_text("email", key, plain, 36), "[a-z0-9]")).otherwise(
-        F.substring(F.sha2(F.concat_ws("|", key, local), 256), 1, 32))
-    return F.concat(new, F.lit("@"), F.substring_index(value, "@", -1))
+    # 24 characters at a time, as many as the permutation takes; in long names each part has a key of its own
+    starts = F.sequence(F.lit(1), F.greatest(F.length(plain), F.lit(1)), F.lit(24))
+    own_key = lambda i: F.when(F.length(plain) <= 24, key).otherwise(F.concat_ws("|", key, i.cast("string"), F.length(plain).cast("string")))
+    new = F.array_join(F.transform(starts, lambda i: permuted_text("email", own_key(i), plain.substr(i, F.lit(24)), 36)), "")
+    return F.concat(refilled(local, new, "[a-z0-9]"), F.lit("@"), F.substring_index(value, "@", -1))
 
 
 def _card(key: Column, value: Column) -> Column:
@@ -166,11 +168,14 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     from tallyframe.llm.storage import replacing
 
     own, secret = F.col(f"`{text}`"), F.lit(key)
-    marked = replacing(docs, ["n_pseudonyms"]).withColumn("__pattern", F.when(own.rlike(ANY), _pattern(own)))
-    marked = marked.withColumn("__found", F.regexp_extract_all(own, F.col("__pattern"), F.lit(0)))
-    marked = marked.withColumn("__new", F.transform("__found", lambda value: pseudonym(value, secret)))
-    changed = F.array_join(F.zip_with(F.split(own, F.col("__pattern"), -1), "__new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    count = F.size(F.filter(F.zip_with("__found", "__new", lambda a, b: a != b), lambda x: x))
-    return marked.select(*[F.when(F.col("__found").isNull(), own).otherwise(changed).alias(c) if c == text else F.col(f"`{c}`")
-                           for c in marked.columns if not c.startswith("__")],
-                         F.when(F.col("__found").isNull(), 0).otherwise(count).alias("n_pseudonyms"))
+    marked = replacing(docs, ["n_pseudonyms"])
+    kept = marked.columns
+    free = "_" * max(map(len, kept))  # no column's name is as long as this and a word
+    pattern, found, new = (F.col(free + name) for name in ("pattern", "found", "new"))
+    marked = marked.withColumn(free + "pattern", F.when(own.rlike(ANY), _pattern(own)))
+    marked = marked.withColumn(free + "found", F.regexp_extract_all(own, pattern, F.lit(0)))
+    marked = marked.withColumn(free + "new", F.transform(found, lambda value: pseudonym(value, secret)))
+    changed = F.array_join(F.zip_with(F.split(own, pattern, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    count = F.size(F.filter(F.zip_with(found, new, lambda a, b: a != b), lambda x: x))
+    return marked.select(*[F.when(found.isNull(), own).otherwise(changed).alias(c) if c == text else F.col(f"`{c}`") for c in kept],
+                         F.when(found.isNull(), 0).otherwise(count).alias("n_pseudonyms"))

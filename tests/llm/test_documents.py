@@ -96,6 +96,17 @@ def test_long_chains_are_one_component(spark):
 PRIVATE = "mail ann.b7@site.example or +1 (619) 555-0053, card 4111 1111 1111 1111, from 10.20.30.40 on 2021-03-04 (078-05-1120)."
 
 
+def test_long_addresses_keep_their_format(spark):
+    name, domain = "ab3.cd-4" * 8, ".".join(["x" * 9] * 10_000)
+    texts = [f"to {name}@site.example", f"{name}@site.example.", f"{name}z@site.example", f"q@{domain}", "+@a.b"]
+    frame = table(spark, texts).withColumn("__new", F.lit("kept"))
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymise(frame, "key").collect()}
+    new = rows[0].text[3:-len("@site.example")]
+    assert rows[1].text == f"{new}@site.example." and new not in rows[2].text and rows[0]["__new"] == "kept"
+    assert len(new) == len(name) and new != name and [c for c in new if not c.isalnum()] == [c for c in name if not c.isalnum()]
+    assert rows[3].text.endswith("@" + domain) and rows[4].text == texts[4]
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     texts = [PRIVATE, f"again: {PRIVATE}", None, "", "order 4111111111111112, version 1.2.3, 2021-13-45", "x" * 100_000]
     rows = {r.doc_id: r for r in pseudonyms.pseudonymise(table(spark, texts).withColumn("N_Pseudonyms", F.lit("old")), "key").collect()}
