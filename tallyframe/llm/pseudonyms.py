@@ -87,11 +87,16 @@ def refilled(shape: Column, characters: Column, pattern: str) -> Column:
 def _email(key: Column, value: Column) -> Column:
     local = F.lower(F.substring_index(value, "@", 1))
     plain = F.regexp_replace(local, "[^a-z0-9]", "")
-    # 24 characters at a time, as many as the permutation takes; in long names each part has a key of its own
-    starts = F.sequence(F.lit(1), F.greatest(F.length(plain), F.lit(1)), F.lit(24))
-    own_key = lambda i: F.when(F.length(plain) <= 24, key).otherwise(F.concat_ws("|", key, i.cast("string"), F.length(plain).cast("string")))
-    new = F.array_join(F.transform(starts, lambda i: permuted_text("email", own_key(i), plain.substr(i, F.lit(24)), 36)), "")
-    return F.concat(refilled(local, new, "[a-z0-9]"), F.lit("@"), F.substring_index(value, "@", -1))
+    return F.concat(refilled(local, _with(plain, lambda own: _long_text("email", key, own, 36)), "[a-z0-9]"), F.lit("@"),
+                    F.substring_index(value, "@", -1))
+
+
+def _long_text(kind: str, key: Column, text: Column, base: int) -> Column:
+    """:func:`permuted_text` for any length: 24 characters at a time, each part of a long text with a key of its own."""
+    n = F.length(text)
+    part_key = lambda i: F.concat_ws("|", key, i.cast("string"), n.cast("string"))
+    parts = F.transform(F.sequence(F.lit(1), n, F.lit(24)), lambda i: _with(part_key(i), lambda own: permuted_text(kind, own, text.substr(i, F.lit(24)), base)))
+    return F.when(n <= 24, permuted_text(kind, key, text, base)).otherwise(F.array_join(parts, ""))
 
 
 def _card(key: Column, value: Column) -> Column:
