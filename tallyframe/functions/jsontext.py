@@ -83,7 +83,8 @@ def numbers_as_text(col: Column | str) -> Column:
 
 def unmarked_numbers(col: Column | str) -> Column:
     """A value read from :func:`numbers_as_text`, with its numbers as they were written."""
-    return F.regexp_replace(_c(col), f'"?{NUMBER_MARK}(-?[0-9][0-9.eE+-]*+)"?', "$1")
+    c = _c(col)
+    return F.when(c.contains(NUMBER_MARK), F.regexp_replace(c, f'"?{NUMBER_MARK}(-?[0-9][0-9.eE+-]*+)"?', "$1")).otherwise(c)
 
 
 def json_canonical(col: Column | str) -> Column:
@@ -97,5 +98,6 @@ def json_canonical(col: Column | str) -> Column:
     c = _c(col)
     one = F.from_json(_wrapped(numbers_as_text(c), "\n]"), "array<string>", STRICT_JSON)
     closing_zeros = rf"({NUMBER_MARK}-?[0-9]++)(?:\.0++|(\.[0-9]*[1-9])0++)(?![0-9])"
-    value = F.regexp_replace(F.get(one, 0), closing_zeros, "$1$2")
+    value = F.get(one, 0)
+    value = F.when(value.contains(NUMBER_MARK), F.regexp_replace(value, closing_zeros, "$1$2")).otherwise(value)
     return F.when(json_valid(c), F.concat(json_top_type(c), F.lit(":"), value))
