@@ -1,15 +1,16 @@
 """A hierarchical Pitman-Yor language model over a whole corpus.
 
-Every token depends on its context: the nearest word before it that is among the corpus' most
-frequent ones, or the start of the text. Each context is a restaurant whose customers are the
-tokens seen after it; a table sends one customer to the parent restaurant that all contexts share,
-whose own base is uniform over the vocabulary. Seatings are sampled by Gibbs: every sweep draws all
-dishes' numbers of tables anew, and the predictive probabilities are averaged over the samples.
-
-The corpus is handled in blocks of texts. A block sends each distinct pair of context and word
+Every token depends on the one before it (the first on the start of the text). The word before picks
+a restaurant by its hash; there are so many that frequent words have one to themselves, while rare
+words share theirs. A restaurant's customers are the tokens seen after its words; a table sends one
+customer to the parent restaurant that all of them share, whose own base is uniform over the
+vocabulary. Seatings are sampled by Gibbs: every sweep draws all dishes' numbers of tables anew, and
+the predictive probabilities are averaged over the samples.
+
+The corpus is handled in blocks of texts. A block sends each distinct pair of restaurant and word
 once to the task that owns the word, where all customers of the word meet, and gets the word's part
-of the probabilities back. Contexts are few, so what they add is a small table. No word's
-occurrences are ever gathered, however frequent it is.
+of the probabilities back. What the restaurants add is a table of fixed size. No word's occurrences
+are ever gathered, however frequent it is.
 """
 
 from __future__ import annotations
@@ -27,27 +28,30 @@ from pyspark.sql import functions as F
 from tallyframe.llm import spans
 from tallyframe.session import materialize
 
-# Frequent words that are contexts, and how many of each block's words are candidates for them.
-CONTEXTS, CANDIDATES = 1000, 5000
+RESTAURANTS = 1 << 16
 # Text in a block, and text whose words one task owns, in bytes.
-TEXT_BYTES, SHARE_BYTES = 5 << 20, 16 << 20
-SWEEPS, BURN_IN = 12, 4
-SAMPLES = SWEEPS - BURN_IN
+TEXT_BYTES, SHARE_BYTES = 4 << 20, 10 << 20
+# Every second sweep after the first ones is a sample.
+SWEEPS, BURN_IN, EVERY = 12, 4, 2
+SAMPLES = (SWEEPS - BURN_IN) // EVERY
 # Dishes whose tables are drawn at once, and numbers of tables weighed at once.
 DRAWN = 100_000
+# Customers that the mean restaurant counts for where one owner sees few of a restaurant's.
+PRIOR_CUSTOMERS = 10
 DISCOUNT, STRENGTH = 0.75, 5.0
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 1.0
 END = np.uint64(0x5EED_0F_E0_DD)
 
 
 class Block(NamedTuple):
-    """The tokens of some texts; pairs are distinct and in order of owner, word and context."""
+    """The tokens of some texts by pair; pairs are distinct and in order of owner, word and restaurant."""
 
     sizes: np.ndarray  # tokens of each text
-    pairs: np.ndarray  # number of each token's pair
+    texts: np.ndarray  # each token's text, in order of the pairs
+    uses: np.ndarray  # tokens of each pair
     words: np.ndarray  # hashes of the distinct words
     per_word: np.ndarray  # pairs of each word
-    contexts: np.ndarray  # context of each pair
+    contexts: np.ndarray  # restaurant of each pair
     owners: np.ndarray  # owner of each word
 
 
@@ -59,28 +63,26 @@ def _tokens(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(spans.span_hashes(low, starts, ends), np.cumsum(counts), END), counts + 1
 
 
-def block(raw: np.ndarray, offsets: np.ndarray, frequent: np.ndarray, owners: int) -> Block:
-    """The tokens of a block of texts with their contexts; ``frequent`` has the contexts' hashes in order."""
+def _restaurant(tokens: np.ndarray) -> np.ndarray:
+    """The restaurant of what follows each token; an end stands for the start of the next text."""
+    return (tokens >> np.uint64(40)).astype(np.int64) % RESTAURANTS
+
+
+def block(raw: np.ndarray, offsets: np.ndarray, owners: int) -> Block:
+    """The tokens of a block of texts with their restaurants."""
     tokens, sizes = _tokens(raw, offsets)
     _, words, codes = spans.distinct(tokens)
     owner = (words % np.uint64(owners)).astype(np.int64)
     order = np.lexsort((words, owner))
     place = np.empty(len(order), dtype=np.int64)
     place[order] = np.arange(len(order))
-    at = np.minimum(np.searchsorted(frequent, words), max(0, len(frequent) - 1))
-    context = np.where(frequent[at] == words, at + 1, 0) if len(frequent) else np.zeros(len(words), dtype=np.int64)
-    own = context[codes]
-    first = np.repeat(np.cumsum(sizes) - sizes, sizes)
-    last = np.maximum.accumulate(np.where(own > 0, np.arange(len(own)), -1))
-    before = np.concatenate([[-1], last[:-1]])
-    contexts = np.where(before >= first, own[before], 0)  # 0: the start of the text
-    keys = place[codes] * (len(frequent) + 1) + contexts
-    _, found, pairs = spans.distinct(keys)
-    by_key = np.argsort(found)
-    rank = np.empty(len(by_key), dtype=np.int64)
-    rank[by_key] = np.arange(len(by_key))
-    word, context = np.divmod(found[by_key], len(frequent) + 1)
-    return Block(sizes, rank[pairs], words[order], np.bincount(word, minlength=len(words)), context, owner[order])
+    keys = place[codes] * RESTAURANTS + _restaurant(np.concatenate([[END], tokens[:-1]]))
+    by_key = np.argsort(keys, kind="stable")
+    keys = keys[by_key]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    word, context = np.divmod(keys[first], RESTAURANTS)
+    texts = np.repeat(np.arange(len(sizes)), sizes)[by_key]
+    return Block(sizes, texts, np.diff(np.append(first, len(keys))), words[order], np.bincount(word, minlength=len(words)), context, owner[order])
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -205,7 +207,7 @@ def _pack(*arrays: np.ndarray) -> bytes:
 
 
 def _request(words: np.ndarray, per_word: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> bytes:
-    return _pack(np.array([len(words), len(contexts)], np.int64), words, per_word.astype(np.uint16), contexts.astype(np.uint16), counts.astype(np.uint32))
+    return _pack(np.array([len(words), len(contexts)], np.int64), words, per_word.astype(np.uint32), contexts.astype(np.uint16), counts.astype(np.uint32))
 
 
 def _unpack(data: bytes, *kinds: str) -> Iterator[np.ndarray]:
@@ -218,34 +220,39 @@ def _unpack(data: bytes, *kinds: str) -> Iterator[np.ndarray]:
         at += size * dtype.itemsize
 
 
-def answers(requests: list[bytes], contexts: int, owners: int, seed: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+def answers(requests: list[bytes], customers: np.ndarray, owners: int, seed: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Seats the customers of one owner's words and answers each block's request.
 
-    An answer has each word's count, its customers in the root less the discount of its tables in
-    each sample, and each pair's customers less the mean discount. Besides, the customers of each
-    context and its tables in each sample, and the owner's tokens, words, and root customers and root
-    tables in each sample.
+    ``customers`` has those of every restaurant in the whole corpus. An answer has each word's count,
+    its customers in the root less the discount of its tables in each sample, and each pair's
+    customers less the mean discount. Besides, the tables of each restaurant in each sample, and the
+    owner's words and its root customers and root tables in each sample.
     """
-    parts = [list(_unpack(r, "w<u8", "w<u2", "p<u2", "p<u4")) for r in requests]
+    parts = [list(_unpack(r, "w<u8", "w<u4", "p<u2", "p<u4")) for r in requests]
     words, of_word = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
     starts = np.cumsum([0, *(len(p[0]) for p in parts)])
-    keys = np.concatenate([np.repeat(of_word[a:a + len(p[0])], p[1]) * contexts + p[2] for a, p in zip(starts, parts)])
+    keys = np.concatenate([np.repeat(of_word[a:a + len(p[0])], p[1]) * RESTAURANTS + p[2] for a, p in zip(starts, parts)])
     pairs, of_pair = np.unique(keys, return_inverse=True)
+    del keys
     counts = np.bincount(of_pair, np.concatenate([p[3] for p in parts]), len(pairs))
     seen = np.flatnonzero(counts)
-    word, context = np.divmod(pairs[seen], contexts)
+    word, context = np.divmod(pairs[seen], RESTAURANTS)
     draw = np.random.default_rng(seed)
     known = np.bincount(word, counts[seen], len(words))
-    tables, rest = np.zeros(len(pairs)), np.zeros((SAMPLES, len(words)), np.float32)
-    by_context, root_sums = np.zeros((1 + SAMPLES, contexts)), np.zeros((2, SAMPLES))
-    by_context[0] = np.bincount(context, counts[seen], contexts)
+    tables, rest = np.zeros(len(pairs), np.float32), np.zeros((SAMPLES, len(words)), np.float32)
+    by_context, root_sums = np.zeros((SAMPLES, RESTAURANTS), np.float32), np.zeros((2, SAMPLES))
     if len(seen):
-        customers, dishes = counts[seen].astype(np.int64), np.flatnonzero(known)
+        here, dishes = counts[seen].astype(np.int64), np.flatnonzero(known)
+        served_here = np.bincount(context, here, RESTAURANTS)
+        elsewhere = customers - served_here
         now, root = np.ones(len(seen), dtype=np.int64), np.zeros(len(words))
         root[dishes] = 1
         for sweep in range(SWEEPS):
+            # a restaurant has as many tables a customer elsewhere as here; few customers here say less than the mean
+            tables_here = np.bincount(context, now, RESTAURANTS)
+            share = (tables_here + PRIOR_CUSTOMERS * now.sum() / here.sum()) / (served_here + PRIOR_CUSTOMERS)
+            others = STRENGTH / DISCOUNT + (tables_here + elsewhere * share)[context] - now
             # words are dealt evenly, so all owners together have ``owners`` times these tables
-            others = STRENGTH / DISCOUNT + owners * np.bincount(context, now, contexts)[context] - now
             new = (ROOT_STRENGTH + ROOT_DISCOUNT * owners * root.sum()) / (owners * len(dishes) + 1)
             served = np.bincount(word, now, len(words))[word] - now
             own = served - ROOT_DISCOUNT * np.minimum(root[word], served)
@@ -256,26 +263,25 @@ def answers(requests: list[bytes], contexts: int, owners: int, seed: int) -> tup
                 later = t - (own[dish] <= 0)
                 return t * scale + _log_gamma(others[dish] + t) - _log_gamma(others[dish]) + _log_gamma(first + later) - _log_gamma(first)
 
-            now = draw_tables(customers, prior, DISCOUNT, draw)
+            now = draw_tables(here, prior, DISCOUNT, draw)
             sent = np.bincount(word, now, len(words))
             root[dishes] = seat(sent[dishes].astype(np.int64), lambda t: np.full(len(t), new), ROOT_DISCOUNT, draw)
-            if sweep >= BURN_IN:
-                k = sweep - BURN_IN
+            k, between = divmod(sweep - BURN_IN, EVERY)
+            if k >= 0 and between == EVERY - 1:
                 tables[seen] += now / SAMPLES
-                rest[k], by_context[1 + k], root_sums[:, k] = sent - ROOT_DISCOUNT * root, np.bincount(context, now, contexts), (sent.sum(), root.sum())
+                rest[k], by_context[k], root_sums[:, k] = sent - ROOT_DISCOUNT * root, np.bincount(context, now, RESTAURANTS), (sent.sum(), root.sum())
     less = (counts - DISCOUNT * tables).astype(np.float32)
     ends = np.cumsum([0, *(len(p[2]) for p in parts)])
     out = [_pack(np.array([len(p[0]), len(p[2])], np.int64), known[of_word[a:b]].astype(np.uint64), rest[:, of_word[a:b]], less[of_pair[c:d]])
            for p, a, b, c, d in zip(parts, starts, starts[1:], ends, ends[1:])]
-    return out, by_context, np.array([known.sum(), (known > 0).sum(), *root_sums.ravel()])
+    return out, by_context, np.array([(known > 0).sum(), *root_sums.ravel()])
 
 
 class Totals(NamedTuple):
-    """What all owners together say of the contexts and of the root; tables and the root's customers by sample."""
+    """What all owners together say of the restaurants and of the root; tables and the root's customers by sample."""
 
     customers: np.ndarray
     tables: np.ndarray
-    tokens: float
     words: float
     root_customers: np.ndarray
     root_tables: np.ndarray
@@ -285,32 +291,48 @@ def scores(own: Block, replies: list[bytes], totals: Totals) -> tuple[np.ndarray
     """For each text of a block: known tokens, base score and score (base-10 logarithms)."""
     parts = [list(_unpack(r, "w<u8", *["w<f4"] * SAMPLES, "p<f4")) for r in replies]
     known, *rest, less = (np.concatenate(p) for p in zip(*parts))
-    c = own.contexts
-    chance = less
+    chance = less.astype(float)
     for own_rest, tables, customers, root_tables in zip(rest, totals.tables, totals.root_customers, totals.root_tables):
         root = (own_rest + (ROOT_STRENGTH + ROOT_DISCOUNT * root_tables) / (totals.words + 1)) / (ROOT_STRENGTH + customers)
-        chance = chance + (STRENGTH + DISCOUNT * tables[c]) * np.repeat(root, own.per_word) / SAMPLES
-    chance = chance / (STRENGTH + totals.customers[c])
-    base = np.log10((known + 0.1) / (totals.tokens + 0.1 * (totals.words + 1)))
-    rows = np.repeat(np.arange(len(own.sizes)), own.sizes)
-    total = lambda values: np.bincount(rows, values[own.pairs], len(own.sizes))
+        chance += (STRENGTH + DISCOUNT * tables)[own.contexts] * np.repeat(root, own.per_word) / SAMPLES
+    chance /= (STRENGTH + totals.customers)[own.contexts]
+    base = np.log10((known + 0.1) / (totals.customers.sum() + 0.1 * (totals.words + 1)))
+    total = lambda values: np.bincount(own.texts, np.repeat(values, own.uses), len(own.sizes))
     return total(np.repeat(known > 0, own.per_word)), total(np.repeat(base, own.per_word)), total(np.log10(chance))
 
 
-def frequent_words(texts: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words of the texts, in order; each block names its own most frequent ones."""
+def _summed(arrays: DataFrame, kind: str, slices: int = 64) -> np.ndarray:
+    """The sum of a column of equally long arrays, added up in slices by Spark; empty without rows."""
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for data in batch.column(0):
+                part = np.frombuffer(data.as_buffer(), kind)
+                total = part.astype(np.float64) if total is None else total + part
+        if total is not None:
+            yield pa.RecordBatch.from_pydict({"slice": np.arange(slices), "part": [p.tobytes() for p in np.array_split(total, slices)]})
+
+    def joined(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(p) for p in parts["part"].to_pylist())
+        return pa.table({"slice": parts["slice"][:1], "part": pa.array([total.tobytes()], pa.binary())})
+
+    found = arrays.mapInArrow(added, "slice bigint, part binary").groupBy("slice").applyInArrow(joined, "slice bigint, part binary").collect()
+    return np.concatenate([np.frombuffer(r.part) for r in sorted(found)]) if found else np.zeros(0)
+
+
+def restaurant_customers(texts: DataFrame) -> np.ndarray:
+    """How many tokens of the texts each restaurant serves."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RESTAURANTS, np.int64)
         for batch in batches:
             for _, _, raw, offsets in spans.text_blocks(batch.column(0), TEXT_BYTES):
-                tokens, _ = _tokens(raw, offsets)
-                _, found, codes = spans.distinct(tokens[tokens != END])
-                counts = np.bincount(codes, minlength=len(found))
-                top = np.argsort(-counts, kind="stable")[:CANDIDATES]
-                yield pa.RecordBatch.from_arrays([pa.array(found[top].view(np.int64)), pa.array(counts[top])], names=["word", "n"])
+                total += np.bincount(_restaurant(_tokens(raw, offsets)[0]), minlength=RESTAURANTS)
+        yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
 
-    top = texts.mapInArrow(counted, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(CONTEXTS)
-    return np.sort(np.array([r.word for r in top.collect()], dtype=np.int64).view(np.uint64))
+    total = _summed(texts.mapInArrow(counted, "counts binary"), "<i8")
+    return total if len(total) else np.zeros(RESTAURANTS)
 
 
 def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -320,25 +342,25 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
     base_score (smoothed word frequencies) and score, both base-10 logarithms of the text's
     probability. Words are runs free of ASCII white space with A-Z in lower case, and every text
     ends with one more token; a null text has that token alone. ``docs`` is read three times and
-    must give the same rows each time, as a stored table does.
+    must give the same rows each time, as a stored table does. A text is never split, so a task
+    needs memory for about forty times its longest text.
     """
     rows = docs.select(F.col(f"`{doc_id}`").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(f"`{text}`").alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     owners = max(1, -(-size // SHARE_BYTES))
-    frequent = frequent_words(rows.where("not held_out").select("text"))
-    contexts = len(frequent) + 1
+    customers = restaurant_customers(rows.where("not held_out").select("text"))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, Block]]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for first, stop, raw, offsets in spans.text_blocks(batch.column(2), TEXT_BYTES):
-                yield number, batch.slice(first, stop - first), block(raw, offsets, frequent, owners)
+                yield number, batch.slice(first, stop - first), block(raw, offsets, owners)
                 number += 1
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, part, own in blocks(batches):
-            learned = np.repeat(~part.column(1).to_numpy(zero_copy_only=False), own.sizes)
-            counts = np.bincount(own.pairs[learned], minlength=len(own.contexts))
+            learned = ~part.column(1).to_numpy(zero_copy_only=False)
+            counts = np.add.reduceat(learned[own.texts].astype(np.int64), np.cumsum(own.uses) - own.uses)
             ends, edges = np.concatenate([[0], np.cumsum(own.per_word)]), np.searchsorted(own.owners, np.arange(owners + 1))
             to = [(o, a, b) for o, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
             yield pa.RecordBatch.from_pydict({
@@ -347,34 +369,25 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
 
     def answered(key: tuple, requests: pa.Table) -> pa.Table:
         owner = key[0].as_py()
-        out, by_context, totals = answers(requests["request"].to_pylist(), contexts, owners, owner)
+        out, tables, sums = answers(requests["request"].to_pylist(), customers, owners, owner)
+        none = [None] * len(out)
         return pa.table({"owner": pa.array([owner] * (len(out) + 1)), "block": pa.array([*requests["block"].to_pylist(), None], pa.int64()),
-                         "reply": pa.array([*out, _pack(by_context.astype(float), totals.astype(float))], pa.binary())})
+                         "reply": pa.array([*out, None], pa.binary()), "tables": pa.array([*none, tables.tobytes()], pa.binary()),
+                         "sums": pa.array([*none, sums.tobytes()], pa.binary())})
 
     replies = materialize(rows.mapInArrow(asked, "owner bigint, block bigint, request binary").groupBy("owner").applyInArrow(
-        answered, "owner bigint, block bigint, reply binary"))
-
-    size_of_totals = (1 + SAMPLES) * contexts + 2 + 2 * SAMPLES
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size_of_totals)
-        for batch in batches:
-            for reply in batch.column(0).to_pylist():
-                total += np.frombuffer(reply)
-        yield pa.RecordBatch.from_pydict({"cell": np.arange(len(total)), "n": total})
-
-    cells = np.zeros(size_of_totals)
-    for cell, n in replies.where("block is null").select("reply").mapInArrow(summed, "cell bigint, n double").groupBy("cell").agg(F.sum("n")).collect():
-        cells[cell] = n
-    by_context, (tokens, words), by_sample = np.split(cells, [(1 + SAMPLES) * contexts, (1 + SAMPLES) * contexts + 2])
-    customers, *tables = by_context.reshape(-1, contexts)
-    totals = Totals(customers, np.array(tables), float(tokens), float(words), *by_sample.reshape(2, SAMPLES))
+        answered, "owner bigint, block bigint, reply binary, tables binary, sums binary"))
+    of_owners = lambda column, kind: _summed(replies.where(f"{column} is not null").select(column), kind)
+    words, *by_sample = of_owners("sums", "<f8") if size or customers.any() else np.zeros(1 + 2 * SAMPLES)
+    tables = of_owners("tables", "<f4") if words else np.zeros(SAMPLES * RESTAURANTS)
+    totals = Totals(customers, tables.reshape(SAMPLES, RESTAURANTS), words, *np.reshape(by_sample, (2, SAMPLES)))
     kind = dict(rows.dtypes)["id"]
     arrow_id = pa.int64() if kind in ("bigint", "int", "smallint") else pa.string()
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, part, own in blocks(batches):
-            data = [x.tobytes() for x in (own.sizes, own.pairs.astype(np.uint32), own.per_word.astype(np.uint16), own.contexts.astype(np.uint16))]
+            small = "<u2" if len(own.sizes) <= 1 << 16 else "<u4"
+            data = [x.astype(k).tobytes() for x, k in ((own.sizes, "<i8"), (own.texts, small), (own.uses, "<u4"), (own.per_word, "<u4"), (own.contexts, "<u2"))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([-1]), pa.array([number]), pa.array([None], pa.binary()), pa.array([part.column(0).cast(arrow_id).to_pylist()], pa.list_(arrow_id)),
                  pa.array([part.column(1).to_pylist()], pa.list_(pa.bool_())), pa.array([data], pa.list_(pa.binary()))],
@@ -383,14 +396,15 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
     def scored(parts: pa.Table) -> pa.Table:
         parts = parts.sort_by("owner")
         (text_row,), found = parts.slice(0, 1).to_pylist(), parts.slice(1)["reply"].to_pylist()
-        sizes, pairs, per_word, contexts_of = (np.frombuffer(d, k) for d, k in zip(text_row["tokens"], ("<i8", "<u4", "<u2", "<u2")))
-        known, base, model = scores(Block(sizes, pairs, sizes[:0], per_word, contexts_of, sizes[:0]), found, totals)
+        small = "<u2" if len(text_row["ids"]) <= 1 << 16 else "<u4"
+        sizes, texts, uses, per_word, contexts = (np.frombuffer(d, k) for d, k in zip(text_row["tokens"], ("<i8", small, "<u4", "<u4", "<u2")))
+        known, base, model = scores(Block(sizes, texts, uses, sizes[:0], per_word, contexts, sizes[:0]), found, totals)
         return pa.table({"id": pa.array(text_row["ids"], arrow_id), "held_out": text_row["held_out"], "n_tokens": sizes, "n_known": known.astype(np.int64),
-                         "train_tokens": np.full(len(sizes), int(totals.tokens)), "base_score": base, "score": model})
+                         "train_tokens": np.full(len(sizes), int(customers.sum())), "base_score": base, "score": model})
 
     stored = "bigint" if arrow_id == pa.int64() else "string"
     texts = rows.mapInArrow(kept, f"owner bigint, block bigint, reply binary, ids array<{stored}>, held_out array<boolean>, tokens array<binary>")
-    both = texts.unionByName(replies.where("block is not null"), allowMissingColumns=True)
+    both = texts.unionByName(replies.where("block is not null").select("owner", "block", "reply"), allowMissingColumns=True)
     result = both.groupBy("block").applyInArrow(
         scored, f"id {stored}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
     return result.withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", doc_id)

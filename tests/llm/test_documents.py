@@ -3,6 +3,7 @@
 import itertools
 import math
 import os
+import random
 import re
 import zlib
 
@@ -199,6 +200,58 @@ def test_text_probabilities(spark, sf001):
     assert all(r.score < 0 for r in rows.values()) and sum(r.score for r in held) > 0.95 * sum(r.base_score for r in held)
 
 
+def plain_sampler(texts: list[list[str]], sweeps: int = 300) -> list[float]:
+    """Log probabilities of texts under the same model, with every customer seated one at a time."""
+    draw = random.Random(4)
+    d, s, rd, rs = pitmanyor.DISCOUNT, pitmanyor.STRENGTH, pitmanyor.ROOT_DISCOUNT, pitmanyor.ROOT_STRENGTH
+    pairs = [p for t in texts for p in zip(["", *t], [*t, ""])]
+    vocabulary_size = len({w for _, w in pairs}) + 1
+    root: dict = {}
+    rooms: dict = {u: {} for u, _ in pairs}
+
+    def chance(room, word, discount, strength, base):
+        n, t = sum(map(sum, room.values())), sum(map(len, room.values()))
+        own = room.get(word, [])
+        return (sum(own) - discount * len(own) + (strength + discount * t) * base) / (strength + n)
+
+    def sit(room, word, discount, strength, base):
+        own = room.setdefault(word, [])
+        weights = [n - discount for n in own] + [(strength + discount * sum(map(len, room.values()))) * base]
+        at = draw.choices(range(len(weights)), weights)[0]
+        own[at:at + 1] = [own[at] + 1 if at < len(own) else 1]
+        return at == len(own) - 1 and own[at] == 1
+
+    def leave(room, word):
+        own = room[word]
+        at = draw.choices(range(len(own)), own)[0]
+        own[at] -= 1
+        if not own[at]:
+            del own[at]
+            return True
+        return False
+
+    sums = [0.0] * len(pairs)
+    for sweep in range(sweeps):
+        for u, w in pairs:
+            if sweep and leave(rooms[u], w):
+                leave(root, w)
+            if sit(rooms[u], w, d, s, chance(root, w, rd, rs, 1 / vocabulary_size)):
+                sit(root, w, rd, rs, 1 / vocabulary_size)
+        if sweep >= sweeps // 3:
+            for i, (u, w) in enumerate(pairs):
+                sums[i] += chance(rooms[u], w, d, s, chance(root, w, rd, rs, 1 / vocabulary_size)) / (sweeps - sweeps // 3)
+    logs = iter(map(math.log10, sums))
+    return [sum(next(logs) for _ in range(len(t) + 1)) for t in texts]
+
+
+def test_text_probabilities_equal_a_plain_samplers(spark):
+    draw = random.Random(3)
+    texts = [draw.choices("abcdefghij", [30, 20, 10, 5, 5, 3, 2, 1, 1, 1], k=draw.randint(0, 25)) for _ in range(25)]
+    found = {r.doc_id: r.score for r in pitmanyor.score(table(spark, [" ".join(t) for t in texts]), F.lit(False)).collect()}
+    for i, expected in enumerate(plain_sampler(texts)):
+        assert abs(found[i] - expected) < 0.03 * abs(expected) + 0.05
+
+
 def test_seatings_have_at_least_one_table_a_dish():
     customers = np.array([1, 2, 5, 400, 3])
     tables = pitmanyor.seat(customers, lambda now: np.full(5, 0.5), 0.7, np.random.default_rng(2))
