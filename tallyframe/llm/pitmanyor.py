@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -203,7 +204,7 @@ def seat(customers: np.ndarray, weight: Callable[[np.ndarray], np.ndarray], disc
 
 
 def _pack(*arrays: np.ndarray) -> bytes:
-    return b"".join(a.tobytes() for a in arrays)
+    return zstandard.compress(b"".join(a.tobytes() for a in arrays), 1)
 
 
 def _request(words: np.ndarray, per_word: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> bytes:
@@ -212,6 +213,7 @@ def _request(words: np.ndarray, per_word: np.ndarray, contexts: np.ndarray, coun
 
 def _unpack(data: bytes, *kinds: str) -> Iterator[np.ndarray]:
     """Arrays whose lengths, for words or pairs, stand in front."""
+    data = zstandard.decompress(data)
     n = np.frombuffer(data, np.int64, 2)
     at = 16
     for kind in kinds:
@@ -301,38 +303,52 @@ def scores(own: Block, replies: list[bytes], totals: Totals) -> tuple[np.ndarray
     return total(np.repeat(known > 0, own.per_word)), total(np.repeat(base, own.per_word)), total(np.log10(chance))
 
 
-def _summed(arrays: DataFrame, kind: str, slices: int = 64) -> np.ndarray:
-    """The sum of a column of equally long arrays, added up in slices by Spark; empty without rows."""
+SLICES = 64
 
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            for data in batch.column(0):
-                part = np.frombuffer(data.as_buffer(), kind)
-                total = part.astype(np.float64) if total is None else total + part
+
+def _slices(total: np.ndarray) -> pa.RecordBatch:
+    """An array in parts that Spark adds up with those of other tasks."""
+    return pa.RecordBatch.from_pydict({"slice": np.arange(SLICES), "part": [p.astype(float).tobytes() for p in np.array_split(total, SLICES)]})
+
+
+def _summed(frame: DataFrame, sums: Callable[[Iterator[pa.RecordBatch]], np.ndarray | None]) -> np.ndarray | None:
+    """Adds up the array that ``sums`` makes of each partition; None where no partition has one."""
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sums(batches)
         if total is not None:
-            yield pa.RecordBatch.from_pydict({"slice": np.arange(slices), "part": [p.tobytes() for p in np.array_split(total, slices)]})
+            yield _slices(total)
 
     def joined(parts: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(p) for p in parts["part"].to_pylist())
         return pa.table({"slice": parts["slice"][:1], "part": pa.array([total.tobytes()], pa.binary())})
 
-    found = arrays.mapInArrow(added, "slice bigint, part binary").groupBy("slice").applyInArrow(joined, "slice bigint, part binary").collect()
-    return np.concatenate([np.frombuffer(r.part) for r in sorted(found)]) if found else np.zeros(0)
+    found = frame.mapInArrow(mapped, "slice bigint, part binary").groupBy("slice").applyInArrow(joined, "slice bigint, part binary").collect()
+    return np.concatenate([np.frombuffer(r.part) for r in sorted(found)]) if found else None
 
 
 def restaurant_customers(texts: DataFrame) -> np.ndarray:
     """How many tokens of the texts each restaurant serves."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(RESTAURANTS, np.int64)
         for batch in batches:
             for _, _, raw, offsets in spans.text_blocks(batch.column(0), TEXT_BYTES):
                 total += np.bincount(_restaurant(_tokens(raw, offsets)[0]), minlength=RESTAURANTS)
-        yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
+        return total
+
+    total = _summed(texts, counted)
+    return np.zeros(RESTAURANTS) if total is None else total
+
 
-    total = _summed(texts.mapInArrow(counted, "counts binary"), "<i8")
-    return total if len(total) else np.zeros(RESTAURANTS)
+def _added(batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
+    """The sum of what all owners say."""
+    total = None
+    for batch in batches:
+        for data in batch.column(0):
+            part = np.frombuffer(zstandard.decompress(data.as_py()))
+            total = part if total is None else total + part
+    return total
 
 
 def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -370,16 +386,13 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
     def answered(key: tuple, requests: pa.Table) -> pa.Table:
         owner = key[0].as_py()
         out, tables, sums = answers(requests["request"].to_pylist(), customers, owners, owner)
-        none = [None] * len(out)
         return pa.table({"owner": pa.array([owner] * (len(out) + 1)), "block": pa.array([*requests["block"].to_pylist(), None], pa.int64()),
-                         "reply": pa.array([*out, None], pa.binary()), "tables": pa.array([*none, tables.tobytes()], pa.binary()),
-                         "sums": pa.array([*none, sums.tobytes()], pa.binary())})
+                         "reply": pa.array([*out, None], pa.binary()), "sums": pa.array([None] * len(out) + [_pack(sums, tables.astype(float))], pa.binary())})
 
     replies = materialize(rows.mapInArrow(asked, "owner bigint, block bigint, request binary").groupBy("owner").applyInArrow(
-        answered, "owner bigint, block bigint, reply binary, tables binary, sums binary"))
-    of_owners = lambda column, kind: _summed(replies.where(f"{column} is not null").select(column), kind)
-    words, *by_sample = of_owners("sums", "<f8") if size or customers.any() else np.zeros(1 + 2 * SAMPLES)
-    tables = of_owners("tables", "<f4") if words else np.zeros(SAMPLES * RESTAURANTS)
+        answered, "owner bigint, block bigint, reply binary, sums binary"))
+    sums = _summed(replies.where("sums is not null").select("sums"), _added)
+    (words, *by_sample), tables = np.split(np.zeros(1 + 2 * SAMPLES + SAMPLES * RESTAURANTS) if sums is None else sums, [1 + 2 * SAMPLES])
     totals = Totals(customers, tables.reshape(SAMPLES, RESTAURANTS), words, *np.reshape(by_sample, (2, SAMPLES)))
     kind = dict(rows.dtypes)["id"]
     arrow_id = pa.int64() if kind in ("bigint", "int", "smallint") else pa.string()
@@ -387,7 +400,7 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, part, own in blocks(batches):
             small = "<u2" if len(own.sizes) <= 1 << 16 else "<u4"
-            data = [x.astype(k).tobytes() for x, k in ((own.sizes, "<i8"), (own.texts, small), (own.uses, "<u4"), (own.per_word, "<u4"), (own.contexts, "<u2"))]
+            data = [_pack(x.astype(k)) for x, k in ((own.sizes, "<i8"), (own.texts, small), (own.uses, "<u4"), (own.per_word, "<u4"), (own.contexts, "<u2"))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([-1]), pa.array([number]), pa.array([None], pa.binary()), pa.array([part.column(0).cast(arrow_id).to_pylist()], pa.list_(arrow_id)),
                  pa.array([part.column(1).to_pylist()], pa.list_(pa.bool_())), pa.array([data], pa.list_(pa.binary()))],
@@ -397,7 +410,7 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
         parts = parts.sort_by("owner")
         (text_row,), found = parts.slice(0, 1).to_pylist(), parts.slice(1)["reply"].to_pylist()
         small = "<u2" if len(text_row["ids"]) <= 1 << 16 else "<u4"
-        sizes, texts, uses, per_word, contexts = (np.frombuffer(d, k) for d, k in zip(text_row["tokens"], ("<i8", small, "<u4", "<u4", "<u2")))
+        sizes, texts, uses, per_word, contexts = (np.frombuffer(zstandard.decompress(d), k) for d, k in zip(text_row["tokens"], ("<i8", small, "<u4", "<u4", "<u2")))
         known, base, model = scores(Block(sizes, texts, uses, sizes[:0], per_word, contexts, sizes[:0]), found, totals)
         return pa.table({"id": pa.array(text_row["ids"], arrow_id), "held_out": text_row["held_out"], "n_tokens": sizes, "n_known": known.astype(np.int64),
                          "train_tokens": np.full(len(sizes), int(customers.sum())), "base_score": base, "score": model})
