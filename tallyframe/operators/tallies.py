@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.jsontext import BOARD_SCHEMA, TALLY_SCHEMA, parsed_json
 from tallyframe.functions.scalars import elected_flag, label_column, parse_count
+from tallyframe.operators.cleaning import NON_CANDIDATE_LABELS
 
 ROW_TYPE = "array<map<string,string>>"
 BOARD_FIELDS = ("cm", "nm", "c", "cc", "d", "dv", "nev", "nr", "r")
@@ -59,6 +60,21 @@ def named_columns(rows: DataFrame, spec: list[tuple[str, str]], keep: list[str])
     return rows.select(*cols)
 
 
+def candidate_votes(body: str) -> Column:
+    """The candidates of a presidential tally with their votes, as an array of (candidate, votes)."""
+    tally = parsed_json(body, TALLY_SCHEMA)
+
+    def rows(t: Column) -> Column:
+        labels = F.map_values(t["title"])
+        value = lambda cells, label: F.get(F.map_values(cells), F.nullif(F.array_position(labels, F.lit(label)), F.lit(0)).cast("int") - 1)
+        empty = F.array().cast(ROW_TYPE)
+        named = F.transform(F.concat(F.coalesce(t["data"], empty), F.coalesce(t["resumen"], empty)), lambda cells: F.struct(
+            value(cells, "Nombre de los Candidatos").alias("candidate"), parse_count(value(cells, "Votos")).alias("votes")))
+        return F.filter(named, lambda r: r["candidate"].isNotNull() & ~r["candidate"].isin(*NON_CANDIDATE_LABELS))
+
+    return F.flatten(F.transform(F.array(tally), rows))  # the tally is parsed once for all its rows
+
+
 def long_form(rows: DataFrame, keep: list[str]) -> DataFrame:
     """One row per (row_pos, labelled col_pos): label and value; blank labels are dropped."""
     cells = rows.select(*keep, "section", "row_pos", "values",

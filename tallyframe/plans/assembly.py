@@ -256,19 +256,24 @@ def member_vote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_votes(read_docs(spark, data_dir), members_from(read_lists(spark, data_dir)))
 
 
-def member_agreement(docs: DataFrame) -> DataFrame:
-    """For each pair of members with a common vote, how often they cast the same option.
+def options_cast(docs: DataFrame) -> DataFrame:
+    """The option of each member in each vote: committee_id, vote_id, member and option.
 
-    A member's option in a vote is its distinct stripped text; a member with none, or with two different
-    ones, took no part in it. The pairs of a vote are bounded by the size of the assembly and counted
-    before they are shuffled.
+    It is the distinct stripped text; a member with none, or with two different ones, took no part.
     """
     cast = ballots(docs, keep=("Id",)).select(
         "committee_id", digits_bigint(F.col("Id")).alias("vote_id"),
         digits_bigint(F.col("inner")["ConvencionalId"]).alias("member"), strip_space(F.col("inner")["Opcion"]).alias("option"))
-    choices = materialize(
-        cast.dropna().groupBy("committee_id", "vote_id", "member")
-        .agg(F.min("option").alias("option"), F.max("option").alias("other")).where("option = other").drop("other"))
+    return (cast.dropna().groupBy("committee_id", "vote_id", "member")
+            .agg(F.min("option").alias("option"), F.max("option").alias("other")).where("option = other").drop("other"))
+
+
+def member_agreement(docs: DataFrame) -> DataFrame:
+    """For each pair of members with a common vote, how often they cast the same option.
+
+    The pairs of a vote are bounded by the size of the assembly and counted before they are shuffled.
+    """
+    choices = materialize(options_cast(docs))
     a = choices.withColumnsRenamed({"member": "member_a", "option": "option_a"})
     b = choices.withColumnsRenamed({"member": "member_b", "option": "option_b"})
     pairs = a.join(b, ["committee_id", "vote_id"]).where("member_a < member_b")

@@ -19,8 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.functions.jsontext import json_top_type
 from tallyframe.functions.scalars import parse_count
+from tallyframe.operators.cleaning import PRESIDENTIAL
 from tallyframe.operators.docstore import DocumentStore
 from tallyframe.operators.storage import kept_path, read_if_exists
+from tallyframe.operators.tallies import candidate_votes
 from tallyframe.sources.xmldoc import xml_leaf_records
 
 EPOCH = "_batch"
@@ -141,6 +143,43 @@ def reporting_progress_table(log: DataFrame) -> DataFrame:
     return per.withColumn("cumulative", F.sum("reported").over(running).cast("bigint"))
 
 
+# Candidates' votes at the end of every hour --------------------------------------------------------
+
+def hourly_tally_updates(fetches: DataFrame) -> DataFrame:
+    """Streaming aggregation: the last usable presidential tally of each polling-table URL in every hour.
+
+    ``last`` has when it was fetched, its fetch id and its candidates' votes.
+    """
+    usable = fetches.where((F.col("kind") == "computo") & (F.col("level") == "mesas") & (F.col("status") == "ok")
+                           & (F.col("election") == PRESIDENTIAL.name) & json_top_type("body").isNotNull())
+    last = F.struct("fetched_at", "fetch_id", candidate_votes("body").alias("votes"))
+    return usable.groupBy("site", "url", F.date_trunc("hour", "fetched_at").alias("hour_start")).agg(F.max(last).alias("last"))
+
+
+def candidate_standings_table(log: DataFrame) -> DataFrame:
+    """Each candidate's votes and share at the end of every hour in which its site gave a usable tally.
+
+    A URL's tally counts from its hour on until a later one replaces it, so an hour only adds and takes
+    away what changed, and the standings are running sums over a few rows for each site.
+    """
+    last = log.groupBy("site", "url", "hour_start").agg(F.max("last").alias("last"))
+    replaced = F.lead("hour_start").over(Window.partitionBy("site", "url").orderBy("hour_start"))
+    changes = last.withColumn("changes", F.array(F.struct(F.col("hour_start").alias("hour"), F.lit(1).alias("n")),
+                                                 F.struct(replaced.alias("hour"), F.lit(-1).alias("n"))))
+    changes = changes.select("site", F.inline("changes"), "last.votes").where("hour is not null")
+    hours = changes.groupBy("site", "hour").agg(F.sum("n").alias("tables"))
+    per = changes.select("site", "hour", "n", F.inline("votes")).groupBy("site", "hour", "candidate").agg(
+        F.sum(F.col("n") * F.coalesce("votes", F.lit(0))).alias("votes"), F.sum("n").alias("rows"))
+    running = lambda *keys: Window.partitionBy(*keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    every = hours.withColumn("tables", F.sum("tables").over(running("site"))).join(per.select("site", "candidate").distinct(), "site")
+    standing = every.join(per, ["site", "hour", "candidate"], "left")
+    for column in ("votes", "rows"):
+        standing = standing.withColumn(column, F.coalesce(F.sum(column).over(running("site", "candidate")), F.lit(0)))
+    total = F.sum("votes").over(Window.partitionBy("site", "hour"))
+    return standing.where("rows > 0").select("site", F.col("hour").alias("hour_start"), "candidate", "votes",
+                                             F.when(total != 0, F.col("votes") / total).alias("share"), "tables")
+
+
 # Committee votes ---------------------------------------------------------------------------------
 
 VOTE_COLUMNS = ("Id", "Fecha", "Materia", "Resultado", "ConvencionalId", "Nombre", "Opcion")

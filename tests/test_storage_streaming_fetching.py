@@ -22,7 +22,8 @@ from tallyframe.plans.fetchlog import failed_urls, latest_tally_documents, retry
 from tallyframe.plans.storage import current_versions, partition_report, read_current, refresh, stage_outputs, stage_pending
 from tallyframe.plans.streams import stream_current_tallies, stream_fetch_errors
 from tallyframe.sources.tables import fetches as read_fetches
-from tallyframe.streaming.jobs import EPOCH, continue_job, fetch_error_updates, fetch_errors_table, table_stream
+from tallyframe.streaming.jobs import (EPOCH, candidate_standings_table, continue_job, fetch_error_updates, fetch_errors_table,
+                                       hourly_tally_updates, table_stream)
 
 
 def _scratch():
@@ -201,6 +202,16 @@ def test_stream_stopped_by_a_failure_continues_where_it_stopped(spark, sf0001):
     assert sorted(resumed.collect(), key=str) == sorted(whole.collect(), key=str)
 
 
+def test_standings_do_not_depend_on_batches_or_arrival_order(spark, sf0001):
+    fetches = read_fetches(spark, sf0001)
+    source = os.path.join(_scratch(), "src")
+    fetches.repartition(4, F.xxhash64("fetch_id")).write.parquet(source)
+    split = continue_job(spark, hourly_tally_updates(table_stream(spark, source, batch_bytes=1)), _scratch())  # a file at a time
+    whole = hourly_tally_updates(fetches).withColumn(EPOCH, F.lit(0))
+    rows = sorted(candidate_standings_table(split).collect(), key=str)
+    assert rows and rows == sorted(candidate_standings_table(whole).collect(), key=str)
+
+
 class FlakyTransport:
     """Fails the first ``fails`` requests of every URL, then answers from a folder."""
 
