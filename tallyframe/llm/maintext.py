@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm import boosting, spans
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*(?:>|\Z)|</?[a-zA-Z][^<>]*\Z", re.S)
+# Comments, tags and declarations. Where a tag never ends, because its quotes don't close, the rest of the
+# page is read without regard to quotes, so that every character is looked at a few times at most.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(>?)|<[!?][^>]*(?:>|\Z)", re.S)
+UNQUOTED = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)([^<>]*+)(>)|<[!?][^>]*(?:>|\Z)|</?[a-zA-Z][^<>]*+\Z", re.S)
 ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -102,8 +105,11 @@ class Page:
                 own = html[a:b]
                 self._add("#text", stack[-1], _TAG_BITS["#text"], unescape(own) if "&" in own else own)
 
-        at = 0
-        while found := MARKUP.search(html, at):
+        at, markup = 0, MARKUP
+        while found := markup.search(html, at):
+            if found[4] == "":
+                markup = UNQUOTED
+                continue
             text(at, found.start())
             at = found.end()
             closing, tag, attributes = found[1], (found[2] or "").lower(), found[3]

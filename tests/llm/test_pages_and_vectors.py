@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import time
 import zipfile
 
 import numpy as np
@@ -76,6 +77,14 @@ def test_main_text_of_a_page():
     assert exact >= 80
 
 
+@pytest.mark.parametrize("broken", ["<a ", "<a", '<a "x" ', """<a '<b " """])
+def test_long_broken_markup_is_read_in_one_pass(broken):
+    """A megabyte of deliberately broken tags; reading it again from every tag would take hours."""
+    start = time.perf_counter()
+    page = maintext.Page("<p>before</p>" + broken * (1_000_000 // len(broken)))
+    assert "before" in page.text and time.perf_counter() - start < 5
+
+
 def test_nothing_is_kept_inside_a_dropped_node():
     page = maintext.Page("<div><p>a</p></div><div><p>b</p></div>")
     keep = maintext.kept(page, [1, -5, 1, 2, 1, -2, 3])
