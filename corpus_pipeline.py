@@ -16,7 +16,7 @@ from tallyframe.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents in no language: those without text or without a letter.
+    """Drops documents in no language, those without text or without a letter, and names the language of unlabelled ones.
 
     Documents without any label to learn languages from are judged by their letters alone.
     """
@@ -24,7 +24,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("__found", langid.identify(F.col("text"), model))
-    return found.where(F.col("__found.language") != langid.UNKNOWN).drop("__found")
+    known = found.where(F.col("__found.language") != langid.UNKNOWN)
+    return known.withColumn("lang", F.coalesce("lang", "__found.language")).drop("__found")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
