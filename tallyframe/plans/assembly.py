@@ -28,7 +28,7 @@ from tallyframe.operators.sampling import unit_key
 from tallyframe.operators.storage import write_csv
 from tallyframe.session import apply_job_settings, materialize, new_run_dir
 from tallyframe.sources.tables import assembly_docs as read_docs, assembly_lists as read_lists
-from tallyframe.sources.xmldoc import xml_child_records, xml_leaf_records, xml_nested_records
+from tallyframe.sources.xmldoc import xml_child_rows, xml_leaf_rows, xml_nested_rows, xml_well_formed
 
 VOTE_OPTIONS = {"a_favor": "A favor", "en_contra": "En contra", "abstencion": "Abstención"}
 PRESENT_STATES = ("Presente", "Remoto")
@@ -41,9 +41,7 @@ def digits_bigint(c: Column) -> Column:
 
 def list_records(lists: DataFrame) -> DataFrame:
     """Every well-formed list document's records: list_id, list_name, fetched_at, pos, tag, fields."""
-    parsed = lists.select("list_id", "list_name", "fetched_at", xml_child_records("body").alias("records"))
-    return parsed.where(F.col("records").isNotNull()).select(
-        "list_id", "list_name", "fetched_at", F.inline("records"))
+    return xml_child_rows(lists.select("list_id", "list_name", "fetched_at", "body"))
 
 
 def scan_xml_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +121,7 @@ def usable_pages(docs: DataFrame, feed: str | None = None) -> DataFrame:
 
 def flattened_pages(docs: DataFrame) -> DataFrame:
     """doc_id, committee_id, pos, tag and fields of every leaf record of every usable page."""
-    parsed = usable_pages(docs).select("doc_id", "committee_id", xml_leaf_records("body").alias("records"))
-    return parsed.where(F.col("records").isNotNull()).select("doc_id", "committee_id", F.inline("records"))
+    return xml_leaf_rows(usable_pages(docs).select("doc_id", "committee_id", "body"))
 
 
 def flatten_xml(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +158,7 @@ def missing_pages(docs: DataFrame, committees: DataFrame, service_url: str = SER
     logged page whose url never gave a well-formed document. An empty document is an answer too.
     """
     listed = committees.select(F.col("ComisionID").alias("committee_id")).where("committee_id is not null").distinct()
-    answered = (F.col("status") == "ok") & F.coalesce(xml_child_records("body").isNotNull(), F.lit(False))
+    answered = (F.col("status") == "ok") & xml_well_formed("body")
     pages = docs.select("committee_id", "feed", "url", answered.alias("answered"))
     failed_urls = pages.groupBy("url").agg(F.max("answered").alias("answered")).where("not answered").select("url")
     logged = docs.select("committee_id", "feed", "url").distinct().join(listed, "committee_id", "left_semi")
@@ -203,10 +200,7 @@ def nested_rows(docs: DataFrame, feed: str | None, outer: str, inner: str, keep:
     Only the fields named in ``keep`` are repeated from the outer element, so its long texts are not
     copied per row. An outer element without any inner one gives one row with null ``inner``.
     """
-    parsed = usable_pages(docs, feed).select("doc_id", "committee_id", xml_nested_records("body", outer, inner).alias("r"))
-    records = parsed.select("doc_id", "committee_id", F.inline("r"))
-    narrow = records.select("doc_id", "committee_id", "outer_pos", *[F.col("outer")[c].alias(c) for c in keep], "inner")
-    return narrow.select(*[c for c in narrow.columns if c != "inner"], F.explode_outer("inner").alias("inner"))
+    return xml_nested_rows(usable_pages(docs, feed).select("doc_id", "committee_id", "body"), outer, inner, keep)
 
 
 def ballots(docs: DataFrame, feed: str | None = "votes", keep: tuple[str, ...] = ()) -> DataFrame:

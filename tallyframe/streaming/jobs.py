@@ -23,7 +23,7 @@ from tallyframe.operators.cleaning import PRESIDENTIAL
 from tallyframe.operators.docstore import DocumentStore
 from tallyframe.operators.storage import kept_path, read_if_exists
 from tallyframe.operators.tallies import candidate_votes
-from tallyframe.sources.xmldoc import xml_leaf_records
+from tallyframe.sources.xmldoc import xml_leaf_rows
 
 EPOCH = "_batch"
 
@@ -190,8 +190,7 @@ def committee_vote_rows(pages: DataFrame, committees: DataFrame) -> DataFrame:
     listed = committees.select(F.col("ComisionID").alias("committee_id")).dropDuplicates()
     usable = pages.where((F.col("feed") == "votes") & (F.col("status") == "ok") & F.col("body").isNotNull())
     usable = usable.join(listed, "committee_id", "left_semi")
-    parsed = usable.select("doc_id", "committee_id", xml_leaf_records("body").alias("records"))
-    rows = parsed.where(F.col("records").isNotNull()).select("doc_id", "committee_id", F.inline("records"))
+    rows = xml_leaf_rows(usable.select("doc_id", "committee_id", "body"))
     f = F.col("fields")
     cols = []
     for c in VOTE_COLUMNS:
