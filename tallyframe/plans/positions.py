@@ -18,6 +18,9 @@ from tallyframe.plans.assembly import VOTE_OPTIONS, members_from, options_cast
 from tallyframe.session import apply_job_settings, materialize
 from tallyframe.sources.tables import assembly_docs as read_docs, assembly_lists as read_lists
 
+# Cells of votes and members that a task holds at once.
+CELLS = 2_000_000
+
 
 def main_direction(products: np.ndarray) -> np.ndarray:
     """The unit vector along which the values differ most; its entry farthest from 0 (the first of equals) is positive."""
@@ -35,12 +38,16 @@ def positions(docs: DataFrame, members: DataFrame) -> DataFrame:
     ids = np.array([r.member for r in counts], dtype=np.int64)
     votes = values.groupBy("committee_id", "vote_id").agg(F.collect_list("member").alias("members"), F.collect_list("value").alias("values"))
 
+    step = max(CELLS // max(len(ids), 1), 1)
+
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(ids), len(ids)))
-        for batch in batches:
-            cells = np.zeros((len(batch), len(ids)))
-            for row, (voters, cast) in enumerate(zip(*batch.to_pydict().values())):
-                cells[row, np.searchsorted(ids, voters)] = np.array(cast) - np.mean(cast)
+        for part in (b.slice(start, step) for b in batches for start in range(0, len(b), step)):
+            voters, cast = part.columns
+            row = np.repeat(np.arange(len(part)), voters.value_lengths())
+            value = cast.flatten().to_numpy()
+            cells = np.zeros((len(part), len(ids)))
+            cells[row, np.searchsorted(ids, voters.flatten())] = value - (np.bincount(row, value) / np.bincount(row))[row]
             total += cells.T @ cells
         yield pa.RecordBatch.from_pydict({"i": np.repeat(np.arange(len(ids)), len(ids)), "j": np.tile(np.arange(len(ids)), len(ids)), "product": total.ravel()})
 

@@ -1,16 +1,19 @@
 """Documents are read one at a time into small batches of rows. All rows are made up."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyframe.plans import assembly
+from tallyframe.plans import assembly, positions
 from tallyframe.sources import records
 
 DOCS = "doc_id bigint, feed string, committee_id bigint, url string, status string, body string, fetched_at timestamp"
 COMMITTEES = "ComisionID bigint, Nombre string"
+MEMBERS = "ConvencionalId bigint, Nombre string"
 
 JOBS = {
     "committee_votes": lambda t: assembly.committee_records(t(DOCS), t(COMMITTEES), "votes", assembly.VOTE_COLUMNS),
+    "member_positions": lambda t: assembly.options_cast(t(DOCS)),
 }
 
 
@@ -36,3 +39,15 @@ def test_rows_leave_before_the_next_documents_are_read(monkeypatch):
     assert len(read) == 3
     assert [b.to_pydict() for b in found] == [{"id": [3, 3, 3, 3], "word": ["e", "f", "g", "h"]},
                                               {"id": [4], "word": ["x" * 100]}, {"id": [4], "word": ["y"]}]
+
+
+def test_positions_do_not_depend_on_how_many_votes_a_task_holds(spark, monkeypatch):
+    monkeypatch.setattr(positions, "CELLS", 1)
+    votes = [{1: 1, 2: -1, 3: 1}, {1: 1, 2: 1, 3: -1, 4: -1}, {2: 1, 4: -1}]
+    cast = lambda vote: "".join(f"<Voto><ConvencionalId>{m}</ConvencionalId><Opcion>{'A favor' if v > 0 else 'En contra'}</Opcion></Voto>" for m, v in vote.items())
+    body = "<r>" + "".join(f"<Votacion><Id>{i}</Id><Votos>{cast(vote)}</Votos></Votacion>" for i, vote in enumerate(votes)) + "</r>"
+    docs = spark.createDataFrame([{"doc_id": 1, "feed": "votes", "committee_id": 1, "status": "ok", "body": body}], DOCS)
+    found = positions.positions(docs, spark.createDataFrame([(1, "Uno")], MEMBERS)).orderBy("member_id").collect()
+    cells = np.array([[vote[m] - np.mean(list(vote.values())) if m in vote else 0 for m in (1, 2, 3, 4)] for vote in votes])
+    assert [(r.member_id, r.Nombre, r.votes) for r in found] == [(1, "Uno", 2), (2, None, 3), (3, None, 2), (4, None, 2)]
+    assert np.allclose([r.position for r in found], positions.main_direction(cells.T @ cells))
