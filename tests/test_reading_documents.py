@@ -15,6 +15,7 @@ JOBS = {
     "committee_votes": lambda t: assembly.committee_records(t(DOCS), t(COMMITTEES), "votes", assembly.VOTE_COLUMNS),
     "member_positions": lambda t: assembly.options_cast(t(DOCS)),
     "flatten_xml": lambda t: assembly.flattened_pages(t(DOCS)),
+    "member_vote_summary": lambda t: assembly.member_votes(t(DOCS), t(MEMBERS)),
 }
 
 
