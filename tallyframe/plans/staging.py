@@ -19,7 +19,7 @@ from tallyframe.plans.crawl import territory
 from tallyframe.plans.results import SQL_BASE_CTES, presidential_results, result_columns, shared_edges, sql_walk_ctes
 from tallyframe.plans.storage import stage_pending
 from tallyframe.session import apply_job_settings, materialize, new_run_dir
-from tallyframe.sources.csvtext import csv_split
+from tallyframe.sources.csvtext import csv_layouts, csv_rows
 from tallyframe.sources.tables import (fetches as read_fetches, read_table, run_manifest as read_manifest,
                                        staged_files as read_staged, table_path)
 
@@ -35,10 +35,7 @@ def staged_columns() -> list[tuple[str, str]]:
 
 def staged_records(files: DataFrame) -> DataFrame:
     """One row per data record: path, written_at, header, record position and fields."""
-    parsed = files.select("path", "written_at", csv_split("body").alias("p"))
-    # taken apart first: a column of the exploded struct would carry the whole file into every row
-    apart = parsed.select("path", "written_at", "p.header", "p.rows")
-    return apart.select("path", "written_at", "header", F.posexplode("rows").alias("record_pos", "fields"))
+    return csv_rows(files.select("path", "written_at", "body"))
 
 
 def by_header_name(records: DataFrame) -> DataFrame:
@@ -82,9 +79,7 @@ def gather_staged_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_groups(files: DataFrame) -> DataFrame:
     """Staged files grouped by their exact header, with files, data rows and blank columns."""
-    parsed = files.select("path", csv_split("body").alias("p"))
-    per_file = parsed.select("path", F.col("p.header").alias("header"), F.size("p.rows").alias("data_rows"))
-    return per_file.groupBy("header").agg(
+    return csv_layouts(files.select("path", "body")).groupBy("header").agg(
         F.count(F.lit(1)).alias("files"), F.sum("data_rows").cast("bigint").alias("data_rows"),
         F.min("path").alias("first_path")).withColumn(
         "blank_columns", F.size(F.filter("header", lambda h: h == "")).cast("int")).select(

@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import csv
 import io
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+
+from tallyframe.sources.records import document_rows
 
 # Fields may be as long as the text that holds them; the module's own limit is 131,072 characters.
 csv.field_size_limit(2**31 - 1)
@@ -23,14 +26,18 @@ PARSED = StructType([StructField("header", ArrayType(StringType())),
                      StructField("rows", ArrayType(ArrayType(StringType())))])
 
 
+def header_and_records(text: str) -> tuple[list[str], Iterator[list[str]]]:
+    """The header of a CSV text and its records, read as they are asked for; an empty text has an empty header."""
+    lines = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True)
+    return next(lines, []), filter(None, lines)
+
+
 def split_csv(text):
     """(header, records) of a CSV text; an empty text gives an empty header and no records."""
     if text is None:
         return None
-    records = list(csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True))
-    if not records:
-        return [], []
-    return records[0], [r for r in records[1:] if r]
+    header, records = header_and_records(text)
+    return header, list(records)
 
 
 @pandas_udf(PARSED)
@@ -44,5 +51,31 @@ def _split_udf(texts: pd.Series) -> pd.DataFrame:
 
 
 def csv_split(col: Column | str) -> Column:
-    """struct<header: array<string>, rows: array<array<string>>> of a CSV text."""
+    """struct<header: array<string>, rows: array<array<string>>> of a CSV text.
+
+    For a few short texts; ``csv_rows`` reads a table of them.
+    """
     return _split_udf(F.col(col) if isinstance(col, str) else col)
+
+
+_HEADER = StructField("header", ArrayType(StringType()))
+
+
+def csv_rows(files: DataFrame, text: str = "body") -> DataFrame:
+    """header, record_pos and fields of every record of every text, beside the other columns of ``files``."""
+    def rows(body):
+        header, records = header_and_records(body or "")
+        return ((header, pos, fields) for pos, fields in enumerate(records))
+
+    return document_rows(files, text, rows, StructType([_HEADER, StructField("record_pos", IntegerType()), StructField("fields", ArrayType(StringType()))]))
+
+
+def csv_layouts(files: DataFrame, text: str = "body") -> DataFrame:
+    """header and data_rows (the number of records) of every text, beside the other columns; null for a null text."""
+    def layout(body):
+        if body is None:
+            return [(None, None)]
+        header, records = header_and_records(body)
+        return [(header, sum(1 for _ in records))]
+
+    return document_rows(files, text, layout, StructType([_HEADER, StructField("data_rows", LongType())]))

@@ -4,18 +4,20 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyframe.plans import assembly, positions
+from tallyframe.plans import assembly, positions, staging
 from tallyframe.sources import records
 
 DOCS = "doc_id bigint, feed string, committee_id bigint, url string, status string, body string, fetched_at timestamp"
 COMMITTEES = "ComisionID bigint, Nombre string"
 MEMBERS = "ConvencionalId bigint, Nombre string"
+FILES = "path string, body string, written_at timestamp"
 
 JOBS = {
     "committee_votes": lambda t: assembly.committee_records(t(DOCS), t(COMMITTEES), "votes", assembly.VOTE_COLUMNS),
     "member_positions": lambda t: assembly.options_cast(t(DOCS)),
     "flatten_xml": lambda t: assembly.flattened_pages(t(DOCS)),
     "member_vote_summary": lambda t: assembly.member_votes(t(DOCS), t(MEMBERS)),
+    "resume_staged_run": lambda t: staging.typed_records(t(FILES)),
 }
 
 
