@@ -18,6 +18,8 @@ JOBS = {
     "flatten_xml": lambda t: assembly.flattened_pages(t(DOCS)),
     "member_vote_summary": lambda t: assembly.member_votes(t(DOCS), t(MEMBERS)),
     "resume_staged_run": lambda t: staging.typed_records(t(FILES)),
+    "fuzzy_member_match": lambda t: assembly.committee_records(t(DOCS), t(COMMITTEES), "votes", assembly.VOTE_COLUMNS).select("Nombre").union(
+        assembly.committee_records(t(DOCS), t(COMMITTEES), "attendance", assembly.ATTENDANCE_COLUMNS).select("Nombre")),
 }
 
 
