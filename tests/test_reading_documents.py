@@ -20,6 +20,7 @@ JOBS = {
     "resume_staged_run": lambda t: staging.typed_records(t(FILES)),
     "fuzzy_member_match": lambda t: assembly.committee_records(t(DOCS), t(COMMITTEES), "votes", assembly.VOTE_COLUMNS).select("Nombre").union(
         assembly.committee_records(t(DOCS), t(COMMITTEES), "attendance", assembly.ATTENDANCE_COLUMNS).select("Nombre")),
+    "staged_vs_fetched_results": lambda t: staging.gathered(t(FILES)),
 }
 
 
