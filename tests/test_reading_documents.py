@@ -4,13 +4,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyframe.plans import assembly, positions, staging
+from tallyframe.plans import analysis, assembly, positions, staging
 from tallyframe.sources import records
 
 DOCS = "doc_id bigint, feed string, committee_id bigint, url string, status string, body string, fetched_at timestamp"
 COMMITTEES = "ComisionID bigint, Nombre string"
 MEMBERS = "ConvencionalId bigint, Nombre string"
 FILES = "path string, body string, written_at timestamp"
+FETCHES = "fetch_id bigint, site string, body string, fetched_at timestamp"
 
 JOBS = {
     "committee_votes": lambda t: assembly.committee_records(t(DOCS), t(COMMITTEES), "votes", assembly.VOTE_COLUMNS),
@@ -59,3 +60,16 @@ def test_positions_do_not_depend_on_how_many_votes_a_task_holds(spark, monkeypat
     cells = np.array([[vote[m] - np.mean(list(vote.values())) if m in vote else 0 for m in (1, 2, 3, 4)] for vote in votes])
     assert [(r.member_id, r.Nombre, r.votes) for r in found] == [(1, "Uno", 2), (2, None, 3), (3, None, 2), (4, None, 2)]
     assert np.allclose([r.position for r in found], positions.main_direction(cells.T @ cells))
+
+
+def test_documents_are_not_gathered_by_site(spark, capsys):
+    times = spark.createDataFrame([("pv", 5)], "site string, as_of_us bigint")
+    fetches = spark.createDataFrame([{"fetch_id": 1, "site": "pv"}], FETCHES)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        analysis.known_by(fetches, times).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
