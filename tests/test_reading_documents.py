@@ -23,6 +23,7 @@ JOBS = {
         assembly.committee_records(t(DOCS), t(COMMITTEES), "attendance", assembly.ATTENDANCE_COLUMNS).select("Nombre")),
     "staged_vs_fetched_results": lambda t: staging.gathered(t(FILES)),
     "member_vote_agreement": lambda t: assembly.options_cast(t(DOCS)).groupBy("committee_id", "vote_id").count(),
+    "committee_attendance": lambda t: assembly.committee_records(t(DOCS), t(COMMITTEES), "attendance", assembly.ATTENDANCE_COLUMNS),
 }
 
 
