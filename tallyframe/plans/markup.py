@@ -14,8 +14,7 @@ PLACEHOLDER_SUFFIX = "..."
 
 def page_rows(pages: DataFrame) -> DataFrame:
     """One row per table row holding a ``td``: page_id, row_pos, cells."""
-    parsed = pages.select("page_id", html_table_rows("html").alias("rows"))
-    return parsed.where(F.col("rows").isNotNull()).select("page_id", F.inline("rows"))
+    return html_table_rows(pages.select("page_id", "html"))
 
 
 def html_table_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +46,7 @@ def grouped_html_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def menu_options(pages: DataFrame) -> DataFrame:
     """Options of each non-empty menu, minus placeholders, appended to the page's label path."""
-    parsed = pages.select("page_id", "path", html_select_options("html").alias("opts"))
-    opts = parsed.where(F.col("opts").isNotNull()).select("page_id", "path", F.inline("opts"))
-    opts = opts.where(~F.col("label").endswith(PLACEHOLDER_SUFFIX))
+    opts = html_select_options(pages.select("page_id", "path", "html")).where(~F.col("label").endswith(PLACEHOLDER_SUFFIX))
     return opts.select("page_id", "select_pos", "option_pos", "label",
                        F.concat(F.col("path"), F.array(F.col("label"))).alias("path"))
 

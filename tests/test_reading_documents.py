@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyframe.plans import analysis, assembly, positions, staging
+from tallyframe.plans import analysis, assembly, markup, positions, staging
 from tallyframe.sources import records
 
 DOCS = "doc_id bigint, feed string, committee_id bigint, url string, status string, body string, fetched_at timestamp"
@@ -12,6 +12,7 @@ COMMITTEES = "ComisionID bigint, Nombre string"
 MEMBERS = "ConvencionalId bigint, Nombre string"
 FILES = "path string, body string, written_at timestamp"
 FETCHES = "fetch_id bigint, site string, body string, fetched_at timestamp"
+PAGES = "page_id bigint, url string, path array<string>, html string, fetched_at timestamp"
 
 JOBS = {
     "committee_votes": lambda t: assembly.committee_records(t(DOCS), t(COMMITTEES), "votes", assembly.VOTE_COLUMNS),
@@ -24,6 +25,7 @@ JOBS = {
     "staged_vs_fetched_results": lambda t: staging.gathered(t(FILES)),
     "member_vote_agreement": lambda t: assembly.options_cast(t(DOCS)).groupBy("committee_id", "vote_id").count(),
     "committee_attendance": lambda t: assembly.committee_records(t(DOCS), t(COMMITTEES), "attendance", assembly.ATTENDANCE_COLUMNS),
+    "html_select_options": lambda t: markup.menu_options(t(PAGES)),
 }
 
 
