@@ -26,6 +26,7 @@ JOBS = {
     "member_vote_agreement": lambda t: assembly.options_cast(t(DOCS)).groupBy("committee_id", "vote_id").count(),
     "committee_attendance": lambda t: assembly.committee_records(t(DOCS), t(COMMITTEES), "attendance", assembly.ATTENDANCE_COLUMNS),
     "html_select_options": lambda t: markup.menu_options(t(PAGES)),
+    "attendance_rate_by_member": lambda t: assembly.attendance_rates(t(DOCS)),
 }
 
 
