@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyframe.plans import analysis, assembly, markup, positions, staging
+from tallyframe.plans import analysis, assembly, markup, parties, positions, staging
 from tallyframe.sources import records
 
 DOCS = "doc_id bigint, feed string, committee_id bigint, url string, status string, body string, fetched_at timestamp"
@@ -27,6 +27,7 @@ JOBS = {
     "committee_attendance": lambda t: assembly.committee_records(t(DOCS), t(COMMITTEES), "attendance", assembly.ATTENDANCE_COLUMNS),
     "html_select_options": lambda t: markup.menu_options(t(PAGES)),
     "attendance_rate_by_member": lambda t: assembly.attendance_rates(t(DOCS)),
+    "party_votes_across_elections": lambda t: parties.page_party_votes(t(PAGES)),
 }
 
 
