@@ -10,6 +10,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
+from typing import TextIO
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from tallyframe.sources.records import document_rows
+from tallyframe.sources.records import streamed_rows
 
 # Fields may be as long as the text that holds them; the module's own limit is 131,072 characters.
 csv.field_size_limit(2**31 - 1)
@@ -26,9 +27,9 @@ PARSED = StructType([StructField("header", ArrayType(StringType())),
                      StructField("rows", ArrayType(ArrayType(StringType())))])
 
 
-def header_and_records(text: str) -> tuple[list[str], Iterator[list[str]]]:
-    """The header of a CSV text and its records, read as they are asked for; an empty text has an empty header."""
-    lines = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True)
+def header_and_records(text: TextIO) -> tuple[list[str], Iterator[list[str]]]:
+    """The header of an open CSV text and its records, read as they are asked for; an empty text has an empty header."""
+    lines = csv.reader(text, delimiter=",", quotechar='"', doublequote=True)
     return next(lines, []), filter(None, lines)
 
 
@@ -36,7 +37,7 @@ def split_csv(text):
     """(header, records) of a CSV text; an empty text gives an empty header and no records."""
     if text is None:
         return None
-    header, records = header_and_records(text)
+    header, records = header_and_records(io.StringIO(text, newline=""))
     return header, list(records)
 
 
@@ -64,10 +65,10 @@ _HEADER = StructField("header", ArrayType(StringType()))
 def csv_rows(files: DataFrame, text: str = "body") -> DataFrame:
     """header, record_pos and fields of every record of every text, beside the other columns of ``files``."""
     def rows(body):
-        header, records = header_and_records(body or "")
+        header, records = header_and_records(body or io.StringIO())
         return ((header, pos, fields) for pos, fields in enumerate(records))
 
-    return document_rows(files, text, rows, StructType([_HEADER, StructField("record_pos", IntegerType()), StructField("fields", ArrayType(StringType()))]))
+    return streamed_rows(files, text, rows, StructType([_HEADER, StructField("record_pos", IntegerType()), StructField("fields", ArrayType(StringType()))]))
 
 
 def csv_layouts(files: DataFrame, text: str = "body") -> DataFrame:
@@ -78,4 +79,4 @@ def csv_layouts(files: DataFrame, text: str = "body") -> DataFrame:
         header, records = header_and_records(body)
         return [(header, sum(1 for _ in records))]
 
-    return document_rows(files, text, layout, StructType([_HEADER, StructField("data_rows", LongType())]))
+    return streamed_rows(files, text, layout, StructType([_HEADER, StructField("data_rows", LongType())]))

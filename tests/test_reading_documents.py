@@ -3,9 +3,10 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.plans import analysis, assembly, markup, parties, positions, staging
-from tallyframe.sources import records
+from tallyframe.sources import csvtext, records
 
 DOCS = "doc_id bigint, feed string, committee_id bigint, url string, status string, body string, fetched_at timestamp"
 COMMITTEES = "ComisionID bigint, Nombre string"
@@ -55,6 +56,20 @@ def test_rows_leave_before_the_next_documents_are_read(monkeypatch):
                                               {"id": [4], "word": ["x" * 100]}, {"id": [4], "word": ["y"]}]
 
 
+def test_long_files_are_read_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(records, "PIECE_BYTES", 5)
+    bodies = ['a,"b, ñ"\r\n1,"x ""ñandú""\r\nzß"\r\n\r\n2,y\n', None, "", "only,header", 'a\n"' + "€" * 50 + '"\n3']
+    files = spark.createDataFrame([(i, body) for i, body in enumerate(bodies)], "id int, body string").coalesce(1)
+    sizes = files.select(F.explode(records.text_pieces("body")).alias("piece")).select(F.length("piece").alias("n"))
+    assert sizes.agg(F.max("n"), F.sum("n")).first() == (5, sum(len((body or "").encode()) for body in bodies))
+    whole = {i: csvtext.split_csv(body) for i, body in enumerate(bodies)}
+    found = csvtext.csv_rows(files).collect()
+    assert [(r.id, r.header, r.record_pos, r.fields) for r in found] == [
+        (i, parsed[0], pos, fields) for i, parsed in whole.items() if parsed for pos, fields in enumerate(parsed[1])]
+    assert [tuple(r) for r in csvtext.csv_layouts(files).collect()] == [
+        (i, *((parsed[0], len(parsed[1])) if parsed else (None, None))) for i, parsed in whole.items()]
+
+
 def test_positions_do_not_depend_on_how_many_votes_a_task_holds(spark, monkeypatch):
     monkeypatch.setattr(positions, "CELLS", 1)
     votes = [{1: 1, 2: -1, 3: 1}, {1: 1, 2: 1, 3: -1, 4: -1}, {2: 1, 4: -1}]
