@@ -469,9 +469,10 @@ def fuzzy_matches(records: DataFrame, members: DataFrame, holdout_fraction: floa
     and scored everywhere; returns (matches, held-out top-1 accuracy DataFrame). A name that shares
     no word with a member, and every name when no record is labelled, has a null match.
     """
-    voters = (records.where(F.col("Nombre").isNotNull())
-              .groupBy(F.col("Nombre").alias("voter_name"))
-              .agg(F.mode("ConvencionalId").alias("record_id")))
+    # written once: the pages are read a single time, and only distinct names are prepared for comparison
+    voters = materialize(records.where(F.col("Nombre").isNotNull())
+                         .groupBy(F.col("Nombre").alias("voter_name"))
+                         .agg(F.mode("ConvencionalId").alias("record_id")))
     # written once: the model's iterations and the scoring all read these pairs
     pairs = materialize(name_pairs(voters, members).withColumn(
         "label", (F.col("member_id") == F.col("record_id")).cast("double")).withColumn(

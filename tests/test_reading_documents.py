@@ -39,6 +39,20 @@ def test_no_task_gathers_the_records_of_many_documents(spark, capsys, job):
     assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
 
 
+def test_names_are_compared_after_the_pages_are_read_once(spark, monkeypatch, capsys):
+    body = "<r><Votacion><Id>1</Id><Votos><Voto><ConvencionalId>1</ConvencionalId><Nombre>Uno, Ána</Nombre></Voto></Votos></Votacion></r>"
+    docs = spark.createDataFrame([{"doc_id": 1, "feed": "votes", "committee_id": 1, "status": "ok", "body": body}], DOCS)
+    votes = assembly.committee_records(docs, spark.createDataFrame([(1, "A")], COMMITTEES), "votes", assembly.VOTE_COLUMNS)
+    kept = assembly.materialize
+    monkeypatch.setattr(assembly, "materialize", lambda rows: rows.explain() or kept(rows))
+    matches, _ = assembly.fuzzy_matches(votes, spark.createDataFrame([(1, "Uno, Ana")], MEMBERS))
+    matches.explain()
+    plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert ["MapInArrow" in plan for plan in plans] == [True, False, False]
+    assert "ArrowEvalPython" not in plans[0] and "ArrowEvalPython" in plans[1]
+    assert [(r.voter_name, r.ConvencionalId) for r in matches.collect()] == [("Uno, Ána", 1)]
+
+
 def test_rows_leave_before_the_next_documents_are_read(monkeypatch):
     monkeypatch.setattr(records, "BATCH_ROWS", 4)
     monkeypatch.setattr(records, "BATCH_CHARACTERS", 100)
